@@ -53,7 +53,7 @@ class ExportWorkflow:
         return runs.where(F.col("crawl_id") == self.crawl)
 
     def _upload(self) -> dict:
-        upload = upload_list(self.spark, self.source, self.locations.domains)
+        upload = upload_list(self.spark, self.source, self.locations.domains, trim=True)
         if not upload.written:
             raise EmptyListError(f"no usable domain in {self.source}")
         return asdict(upload)

@@ -66,5 +66,5 @@ def job_locations(spark: SparkSession, data_dir: str, crawls: Sequence[str]) ->
 def ready_locations(spark: SparkSession, data_dir: str, crawls: Sequence[str]) -> Locations:
     """``job_locations`` with the domain list uploaded."""
     locations = job_locations(spark, data_dir, crawls)
-    upload_list(spark, table_path(data_dir, "domain_list"), locations.domains)
+    upload_list(spark, table_path(data_dir, "domain_list"), locations.domains, trim=True)
     return locations

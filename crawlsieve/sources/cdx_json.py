@@ -83,9 +83,9 @@ def parse_cdx_json(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_cdx_json(spark: SparkSession, folder: str) -> DataFrame:
-    """The records on the well-formed lines of a stored export."""
-    return parse_cdx_json(read_lines(spark, folder)).where("well_formed").select(*COLUMNS)
+def read_cdx_json(spark: SparkSession, *folders: str) -> DataFrame:
+    """The records on the well-formed lines of stored exports."""
+    return parse_cdx_json(read_lines(spark, *folders)).where("well_formed").select(*COLUMNS)
 
 
 def load_cdx_json(lines: DataFrame, folder: str) -> Screened:

@@ -1,12 +1,11 @@
 """What the streaming jobs have in common: a folder with a checkpoint and a table in it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from crawlsieve.session import temporary_settings
 from crawlsieve.sources import storage
 
 # An upserted table is rewritten once this many batches have been stored beside it.
@@ -50,25 +49,10 @@ class StreamJob(ABC):
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self._writer().option("checkpointLocation", storage.join(self.folder, "checkpoint"))
-        with _settings_for_start(self.spark, settings):
+        # A stream copies the session's settings as it starts, so the caller's can be put back.
+        with temporary_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, state_partitions: int | None = None) -> None:
         """Take in the files that have arrived, then stop."""
         self.start(state_partitions=state_partitions).awaitTermination()
-
-
-@contextmanager
-def _settings_for_start(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the caller's can be put back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
