@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlsieve.functions.text import null_if_empty, whole_number, without_prefix
 from crawlsieve.functions.times import cdx_timestamp, parse_cdx_timestamp
+from crawlsieve.sources import storage
 from crawlsieve.sources.tables import Screened, write_screened
 
 # The fields of a line, in order.
@@ -54,7 +55,11 @@ def write_classic_cdx(records: DataFrame, folder: str) -> None:
 
 def read_classic_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``crawl`` and ``line`` from a folder made by ``write_classic_cdx``."""
-    return spark.read.schema("line string, crawl string").text(folder).select("crawl", "line")
+    storage.require(spark, folder, "CDX folder")
+    schema = "crawl string, line string"
+    if not storage.child_names(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).text(folder).select("crawl", "line")
 
 
 def parse_classic_cdx(lines: DataFrame) -> DataFrame:

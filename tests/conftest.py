@@ -1,6 +1,7 @@
 """The session and the input folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,13 @@ from crawlsieve.scaling import limits
 from crawlsieve.session import build_session, temporary_settings
 from tests.support.awkward import write_awkward_tables
 
+# Limits so low that small tables get the salted, sliced and shuffled plans of large ones.
+LARGE_DATA_PLANS = {
+    limits.BROADCAST_BYTES: "0",
+    limits.GROUP_ROWS: "6",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +24,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -29,14 +37,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def sample_dir(data_root) -> str:
+def sample_dir() -> str:
     """The sample tables, with some 6,000 captures."""
-    return str(data_root / "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -45,15 +48,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def table_dirs(sample_dir, awkward_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir}
+
+
 @pytest.fixture
 def large_data_plans(spark):
-    """Limits so low that small tables get the salted, sliced and shuffled plans of large ones."""
-    lowered = {
-        limits.BROADCAST_BYTES: "0",
-        limits.GROUP_ROWS: "6",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with temporary_settings(spark, lowered):
+    with temporary_settings(spark, LARGE_DATA_PLANS):
         yield
 
 
@@ -62,3 +64,27 @@ def either_plan(request):
     """Run the test once with each kind of plan."""
     if request.param == "large-data plans":
         request.getfixturevalue("large_data_plans")
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark, table_dirs):
+    """The module's queries, run several at a time since one small query leaves most cores idle."""
+
+    def run(query, tables):
+        session = spark.newSession()
+        with temporary_settings(session, LARGE_DATA_PLANS if tables == "awkward" else {}):
+            return query(session, table_dirs[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        test.nodeid: pool.submit(run, test.callspec.params["query"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries):
+    """What the test's ``query`` gave on its ``tables``. Awkward tables get the large-data plans."""
+    return started_queries[request.node.nodeid].result()

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from crawlsieve.sources.tables import INPUT_SCHEMAS, table_path
 
+Result = DataFrame | pa.Table
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables."""
@@ -19,23 +21,28 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def dicts(rows: DataFrame) -> list[dict]:
+def dicts(rows: Result) -> list[dict]:
     """The rows as dictionaries, with times as instants."""
-    return [{name: _in_utc(value) for name, value in row.items()} for row in rows.toArrow().to_pylist()]
+    found = _as_table(rows).to_pylist()
+    return [{name: _in_utc(value) for name, value in row.items()} for row in found]
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable) -> None:
+def assert_same_rows(actual: Result, expected: Result | Iterable) -> None:
     """The same rows equally often, in any order. Expected rows are tuples or dictionaries."""
-    if isinstance(expected, DataFrame):
-        expected = expected.toArrow()
-    if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+    actual = _as_table(actual)
+    if isinstance(expected, Result):
+        expected = _as_table(expected)
+        assert actual.column_names == expected.column_names
         expected = expected.to_pylist()
     found, wanted = _in_order(dicts(actual)), _in_order(expected)
     assert [_without_floats(row) for row in found] == [_without_floats(row) for row in wanted]
     assert _floats(found) == pytest.approx(_floats(wanted), rel=1e-9, abs=1e-12)
 
 
+def _as_table(rows: Result) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _in_utc(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 
