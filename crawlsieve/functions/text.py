@@ -27,9 +27,10 @@ def without_prefix(text: Column, prefix: str) -> Column:
     return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
 
 
-def whole_number(text: Column) -> Column:
-    """The value of 1 to 18 ASCII digits. Signs, blanks and anything else give null."""
-    return F.when(text.rlike(r"^[0-9]{1,18}\z"), text.try_cast("long"))
+def whole_number(text: Column, signed: bool = False) -> Column:
+    """The value of 1 to 18 ASCII digits, after a minus if ``signed``. Anything else gives null."""
+    sign = "-?" if signed else ""
+    return F.when(text.rlike(rf"^{sign}[0-9]{{1,18}}\z"), text.try_cast("long"))
 
 
 def words(text: Column) -> Column:

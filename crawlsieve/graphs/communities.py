@@ -2,91 +2,110 @@
 
 Plain label propagation lets one much-linked hub swallow the whole graph. Optimizing modularity
 does not, because a link to a large community counts only as far as it exceeds chance.
+
+A *tie* is a weighted edge that is stored in both directions. Every node also has a tie to itself,
+which holds the weight inside it and makes staying put one of its options.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsieve.scaling.hot_keys import HotKeys, find_hot_keys
-from crawlsieve.scaling.joins import salted_join
+from crawlsieve.scaling.hot_keys import find_hot_keys
+from crawlsieve.scaling.joins import repeated_join, salted_join
 from crawlsieve.scaling.scratch import materialize, materialize_measured
 
 
-def find_communities(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
+def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.002) -> DataFrame:
     """Each ``node`` on an edge, its ``community`` and the ``community_size``.
 
     A community is named after its least node. Directions are ignored, but links both ways weigh
-    double. On each level nodes change communities for some ``sweeps``; the communities then become
-    the nodes of the next level. The result depends on the edges alone, not on their partitioning.
+    double. On each level nodes change communities for some ``sweeps``. The communities then become
+    the nodes of the next level, until all moves together promise less than ``min_gain`` in
+    modularity. The result depends on the edges alone, not on their partitioning.
     """
-    both_ways = F.array(F.struct("src", "dst"), F.expr("named_struct('src', dst, 'dst', src)"))
-    ties, totals = materialize_measured(
-        edges.select(F.inline(both_ways)).groupBy("src", "dst").agg(F.count("*").alias("weight")),
-        rows=F.count("*"),
-        weight=F.sum("weight"),
+    links = edges.selectExpr(
+        "stack(4, src, dst, 1, dst, src, 1, src, src, 0, dst, dst, 0) AS (src, dst, weight)"
     )
-    rows = totals["rows"]
-    assigned = members = _move_nodes(ties, sweeps, totals["weight"], rows)
-    for _ in range(1, levels):
-        renamed = _rename(_rename(ties, "src", members, rows), "dst", members, rows)
-        ties = materialize(renamed.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        members = _move_nodes(ties, sweeps, totals["weight"], rows)
-        assigned = _rename(assigned, "community", members, rows)
-
-    assigned = materialize(assigned)
+    graph = level = _Level(links)
+    members, gained = level.move_nodes(sweeps, min_gain)
+    assigned = members
+    while gained:
+        level = _Level(level.rename(level.rename(level.ties, "src", members), "dst", members))
+        members, gained = level.move_nodes(sweeps, min_gain)
+        assigned = materialize(graph.rename(assigned, "community", members))
+
     summary = assigned.groupBy("community").agg(
         F.min("node").alias("least"), F.count("*").alias("community_size")
     )
-    hot = find_hot_keys(assigned, ["community"], rows)
-    return salted_join(assigned, summary, ["community"], hot=hot).select(
+    return graph.join(assigned, summary, "community").select(
         "node", F.col("least").alias("community"), "community_size"
     )
 
 
-def _rename(table: DataFrame, column: str, members: DataFrame, at_most: int) -> DataFrame:
-    """Replace the nodes in a column by their communities."""
-    hot = find_hot_keys(table, [column], at_most)
-    joined = salted_join(table, members.toDF(column, "renamed"), [column], hot=hot)
-    return joined.drop(column).withColumnRenamed("renamed", column)
+class _Level:
+    """The stored ties of one level. No table that is joined on it has more rows than they do."""
 
+    def __init__(self, links: DataFrame):
+        self.ties, totals = materialize_measured(
+            links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
+            rows=F.count("*"),
+            weight=F.sum("weight"),
+        )
+        self._count = totals["rows"]
+        self._weight = max(totals["weight"], 1)
 
-def _move_nodes(ties: DataFrame, sweeps: int, total_weight: int, at_most: int) -> DataFrame:
-    """Start with every node alone, and return ``node`` and ``community`` after the sweeps."""
-    hot = find_hot_keys(ties, ["dst"], at_most)
-    degrees = ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = materialize(degrees.withColumn("community", F.col("node")))
-    for sweep in range(sweeps):
-        members = materialize(_sweep(ties, hot, members, sweep, max(total_weight, 1), at_most))
-    return members.select("node", "community")
+    def join(self, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+        """Join rows, whose key may be a hub or a huge community, with one row per key."""
+        return salted_join(rows, lookup, [key], hot=find_hot_keys(rows, [key], self._count))
 
+    def rename(self, rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+        """Replace the nodes in a column by their communities."""
+        joined = self.join(rows, members.toDF(column, "renamed"), column)
+        return joined.drop(column).withColumnRenamed("renamed", column)
 
-def _sweep(
-    ties: DataFrame, hot: HotKeys, members: DataFrame, sweep: int, total_weight: int, at_most: int
-) -> DataFrame:
-    """Let half of the nodes join the community that gains most; the other half goes next.
+    def move_nodes(self, sweeps: int, min_gain: float) -> tuple[DataFrame, bool]:
+        """Start with every node alone; give ``node`` and ``community``, and whether moving paid."""
+        degrees = self.ties.groupBy("src").agg(F.sum("weight").alias("degree"))
+        ties = materialize(self.join(self.ties, degrees, "src"))
+        members = ties.where("src = dst").selectExpr(
+            "src AS node", "src AS community", "degree AS volume", "true AS is_lone"
+        )
+        gained = False
+        with repeated_join(ties, ["dst"], self._count) as join_ties:
+            for sweep in range(sweeps):
+                placed = self._with_volumes(members) if sweep else members
+                moves = self._best_moves(join_ties(placed.withColumnRenamed("node", "dst")))
+                members, totals = materialize_measured(moves, gain=F.sum("gain"))
+                if 2 * totals["gain"] / self._weight <= min_gain:
+                    break
+                gained = True
+        return members.select("node", "community"), gained
 
-    If all moved at once, neighbours would keep trading places.
-    """
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    crowded = find_hot_keys(members, ["community"], at_most)
-    placed = salted_join(members, volumes, ["community"], hot=crowded)
-
-    has_turn = F.pmod(F.xxhash64("src", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-    asking = ties.where(has_turn & (F.col("src") != F.col("dst")))
-    # A weightless tie to itself makes staying an option for every node.
-    staying = members.select("node", "node", F.lit(0))
-    neighbours = placed.select(F.col("node").alias("dst"), F.col("community").alias("option"), "volume")
-    options = (
-        salted_join(asking.union(staying), neighbours, ["dst"], hot=hot)
-        .groupBy(F.col("src").alias("node"), "option", "volume")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    is_own = F.col("option") == F.col("community")
-    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / total_weight)
-    # Ties run both ways, so the nodes with very many options are those that are hot as a target.
-    return (
-        salted_join(options, members, ["node"], hot=hot)
-        .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, is_own, "option"))["option"].alias("community"))
-    )
+    def _with_volumes(self, members: DataFrame) -> DataFrame:
+        communities = members.groupBy("community").agg(
+            F.sum("degree").alias("volume"), (F.count("*") == 1).alias("is_lone")
+        )
+        return self.join(members.select("node", "community"), communities, "community")
+
+    def _best_moves(self, ties: DataFrame) -> DataFrame:
+        """Let all nodes at once pick the best community at the far end of their ties."""
+        is_self = F.col("src") == F.col("dst")
+        options = ties.groupBy("src", "degree", "community", "volume", "is_lone").agg(
+            F.sum(F.when(is_self, 0).otherwise(F.col("weight"))).alias("weight"),
+            F.bool_or(is_self).alias("is_own"),
+        )
+        others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
+        fit = F.col("weight") - F.col("degree").cast("double") * others / self._weight
+        rank = F.struct("volume", "community").alias("rank")
+        option = F.struct(fit.alias("fit"), "is_own", "community", "is_lone", rank)
+        choices = options.groupBy(F.col("src").alias("node"), "degree").agg(
+            F.max(option).alias("best"), F.max(F.when(F.col("is_own"), option)).alias("own")
+        )
+        # Two lone nodes that want each other would only trade places, so just the smaller moves
+        # (Lu et al., "Parallel Heuristics for Scalable Community Detection", 2015).
+        waits = F.col("best.is_lone") & (F.col("best.rank") < F.col("own.rank"))
+        chosen = F.when(waits, F.col("own")).otherwise(F.col("best"))
+        gain = F.col("best.fit") - F.col("own.fit")
+        return choices.select(
+            "node", "degree", chosen["community"].alias("community"), gain.alias("gain")
+        )

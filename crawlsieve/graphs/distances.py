@@ -1,7 +1,5 @@
 """Breadth-first distances in a graph that falls into many separate groups."""
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,8 +7,8 @@ from pyspark.sql import functions as F
 
 from crawlsieve.scaling import limits
 from crawlsieve.scaling.hot_keys import find_hot_keys
-from crawlsieve.scaling.joins import salted_join
-from crawlsieve.scaling.scratch import materialize, materialize_measured
+from crawlsieve.scaling.joins import repeated_join, salted_join
+from crawlsieve.scaling.scratch import materialize, materialize_counted
 
 # Finished levels are gathered into one table this often, to keep the plan short.
 _LEVELS_PER_TABLE = 16
@@ -26,11 +24,9 @@ def hops_from_start(arcs: DataFrame) -> DataFrame:
     one shuffle however deep they go. Only oversized groups need a join per level.
     """
     spark = arcs.sparkSession
-    arcs, totals = materialize_measured(arcs, rows=F.count("*"))
-    buckets = max(
-        spark.sparkContext.defaultParallelism, math.ceil(totals["rows"] / limits.group_rows(spark))
-    )
-    hot = find_hot_keys(arcs, ["group"], totals["rows"])
+    arcs, count = materialize_counted(arcs)
+    buckets = limits.tasks_for(spark, count, limits.group_rows(spark))
+    hot = find_hot_keys(arcs, ["group"], count)
     ordinary = arcs.where(~hot.contain(["group"])) if hot else arcs
     found = (
         ordinary.withColumn("bucket", F.pmod(F.xxhash64("group"), F.lit(buckets)))
@@ -60,19 +56,19 @@ def _search_bucket(arcs: pd.DataFrame) -> pd.DataFrame:
 
 def _search_by_joins(arcs: DataFrame) -> DataFrame:
     nodes = materialize(arcs.select("group", F.col("src").alias("node"), "is_start").distinct())
-    linked = arcs.select("src", F.col("dst").alias("node")).dropna().distinct()
-    edges = materialize(salted_join(linked, nodes.select("node"), ["node"], "left_semi"))
-    hot = find_hot_keys(edges, ["src"])
-
+    linked = arcs.select("src", F.col("dst").alias("node")).dropna()
+    edges, count = materialize_counted(
+        salted_join(linked, nodes.select("node"), ["node"], "left_semi")
+    )
     frontier = nodes.where("is_start").select("node")
     visited, level = frontier.withColumn("hops", F.lit(0)), 0
-    while True:
-        reached = salted_join(edges, frontier.toDF("src"), ["src"], "left_semi", hot)
-        unseen = reached.select("node").distinct().join(visited, "node", "left_anti")
-        frontier, totals = materialize_measured(unseen, nodes=F.count("*"))
-        if not totals["nodes"]:
-            return nodes.join(visited, "node", "left").drop("is_start")
-        level += 1
-        visited = visited.union(frontier.withColumn("hops", F.lit(level)))
-        if level % _LEVELS_PER_TABLE == 0:
-            visited = materialize(visited)
+    with repeated_join(edges, ["src"], count) as join_edges:
+        while True:
+            reached = join_edges(frontier.toDF("src"), "left_semi").select("node").distinct()
+            frontier, found = materialize_counted(reached.join(visited, "node", "left_anti"))
+            if not found:
+                return nodes.join(visited, "node", "left").drop("is_start")
+            level += 1
+            visited = visited.union(frontier.withColumn("hops", F.lit(level)))
+            if level % _LEVELS_PER_TABLE == 0:
+                visited = materialize(visited)

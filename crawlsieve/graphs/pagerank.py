@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsieve.scaling.hot_keys import find_hot_keys
-from crawlsieve.scaling.joins import salted_join
-from crawlsieve.scaling.scratch import materialize_measured
+from crawlsieve.scaling.joins import repeated_join
+from crawlsieve.scaling.scratch import materialize_counted, materialize_measured
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -14,37 +13,30 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     A score is what flows in over edges plus a base that is the same for all nodes. The base is
     whatever did not flow, spread evenly; this covers both the random jump and the nodes without
     outgoing edges. Its total is measured while the flows are written, so an iteration is one join
-    and one aggregation.
+    and one aggregation, and the edges stay where they are.
     """
-    edges, totals = materialize_measured(edges.select("src", "dst").distinct(), rows=F.count("*"))
-    hot = find_hot_keys(edges, ["src"], totals["rows"])
+    edges, edge_count = materialize_counted(edges.select("src", "dst").distinct())
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
-    nodes, totals = materialize_measured(
+    nodes, node_count = materialize_counted(
         ends.groupBy("node").agg(
             F.count_if(F.col("end") == 1).alias("in_degree"),
             F.count_if(F.col("end") == 0).alias("out_degree"),
             F.lit(0.0).alias("inflow"),
-        ),
-        rows=F.count("*"),
+        )
     )
-    node_count = max(totals["rows"], 1)
 
     def score(total_inflow: float) -> Column:
-        return (1 - damping * total_inflow) / node_count + damping * F.col("inflow")
+        return (1 - damping * total_inflow) / max(node_count, 1) + damping * F.col("inflow")
 
+    sums = [F.sum(name).alias(name) for name in ("in_degree", "out_degree", "inflow")]
     state, total_inflow = nodes, 0.0
-    for _ in range(iterations):
-        offers = state.where(F.col("out_degree") > 0).select(
-            F.col("node").alias("src"), (score(total_inflow) / F.col("out_degree")).alias("inflow")
-        )
-        flows = salted_join(edges, offers, ["src"], hot=hot).select(
-            F.col("dst").alias("node"), "inflow"
-        )
-        state, totals = materialize_measured(
-            nodes.unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in ("in_degree", "out_degree", "inflow"))),
-            inflow=F.sum("inflow"),
-        )
-        total_inflow = totals["inflow"]
+    with repeated_join(edges.toDF("src", "node"), ["src"], edge_count) as join_edges:
+        for _ in range(iterations):
+            offer = (score(total_inflow) / F.col("out_degree")).alias("inflow")
+            offers = state.where("out_degree > 0").select(F.col("node").alias("src"), offer)
+            flows = nodes.unionByName(join_edges(offers), allowMissingColumns=True)
+            state, totals = materialize_measured(
+                flows.groupBy("node").agg(*sums), inflow=F.sum("inflow")
+            )
+            total_inflow = totals["inflow"]
     return state.select("node", "in_degree", "out_degree", score(total_inflow).alias("score"))

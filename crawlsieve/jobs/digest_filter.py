@@ -1,9 +1,10 @@
 """A compact stored memory of which digests have been seen."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlsieve.errors import MissingInputError
-from crawlsieve.operators.sketches import BLOOM_SCHEMA, bloom_blocks, bloom_filter, probe_bloom_filter
+from crawlsieve.scaling import bloom
 from crawlsieve.sources import storage
 
 
@@ -15,11 +16,12 @@ class DigestFilter:
         self._table = storage.join(folder, "blocks")
         self._note = storage.join(folder, "filter.json")
 
-    def build(self, records: DataFrame, bits_per_digest: int = 16) -> None:
+    def build(self, records: DataFrame, bits_per_digest: int = bloom.BITS_PER_KEY) -> None:
         """Store a filter of the records' digests."""
         digests = records.select("digest").dropna()
-        blocks = bloom_blocks(digests, bits_per_digest)
-        bloom_filter(digests, blocks).write.parquet(self._table)
+        distinct = digests.agg(F.approx_count_distinct("digest")).first()[0]
+        blocks = bloom.blocks_for(distinct, bits_per_digest)
+        bloom.BloomFilter.of(digests, blocks).table.write.parquet(self._table)
         storage.write_note(self._spark, self._note, {"blocks": blocks})
 
     def probe(self, records: DataFrame) -> DataFrame:
@@ -27,5 +29,6 @@ class DigestFilter:
         note = storage.read_note(self._spark, self._note)
         if note is None:
             raise MissingInputError(f"no finished digest filter: {self._note} is missing")
-        bloom = self._spark.read.schema(BLOOM_SCHEMA).parquet(self._table)
-        return probe_bloom_filter(records.select("digest").dropna(), bloom, note["blocks"])
+        table = self._spark.read.schema(bloom.SCHEMA).parquet(self._table)
+        digests = records.select("digest").dropna().distinct()
+        return bloom.BloomFilter(table, note["blocks"]).probe(digests, ["digest"])

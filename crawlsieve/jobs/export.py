@@ -14,7 +14,7 @@ from crawlsieve.operators.selection import (
     select_winners,
     without_digests,
 )
-from crawlsieve.scaling.joins import KeySet
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.sources import storage
 from crawlsieve.sources.cdx_json import FOLDER_SUFFIX, write_cdx_json
 from crawlsieve.sources.domain_lists import read_domain_folder

@@ -15,7 +15,7 @@ from crawlsieve.operators.selection import (
     select_records,
     select_winners,
 )
-from crawlsieve.scaling.joins import KeySet
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import materialize
 from crawlsieve.schemas import DOMAIN_LIST
 from crawlsieve.sources import storage

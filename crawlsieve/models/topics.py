@@ -1,14 +1,22 @@
 """Topics in the text extracted from pages."""
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.functions.text import terms
 from crawlsieve.operators.text_mining import current_texts
-from crawlsieve.scaling.scratch import materialize
+from crawlsieve.scaling import limits
+from crawlsieve.scaling.scratch import materialize_counted
+
+# A learning step on fewer pages than this is mostly noise.
+_MIN_PAGES_PER_STEP = 2_000
+# How much a leading term's frequency in a topic counts, as against being peculiar to it (Sievert
+# and Shirley, "LDAvis: A Method for Visualizing and Interpreting Topics", 2014).
+_FREQUENCY_WEIGHT = 0.6
 
 
 def assign_topics(
@@ -16,24 +24,32 @@ def assign_topics(
     topics: int = 10,
     leading_terms: int = 8,
     vocabulary_size: int = 50_000,
-    passes: int = 15,
+    steps: int = 20,
 ) -> DataFrame:
     """Each page's main ``topic``, that topic's ``weight`` in the page, and its ``topic_terms``.
 
-    Latent Dirichlet allocation is fitted to all pages. The model holds topics x vocabulary numbers,
-    where the vocabulary is the terms found on the most pages, and on at least two. A page with no
-    such term has no topic.
+    Latent Dirichlet allocation is learned online, in ``steps`` random batches that together are at
+    least as large as the whole collection, and is then applied to every page. The model holds
+    topics x vocabulary numbers, where the vocabulary is the terms found on the most pages, and on
+    at least two. A page with no such term has no topic.
     """
-    pages = materialize(current_texts(texts).select("url", terms(F.col("text")).alias("terms")))
+    spark = texts.sparkSession
+    split = current_texts(texts).select("url", terms(F.col("text")).alias("terms"))
+    pages, count = materialize_counted(split)
     vocabulary = _vocabulary(pages, vocabulary_size)
     if not vocabulary:
         return _describe(pages, F.lit(None).cast("array<double>"), [[]])
 
+    # Inference costs far more per byte than a scan, so the pages are spread by their number. With
+    # the sort, that also makes the random batches the same on every run.
+    tasks = limits.tasks_for(spark, count, limits.group_rows(spark))
+    spread = pages.repartition(tasks, "url").sortWithinPartitions("url")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counts = materialize(counter.transform(pages).select("url", "features"))
-    model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(counts)
-    described = model.describeTopics(leading_terms).orderBy("topic").take(topics)
-    leading = [[vocabulary[index] for index in topic.termIndices] for topic in described]
+    counts = counter.transform(spread).select("url", "features")
+    batch_share = min(1.0, max(1 / steps, _MIN_PAGES_PER_STEP / count))
+    learner = LDA(k=topics, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=0)
+    model = learner.fit(counts)
+    leading = [[vocabulary[term] for term in topic] for topic in _leading(model, leading_terms)]
     return _describe(model.transform(counts), vector_to_array("topicDistribution"), leading)
 
 
@@ -48,7 +64,16 @@ def _vocabulary(pages: DataFrame, size: int) -> list[str]:
     return [row.term for row in widespread.take(size)]
 
 
-def _describe(pages: DataFrame, weights, leading: list[list[str]]) -> DataFrame:
+def _leading(model: LDAModel, count: int) -> np.ndarray:
+    """Per topic, the numbers of the terms that are frequent in it without being so everywhere."""
+    usage = model.topicsMatrix().toArray().T
+    in_topic = usage / usage.sum(axis=1, keepdims=True)
+    overall = usage.sum(axis=0) / usage.sum()
+    relevance = np.log(in_topic) - (1 - _FREQUENCY_WEIGHT) * np.log(overall)
+    return np.argsort(-relevance, axis=1, kind="stable")[:, :count]
+
+
+def _describe(pages: DataFrame, weights: Column, leading: list[list[str]]) -> DataFrame:
     weight = F.nullif(F.array_max("weights"), F.lit(0.0))
     topic = F.array_position("weights", weight).cast("int") - 1
     topic_terms = F.array(*(F.lit(words).cast("array<string>") for words in leading))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlsieve.operators.calendar import crawl_names, name_array, published
 from crawlsieve.operators.selection import PAGE_SUBSET, fetched_pages, to_records
-from crawlsieve.scaling.joins import KeySet
+from crawlsieve.scaling.key_sets import KeySet
 
 
 def url_coverage(captures: DataFrame, domains: KeySet) -> DataFrame:

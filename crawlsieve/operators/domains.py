@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlsieve.functions.text import trim_blanks
 from crawlsieve.functions.urls import is_domain_name, normalize_domain
-from crawlsieve.scaling.joins import KeySet
+from crawlsieve.scaling.key_sets import KeySet
 
 
 def is_usable_entry() -> Column:

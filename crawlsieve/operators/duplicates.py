@@ -1,6 +1,7 @@
 """Content that several domains serve, and the domains that it ties together."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from crawlsieve.graphs.components import connected_components
 from crawlsieve.operators.selection import fetched_html, to_records
 from crawlsieve.scaling.joins import salted_join
-from crawlsieve.scaling.scratch import materialize
+from crawlsieve.scaling.key_sets import KeySet
+from crawlsieve.scaling.scratch import materialize, materialize_counted
 from crawlsieve.scaling.windows import OrderedGroups
 
 
@@ -23,23 +25,32 @@ def _holdings(captures: DataFrame) -> DataFrame:
 
 
 def shared_contents(captures: DataFrame) -> DataFrame:
-    """Each digest found on two or more domains, with where and when it was seen first."""
+    """Each digest found on two or more domains, with where and when it was seen first.
+
+    Most digests have a single domain, so URLs are counted only once the shared ones are known.
+    """
+    served = _served(captures)
     earliest = F.min(F.struct(F.isnull("fetch_time"), "fetch_time", "domain"))
-    places = (
-        _served(captures)
-        .groupBy("digest", "domain", "url")
+    shared = materialize(
+        served.groupBy("digest", "domain")
         .agg(F.min("fetch_time").alias("fetch_time"))
-    )
-    return (
-        places.groupBy("digest")
+        .groupBy("digest")
         .agg(
-            F.count_distinct("domain").alias("domains"),
-            F.count_distinct("url").alias("urls"),
+            F.count("*").alias("domains"),
             earliest["domain"].alias("first_domain"),
             earliest["fetch_time"].alias("first_seen"),
         )
         .where(F.col("domains") > 1)
     )
+    urls = (
+        KeySet(shared.select("digest"))
+        .prune(served)
+        .groupBy("digest")
+        .agg(F.count_distinct("url").alias("urls"))
+    )
+    return shared.join(urls, "digest").select(
+        "digest", "domains", "urls", "first_domain", "first_seen"
+    )
 
 
 def content_clusters(captures: DataFrame) -> DataFrame:
@@ -134,7 +145,7 @@ def _shared_postings(holdings: DataFrame) -> DataFrame:
     popularity = holdings.groupBy("digest").agg(F.count("*").alias("holders"))
     shared = salted_join(holdings, popularity.where(F.col("holders") > 1), ["digest"])
     sizes = holdings.groupBy("domain").agg(F.count("*").alias("size"))
-    sized = materialize(salted_join(shared, sizes, ["domain"]))
+    sized, count = materialize_counted(salted_join(shared, sizes, ["domain"]))
     common_first = OrderedGroups(["domain"], [F.desc("holders"), "digest"])
-    numbered = common_first.numbered(common_first.arrange(sized), "left")
+    numbered = common_first.apply(sized, partial(common_first.numbered, name="left"), count=count)
     return materialize(numbered.select("domain", "digest", "size", "left"))

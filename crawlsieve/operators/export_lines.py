@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from crawlsieve.operators.selection import to_records
 from crawlsieve.operators.store_audit import in_export_folders
-from crawlsieve.scaling.joins import KeySet, salted_join
+from crawlsieve.scaling.joins import salted_join
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import materialize
 from crawlsieve.scaling.windows import top_per_key
 from crawlsieve.sources.cdx_json import parse_cdx_json

@@ -15,7 +15,7 @@ from crawlsieve.operators.selection import (
     precedence,
     select_records,
 )
-from crawlsieve.scaling.joins import KeySet
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.sources.cdx_json import is_writable
 
 PERCENTILES = (50, 90, 99)

@@ -5,64 +5,71 @@ from pyspark.sql import functions as F
 
 from crawlsieve.functions.times import MICROS_PER_SECOND
 from crawlsieve.operators.selection import to_records
-from crawlsieve.scaling.windows import OrderedGroups
+from crawlsieve.scaling.windows import OrderedGroups, Transform
 
 _VISITS = OrderedGroups(["url"], ["fetch_time", "digest"])
 
 
-def _visits(captures: DataFrame) -> DataFrame:
-    """Each URL's distinct successful visits; ``is_new`` where the content is not as last time."""
-    fetched = to_records(captures.where(F.col("fetch_status") == 200))
-    visits = _VISITS.arrange(
-        fetched.select("url", "fetch_time", "digest").dropna(), DataFrame.distinct
-    )
-    compared = _VISITS.before(visits, previous=(F.max, F.struct("fetch_time", "digest")))
-    return compared.withColumn("is_new", ~F.col("previous.digest").eqNullSafe(F.col("digest")))
-
-
 def recrawl_frequency(captures: DataFrame) -> DataFrame:
-    """Per URL, its visits, distinct contents, changes of content, and mean seconds between visits."""
-    micros = F.unix_micros("fetch_time")
-    seconds = (F.max(micros) - F.min(micros)) / MICROS_PER_SECOND
-    return (
-        _visits(captures)
-        .groupBy("url")
-        .agg(
+    """Per URL, its visits, distinct contents, changes of content and mean seconds between visits."""
+
+    def summarize(visits: DataFrame) -> DataFrame:
+        micros = F.unix_micros("fetch_time")
+        seconds = (F.max(micros) - F.min(micros)) / MICROS_PER_SECOND
+        return visits.groupBy("url").agg(
             F.count("*").alias("captures"),
             F.count_distinct("digest").alias("versions"),
             (F.count_if("is_new") - 1).alias("changes"),
             F.try_divide(seconds, F.count("*") - 1).alias("mean_gap_s"),
         )
-    )
+
+    return _over_visits(captures, summarize)
 
 
 def version_history(captures: DataFrame) -> DataFrame:
     """Each run of visits that found a URL unchanged, with the period in which it was current."""
-    opened = F.col("is_new").cast("long")
-    visits = _VISITS.before(_visits(captures), earlier_versions=(F.sum, opened))
-    visits = _VISITS.after(visits, next_change=(F.min, F.when(F.col("is_new"), F.col("fetch_time"))))
-    version = F.coalesce("earlier_versions", F.lit(0)) + opened
-    return visits.groupBy("url", version.alias("version"), "digest").agg(
-        F.count("*").alias("visits"),
-        F.min("fetch_time").alias("valid_from"),
-        F.max("fetch_time").alias("last_seen"),
-        F.min("next_change").alias("valid_to"),
-    )
+
+    def runs(visits: DataFrame) -> DataFrame:
+        opened = F.col("is_new").cast("long")
+        changed_at = F.when(F.col("is_new"), F.col("fetch_time"))
+        visits = _VISITS.before(visits, earlier_versions=(F.sum, opened))
+        visits = _VISITS.after(visits, next_change=(F.min, changed_at))
+        version = F.coalesce("earlier_versions", F.lit(0)) + opened
+        return visits.groupBy("url", version.alias("version"), "digest").agg(
+            F.count("*").alias("visits"),
+            F.min("fetch_time").alias("valid_from"),
+            F.max("fetch_time").alias("last_seen"),
+            F.min("next_change").alias("valid_to"),
+        )
+
+    return _over_visits(captures, runs)
 
 
 def visit_sessions(captures: DataFrame, max_gap_seconds: int = 1_800) -> DataFrame:
     """Cut each host's distinct fetches into bursts with no pause longer than the gap."""
-    fetches = captures.select(F.col("url_host_name").alias("host"), "url", "fetch_time").dropna()
     hosts = OrderedGroups(["host"], ["fetch_time"])
-    micros = F.unix_micros("fetch_time")
-    spans = hosts.with_span_start(
-        hosts.arrange(fetches, DataFrame.distinct),
-        start=micros,
-        end=micros,
-        gap=max_gap_seconds * MICROS_PER_SECOND,
-    )
-    return spans.groupBy("host", F.timestamp_micros("span_start").alias("session_start")).agg(
-        F.max("fetch_time").alias("session_end"),
-        F.count("*").alias("fetches"),
-        F.count_distinct("url").alias("urls"),
-    )
+
+    def bursts(fetches: DataFrame) -> DataFrame:
+        micros = F.unix_micros("fetch_time")
+        spans = hosts.with_span_start(fetches, micros, micros, max_gap_seconds * MICROS_PER_SECOND)
+        return spans.groupBy("host", F.timestamp_micros("span_start").alias("session_start")).agg(
+            F.max("fetch_time").alias("session_end"),
+            F.count("*").alias("fetches"),
+            F.count_distinct("url").alias("urls"),
+        )
+
+    fetches = captures.select(F.col("url_host_name").alias("host"), "url", "fetch_time").dropna()
+    return hosts.apply(fetches, bursts, collapse=DataFrame.distinct)
+
+
+def _over_visits(captures: DataFrame, work: Transform) -> DataFrame:
+    """Run ``work`` on the distinct successful visits; ``is_new`` marks a change of content."""
+
+    def compared(visits: DataFrame) -> DataFrame:
+        visits = _VISITS.before(visits, previous=(F.max, F.struct("fetch_time", "digest")))
+        is_same = F.col("previous.digest").eqNullSafe(F.col("digest"))
+        return work(visits.withColumn("is_new", ~is_same))
+
+    fetched = to_records(captures.where(F.col("fetch_status") == 200))
+    visits = fetched.select("url", "fetch_time", "digest").dropna()
+    return _VISITS.apply(visits, compared, collapse=DataFrame.distinct)

@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.operators.selection import fetched_pages, newest_first, to_records
-from crawlsieve.scaling.joins import KeySet, salted_join
+from crawlsieve.scaling.joins import salted_join
+from crawlsieve.scaling.key_sets import KeySet
+from crawlsieve.scaling.scratch import materialize_counted
 from crawlsieve.scaling.windows import OrderedGroups, first_per_key
 
 _ANSWER = ("crawl", "url", "fetch_time", "filename", "record_offset", "record_length")
 # In microseconds: later than any fetch, yet small enough to subtract one from without overflow.
 _END_OF_TIME = 2**62
+_TIMELINES = OrderedGroups(["urlkey"], ["at", "lookup_id"])
 
 
 def closest_captures(lookups: DataFrame, captures: DataFrame) -> DataFrame:
@@ -24,16 +27,18 @@ def closest_captures(lookups: DataFrame, captures: DataFrame) -> DataFrame:
         "lookup_id",
     )
     pages = to_records(fetched_pages(captures)).where(F.col("fetch_time").isNotNull())
-    asked_for = KeySet(requests.select("urlkey")).keep(pages.select("urlkey", *_ANSWER))
+    asked_for = KeySet(requests.select("urlkey")).prune(pages.select("urlkey", *_ANSWER))
     at = F.unix_micros("fetch_time").alias("at")
     candidates = first_per_key(asked_for, ["urlkey", "fetch_time"], newest_first()).select(
         "urlkey", at, F.struct(at, *_ANSWER).alias("capture")
     )
+    events, count = materialize_counted(requests.unionByName(candidates, allowMissingColumns=True))
+    return _TIMELINES.apply(events, _nearest_neighbours, count=count)
 
-    timelines = OrderedGroups(["urlkey"], ["at", "lookup_id"])
-    events = timelines.arrange(requests.unionByName(candidates, allowMissingColumns=True))
-    events = timelines.before(events, earlier=(F.max, F.col("capture")))
-    events = timelines.after(events, later=(F.min, F.col("capture")))
+
+def _nearest_neighbours(events: DataFrame) -> DataFrame:
+    events = _TIMELINES.before(events, earlier=(F.max, F.col("capture")))
+    events = _TIMELINES.after(events, later=(F.min, F.col("capture")))
     earlier_is_nearer = F.col("at") - F.col("earlier.at") < F.col("later.at") - F.col("at")
     nearest = F.when(earlier_is_nearer, F.col("earlier")).otherwise(F.coalesce("later", "earlier"))
     return (

@@ -10,7 +10,8 @@ from crawlsieve.functions.digests import content_digest
 from crawlsieve.functions.http import first_header
 from crawlsieve.functions.text import squeeze_blanks
 from crawlsieve.operators.selection import to_records
-from crawlsieve.scaling.joins import KeySet, salted_join
+from crawlsieve.scaling.joins import salted_join
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.schemas import TEXT
 
 # The atomic group settles on the first opening tag, so unclosed tags cost one pass, not one each.

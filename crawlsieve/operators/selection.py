@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsieve.scaling.joins import KeySet
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.windows import OrderedGroups, first_per_key
 
 # The columns of a record, and the index column behind each.
@@ -147,11 +147,15 @@ def select_winners(
 def rank_by_digest(records: DataFrame) -> DataFrame:
     """Add each record's rank ``rn`` within its digest, and the winner's URL as ``kept_url``."""
     digests = OrderedGroups(["digest"], newest_first())
-    ranked = digests.numbered(digests.arrange(records), "rn")
-    kept_url = F.coalesce(F.col("best_before.url"), "url").alias("kept_url")
-    return digests.before(ranked, best_before=(F.min, precedence())).select(
-        *records.columns, "rn", kept_url
-    )
+
+    def rank(rows: DataFrame) -> DataFrame:
+        return digests.before(rows, ahead=(F.sum, F.lit(1)), best=(F.min, precedence())).select(
+            *records.columns,
+            (F.coalesce("ahead", F.lit(0)) + 1).alias("rn"),
+            F.coalesce("best.url", "url").alias("kept_url"),
+        )
+
+    return digests.apply(records, rank)
 
 
 def without_digests(winners: DataFrame, known: DataFrame) -> DataFrame:

@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from crawlsieve.functions.text import null_if_empty
 from crawlsieve.operators.export_stats import PERCENTILES
 from crawlsieve.operators.selection import fetched_html, to_records
-from crawlsieve.schemas import LONG, struct
 
 _DISTINCT_MEASURES = {"urls": "url", "digests": "digest", "domains": "domain"}
 # Sketches of the input partitions are merged in this many lanes, so no task receives them all.
 _LANES = 64
-_WORDS_PER_BLOCK = 8
-_WORDS = tuple(f"word_{number}" for number in range(_WORDS_PER_BLOCK))
-BLOOM_SCHEMA = struct(block=LONG, **dict.fromkeys(_WORDS, LONG))
 
 
 def page_percentiles(
@@ -82,42 +78,3 @@ def heavy_keys(captures: DataFrame, share: float = 0.002) -> DataFrame:
         )
         .where(F.col("estimated_captures") >= F.col("total_captures") * (0.75 * share))
     )
-
-
-def bloom_blocks(digests: DataFrame, bits_per_digest: int = 16) -> int:
-    """The number of blocks that a filter of these digests needs. The default errs 0.1% of the time."""
-    distinct = digests.agg(F.approx_count_distinct("digest")).first()[0]
-    return max(1, math.ceil(distinct * bits_per_digest / (64 * _WORDS_PER_BLOCK)))
-
-
-def bloom_filter(digests: DataFrame, blocks: int) -> DataFrame:
-    """A split-block Bloom filter as a table, with a row per 512-bit block that has any bit set.
-
-    Being a table, it is built and probed in parallel and never has to fit one machine.
-    """
-    return (
-        _bloom_bits(digests, blocks)
-        .groupBy("block")
-        .agg(*(F.bit_or(word).alias(word) for word in _WORDS))
-    )
-
-
-def probe_bloom_filter(digests: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
-    """Each distinct digest with ``maybe_seen``, which is false only if it is not in the filter."""
-    stored = bloom.select("block", F.struct(*_WORDS).alias("stored"))
-    all_set = F.expr(" AND ".join(f"(stored.{word} & {word}) != 0" for word in _WORDS))
-    return (
-        _bloom_bits(digests.select("digest").distinct(), blocks)
-        .join(stored, "block", "left")
-        .select("digest", F.coalesce(all_set, F.lit(False)).alias("maybe_seen"))
-    )
-
-
-def _bloom_bits(digests: DataFrame, blocks: int) -> DataFrame:
-    """Each digest's block, and the one bit that it sets in each word of the block."""
-    bits = (
-        F.expr(f"shiftleft(1L, int(shiftright(hash, {6 * number}) & 63))").alias(word)
-        for number, word in enumerate(_WORDS)
-    )
-    block = F.pmod(F.xxhash64("hash"), F.lit(blocks)).alias("block")
-    return digests.withColumn("hash", F.xxhash64("digest")).select("digest", block, *bits)

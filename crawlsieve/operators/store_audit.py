@@ -48,7 +48,7 @@ def list_export_files(objects: DataFrame, location: str) -> DataFrame:
         {"location": F.lit(location), "name": F.substring_index("object_key", "/", -1)}
     )
     by_name = OrderedGroups(["location"], ["name", "object_key"])
-    return by_name.numbered(by_name.arrange(files), "position").select(
+    return by_name.apply(files, lambda rows: by_name.numbered(rows, "position")).select(
         "object_key",
         "position",
         "name",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlsieve.functions.sizes import sum_or_zero
 from crawlsieve.operators.selection import to_records
+from crawlsieve.scaling.scratch import materialize_counted
 from crawlsieve.scaling.windows import OrderedGroups
 
 
@@ -23,15 +24,19 @@ def plan_ranges(records: DataFrame, max_gap: int = 0) -> DataFrame:
     Records up to ``max_gap`` bytes apart share a range, which trades bytes for fewer requests.
     """
     files = OrderedGroups(["filename"], ["start", "end"])
-    ranges = files.arrange(
-        _fetchable_ranges(records),
-        lambda rows: rows.groupBy("filename", "start", "end").agg(F.count("*").alias("records")),
-    )
-    return (
-        files.with_span_start(ranges, F.col("start"), F.col("end"), max_gap)
-        .groupBy("filename", F.col("span_start").alias("range_start"))
-        .agg(F.max("end").alias("range_end"), F.sum("records").alias("records"))
-    )
+
+    def count_equal(ranges: DataFrame) -> DataFrame:
+        return ranges.groupBy("filename", "start", "end").agg(F.count("*").alias("records"))
+
+    def merge(ranges: DataFrame) -> DataFrame:
+        return (
+            files.with_span_start(ranges, F.col("start"), F.col("end"), max_gap)
+            .groupBy("filename", F.col("span_start").alias("range_start"))
+            .agg(F.max("end").alias("range_end"), F.sum("records").alias("records"))
+        )
+
+    needed, count = materialize_counted(_fetchable_ranges(records))
+    return files.apply(needed, merge, count_equal, count)
 
 
 def transfer_savings(records: DataFrame, captures: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from crawlsieve.operators import responses, transfers
 from crawlsieve.operators.selection import to_records
 from crawlsieve.plans import inputs
 from crawlsieve.plans.inputs import CURRENT_CRAWL
-from crawlsieve.scaling.joins import KeySet
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import scratch_path
 from crawlsieve.sources.archive_files import write_archives
 from crawlsieve.sources.ranges import LOCATION, fetch_records

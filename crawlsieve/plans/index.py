@@ -9,7 +9,7 @@ from crawlsieve.jobs.adhoc import run_sql
 from crawlsieve.operators import index_quality, lookups
 from crawlsieve.operators.selection import to_records
 from crawlsieve.plans import inputs
-from crawlsieve.scaling.scratch import scratch_path
+from crawlsieve.scaling.scratch import materialize, scratch_path
 from crawlsieve.sources.catalog import IndexTable
 from crawlsieve.sources.classic_cdx import load_classic_cdx, read_classic_lines, write_classic_cdx
 from crawlsieve.sources.index import list_partitions, read_index, write_index
@@ -29,17 +29,21 @@ LISTED_CAPTURES_BY_PARTITION = """
 def index_partition_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the captures as a partitioned catalog table, and summarize each partition through it.
 
-    The newest partition is then attached again and verified, as each export of it would do.
+    The newest partition is attached again and verified, as each export of it would do. The table
+    lies in a scratch folder, so it does not stay in the catalog.
     """
     root = scratch_path(spark, "index")
     write_index(read_table(spark, data_dir, "captures"), root)
     table = IndexTable(spark, f"crawl_index_{uuid.uuid4().hex}", root)
     table.declare()
-    if partitions := list_partitions(spark, root):
-        table.attach_all()
-        table.attach(*partitions[-1])
-        table.verify(*partitions[-1])
-    return index_quality.summarize_partitions(table.read())
+    try:
+        if partitions := list_partitions(spark, root):
+            table.attach_all()
+            table.attach(*partitions[-1])
+            table.verify(*partitions[-1])
+        return materialize(index_quality.summarize_partitions(table.read()))
+    finally:
+        table.drop()
 
 
 def listed_domain_captures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from crawlsieve.jobs.export import Locations
 from crawlsieve.jobs.upload import upload_list
 from crawlsieve.operators.domains import listed_domains
 from crawlsieve.operators.selection import newest_per_digest, select_records
-from crawlsieve.scaling.joins import KeySet
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import scratch_folder
 from crawlsieve.sources import storage
 from crawlsieve.sources.index import is_index, write_index

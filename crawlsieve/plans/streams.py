@@ -1,48 +1,47 @@
 """Queries that run a streaming job over the input tables, in several batches with a restart."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlsieve.plans import inputs
 from crawlsieve.plans.inputs import CURRENT_CRAWL, WINNER
-from crawlsieve.scaling.scratch import scratch_folder
-from crawlsieve.sources.tables import read_table
+from crawlsieve.sources.tables import INPUT_SCHEMAS, table_path
 from crawlsieve.streaming.captures import DomainCoverage, HourlyFetches, LatestPerDigest
 from crawlsieve.streaming.download_queue import DownloadQueue
 from crawlsieve.streaming.metadata_pairs import MetadataPairs
-from crawlsieve.streaming.replay import Replay, replay
+from crawlsieve.streaming.replay import StoredFiles, replay
+
+
+def _files(spark: SparkSession, data_dir: str, table: str) -> StoredFiles:
+    return StoredFiles(spark, table_path(data_dir, table), INPUT_SCHEMAS[table])
 
 
 def stream_latest_per_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each crawl's winners current while its index files arrive."""
-    captures = Replay(read_table(spark, data_dir, "captures"))
-    job = LatestPerDigest(captures.stream(), inputs.domains(spark, data_dir), scratch_folder(spark))
-    return replay(job, captures).select("crawl", *WINNER)
+    job = partial(LatestPerDigest, domains=inputs.domains(spark, data_dir))
+    return replay(job, _files(spark, data_dir, "captures")).select("crawl", *WINNER)
 
 
 def stream_domain_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each listed domain's first and last capture and latest status as index files arrive."""
-    captures = Replay(read_table(spark, data_dir, "captures"))
-    job = DomainCoverage(captures.stream(), inputs.domains(spark, data_dir), scratch_folder(spark))
-    return replay(job, captures)
+    job = partial(DomainCoverage, domains=inputs.domains(spark, data_dir))
+    return replay(job, _files(spark, data_dir, "captures"))
 
 
 def stream_fetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor fetches and failures per hour of crawling, correcting hours when late rows arrive."""
-    captures = Replay(read_table(spark, data_dir, "captures"))
-    return replay(HourlyFetches(captures.stream(), scratch_folder(spark)), captures)
+    return replay(HourlyFetches, _files(spark, data_dir, "captures"))
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue each archive location that arriving export files name, once."""
-    lines = Replay(read_table(spark, data_dir, "export_lines"))
-    return replay(DownloadQueue(lines.stream(), scratch_folder(spark)), lines)
+    return replay(DownloadQueue, _files(spark, data_dir, "export_lines"))
 
 
 def stream_capture_metadata_join(
     spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL
 ) -> DataFrame:
     """Pair a crawl's index rows with their page metadata, whichever of the two arrives first."""
-    captures = Replay(read_table(spark, data_dir, "captures"))
-    metadata = Replay(read_table(spark, data_dir, "wat_records"))
-    job = MetadataPairs(captures.stream(), metadata.stream(), crawl, scratch_folder(spark))
-    return replay(job, captures, metadata)
+    tables = (_files(spark, data_dir, name) for name in ("captures", "wat_records"))
+    return replay(partial(MetadataPairs, crawl=crawl), *tables)

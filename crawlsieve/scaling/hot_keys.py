@@ -27,10 +27,11 @@ class HotKeys:
 
     def contain(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot. A hash collision only splits a small key needlessly."""
-        return _key_hash(keys).isin(*self.hashes)
+        return key_hash(keys).isin(*self.hashes)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of the key columns that does not depend on the width of their types."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
@@ -47,7 +48,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = No
     heaviest = (
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)
-        .groupBy(_key_hash(keys).alias("hash"))
+        .groupBy(key_hash(keys).alias("hash"))
         .agg((F.count("*") / fraction).alias("rows"))
         .where(F.col("rows") > limit)
         .orderBy(F.desc("rows"))

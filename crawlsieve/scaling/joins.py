@@ -1,18 +1,18 @@
-"""Joins that neither broadcast unmeasured data nor send one key's rows to one task."""
+"""Joins that do not send all the rows of one key to one task."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsieve.functions.sizes import sum_or_zero
 from crawlsieve.scaling import limits
 from crawlsieve.scaling.hot_keys import HotKeys, find_hot_keys
 
 _SALT = "_salt"
-# What a broadcast hash table spends on an entry besides the key's own bytes.
-_ENTRY_OVERHEAD_BYTES = 64
+# Salts are hashed to tasks and can collide there, so a hot key gets more than it has pieces.
+_SALTS_PER_PIECE = 4
 
 
 def salted_join(
@@ -30,52 +30,53 @@ def salted_join(
     """
     if hot is None:
         hot = find_hot_keys(rows, keys)
+    return _salted(rows, keys, hot).join(lookup, how)
+
+
+@contextmanager
+def repeated_join(
+    stored: DataFrame, keys: Sequence[str], count: int
+) -> Iterator[Callable[..., DataFrame]]:
+    """Give a loop the function ``join(lookup, how)``: a salted join of a table of ``count`` rows.
+
+    A large table is shuffled once and cached by key, so each pass moves only its lookup. Cached
+    blocks that are lost with an executor are rebuilt from the stored table.
+    """
+    spark = stored.sparkSession
+    side = _salted(stored, keys, find_hot_keys(stored, keys, count))
+    if count <= limits.group_rows(spark):
+        yield side.join
+        return
+    tasks = limits.tasks_for(spark, count, limits.group_rows(spark))
+    placed = side.rows.repartition(min(tasks, limits.shuffle_partitions(spark)), *side.on)
+    cached = placed.sortWithinPartitions(*side.on).persist()
+    try:
+        yield replace(side, rows=cached).join
+    finally:
+        cached.unpersist()
+
+
+@dataclass(frozen=True)
+class _SaltedSide:
+    """Rows, the columns to join them ``on``, and each key's number of ``salts`` if any is hot."""
+
+    rows: DataFrame
+    on: list[str]
+    salts: Column | None = None
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        if self.salts is None:
+            return self.rows.join(lookup, self.on, how)
+        copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.salts - 1)))
+        return self.rows.join(copies, self.on, how).drop(_SALT)
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> _SaltedSide:
     if not hot:
-        return rows.join(lookup, list(keys), how)
-    most = min(4 * hot.pieces, 4 * limits.shuffle_partitions(rows.sparkSession))
+        return _SaltedSide(rows, list(keys))
+    most = _SALTS_PER_PIECE * min(hot.pieces, limits.shuffle_partitions(rows.sparkSession))
     salts = F.when(hot.contain(keys), most).otherwise(1).cast("long")
     # Unlike a random salt, this one is the same when a lost task is run again. The partition id
     # spreads rows that are exact copies of each other.
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
-
-
-class KeySet:
-    """Keys, possibly repeated, that a much larger table is filtered by.
-
-    The keys are measured once. If they fit the broadcast limit the large table is filtered where
-    it is read, without a shuffle; otherwise a salted join does the same.
-    """
-
-    def __init__(self, keys: DataFrame):
-        self.keys = keys
-
-    @cached_property
-    def size_bytes(self) -> int:
-        """The memory that the keys would take as a broadcast table."""
-        text = F.concat_ws("", *(F.col(name).cast("string") for name in self.keys.columns))
-        return self.keys.agg(sum_or_zero(F.octet_length(text) + _ENTRY_OVERHEAD_BYTES)).first()[0]
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether there is no key at all."""
-        return self.size_bytes == 0
-
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether the keys are within the broadcast limit."""
-        return self.size_bytes <= limits.broadcast_bytes(self.keys.sparkSession)
-
-    def keep(self, rows: DataFrame, *on: str) -> DataFrame:
-        """The rows whose columns ``on``, by default those named like the keys, hold a key."""
-        keys = self.keys.toDF(*on) if on else self.keys
-        if self.fits_broadcast:
-            kept = rows.join(F.broadcast(keys), keys.columns, "left_semi")
-        else:
-            kept = salted_join(rows, keys.distinct(), keys.columns, "left_semi")
-        return kept.select(*rows.columns)
-
-    def prune(self, rows: DataFrame) -> DataFrame:
-        """``keep`` if that needs no shuffle, else all rows: for when extra rows only cost time."""
-        return self.keep(rows) if self.fits_broadcast else rows
+    return _SaltedSide(rows.withColumn(_SALT, salt), [*keys, _SALT], salts)

@@ -1,14 +1,22 @@
-"""Size limits that choose between two plans with the same result.
+"""Size limits that choose between plans with the same result.
 
 Each can be changed with a session setting of the name given here.
 """
 
+import math
+
 from pyspark.sql import SparkSession
 
+LITERAL_KEYS = "spark.crawlsieve.literalKeys"
 BROADCAST_BYTES = "spark.crawlsieve.broadcastBytes"
 GROUP_ROWS = "spark.crawlsieve.groupRows"
 
 
+def literal_keys(spark: SparkSession) -> int:
+    """The most keys that are written into a filter, where Parquet can skip row groups by them."""
+    return int(spark.conf.get(LITERAL_KEYS, "1000"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most memory that a broadcast set of keys may take."""
     return int(spark.conf.get(BROADCAST_BYTES, str(128 * 1024**2)))
@@ -22,3 +30,8 @@ def group_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, work: int, per_task: int) -> int:
+    """Enough tasks to keep every core busy, and to give none more than ``per_task`` of the work."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(work / per_task))

@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from crawlsieve.errors import JobError
 from crawlsieve.sources import storage
@@ -64,3 +65,9 @@ def materialize_measured(rows: DataFrame, /, **totals: Column) -> tuple[DataFram
     folder = scratch_path(spark, "rows")
     measured = write_measured(rows, lambda observed: observed.write.parquet(folder), **totals)
     return spark.read.schema(rows.schema).parquet(folder), measured
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` the rows and count them in the same pass."""
+    stored, totals = materialize_measured(rows, rows=F.count("*"))
+    return stored, totals["rows"]

@@ -12,9 +12,9 @@ from crawlsieve.scaling.scratch import materialize
 
 # One of ``F.sum``, ``F.min`` and ``F.max``, and the value to apply it to.
 Measure = tuple[Callable[[Column | str], Column], Column]
+Transform = Callable[[DataFrame], DataFrame]
 
 _SLICE = "_slice"
-_UNSLICED = -1
 
 
 def top_per_key(
@@ -42,36 +42,33 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowS
 class OrderedGroups:
     """Running sums, minima and maxima over the rows of each key, exact for keys of any size.
 
-    ``arrange`` cuts each hot key into slices of consecutive rows. ``before`` and ``after`` then
-    run an ordinary window in each slice and fold in the totals of the key's other slices. Without
-    hot keys this is a plain window behind a single shuffle.
+    Keys of ordinary size get a plain window behind a single shuffle. A hot key is cut into slices
+    of consecutive rows; the window runs in each slice, and the totals of the key's other slices
+    are folded in. ``apply`` makes that split, and the other methods are for use within it.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
 
-    def arrange(
-        self, rows: DataFrame, collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    def apply(
+        self,
+        rows: DataFrame,
+        work: Transform,
+        collapse: Transform = lambda rows: rows,
+        count: int | None = None,
     ) -> DataFrame:
-        """Prepare rows for the other methods. This may add a helper column; keep it until done.
+        """Run ``work`` on the ordinary keys and on the sliced hot keys, and unite the results.
 
-        ``collapse`` first merges repeated rows within a key, such as ``DataFrame.distinct``.
+        ``collapse`` first merges repeated rows within a key, such as ``DataFrame.distinct``. The
+        rows are read several times if there are hot keys; a small ``count`` of them rules that out.
         """
-        hot = find_hot_keys(rows, self.keys)
+        hot = find_hot_keys(rows, self.keys, count)
         if not hot:
-            return collapse(rows.repartition(*self.keys))
+            return work(collapse(rows.repartition(*self.keys)))
         is_hot = hot.contain(self.keys)
-        slices = limits.shuffle_partitions(rows.sparkSession)
-        # Range bounds are sampled anew whenever the plan runs, so the slices are stored. Ranging
-        # over the input partition too lets a flood of equal rows span several slices.
-        sliced = materialize(
-            collapse(rows.where(is_hot))
-            .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(slices, *self.keys, *self.order, _SLICE)
-            .withColumn(_SLICE, F.spark_partition_id())
-        )
-        whole = collapse(rows.where(~is_hot)).withColumn(_SLICE, F.lit(_UNSLICED))
-        return whole.unionByName(sliced)
+        ordinary = collapse(rows.where(~is_hot).repartition(*self.keys))
+        sliced = self._sliced(collapse(rows.where(is_hot)))
+        return work(ordinary).unionByName(work(sliced).drop(_SLICE))
 
     def before(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add each measure over the key's earlier rows; null on its first row."""
@@ -96,6 +93,16 @@ class OrderedGroups:
         spans = self.before(reached, span_start=(F.max, opening))
         return spans.withColumn("span_start", F.coalesce(opening, "span_start")).drop("_reach")
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        slices = limits.shuffle_partitions(rows.sparkSession)
+        # Range bounds are sampled anew whenever the plan runs, so the slices are stored. Ranging
+        # over the input partition too lets a flood of equal rows span several slices.
+        return materialize(
+            rows.withColumn(_SLICE, F.spark_partition_id())
+            .repartitionByRange(slices, *self.keys, *self.order, _SLICE)
+            .withColumn(_SLICE, F.spark_partition_id())
+        )
+
     def _running(
         self,
         rows: DataFrame,
@@ -116,7 +123,9 @@ class OrderedGroups:
             name: _fold_pair(fold, F.col(name), F.col("_carried")[name])
             for name, (fold, _) in measures.items()
         }
-        return within.join(carried, piece, "left").withColumns(folded).drop("_carried")
+        # Structs are equal also where both hold a null, so a null key finds its slices too.
+        joined = within.join(carried, F.struct(*piece) == F.col("_piece"), "left")
+        return joined.withColumns(folded).drop("_piece", "_carried")
 
     def _carried(
         self, rows: DataFrame, slice_order: Column, measures: dict[str, Measure]
@@ -130,12 +139,11 @@ class OrderedGroups:
         totals = [fold(value).alias(name) for name, (fold, value) in measures.items()]
         carried = [fold(name).over(window).alias(name) for name, (fold, _) in measures.items()]
         return (
-            rows.where(F.col(_SLICE) != _UNSLICED)
-            .groupBy(*self.keys, _SLICE)
+            rows.groupBy(*self.keys, _SLICE)
             .agg(*totals)
             .withColumn("_carried", F.when(F.count("*").over(window) > 0, F.struct(*carried)))
             .where(F.col("_carried").isNotNull())
-            .select(*self.keys, _SLICE, "_carried")
+            .select(F.struct(*self.keys, _SLICE).alias("_piece"), "_carried")
         )
 
 

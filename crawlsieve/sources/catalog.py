@@ -56,5 +56,9 @@ class IndexTable:
         """The captures of the attached partitions."""
         return self.spark.table(self.name)
 
+    def drop(self) -> None:
+        """Take the table out of the catalog. It is external, so its files stay."""
+        self._run("DROP TABLE IF EXISTS IDENTIFIER(:name)")
+
     def _run(self, statement: str) -> DataFrame:
         return self.spark.sql(statement, args={"name": self.name})

@@ -64,17 +64,18 @@ def write_cdx_json(
     )
 
 
-def parse_cdx_json(lines: DataFrame) -> DataFrame:
+def parse_cdx_json(lines: DataFrame, signed: bool = False) -> DataFrame:
     """Add ``well_formed`` and the typed record columns to rows that have a ``line``.
 
     A malformed line gives nulls throughout, while an impossible value spoils only its own column.
+    Negative numbers count as impossible unless ``signed`` is set.
     """
 
     def typed(key: str, name: str) -> Column:
         text = F.col("_object")[key]
         if name == "fetch_time":
             return parse_cdx_timestamp(text)
-        return whole_number(text) if name in _NUMBERS else text
+        return whole_number(text, signed) if name in _NUMBERS else text
 
     return with_json_object(lines, "_object", F.col("line"), _LINE_SCHEMA).select(
         *lines.columns,
@@ -84,8 +85,9 @@ def parse_cdx_json(lines: DataFrame) -> DataFrame:
 
 
 def read_cdx_json(spark: SparkSession, *folders: str) -> DataFrame:
-    """The records on the well-formed lines of stored exports."""
-    return parse_cdx_json(read_lines(spark, *folders)).where("well_formed").select(*COLUMNS)
+    """The records on the well-formed lines of stored exports, just as they were written."""
+    parsed = parse_cdx_json(read_lines(spark, *folders), signed=True)
+    return parsed.where("well_formed").select(*COLUMNS)
 
 
 def load_cdx_json(lines: DataFrame, folder: str) -> Screened:

@@ -1,6 +1,5 @@
 """Reading single records out of archive files by offset and length."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlsieve.functions.sizes import total_bytes
+from crawlsieve.scaling import limits
 from crawlsieve.scaling.scratch import materialize_measured
 from crawlsieve.schemas import BYTES, TEXT, struct
 from crawlsieve.sources import framing, storage
@@ -28,8 +28,7 @@ def spread_requests(requests: DataFrame, task_bytes: int = _TASK_BYTES) -> DataF
     file with a large share of the requests spans many tasks.
     """
     requests, totals = materialize_measured(requests, bytes=total_bytes(F.col("record_length")))
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(totals["bytes"] / task_bytes))
+    tasks = limits.tasks_for(requests.sparkSession, totals["bytes"], task_bytes)
     order = [*LOCATION, *(name for name in requests.columns if name not in LOCATION)]
     return requests.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 

@@ -13,7 +13,7 @@ from crawlsieve.operators.selection import (
     select_records,
     to_records,
 )
-from crawlsieve.scaling.joins import KeySet
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.windows import first_per_key
 from crawlsieve.sources.upsert_table import UpsertTable
 from crawlsieve.streaming.base import PARTS_BEFORE_REWRITE, StreamJob

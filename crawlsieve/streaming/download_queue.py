@@ -8,6 +8,7 @@ from crawlsieve.sources.cdx_json import parse_cdx_json
 from crawlsieve.sources.ranges import LOCATION
 from crawlsieve.sources.tables import SECTION, Screened, sections, with_section
 from crawlsieve.streaming.base import StreamJob
+from crawlsieve.streaming.repeats import first_arrivals
 
 
 class DownloadQueue(StreamJob):
@@ -24,16 +25,16 @@ class DownloadQueue(StreamJob):
         ).eqNullSafe(True)
         entries = parse_cdx_json(lines).select(
             *(F.when(usable, F.col(name)).alias(name) for name in LOCATION),
-            F.when(~usable, F.struct(*lines.columns)).alias("unusable"),
+            *(F.when(~usable, F.col(name)).alias(name) for name in lines.columns),
         )
-        self._entries = with_section(entries.dropDuplicates(), F.isnotnull("unusable"))
+        self._entries = with_section(first_arrivals(entries), F.isnull("filename"))
 
     def read(self) -> DataFrame:
         return self._stored().accepted.select(*LOCATION)
 
     def quarantine(self) -> DataFrame:
         """The lines that name no location, with where they came from."""
-        return self._stored().quarantine.select("unusable.*")
+        return self._stored().quarantine.drop(*LOCATION)
 
     def _stored(self) -> Screened:
         return sections(self.spark.read.schema(self._entries.schema).parquet(self.table_folder))

@@ -1,23 +1,38 @@
 """Folders into which files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from crawlsieve.sources import text_files
 
 # Bounds the size of a batch, also when a stream starts on a long backlog.
 FILES_PER_BATCH = 1_000
+# By default Spark passes over a file that was last modified a week before the newest one it has
+# seen. Copies of old crawls often keep their dates, and they count like any other.
+_ANY_FILE_AGE = "36500d"
 
 
 def watch_table(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int = FILES_PER_BATCH,
+    name_pattern: str = "*",
 ) -> DataFrame:
     """The rows of arriving Parquet files. Partition folders such as the index's become columns."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _reader(spark, schema, files_per_batch).parquet(folder, pathGlobFilter=name_pattern)
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def watch_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """``object_key`` and ``line`` for the lines of arriving text files, compressed or not."""
-    reader = spark.readStream.schema(text_files.LINE).format("text")
-    lines = reader.options(**text_files.READ_OPTIONS, maxFilesPerTrigger=files_per_batch).load(folder)
+    lines = _reader(spark, text_files.LINE, files_per_batch).text(folder, **text_files.READ_OPTIONS)
     return lines.select(text_files.source_path().alias("object_key"), "line")
+
+
+def _reader(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE
+    )

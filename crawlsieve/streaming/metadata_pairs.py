@@ -8,6 +8,7 @@ from crawlsieve.functions.times import cut_to_seconds
 from crawlsieve.operators.selection import fetched_pages, to_records
 from crawlsieve.sources.wat import read_metadata
 from crawlsieve.streaming.base import StreamJob
+from crawlsieve.streaming.repeats import first_arrivals
 
 
 class MetadataPairs(StreamJob):
@@ -19,17 +20,15 @@ class MetadataPairs(StreamJob):
 
     def __init__(self, captures: DataFrame, raw_metadata: DataFrame, crawl: str, folder: str):
         super().__init__(captures.sparkSession, folder)
-        fetches = (
+        fetches = first_arrivals(
             to_records(fetched_pages(captures.where(F.col("crawl") == crawl)))
             .select("url", cut_to_seconds(F.col("fetch_time")).alias("fetch_time"), "digest")
             .dropna()
-            .dropDuplicates()
         )
-        records = (
+        records = first_arrivals(
             read_metadata(raw_metadata)
             .select("record_id", "url", "fetch_time", "title")
             .dropna(subset=["record_id", "fetch_time"])
-            .dropDuplicates(["record_id"])
         )
         self._pairs = records.join(fetches, ["url", "fetch_time"]).select(
             "record_id", "digest", "url", "fetch_time", "title"

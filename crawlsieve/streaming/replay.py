@@ -1,47 +1,56 @@
-"""Running a streaming job over a stored table, as if its files were arriving one lot at a time."""
+"""Running a streaming job over stored tables, as if their files were arriving bit by bit."""
 
 import math
+import re
+from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from crawlsieve.scaling.scratch import scratch_folder
-from crawlsieve.sources import storage
+from crawlsieve.scaling.scratch import scratch_folder, scratch_path
 from crawlsieve.streaming.base import StreamJob
 from crawlsieve.streaming.inbox import watch_table
 
 
-class Replay:
-    """A copy of a table, every row unchanged, whose files wait to be moved into an inbox."""
-
-    def __init__(self, rows: DataFrame, lots: int = 3):
-        self._spark = rows.sparkSession
-        self._schema = rows.schema
-        folder = scratch_folder(self._spark)
-        self._waiting = storage.join(folder, "waiting")
-        self._inbox = scratch_folder(self._spark)
-        rows.repartition(max(lots, rows.rdd.getNumPartitions())).write.parquet(self._waiting)
-        self._files_per_lot = math.ceil(len(self._waiting_files()) / lots)
-
-    def stream(self) -> DataFrame:
-        """The delivered rows, one lot per batch."""
-        return watch_table(self._spark, self._inbox, self._schema, self._files_per_lot)
-
-    def deliver(self, lots: int | None = None) -> None:
-        """Move some lots, or by default all that are left, into the inbox."""
-        files = None if lots is None else lots * self._files_per_lot
-        for name in self._waiting_files()[:files]:
-            source, target = storage.join(self._waiting, name), storage.join(self._inbox, name)
-            storage.move(self._spark, source, target)
-
-    def _waiting_files(self) -> list[str]:
-        return storage.child_names(self._spark, self._waiting)
-
-
-def replay(job: StreamJob, *inputs: Replay) -> DataFrame:
-    """Run the job on a first lot, stop it, resume it on the rest, and return its table."""
-    cores = job.spark.sparkContext.defaultParallelism
-    for lots in (1, None):
-        for source in inputs:
-            source.deliver(lots)
-        job.catch_up(state_partitions=cores)
+class StoredFiles:
+    """A Parquet table to be streamed in some ``batches``.
+
+    It is read where it lies. Only a table with fewer files than batches is first split into more
+    files, with every row unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, batches: int = 3):
+        self.spark = spark
+        self._schema = schema
+        self._folder = path
+        if len(self._file_names()) < batches:
+            rows = spark.read.schema(schema).parquet(path)
+            self._folder = scratch_path(spark, "files")
+            per_file = math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", per_file).parquet(self._folder)
+        names = self._file_names()
+        self._first_name = min(names)
+        self._files_per_batch = math.ceil(len(names) / batches)
+
+    def stream(self, first_only: bool = False) -> DataFrame:
+        """The rows of all files, or just of the first."""
+        pattern = re.escape(self._first_name) if first_only else "*"
+        return watch_table(self.spark, self._folder, self._schema, self._files_per_batch, pattern)
+
+    def _file_names(self) -> list[str]:
+        files = self.spark.read.schema(self._schema).parquet(self._folder).inputFiles()
+        return [unquote(file.rpartition("/")[2]) for file in files]
+
+
+def replay(make_job: Callable[..., StreamJob], *tables: StoredFiles) -> DataFrame:
+    """Run a job on each table's first file, restart it for the rest, and return what it stored.
+
+    ``make_job`` takes one stream per table, and the keyword ``folder``.
+    """
+    spark = tables[0].spark
+    folder = scratch_folder(spark)
+    for first_only in (True, False):
+        job = make_job(*(table.stream(first_only) for table in tables), folder=folder)
+        job.catch_up(state_partitions=spark.sparkContext.defaultParallelism)
     return job.read()

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from crawlsieve.operators.domains import listed_domains
 from crawlsieve.plans.inputs import CURRENT_CRAWL
-from crawlsieve.scaling.joins import KeySet
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.schemas import CAPTURES, DOMAIN_LIST
 from crawlsieve.sources.tables import INPUT_SCHEMAS
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from crawlsieve.errors import JobError
 from crawlsieve.scaling import limits
 from crawlsieve.scaling.hot_keys import find_hot_keys
-from crawlsieve.scaling.joins import KeySet, salted_join
+from crawlsieve.scaling.joins import repeated_join, salted_join
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import materialize, materialize_measured, shared_folder
 from crawlsieve.scaling.windows import OrderedGroups
 from crawlsieve.session import temporary_settings
@@ -51,7 +52,7 @@ def test_a_salted_join_spreads_the_hot_key(skewed, columns):
 @pytest.mark.parametrize("order", ["id", "key"], ids=["distinct rows", "all rows tied"])
 def test_ordered_groups_spread_the_hot_key(skewed, order):
     groups = OrderedGroups(["key"], [order])
-    numbered = groups.numbered(groups.arrange(skewed), "n").where("n > 0")
+    numbered = groups.apply(skewed, lambda rows: groups.numbered(rows, "n")).where("n > 0")
     assert largest_partition(numbered) < ROWS / 6
     numbers = numbered.where("key = 0").agg(F.count_distinct("n"), F.max("n"))
     assert_same_rows(numbers, [(ROWS // 3, ROWS // 3)])
@@ -71,8 +72,10 @@ def test_running_values_equal_those_of_a_plain_window(spark, either_plan):
     values = [(rng.choice([*keys, f"cold{at // 40}"]), at, rng.choice([None, -2, at])) for at in range(300)]
     rows = frame(spark, values, "key string, at int, value int")
     groups, value = OrderedGroups(["key"], ["at"]), F.col("value")
-    found = groups.before(groups.arrange(rows), total=(F.sum, value), most=(F.max, value))
-    found = groups.after(found, least=(F.min, value))
+
+    def running(part):
+        part = groups.before(part, total=(F.sum, value), most=(F.max, value))
+        return groups.after(part, least=(F.min, value))
 
     window = Window.partitionBy("key").orderBy("at")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -83,7 +86,7 @@ def test_running_values_equal_those_of_a_plain_window(spark, either_plan):
             "least": F.min(value).over(window.rowsBetween(1, Window.unboundedFollowing)),
         }
     )
-    assert_same_rows(found.select(*expected.columns), expected)
+    assert_same_rows(groups.apply(rows, running), expected)
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(1000, True), (100, False)])
@@ -95,6 +98,41 @@ def test_keys_are_broadcast_only_within_the_limit(spark, limit, broadcast):
         assert_same_rows(kept, [(1,)])
 
 
+@pytest.mark.parametrize(
+    ("settings", "in_plan"),
+    [
+        ({}, "INSET"),
+        ({limits.LITERAL_KEYS: "10"}, "BroadcastHashJoin LeftSemi"),
+        ({limits.BROADCAST_BYTES: "3000"}, "BroadcastHashJoin LeftAnti"),
+        ({limits.BROADCAST_BYTES: "200"}, "SortMergeJoin LeftSemi"),
+        ({limits.BROADCAST_BYTES: "0"}, "SortMergeJoin LeftSemi"),
+    ],
+    ids=["literals", "broadcast", "few strays", "many strays", "no broadcasts"],
+)
+def test_every_plan_of_a_key_set_keeps_exactly_the_listed_rows(spark, settings, in_plan):
+    listed = [f"key {number}" for number in range(0, 4000, 5)] + ["", "it's", "${x}", "it's", None]
+    values = [f"key {number}" for number in range(4000)] + ["", "it's", "${x}", "KEY 5", None] * 2
+    rows = materialize(frame(spark, enumerate(values), "id int, name string"))
+    with temporary_settings(spark, settings | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keys = KeySet(frame(spark, zip(listed), "name string"))
+        kept = keys.keep(rows)
+        expected = [row for row in enumerate(values) if row[1] in set(listed) - {None}]
+        assert in_plan in physical_plan(kept)
+        assert_same_rows(kept, expected)
+        assert "hashpartitioning" not in physical_plan(keys.prune(rows))
+        assert kept.exceptAll(keys.prune(rows)).isEmpty()
+
+
+def test_a_loop_shuffles_its_large_table_once_and_then_frees_it(spark, skewed):
+    lookup = materialize(skewed.groupBy("key").count())
+    with repeated_join(materialize(skewed), ["key"], ROWS) as join:
+        joined = join(lookup)
+        assert physical_plan(joined).count("ENSURE_REQUIREMENTS") == 1
+        assert largest_partition(joined) < ROWS / 6
+        assert_same_rows(joined, skewed.join(lookup, "key"))
+    assert "InMemoryRelation" not in physical_plan(join(lookup))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert storage.qualified(spark, file).startswith(storage.qualified(spark, shared_folder(spark)))

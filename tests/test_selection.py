@@ -15,7 +15,9 @@ from crawlsieve.operators.selection import (
     to_records,
 )
 from crawlsieve.plans.inputs import CURRENT_CRAWL
+from crawlsieve.scaling import limits
 from crawlsieve.schemas import CAPTURES
+from crawlsieve.session import temporary_settings
 from crawlsieve.sources.cdx_json import cdx_line
 from crawlsieve.sources.index import write_index
 from crawlsieve.sources.tables import read_table
@@ -78,11 +80,25 @@ def test_both_forms_of_the_order_pick_the_same_winners(spark, awkward_dir):
     assert_same_rows(least.select("row.*"), newest_per_digest(records.repartition(7), ["domain"]))
 
 
-def test_the_export_plan_is_one_pruned_scan_and_one_shuffle(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("entries", "broadcast_bytes", "filter_by_list"),
+    [
+        (20, 100_000, "PushedFilters: .*In.url_host_registered_domain"),
+        (1_200, 100_000, "BroadcastHashJoin LeftSemi"),
+        (1_200, 10_000, "BroadcastHashJoin LeftAnti"),
+    ],
+    ids=["short list", "long list", "list beyond the broadcast limit"],
+)
+def test_the_export_plan_is_one_pruned_scan_and_one_shuffle(
+    spark, tmp_path, entries, broadcast_bytes, filter_by_list
+):
     root = str(tmp_path / "index")
-    write_index(frame(spark, [capture(), capture(crawl="OLD"), capture(subset="robots")], CAPTURES), root)
+    rows = [capture(), capture(crawl="OLD"), capture(subset="robots")]
+    write_index(frame(spark, rows, CAPTURES), root)
     captures = load_crawl(spark, root, CURRENT_CRAWL, HTML_PAGES)
-    plan = physical_plan(select_winners(captures, listing(spark, "a.test")).select(cdx_line()))
+    domains = listing(spark, *(f"site{number}.test" for number in range(entries)))
+    with temporary_settings(spark, {limits.BROADCAST_BYTES: str(broadcast_bytes)}):
+        plan = physical_plan(select_winners(captures, domains).select(cdx_line()))
 
     assert all(f"crawl={CURRENT_CRAWL}/subset=warc" in file for file in captures.inputFiles())
     pushed = re.search("PushedFilters: (.*)", plan)[1]
@@ -91,5 +107,5 @@ def test_the_export_plan_is_one_pruned_scan_and_one_shuffle(spark, tmp_path):
     assert re.search("ReadSchema: (.*)", plan)[1].count(":") == 13
     assert plan.count("Arguments: hashpartitioning(") == 1
     assert re.search(r"row_number\(\), 1, Partial", plan)
-    assert "BroadcastHashJoin LeftSemi" in plan
+    assert re.search(filter_by_list, plan)
     assert "Python" not in plan

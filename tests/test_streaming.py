@@ -1,6 +1,7 @@
 """Streams on real arriving files, stopped at the worst moment."""
 
 import gzip
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from crawlsieve.plans.inputs import CURRENT_CRAWL
 from crawlsieve.schemas import CAPTURES, WAT_RECORDS
+from crawlsieve.sources.index import write_index
 from crawlsieve.sources.upsert_table import UpsertTable
 from crawlsieve.streaming.captures import DomainCoverage, HourlyFetches, LatestPerDigest
 from crawlsieve.streaming.download_queue import DownloadQueue
 from crawlsieve.streaming.inbox import watch_lines, watch_table
 from crawlsieve.streaming.metadata_pairs import MetadataPairs
-from tests.support.build import arrow_table, at, capture, cdx_line, listing, wat_record
+from crawlsieve.streaming.replay import StoredFiles, replay
+from tests.support.build import arrow_table, at, capture, cdx_line, frame, listing, wat_record
 from tests.support.compare import assert_same_rows
 
 
@@ -78,3 +81,32 @@ def test_either_side_of_a_pair_may_come_first(spark, tmp_path):
         pairs = MetadataPairs(*streams, CURRENT_CRAWL, str(tmp_path / "job"))
         pairs.catch_up(state_partitions=2)
     assert_same_rows(pairs.read().select("digest", "fetch_time"), [("/a", at(0)), ("/b", at(0))])
+
+
+def test_a_file_that_kept_its_old_date_is_not_passed_over(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    for number, modified in enumerate([at(0), at(-10**8)]):
+        arrive(inbox, [capture()])
+        os.utime(inbox / f"{number}.parquet", (modified.timestamp(), modified.timestamp()))
+        hours = HourlyFetches(watch_table(spark, str(inbox), CAPTURES), str(tmp_path / "job"))
+        hours.catch_up(state_partitions=2)
+    assert_same_rows(hours.read().select("captures"), [(2,)])
+
+
+def test_a_flood_of_one_location_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "flood").write_text(f"{cdx_line(capture())}\n" * 30_000)
+    queue = DownloadQueue(watch_lines(spark, str(tmp_path / "inbox")), str(tmp_path / "job"))
+    stream = queue.start(state_partitions=2)
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert_same_rows(queue.read(), [("one.warc.gz", 0, 600)])
+
+
+def test_a_partitioned_index_is_replayed_where_it_lies(spark, tmp_path, monkeypatch):
+    root, crawls = str(tmp_path / "index"), ["A", "B", "C", "D"]
+    write_index(frame(spark, [capture(crawl=crawl) for crawl in crawls], CAPTURES), root)
+    monkeypatch.delattr("crawlsieve.streaming.replay.scratch_path")
+    hours = replay(HourlyFetches, StoredFiles(spark, root, CAPTURES))
+    assert_same_rows(hours.select("crawl", "captures"), [(crawl, 1) for crawl in crawls])
