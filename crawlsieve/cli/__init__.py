@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 
-from crawlsieve.cli import archives, exports, inspection, streams
+from crawlsieve.cli import archives, exports, index, inspection, streams
 from crawlsieve.cli.common import emit
 from crawlsieve.errors import JobError
 from crawlsieve.session import build_session
@@ -21,7 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    for module in (exports, inspection, archives, streams):
+    for module in (exports, inspection, index, archives, streams):
         module.add_commands(commands)
     return parser
 

@@ -1,36 +1,72 @@
-"""Subcommands that read archive files."""
+"""Subcommands that read archive files and other published formats."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlsieve.cli.common import add_command
 from crawlsieve.jobs.download import PageDownload
 from crawlsieve.jobs.repack import MAX_FILE_BYTES, repack
+from crawlsieve.operators.selection import fetched_pages, to_records
+from crawlsieve.operators.transfers import plan_ranges
+from crawlsieve.schemas import WAT_RECORDS
 from crawlsieve.sources.archive_files import list_archives
-from crawlsieve.sources.cdx_json import read_cdx_json
+from crawlsieve.sources.cdx_json import load_cdx_json, read_cdx_json
+from crawlsieve.sources.classic_cdx import load_classic_cdx
+from crawlsieve.sources.index import read_index
+from crawlsieve.sources.tables import write_table
+from crawlsieve.sources.text_files import read_lines, read_numbered_lines
 from crawlsieve.sources.warc import load_responses
+from crawlsieve.sources.wat import load_metadata
 from crawlsieve.sources.wet import load_texts
 
-_LOADERS = {"warc": load_responses, "wet": load_texts}
+_ARCHIVE_LOADERS = {
+    "warc": load_responses,
+    "wet": load_texts,
+    "wet-gz": partial(load_texts, gzipped=True),
+}
+# For each format with one record per line, how the lines are read and how they are stored.
+_LINE_LOADERS = {
+    "cdx-json": (read_lines, load_cdx_json),
+    "classic-cdx": (read_numbered_lines, load_classic_cdx),
+    "wat": (read_lines, lambda lines, folder: load_metadata(lines.toDF(*WAT_RECORDS.names), folder)),
+}
 
 
 def add_commands(commands) -> None:
     """Add this module's subcommands."""
-    add_command(commands, "download", _download, "export", "archives", "output")
+    plan = add_command(commands, "plan-download", _plan, "export", "output")
+    plan.add_argument("--max-gap", type=int, default=0, help="bytes between records of one range")
+
+    download = add_command(commands, "download", _download, "export", "archives", "output")
+    download.add_argument("--installments", type=int, default=1, help="separately stored shares")
+    download.add_argument("--fallback-index", help="an index with other copies of failed pages")
 
     pack = add_command(commands, "repack", _repack, "export", "archives", "output")
     pack.add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES)
 
-    load = add_command(commands, "load-archives", _load, "archives", "output")
-    load.add_argument("format", choices=_LOADERS)
+    archives = add_command(commands, "load-archives", _load_archives, "archives", "output")
+    archives.add_argument("format", choices=_ARCHIVE_LOADERS)
+
+    lines = add_command(commands, "load-lines", _load_lines, "lines", "output")
+    lines.add_argument("format", choices=_LINE_LOADERS)
+
+
+def _plan(spark: SparkSession, args: Namespace) -> dict:
+    """Store the byte ranges that the pages of an export take in each archive file."""
+    ranges = plan_ranges(read_cdx_json(spark, args.export), args.max_gap)
+    return {"ranges": write_table(ranges, args.output).count()}
 
 
 def _download(spark: SparkSession, args: Namespace) -> DataFrame:
     """Download the pages of an export that are not stored yet, and count the outcomes."""
     download = PageDownload(spark, args.output)
-    download.fetch(read_cdx_json(spark, args.export), args.archives)
-    return download.pages().union(download.failures()).groupBy("outcome").count()
+    download.fetch(read_cdx_json(spark, args.export), args.archives, args.installments)
+    if args.fallback_index:
+        pages = to_records(fetched_pages(read_index(spark, args.fallback_index)))
+        download.retry_from_copies(pages, args.archives)
+    return download.outcomes().groupBy("outcome").count()
 
 
 def _repack(spark: SparkSession, args: Namespace) -> dict:
@@ -40,7 +76,15 @@ def _repack(spark: SparkSession, args: Namespace) -> dict:
     return {"copied": copied.count(), "failed": failed.count()}
 
 
-def _load(spark: SparkSession, args: Namespace) -> dict:
+def _load_archives(spark: SparkSession, args: Namespace) -> dict:
     """Turn a folder of WARC or WET files into a table."""
-    records, damaged = _LOADERS[args.format](list_archives(spark, args.archives), args.output)
+    load = _ARCHIVE_LOADERS[args.format]
+    records, damaged = load(list_archives(spark, args.archives), args.output)
     return {"records": records.count(), "damaged_files": damaged.count()}
+
+
+def _load_lines(spark: SparkSession, args: Namespace) -> dict:
+    """Turn a folder of CDX lines, or of page metadata as JSON lines, into a table."""
+    read, load = _LINE_LOADERS[args.format]
+    records, malformed = load(read(spark, args.lines), args.output)
+    return {"records": records.count(), "quarantined": malformed.count()}

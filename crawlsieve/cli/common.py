@@ -21,6 +21,7 @@ _MEANINGS = {
     "work": "a folder in which progress is kept between starts",
     "export": "the folder of one export",
     "archives": "the folder that the index's archive file names are relative to",
+    "lines": "a folder of text files, compressed or not",
     "inbox": "the folder into which files arrive",
     "metadata": "the folder into which Parquet files of page metadata arrive",
     "data": "a folder with the input tables as <name>.parquet",

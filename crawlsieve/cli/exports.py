@@ -31,7 +31,7 @@ def add_commands(commands) -> None:
     export.add_argument("--unseen-in", nargs="+", metavar="FOLDER", help="skip these exports' digests")
 
     workflow = add_command(commands, "workflow", _workflow, "source", *_LOCATIONS, "crawl")
-    _add_export_options(workflow, overwrite=False)
+    _add_export_options(workflow)
     workflow.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
 
     batched = add_command(commands, "export-batched", _batched, *_LOCATIONS, "crawl", "work")

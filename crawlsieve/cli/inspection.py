@@ -9,9 +9,7 @@ from crawlsieve.cli.common import add_command
 from crawlsieve.errors import JobError
 from crawlsieve.jobs.adhoc import run_sql
 from crawlsieve.jobs.report import list_files, locate_export, report_folder
-from crawlsieve.operators.selection import PAGE_SUBSET
 from crawlsieve.plans.registry import named_queries
-from crawlsieve.sources.catalog import IndexTable
 from crawlsieve.sources.domain_lists import read_domain_folder
 from crawlsieve.sources.index import read_index
 from crawlsieve.sources.tables import write_table
@@ -28,10 +26,6 @@ def add_commands(commands) -> None:
 
     add_command(commands, "lists", _lists, "domains")
 
-    attach = add_command(commands, "attach", _attach, "index", "crawl")
-    attach.add_argument("--subset", default=PAGE_SUBSET)
-    attach.add_argument("--table", default="ccindex", help="the name of the catalog table")
-
     sql = add_command(commands, "sql", _sql, "index", "domains", "output")
     sql.add_argument("statement", help="a query over ccindex, domains_csv and domains_norm")
     sql.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
@@ -64,15 +58,6 @@ def _lists(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_domain_folder(spark, args.domains).groupBy("file_name").count().orderBy("file_name")
 
 
-def _attach(spark: SparkSession, args: Namespace) -> dict:
-    """Declare the index as a catalog table, and attach and verify one partition."""
-    table = IndexTable(spark, args.table, args.index)
-    table.declare()
-    table.attach(args.crawl, args.subset)
-    table.verify(args.crawl, args.subset)
-    return {"table": args.table, "crawl": args.crawl, "subset": args.subset}
-
-
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over the index and the lists, store the result and show its first rows."""
     captures, entries = read_index(spark, args.index), read_domain_folder(spark, args.domains)

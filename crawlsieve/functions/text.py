@@ -46,3 +46,8 @@ def terms(text: Column) -> Column:
 def bare_media_type(content_type: Column) -> Column:
     """A content type without parameters, padding or capitals; null if nothing is left."""
     return null_if_empty(F.lower(F.trim(F.substring_index(content_type, ";", 1))))
+
+
+def percent_decoded(text: Column) -> Column:
+    """Resolve the ``%XX`` escapes of a path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

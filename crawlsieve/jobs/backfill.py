@@ -4,8 +4,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from crawlsieve.jobs.export import DEFAULT_OPTIONS, ExportOptions, Locations, export_crawl
+from crawlsieve.jobs.export import (
+    DEFAULT_OPTIONS,
+    ExportOptions,
+    Locations,
+    load_crawl,
+    load_domains,
+    publish,
+)
 from crawlsieve.operators.calendar import due_crawls
+from crawlsieve.operators.selection import select_winners
 from crawlsieve.sources.index import find_partition
 from crawlsieve.sources.run_log import ExportRun, RunLog
 
@@ -27,11 +35,14 @@ def backfill(
     folder without a run record is what a stopped run left, and is replaced.
     """
     spark = crawls.sparkSession
-    options = replace(options, overwrite=True)
-    outcome = Backfill(runs=[], not_indexed=[])
-    for crawl in due_crawls(crawls, RunLog(spark, locations.results).read()):
-        if find_partition(spark, locations.index, crawl, options.wanted.subset):
-            outcome.runs.append(export_crawl(spark, locations, crawl, options))
-        else:
-            outcome.not_indexed.append(crawl)
-    return outcome
+    wanted, options = options.wanted, replace(options, overwrite=True)
+    due = due_crawls(crawls, RunLog(spark, locations.results).read())
+    ready = [crawl for crawl in due if find_partition(spark, locations.index, crawl, wanted.subset)]
+    runs = []
+    if ready:
+        domains = load_domains(spark, locations.domains)
+        for crawl in ready:
+            captures = load_crawl(spark, locations.index, crawl, wanted)
+            winners = select_winners(captures, domains, wanted)
+            runs.append(publish(winners, locations.results, crawl, options))
+    return Backfill(runs, not_indexed=[crawl for crawl in due if crawl not in ready])

@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsieve.functions.digests import content_digest
+from crawlsieve.operators.selection import rank_by_digest
+from crawlsieve.scaling.hot_keys import find_hot_keys
+from crawlsieve.scaling.joins import salted_join
+from crawlsieve.scaling.key_sets import KeySet
+from crawlsieve.scaling.scratch import materialize, materialize_counted
+from crawlsieve.scaling.windows import first_per_key
 from crawlsieve.schemas import BYTES, LONG, TEXT, struct
 from crawlsieve.sources import storage
 from crawlsieve.sources.ranges import LOCATION, fetch_bodies
-from crawlsieve.sources.tables import SECTION, sections, write_screened
+from crawlsieve.sources.tables import SECTION, Screened, sections, write_screened
 
 OK = "ok"
 
+_REQUEST = ("digest", "url", *LOCATION)
 _SCHEMA = struct(
     digest=TEXT,
     url=TEXT,
@@ -23,6 +30,8 @@ _SCHEMA = struct(
     attempt=TEXT,
     **{SECTION: TEXT},
 )
+# Each pass of the search for intact copies tries this many times more of them than the one before.
+_WIDENING = 8
 
 
 class PageDownload:
@@ -32,32 +41,82 @@ class PageDownload:
         self._spark = spark
         self._folder = folder
 
-    def fetch(self, records: DataFrame, archive_folder: str) -> None:
-        """Fetch the records whose digest is not stored yet, checking each body against it."""
-        pending = records.select("digest", "url", *LOCATION)
-        if storage.exists(self._spark, self._folder):
+    def fetch(self, records: DataFrame, archive_folder: str, installments: int = 1) -> None:
+        """Fetch the records whose digest is not stored yet, checking each body against it.
+
+        Each installment takes a share of the archive files and is stored on its own, so a stop
+        loses the work of no more than one.
+        """
+        pending = records.select(*_REQUEST)
+        if self._attempts():
             pending = pending.join(self.pages().select("digest"), "digest", "left_anti")
-        is_intact = content_digest(F.col("body")) == F.col("digest")
-        outcome = F.coalesce("error", F.when(is_intact, OK).otherwise("digest_mismatch"))
-        body = F.when(F.col("outcome") == OK, F.col("body"))
-        fetched = (
-            fetch_bodies(pending, archive_folder)
-            .withColumn("outcome", outcome)
-            .withColumns({"body": body, "body_bytes": F.length(body).cast("long")})
-            .drop("error")
-        )
-        attempt = storage.join(self._folder, f"attempt={storage.unique_name()}")
-        write_screened(fetched, F.col("outcome") != OK, attempt)
+        if installments > 1:
+            pending = materialize(pending)
+        installment = F.pmod(F.xxhash64("filename"), F.lit(installments))
+        for number in range(installments):
+            fetched = _fetch_checked(pending.where(installment == number), archive_folder)
+            attempt = storage.join(self._folder, f"attempt={storage.unique_name()}")
+            write_screened(fetched, F.col("outcome") != OK, attempt)
+
+    def retry_from_copies(self, records: DataFrame, archive_folder: str) -> None:
+        """Fetch each failed digest from the newest of these other records that has it intact."""
+        copies = KeySet(self.failures().select("digest")).keep(records)
+        self.fetch(newest_intact_copies(copies, archive_folder), archive_folder)
 
     def pages(self) -> DataFrame:
         """The pages stored by all attempts."""
-        return sections(self._read()).accepted.drop("attempt")
+        return self._stored().accepted.drop("attempt")
 
     def failures(self) -> DataFrame:
-        """What the last attempt could not fetch, with the ``outcome`` that says why."""
-        last = storage.child_names(self._spark, self._folder)[-1].removeprefix("attempt=")
-        return sections(self._read().where(F.col("attempt") == last)).quarantine.drop("attempt")
+        """What no attempt could fetch, with the last ``outcome``, which says why."""
+        failed = self._stored().quarantine
+        if self._attempts() > 1:
+            latest = first_per_key(failed, ["digest"], [F.desc("attempt")])
+            failed = latest.join(self.pages().select("digest"), "digest", "left_anti")
+        return failed.drop("attempt")
 
-    def _read(self) -> DataFrame:
+    def outcomes(self) -> DataFrame:
+        """The pages and the failures together."""
+        return self.pages().unionByName(self.failures())
+
+    def _attempts(self) -> int:
+        return len(storage.child_names(self._spark, self._folder))
+
+    def _stored(self) -> Screened:
         storage.require(self._spark, self._folder, "download")
-        return self._spark.read.schema(_SCHEMA).parquet(self._folder)
+        return sections(self._spark.read.schema(_SCHEMA).parquet(self._folder))
+
+
+def newest_intact_copies(records: DataFrame, archive_folder: str) -> DataFrame:
+    """Per digest, the newest record whose bytes are in the folder and really have that digest.
+
+    Copies are tried in ever larger lots. A digest with a million copies thus costs a few reads if
+    an early one is intact, and only a few passes if none is.
+    """
+    located = records.select(*_REQUEST, "fetch_time").dropna(subset=LOCATION)
+    untried, count = materialize_counted(rank_by_digest(located).select(*_REQUEST, "rn"))
+    found, up_to = untried.limit(0), _WIDENING
+    while count:
+        fetched = _fetch_checked(untried.where(F.col("rn") <= up_to), archive_folder)
+        intact = fetched.where(F.col("outcome") == OK).select(*untried.columns)
+        newest = materialize(first_per_key(intact, ["digest"], ["rn"]))
+        later = untried.where(F.col("rn") > up_to)
+        hot = find_hot_keys(later, ["digest"], count)
+        untried, count = materialize_counted(
+            salted_join(later, newest.select("digest"), ["digest"], "left_anti", hot)
+        )
+        found, up_to = found.unionByName(newest), up_to * _WIDENING
+    return found.drop("rn")
+
+
+def _fetch_checked(requests: DataFrame, archive_folder: str) -> DataFrame:
+    """Add the ``outcome``, and ``body`` and ``body_bytes`` where the body has the right digest."""
+    is_intact = content_digest(F.col("body")) == F.col("digest")
+    outcome = F.coalesce("error", F.when(is_intact, OK).otherwise("digest_mismatch"))
+    body = F.when(F.col("outcome") == OK, F.col("body"))
+    return (
+        fetch_bodies(requests, archive_folder)
+        .withColumn("outcome", outcome)
+        .withColumns({"body": body, "body_bytes": F.length(body).cast("long")})
+        .drop("error")
+    )

@@ -39,11 +39,17 @@ class Locations:
 
 @dataclass(frozen=True)
 class ExportOptions:
-    """What an export takes from the index, and how it is written."""
+    """What an export takes from the index, and how it is written.
+
+    A job that may be restarted gives the same ``execution_id`` on every start. If that run is on
+    record, nothing is written again. A folder with no run on record is what a stop left behind, and
+    is replaced; that of another finished run is replaced only with ``overwrite``.
+    """
 
     wanted: CaptureFilter = HTML_PAGES
     overwrite: bool = False
     records_per_file: int = RECORDS_PER_FILE
+    execution_id: str | None = None
 
 
 DEFAULT_OPTIONS = ExportOptions()
@@ -87,9 +93,17 @@ def publish(
 ) -> ExportRun:
     """Write winners as a crawl's export and, once that has succeeded, record the run."""
     spark = winners.sparkSession
+    log, overwrite = RunLog(spark, results), options.overwrite
+    if options.execution_id:
+        last = log.last_of(crawl)
+        if last and last.execution_id == options.execution_id:
+            return last
+        overwrite = overwrite or last is None
+
     location = export_folder(storage.qualified(spark, results), crawl)
-    with storage.output_folder(spark, location, options.overwrite) as folder:
+    with storage.output_folder(spark, location, overwrite) as folder:
         counts = write_cdx_json(winners, folder, options.records_per_file)
-    run = ExportRun(str(uuid.uuid4()), crawl, location, options.wanted.export_type, **counts)
-    RunLog(spark, results).record(run)
+    execution_id = options.execution_id or str(uuid.uuid4())
+    run = ExportRun(execution_id, crawl, location, options.wanted.export_type, **counts)
+    log.record(run)
     return run

@@ -1,8 +1,9 @@
 """Upload, export and check in one go, picking up wherever an earlier start stopped."""
 
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from crawlsieve.errors import EmptyListError, JobError
@@ -36,21 +37,19 @@ class ExportWorkflow:
     options: ExportOptions = DEFAULT_OPTIONS
 
     def run(self, until: str = STAGES[-1]) -> dict:
-        """Run the unfinished stages up to and including ``until``, and return that one's result."""
-        notes = storage.join(self.locations.results, "_workflow", self.crawl)
-        actions = {"upload": self._upload, "export": self._export, "check": self._check}
-        result = {}
-        for stage in STAGES[: STAGES.index(until) + 1]:
-            note = storage.join(notes, f"{stage}.json")
-            result = storage.read_note(self.spark, note)
-            if result is None:
-                result = actions[stage]()
-                storage.write_note(self.spark, note, result)
-        return result
+        """Run the unfinished stages up to and including ``until``, and return that one's result.
 
-    def _runs(self) -> DataFrame:
-        runs = RunLog(self.spark, self.locations.results).read()
-        return runs.where(F.col("crawl_id") == self.crawl)
+        Once the list is uploaded, a start with another list source or filter is refused.
+        """
+        folder = storage.join(self.locations.results, "_workflow", self.crawl)
+        later_stages = STAGES[1 : STAGES.index(until) + 1]
+        result = storage.do_once(self.spark, storage.join(folder, "upload.json"), self._upload)
+        settings = {"source": self.source} | asdict(self.options.wanted)
+        execution_id = storage.pin_settings(self.spark, folder, settings)
+        for stage, action in zip(later_stages, (self._export, self._check)):
+            note = storage.join(folder, f"{stage}.json")
+            result = storage.do_once(self.spark, note, partial(action, execution_id))
+        return result
 
     def _upload(self) -> dict:
         upload = upload_list(self.spark, self.source, self.locations.domains, trim=True)
@@ -58,17 +57,18 @@ class ExportWorkflow:
             raise EmptyListError(f"no usable domain in {self.source}")
         return asdict(upload)
 
-    def _export(self) -> dict:
-        run = last_run(self._runs())
-        if run is None:
-            options = replace(self.options, overwrite=True)
-            run = export_crawl(self.spark, self.locations, self.crawl, options)
-        return asdict(run)
+    def _export(self, execution_id: str) -> dict:
+        options = replace(self.options, execution_id=execution_id)
+        return asdict(export_crawl(self.spark, self.locations, self.crawl, options))
 
-    def _check(self) -> dict:
-        run = last_run(self._runs())
+    def _check(self, execution_id: str) -> dict:
+        log = RunLog(self.spark, self.locations.results).read()
+        runs = log.where(F.col("execution_id") == execution_id)
+        run = last_run(runs)
+        if run is None:
+            raise JobError(f"the record of the export is gone from {self.locations.results}")
         found = report_folder(self.spark, run.output_location).first()
-        if run.records not in (None, found.records):
+        if run.records != found.records:
             raise JobError(
                 f"{run.output_location} holds {found.records} lines, but {run.records} were written"
             )
@@ -79,7 +79,7 @@ class ExportWorkflow:
             "listed_domains": domains.keys.distinct().count(),
             "left_out": run.left_out,
             "records": found.records,
-            "recorded_runs": self._runs().count(),
+            "recorded_runs": runs.count(),
             "total_files": found.total_files,
             "total_bytes": found.total_bytes,
         }

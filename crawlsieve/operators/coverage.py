@@ -4,11 +4,11 @@ Most of these gather the crawls that a value occurs in. Such a set is no larger
 however often the value was captured, and it is built up on the map side of the shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsieve.operators.calendar import crawl_names, name_array, published
-from crawlsieve.operators.selection import PAGE_SUBSET, fetched_pages, to_records
+from crawlsieve.operators.selection import PAGE_SUBSET, fetched_pages, on_domains, to_records
 from crawlsieve.scaling.key_sets import KeySet
 
 
@@ -79,6 +79,29 @@ def coverage_trend(captures: DataFrame, domains: KeySet) -> DataFrame:
     )
 
 
+def robots_history(captures: DataFrame, domains: KeySet) -> DataFrame:
+    """Per host of the listed domains and crawl, the last answer to ``/robots.txt`` and the pages.
+
+    A crawler stays away from a host whose robots.txt fails, so each row also has the status and
+    the number of fetched pages from the host's crawl before, to show what a change did.
+    """
+    status = F.col("fetch_status").cast("int")
+    is_answer = (F.col("url_path") == "/robots.txt") & status.isNotNull()
+    last_answer = F.max(F.when(is_answer, F.struct("fetch_time", status.alias("status"))))
+    visits = (
+        on_domains(captures.where(F.isnotnull("url_host_name")), domains)
+        .groupBy(F.col("url_host_name").alias("host"), "crawl")
+        .agg(
+            last_answer["status"].alias("robots_status"),
+            F.count_if((F.col("subset") == PAGE_SUBSET) & (status == 200)).alias("pages"),
+        )
+    )
+    by_crawl = Window.partitionBy("host").orderBy("crawl")
+    return visits.withColumns(
+        {f"previous_{name}": F.lag(name).over(by_crawl) for name in ("robots_status", "pages")}
+    )
+
+
 def crawl_overlap(captures: DataFrame) -> DataFrame:
     """For every two crawls, the URLs and contents that they share, and the Jaccard index of each.
 

@@ -1,4 +1,4 @@
-"""Content that several domains serve, and the domains that it ties together."""
+"""Content that several URLs or domains serve, and the domains that it ties together."""
 
 from fractions import Fraction
 from functools import partial
@@ -7,21 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.graphs.components import connected_components
-from crawlsieve.operators.selection import fetched_html, to_records
+from crawlsieve.operators.selection import fetched_html, fetched_pages, to_records
+from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import materialize, materialize_counted
-from crawlsieve.scaling.windows import OrderedGroups
+from crawlsieve.scaling.windows import OrderedGroups, first_per_key
 
 
-def _served(captures: DataFrame) -> DataFrame:
+def served_contents(captures: DataFrame) -> DataFrame:
+    """The records of fetched HTML that name both a domain and a digest."""
     pages = to_records(fetched_html(captures))
     return pages.where(F.col("domain").isNotNull() & (F.col("digest") != ""))
 
 
 def _holdings(captures: DataFrame) -> DataFrame:
     """Which domain serves which digest, once each."""
-    return materialize(_served(captures).select("domain", "digest").distinct())
+    return materialize(served_contents(captures).select("domain", "digest").distinct())
 
 
 def shared_contents(captures: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def shared_contents(captures: DataFrame) -> DataFrame:
 
     Most digests have a single domain, so URLs are counted only once the shared ones are known.
     """
-    served = _served(captures)
+    served = served_contents(captures)
     earliest = F.min(F.struct(F.isnull("fetch_time"), "fetch_time", "domain"))
     shared = materialize(
         served.groupBy("digest", "domain")
@@ -53,6 +55,48 @@ def shared_contents(captures: DataFrame) -> DataFrame:
     )
 
 
+def parameter_effects(captures: DataFrame) -> DataFrame:
+    """Per host and query parameter, how often a URL had the same content without the parameter.
+
+    A URL is ``compared`` if the same crawl also fetched it without that one parameter. A ``share``
+    near 1 marks session ids and tracking tags, which only multiply URLs.
+    """
+    place = ["crawl", "host", "path"]
+    fetched = fetched_pages(captures).where("content_digest != ''").selectExpr(
+        "crawl",
+        "url_host_name AS host",
+        "url_path AS path",
+        "coalesce(url_query, '') AS query",
+        "fetch_time",
+        "content_digest AS digest",
+    )
+    nearby = KeySet(fetched.where("query != ''").select(*place)).prune(fetched)
+    newest = first_per_key(nearby, [*place, "query"], [F.desc_nulls_last("fetch_time"), "digest"])
+    pages, count = materialize_counted(newest.drop("fetch_time"))
+
+    def name_of(pair: Column) -> Column:
+        return F.substring_index(pair, "=", 1)
+
+    pairs = F.split("query", "&")
+    others = F.filter(pairs, lambda pair: name_of(pair) != F.col("parameter"))
+    shortened = (
+        pages.where("query != ''")
+        .withColumn("parameter", F.explode(F.array_distinct(F.transform(pairs, name_of))))
+        .withColumn("query", F.array_join(others, "&"))
+    )
+    url = [*place, "query"]
+    without = pages.withColumnRenamed("digest", "digest_without")
+    return (
+        salted_join(shortened, without, url, hot=find_hot_keys(shortened, url, count))
+        .groupBy("host", "parameter")
+        .agg(
+            F.count("*").alias("compared"),
+            F.count_if(F.col("digest") == F.col("digest_without")).alias("unchanged"),
+        )
+        .withColumn("share", F.col("unchanged") / F.col("compared"))
+    )
+
+
 def content_clusters(captures: DataFrame) -> DataFrame:
     """Group the domains that are connected through shared digests, under the least domain's name.
 

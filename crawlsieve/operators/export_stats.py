@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsieve.functions.sizes import sum_or_zero, total_bytes
@@ -14,6 +14,7 @@ from crawlsieve.operators.selection import (
     newest_per_digest,
     precedence,
     select_records,
+    select_winners,
 )
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.sources.cdx_json import is_writable
@@ -25,11 +26,9 @@ def filter_funnel(
     captures: DataFrame, domains: KeySet, wanted: CaptureFilter = HTML_PAGES
 ) -> DataFrame:
     """Per crawl, the captures left after each step of the filter, down to the written records."""
-    steps = wanted.steps()
-    survivors = zip(steps, accumulate(steps.values(), operator.and_))
     filtered = captures.groupBy("crawl").agg(
         F.count("*").alias("captures"),
-        *(F.count_if(passed).alias(name) for name, passed in survivors),
+        *(F.count_if(passed).alias(name) for name, passed in _passed_up_to(wanted).items()),
     )
     exported = (
         select_records(captures, domains, wanted)
@@ -45,6 +44,62 @@ def filter_funnel(
     return filtered.join(exported, "crawl", "left").fillna(0)
 
 
+def domain_outcomes(
+    captures: DataFrame, domains: KeySet, wanted: CaptureFilter = HTML_PAGES
+) -> DataFrame:
+    """Every listed domain's ``captures`` and exported ``records``, and why there are none if so.
+
+    ``lost_at`` is the first step that nothing of the domain got through: ``captured``, a step of
+    the filter, ``winners`` (other domains had newer copies of everything) or ``written``.
+    """
+    passed = _passed_up_to(wanted)
+    progress = 1 + sum(condition.eqNullSafe(True).cast("int") for condition in passed.values())
+    tried = captures.select("url_host_registered_domain", progress).toDF("domain", "progress")
+    reached = (
+        domains.keep(tried)
+        .groupBy("domain")
+        .agg(F.count("*").alias("captures"), F.max("progress").alias("progress"))
+    )
+    won = (
+        select_winners(captures, domains, wanted)
+        .groupBy("domain")
+        .agg(F.count("*").alias("winners"), F.count_if(is_writable()).alias("records"))
+    )
+    next_step = F.get(F.lit(["captured", *passed, "winners"]), "progress")
+    lost_at = F.when(F.col("winners") == 0, next_step).when(F.col("records") == 0, "written")
+    return (
+        domains.keys.distinct()
+        .join(reached, "domain", "left")
+        .join(won, "domain", "left")
+        .fillna(0)
+        .select("domain", "captures", "records", lost_at.alias("lost_at"))
+    )
+
+
+def _passed_up_to(wanted: CaptureFilter) -> dict[str, Column]:
+    """For each step of the filter, whether a capture passes it and all steps before it."""
+    steps = wanted.steps()
+    return dict(zip(steps, accumulate(steps.values(), operator.and_)))
+
+
+def export_gains(records: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per crawl, its ``digests``, those ``undelivered`` so far, and of these the ``only_here``."""
+    known = delivered.select("digest", F.lit(True).alias("is_delivered")).distinct()
+    is_new = F.isnull("is_delivered")
+    return (
+        records.groupBy("digest")
+        .agg(F.collect_set("crawl").alias("crawls"))
+        .join(known, "digest", "left")
+        .withColumn("crawl", F.explode("crawls"))
+        .groupBy("crawl")
+        .agg(
+            F.count("*").alias("digests"),
+            F.count_if(is_new).alias("undelivered"),
+            F.count_if(is_new & (F.size("crawls") == 1)).alias("only_here"),
+        )
+    )
+
+
 def pages_per_domain(winners: DataFrame) -> DataFrame:
     """Each domain's exported ``pages``, their distinct ``urls`` and their ``record_bytes``."""
     return winners.groupBy("domain").agg(

@@ -7,12 +7,18 @@ from crawlsieve.functions.sizes import sum_or_zero, total_bytes
 from crawlsieve.functions.text import bare_media_type, null_if_empty
 
 VALID = "valid"
+# The lengths of archive record between which a page is worth fetching, by default.
+MIN_LENGTH = 500
+MAX_LENGTH = 50_000
+
 _ALL = "(all)"
 _DIMENSIONS = ("crawl", "subset", "status_class")
 _COUNTED = {"urls": "url", "domains": "url_host_registered_domain", "digests": "content_digest"}
 
 
-def with_verdict(captures: DataFrame, min_length: int = 500, max_length: int = 50_000) -> DataFrame:
+def with_verdict(
+    captures: DataFrame, min_length: int = MIN_LENGTH, max_length: int = MAX_LENGTH
+) -> DataFrame:
     """Add ``verdict``: ``valid``, or the first reason why the capture is not worth fetching."""
     length, offset = F.col("warc_record_length"), F.col("warc_record_offset")
     requirements = {

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.operators.selection import fetched_pages, newest_first, to_records
+from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.key_sets import KeySet
-from crawlsieve.scaling.scratch import materialize_counted
+from crawlsieve.scaling.scratch import materialize_counted, materialize_measured
 from crawlsieve.scaling.windows import OrderedGroups, first_per_key
 
 _ANSWER = ("crawl", "url", "fetch_time", "filename", "record_offset", "record_length")
@@ -26,10 +27,11 @@ def closest_captures(lookups: DataFrame, captures: DataFrame) -> DataFrame:
         F.coalesce(F.unix_micros("wanted_at"), F.lit(_END_OF_TIME)).alias("at"),
         "lookup_id",
     )
-    pages = to_records(fetched_pages(captures)).where(F.col("fetch_time").isNotNull())
+    pages = to_records(fetched_pages(captures)).dropna(subset=["urlkey", "fetch_time"])
     asked_for = KeySet(requests.select("urlkey")).prune(pages.select("urlkey", *_ANSWER))
     at = F.unix_micros("fetch_time").alias("at")
-    candidates = first_per_key(asked_for, ["urlkey", "fetch_time"], newest_first()).select(
+    order = [*newest_first(), "crawl", F.asc_nulls_last("record_length")]
+    candidates = first_per_key(asked_for, ["urlkey", "fetch_time"], order).select(
         "urlkey", at, F.struct(at, *_ANSWER).alias("capture")
     )
     events, count = materialize_counted(requests.unionByName(candidates, allowMissingColumns=True))
@@ -59,44 +61,41 @@ def prefix_totals(lookups: DataFrame, captures: DataFrame) -> DataFrame:
         "lookup_id", F.col("urlkey").alias("prefix")
     )
     prefixes = requests.select("prefix").where(F.col("prefix") != "")
-    filed = prefixes.select(
-        _stem(F.col("prefix"), _top_bit(F.col("prefix"))).alias("stem"),
-        F.length("prefix").alias("length"),
+    stem = F.expr("left(prefix, shiftleft(1, length(bin(length(prefix))) - 1))").alias("stem")
+    filed, totals = materialize_measured(
+        prefixes.groupBy(stem).agg(F.collect_set(F.length("prefix")).alias("lengths")),
+        stem_sizes=F.bit_or(F.length("stem")),
     )
-    lengths = filed.groupBy("stem").agg(F.collect_set("length").alias("lengths"))
-
-    urlkey = F.col("urlkey")
+    sizes = [1 << bit for bit in range(31) if totals["stem_sizes"] >> bit & 1]
     stemmed = (
         to_records(fetched_pages(captures))
-        .where(urlkey != "")
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), _top_bit(urlkey))))
-        .select(_stem(urlkey, F.col("bit")).alias("stem"), "urlkey", "fetch_time")
+        .select("urlkey", "fetch_time", F.lit(sizes).cast("array<int>").alias("lengths"))
+        .transform(_cut_to_lengths, "stem")
     )
-    keys = (
+    keys, count = materialize_counted(
         KeySet(filed.select("stem"))
         .prune(stemmed)
         .groupBy("urlkey", "stem")
         .agg(F.count("*").alias("captures"), F.max("fetch_time").alias("last_fetch"))
     )
-    totals = (
-        salted_join(keys, lengths, ["stem"])
-        .withColumn("length", F.explode("lengths"))
-        .where(F.col("length") <= F.length(urlkey))
-        .groupBy(F.left(urlkey, "length").alias("prefix"))
+    found = (
+        salted_join(keys, filed, ["stem"], hot=find_hot_keys(keys, ["stem"], count))
+        .transform(_cut_to_lengths, "prefix")
+        .groupBy("prefix")
         .agg(
             F.sum("captures").alias("captures"),
             F.count("*").alias("urlkeys"),
             F.max("last_fetch").alias("last_fetch"),
         )
     )
-    answers = salted_join(requests, totals, ["prefix"], "left")
+    answers = salted_join(requests, found, ["prefix"], "left")
     return answers.select("lookup_id", "captures", "urlkeys", "last_fetch").fillna(0)
 
 
-def _top_bit(text: Column) -> Column:
-    """The greatest n for which the text has at least 2 ** n characters."""
-    return F.length(F.bin(F.length(text))) - 1
-
-
-def _stem(text: Column, bit: Column) -> Column:
-    return F.left(text, F.call_function("shiftleft", F.lit(1), bit))
+def _cut_to_lengths(keys: DataFrame, name: str) -> DataFrame:
+    """A row for each of the ``lengths`` that a key reaches, with that much of it as ``name``."""
+    return (
+        keys.withColumn("length", F.explode("lengths"))
+        .where(F.col("length") <= F.length("urlkey"))
+        .withColumn(name, F.left("urlkey", "length"))
+    )

@@ -94,6 +94,11 @@ def fetched_html(captures: DataFrame) -> DataFrame:
     return fetched_pages(captures).where(F.col("content_mime_detected") == "text/html")
 
 
+def on_domains(captures: DataFrame, domains: KeySet) -> DataFrame:
+    """The captures whose registered domain is listed, with all their columns."""
+    return domains.keep(captures, INDEX_COLUMN["domain"])
+
+
 def to_records(captures: DataFrame) -> DataFrame:
     """Captures as records."""
     return captures.selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlsieve.jobs.download import PageDownload
 from crawlsieve.jobs.repack import MAX_FILE_BYTES, read_back, repack
 from crawlsieve.operators import responses, transfers
-from crawlsieve.operators.selection import to_records
+from crawlsieve.operators.selection import fetched_pages, to_records
 from crawlsieve.plans import inputs
 from crawlsieve.plans.inputs import CURRENT_CRAWL
 from crawlsieve.scaling.key_sets import KeySet
@@ -21,6 +21,10 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.archives(spark, data_dir, "warc_files")
 
 
+def _filenames(spark: SparkSession, data_dir: str) -> KeySet:
+    return KeySet(_files(spark, data_dir).select("filename"))
+
+
 def _archive_folder(spark: SparkSession, data_dir: str) -> str:
     """The table of archive files as a folder, in which single ranges can be read."""
     folder = scratch_path(spark, "archives")
@@ -43,7 +47,7 @@ def transfer_savings(spark: SparkSession, data_dir: str, crawl: str = CURRENT_CR
 def warc_range_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read and store every indexed range of the files at hand. Bad ranges are reported, not fatal."""
     indexed = to_records(read_table(spark, data_dir, "captures")).select(*LOCATION).dropna()
-    requests = KeySet(_files(spark, data_dir).select("filename")).keep(indexed).distinct()
+    requests = _filenames(spark, data_dir).keep(indexed).distinct()
     fetched = fetch_records(requests, _archive_folder(spark, data_dir)).select(
         *LOCATION, "record", F.length("record").cast("long").alias("record_bytes"), "error"
     )
@@ -57,8 +61,19 @@ def targeted_page_download(
     """Go from the domain list to page bodies, reading only the archive bytes that they take."""
     download = PageDownload(spark, scratch_path(spark, "pages"))
     download.fetch(inputs.winners(spark, data_dir, crawl), _archive_folder(spark, data_dir))
-    tried = download.pages().union(download.failures())
-    return tried.select("digest", "url", "outcome", "body", "body_bytes")
+    return download.outcomes().select("digest", "url", "outcome", "body", "body_bytes")
+
+
+def page_download_fallbacks(
+    spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL
+) -> DataFrame:
+    """Download an export, taking the pages that fail from other captures of the same content."""
+    folder = _archive_folder(spark, data_dir)
+    download = PageDownload(spark, scratch_path(spark, "pages"))
+    download.fetch(inputs.winners(spark, data_dir, crawl), folder)
+    pages = to_records(fetched_pages(read_table(spark, data_dir, "captures")))
+    download.retry_from_copies(_filenames(spark, data_dir).keep(pages), folder)
+    return download.outcomes().select("digest", "url", *LOCATION, "outcome", "body_bytes")
 
 
 def warc_repack(
@@ -85,7 +100,7 @@ def warc_index_check(spark: SparkSession, data_dir: str) -> DataFrame:
     files, captures = _files(spark, data_dir), read_table(spark, data_dir, "captures")
     entries = responses.index_entries(read_responses(files))
     stored = write_table(entries, scratch_path(spark, "entries"))
-    return responses.check_index(stored, captures, KeySet(files.select("filename")))
+    return responses.check_index(stored, captures, _filenames(spark, data_dir))
 
 
 def warc_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlsieve.operators import coverage, history
+from crawlsieve.operators import coverage, history, link_rot
 from crawlsieve.plans import inputs
-from crawlsieve.scaling.scratch import scratch_path
+from crawlsieve.scaling.scratch import materialize, scratch_path
+from crawlsieve.sources.cdx_json import write_cdx_json
+from crawlsieve.sources.classic_cdx import parse_classic_cdx
 from crawlsieve.sources.tables import read_table, write_table
 
 
@@ -50,3 +52,23 @@ def url_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each host's fetches into the bursts in which the crawler came."""
     return history.visit_sessions(read_table(spark, data_dir, "captures"))
+
+
+def robots_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each listed host's robots.txt status beside its pages, crawl by crawl, to explain gaps."""
+    captures = read_table(spark, data_dir, "captures")
+    return coverage.robots_history(captures, inputs.domains(spark, data_dir))
+
+
+def lost_page_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the last good capture of each listed page that has since gone, so it can be saved."""
+    captures = read_table(spark, data_dir, "captures")
+    copies = materialize(link_rot.last_good_copies(captures, inputs.domains(spark, data_dir)))
+    write_cdx_json(copies, scratch_path(spark, "lost-pages"))
+    return copies.select(*inputs.WINNER, "crawl", "gone_at")
+
+
+def classic_index_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each page of the older index into the crawls, to see what only the old archive has."""
+    old = parse_classic_cdx(read_table(spark, data_dir, "classic_lines"))
+    return link_rot.fates_since(old, read_table(spark, data_dir, "captures"))

@@ -1,6 +1,15 @@
 """The results of the coverage queries, stated in DuckDB's SQL."""
 
-from crawlsieve.plans.inputs_sql import FETCHED, LISTED, RECORDS
+from crawlsieve.plans.index_sql import TYPED_CLASSIC_LINES
+from crawlsieve.plans.inputs_sql import (
+    FETCHED,
+    HTML,
+    LISTED,
+    NEWEST_FIRST,
+    RECORDS,
+    WINNER,
+    WRITABLE,
+)
 
 _VISITS = f"""{RECORDS},
 visits AS (
@@ -87,3 +96,34 @@ SELECT host, min(fetch_time) AS session_start, max(fetch_time) AS session_end, c
 FROM (SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY host ORDER BY fetch_time) AS n
       FROM fetches)
 GROUP BY host, n"""
+
+ROBOTS_STATUS_PER_CRAWL = f"""WITH {RECORDS}, {LISTED},
+visits AS (
+    SELECT host, crawl,
+           first(status ORDER BY fetch_time DESC NULLS LAST, status DESC)
+               FILTER (url_path = '/robots.txt' AND status IS NOT NULL) AS robots_status,
+           count(*) FILTER ({FETCHED}) AS pages
+    FROM records JOIN listed USING (domain) WHERE host IS NOT NULL GROUP BY host, crawl)
+SELECT *, lag(robots_status) OVER w AS previous_robots_status, lag(pages) OVER w AS previous_pages
+FROM visits WINDOW w AS (PARTITION BY host ORDER BY crawl)"""
+
+LAST_COPIES_OF_GONE_PAGES = f"""WITH {RECORDS}, {LISTED},
+own AS (SELECT * FROM records JOIN listed USING (domain)),
+gone AS (
+    SELECT url, max(fetch_time) FILTER (status IN (404, 410)) AS gone_at FROM own
+    GROUP BY url HAVING gone_at > max(fetch_time) FILTER (status < 400))
+SELECT {WINNER}, crawl, gone_at FROM own JOIN gone USING (url)
+WHERE {HTML} AND digest IS NOT NULL AND {WRITABLE}
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY {NEWEST_FIRST}, digest) = 1"""
+
+_NEWEST_PER_URLKEY = """urlkey IS NOT NULL AND digest IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY urlkey ORDER BY fetch_time DESC, digest) = 1"""
+
+FATES_OF_OLD_PAGES = f"""WITH {RECORDS},
+o AS (SELECT * FROM ({TYPED_CLASSIC_LINES}) WHERE status = 200 AND {_NEWEST_PER_URLKEY}),
+n AS (SELECT * FROM records WHERE {FETCHED} AND {_NEWEST_PER_URLKEY})
+SELECT urlkey,
+       CASE WHEN n.digest IS NULL THEN 'not_recaptured' WHEN n.digest = o.digest THEN 'unchanged'
+            ELSE 'changed' END AS fate,
+       o.fetch_time AS old_fetch_time, n.fetch_time AS new_fetch_time
+FROM o LEFT JOIN n USING (urlkey)"""

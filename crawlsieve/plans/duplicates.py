@@ -1,4 +1,4 @@
-"""Queries on content that more than one domain serves."""
+"""Queries on content that more than one URL or domain serves."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,3 +19,8 @@ def mirror_domain_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_domain_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the domains that compete for the same digests, directly or through others."""
     return duplicates.content_clusters(read_table(spark, data_dir, "captures"))
+
+
+def redundant_url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the query parameters that leave a host's content unchanged and only multiply its URLs."""
+    return duplicates.parameter_effects(read_table(spark, data_dir, "captures"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlsieve.operators import export_stats
-from crawlsieve.operators.selection import rank_by_digest
+from crawlsieve.operators.selection import rank_by_digest, select_records
 from crawlsieve.plans import inputs
 from crawlsieve.plans.inputs import CURRENT_CRAWL, PREVIOUS_CRAWL
+from crawlsieve.sources.cdx_json import parse_cdx_json
 from crawlsieve.sources.tables import read_table
 
 
@@ -16,6 +17,23 @@ def export_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.withColumnRenamed("type_ok", "html")
 
 
+def domain_export_outcomes(
+    spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL
+) -> DataFrame:
+    """Say for every listed domain how many records it gets, or at which step it lost them all."""
+    captures = inputs.captures_of(spark, data_dir, crawl)
+    return export_stats.domain_outcomes(captures, inputs.domains(spark, data_dir))
+
+
+def crawl_export_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the content that each crawl would add to past exports, to choose the next to export."""
+    records = select_records(
+        read_table(spark, data_dir, "captures"), inputs.domains(spark, data_dir)
+    )
+    delivered = parse_cdx_json(read_table(spark, data_dir, "export_lines"))
+    return export_stats.export_gains(records, delivered)
+
+
 def digest_capture_ranks(
     spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL
 ) -> DataFrame:

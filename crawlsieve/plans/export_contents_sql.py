@@ -1,7 +1,14 @@
 """The results of the queries on an export's contents, stated in DuckDB's SQL."""
 
 from crawlsieve.plans.inputs import CURRENT_CRAWL, PREVIOUS_CRAWL
-from crawlsieve.plans.inputs_sql import FETCHED, HTML, WINNERS, WINNERS_PER_CRAWL, WRITABLE
+from crawlsieve.plans.inputs_sql import (
+    FETCHED,
+    HTML,
+    PARSED_LINES,
+    WINNERS,
+    WINNERS_PER_CRAWL,
+    WRITABLE,
+)
 
 FILTER_FUNNEL = f"""WITH {WINNERS_PER_CRAWL}
 SELECT crawl, count(*) AS captures,
@@ -15,6 +22,29 @@ SELECT crawl, count(*) AS captures,
        (SELECT count(*) FROM winners w WHERE w.crawl = r.crawl AND {WRITABLE}) AS written
 FROM records r GROUP BY crawl"""
 
+OUTCOME_PER_DOMAIN = f"""WITH {WINNERS},
+won AS (SELECT domain, count(*) FILTER ({WRITABLE}) AS written FROM winners GROUP BY domain)
+SELECT domain, count(crawl) AS captures, coalesce(written, 0) AS records,
+       CASE WHEN count(crawl) = 0 THEN 'captured'
+            WHEN count(*) FILTER (subset = 'warc') = 0 THEN 'in_subset'
+            WHEN count(*) FILTER ({FETCHED}) = 0 THEN 'status_ok'
+            WHEN count(*) FILTER ({HTML}) = 0 THEN 'type_ok'
+            WHEN count(digest) FILTER ({HTML}) = 0 THEN 'with_digest'
+            WHEN count(digest) FILTER ({HTML} AND url IS NOT NULL) = 0 THEN 'with_url'
+            WHEN written IS NULL THEN 'winners' WHEN written = 0 THEN 'written' END AS lost_at
+FROM listed LEFT JOIN won USING (domain)
+LEFT JOIN (SELECT * FROM records WHERE crawl = '{CURRENT_CRAWL}') USING (domain)
+GROUP BY domain, written"""
+
+UNDELIVERED_PER_CRAWL = f"""WITH {WINNERS_PER_CRAWL}, {PARSED_LINES},
+marked AS (
+    SELECT crawl, count(*) OVER (PARTITION BY digest) AS crawls,
+           NOT EXISTS (SELECT * FROM parsed_lines p WHERE p.digest = w.digest) AS is_new
+    FROM winners w)
+SELECT crawl, count(*) AS digests, count(*) FILTER (is_new) AS undelivered,
+       count(*) FILTER (is_new AND crawls = 1) AS only_here
+FROM marked GROUP BY crawl"""
+
 RANKS_PER_DIGEST = f"""WITH {WINNERS}
 SELECT digest, rn, url, fetch_time, filename, record_offset,
        first_value(url) OVER (PARTITION BY digest ORDER BY rn) AS kept_url

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsieve.jobs.adhoc import run_sql
+from crawlsieve.jobs.estimate import estimate_scans
+from crawlsieve.jobs.validation import validate_captures
 from crawlsieve.operators import index_quality, lookups
-from crawlsieve.operators.selection import to_records
+from crawlsieve.operators.selection import on_domains, to_records
 from crawlsieve.plans import inputs
 from crawlsieve.scaling.scratch import materialize, scratch_path
 from crawlsieve.sources.catalog import IndexTable
 from crawlsieve.sources.classic_cdx import load_classic_cdx, read_classic_lines, write_classic_cdx
 from crawlsieve.sources.index import list_partitions, read_index, write_index
-from crawlsieve.sources.tables import read_table, write_screened
+from crawlsieve.sources.tables import read_table
 
 LISTED_CAPTURES_BY_PARTITION = """
     SELECT crawl, subset, count(*) AS captures,
@@ -30,10 +32,9 @@ def index_partition_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the captures as a partitioned catalog table, and summarize each partition through it.
 
     The newest partition is attached again and verified, as each export of it would do. The table
-    lies in a scratch folder, so it does not stay in the catalog.
+    may lie in a scratch folder, so it does not stay in the catalog.
     """
-    root = scratch_path(spark, "index")
-    write_index(read_table(spark, data_dir, "captures"), root)
+    root = inputs.index_root(spark, data_dir)
     table = IndexTable(spark, f"crawl_index_{uuid.uuid4().hex}", root)
     table.declare()
     try:
@@ -46,10 +47,15 @@ def index_partition_attach(spark: SparkSession, data_dir: str) -> DataFrame:
         table.drop()
 
 
+def export_scan_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from file footers alone how many bytes an export of each partition would have to read."""
+    return estimate_scans(spark, inputs.index_root(spark, data_dir))
+
+
 def listed_domain_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a smaller index with every capture of the listed domains, for cheaper later work."""
     captures, root = read_table(spark, data_dir, "captures"), scratch_path(spark, "index")
-    write_index(inputs.domains(spark, data_dir).keep(captures, "url_host_registered_domain"), root)
+    write_index(on_domains(captures, inputs.domains(spark, data_dir)), root)
     return read_index(spark, root).select(
         "crawl",
         "subset",
@@ -71,16 +77,14 @@ def adhoc_index_sql(
 
 
 def capture_validation(
-    spark: SparkSession, data_dir: str, min_length: int = 500, max_length: int = 50_000
+    spark: SparkSession,
+    data_dir: str,
+    min_length: int = index_quality.MIN_LENGTH,
+    max_length: int = index_quality.MAX_LENGTH,
 ) -> DataFrame:
     """Store the sound captures, quarantine the others with a reason, and count both by crawl."""
     captures = read_table(spark, data_dir, "captures")
-    valid, rejected = write_screened(
-        index_quality.with_verdict(captures, min_length, max_length),
-        F.col("verdict") != index_quality.VALID,
-        scratch_path(spark, "captures"),
-    )
-    return index_quality.count_verdicts(valid.union(rejected))
+    return validate_captures(captures, scratch_path(spark, "captures"), min_length, max_length)
 
 
 def crawl_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,8 @@ LEFT JOIN (SELECT * FROM records WHERE {FETCHED} AND fetch_time IS NOT NULL) USI
 WHERE match_type = 'exact'
 QUALIFY row_number() OVER (
     PARTITION BY lookup_id
-    ORDER BY abs(epoch_us(fetch_time) - epoch_us(wanted_at)), {NEWEST_FIRST}) = 1"""
+    ORDER BY abs(epoch_us(fetch_time) - epoch_us(wanted_at)), {NEWEST_FIRST}, crawl,
+             record_length) = 1"""
 
 TOTALS_PER_PREFIX = f"""WITH {RECORDS}
 SELECT lookup_id, count(r.urlkey) AS captures, count(DISTINCT r.urlkey) AS urlkeys,

@@ -10,7 +10,7 @@ from crawlsieve.jobs.upload import upload_list
 from crawlsieve.operators.domains import listed_domains
 from crawlsieve.operators.selection import newest_per_digest, select_records
 from crawlsieve.scaling.key_sets import KeySet
-from crawlsieve.scaling.scratch import scratch_folder
+from crawlsieve.scaling.scratch import scratch_folder, scratch_path
 from crawlsieve.sources import storage
 from crawlsieve.sources.index import is_index, write_index
 from crawlsieve.sources.tables import read_table, table_path
@@ -28,10 +28,14 @@ def domains(spark: SparkSession, data_dir: str) -> KeySet:
     return listed_domains(read_table(spark, data_dir, "domain_list"))
 
 
+def captures_of(spark: SparkSession, data_dir: str, crawl: str) -> DataFrame:
+    """All captures of one crawl."""
+    return read_table(spark, data_dir, "captures").where(F.col("crawl") == crawl)
+
+
 def qualifying(spark: SparkSession, data_dir: str, crawl: str) -> DataFrame:
     """One crawl's successful HTML captures on listed domains, as records."""
-    captures = read_table(spark, data_dir, "captures").where(F.col("crawl") == crawl)
-    return select_records(captures, domains(spark, data_dir))
+    return select_records(captures_of(spark, data_dir, crawl), domains(spark, data_dir))
 
 
 def winners(spark: SparkSession, data_dir: str, crawl: str) -> DataFrame:
@@ -49,17 +53,22 @@ def metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_metadata(read_table(spark, data_dir, "wat_records"))
 
 
-def job_locations(spark: SparkSession, data_dir: str, crawls: Sequence[str]) -> Locations:
-    """Empty list and results folders, and an index that has these crawls.
+def index_root(spark: SparkSession, data_dir: str, crawls: Sequence[str] | None = None) -> str:
+    """An index that has these crawls, or by default all.
 
     A ``captures`` table that is already partitioned by crawl and subset is used where it lies.
     """
-    folder = scratch_folder(spark)
-    index = table_path(data_dir, "captures")
-    if not is_index(spark, index):
-        index = storage.join(folder, "index")
-        captures = read_table(spark, data_dir, "captures")
-        write_index(captures.where(F.col("crawl").isin(*crawls)), index)
+    root = table_path(data_dir, "captures")
+    if is_index(spark, root):
+        return root
+    captures, root = read_table(spark, data_dir, "captures"), scratch_path(spark, "index")
+    write_index(captures if crawls is None else captures.where(F.col("crawl").isin(*crawls)), root)
+    return root
+
+
+def job_locations(spark: SparkSession, data_dir: str, crawls: Sequence[str]) -> Locations:
+    """Empty list and results folders, and an index that has these crawls."""
+    folder, index = scratch_folder(spark), index_root(spark, data_dir, crawls)
     return Locations(storage.join(folder, "domains"), index, storage.join(folder, "results"))
 
 

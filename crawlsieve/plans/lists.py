@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsieve.jobs.upload import upload_list
+from crawlsieve.operators import list_advice
 from crawlsieve.operators.domains import audit_entries, normalize_entries
+from crawlsieve.operators.links import host_graph
+from crawlsieve.plans import inputs
+from crawlsieve.plans.inputs import CURRENT_CRAWL
 from crawlsieve.scaling.scratch import scratch_folder
 from crawlsieve.sources.domain_lists import parse_domain_files, read_domain_folder
 from crawlsieve.sources.tables import read_table, table_path
@@ -32,3 +36,16 @@ def domain_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the list entries that are repeated or can never match, so that the list can be fixed."""
     entries = read_table(spark, data_dir, "domain_list")
     return audit_entries(entries, read_table(spark, data_dir, "captures"))
+
+
+def domain_list_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest domains for the list: those in the index that the listed ones link to."""
+    edges = host_graph(inputs.metadata(spark, data_dir))
+    captures = read_table(spark, data_dir, "captures")
+    return list_advice.suggest_domains(edges, captures, inputs.domains(spark, data_dir))
+
+
+def parked_domains(spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL) -> DataFrame:
+    """Find the listed domains that mostly serve the same stock pages as many others."""
+    captures = inputs.captures_of(spark, data_dir, crawl)
+    return list_advice.parked_domains(captures, inputs.domains(spark, data_dir))

@@ -1,6 +1,8 @@
 """The results of the list queries, stated in DuckDB's SQL."""
 
-from crawlsieve.plans.inputs_sql import LISTED, RECORDS
+from crawlsieve.plans.inputs import CURRENT_CRAWL
+from crawlsieve.plans.inputs_sql import HTML, LISTED, RECORDS
+from crawlsieve.plans.links_sql import HOST_EDGES
 
 FILE_ENTRIES = r"""file_entries AS (
     SELECT file_name,
@@ -20,7 +22,8 @@ ENTRIES_PER_FILE = rf"""WITH {FILE_ENTRIES}
 SELECT file_name, domain, count(*) AS entries FROM file_entries
 WHERE regexp_matches(domain, '[^ \t]') GROUP BY ALL"""
 
-NORMALIZED_ENTRIES = f"WITH {LISTED} SELECT typed AS domain, entries.domain AS domain_norm FROM entries"
+NORMALIZED_ENTRIES = f"""WITH {LISTED}
+SELECT typed AS domain, entries.domain AS domain_norm FROM entries"""
 
 ENTRY_VERDICTS = f"""WITH {RECORDS}, {LISTED},
 judged AS (
@@ -34,3 +37,19 @@ SELECT *, CASE WHEN verdict = 'subdomain'
                THEN (SELECT min(r.domain) FROM records r WHERE r.host = judged.domain)
           END AS suggested_domain
 FROM judged"""
+
+LINKED_UNLISTED_DOMAINS = f"""WITH {RECORDS}, {LISTED},
+owners AS (SELECT lower(host) AS host, min(lower(domain)) AS domain FROM records GROUP BY 1)
+SELECT t.domain, count(DISTINCT s.domain) AS linking_domains,
+       (SELECT count(*) FROM records r WHERE r.domain = t.domain AND {HTML}) AS html_captures
+FROM ({HOST_EDGES}) JOIN owners s ON s.host = src_host JOIN owners t ON t.host = dst_host
+WHERE s.domain IN (SELECT domain FROM listed) AND t.domain NOT IN (SELECT domain FROM listed)
+GROUP BY t.domain"""
+
+DOMAINS_OF_STOCK_PAGES = f"""WITH {RECORDS}, {LISTED},
+served AS (
+    SELECT domain, count(DISTINCT domain) OVER (PARTITION BY digest) AS holders FROM records
+    WHERE {HTML} AND crawl = '{CURRENT_CRAWL}' AND digest <> '')
+SELECT domain, count(*) AS captures, count(*) FILTER (holders >= 10) AS stock_captures,
+       stock_captures / count(*) AS share
+FROM served JOIN listed USING (domain) GROUP BY domain HAVING share >= 0.5"""

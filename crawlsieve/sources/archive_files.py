@@ -84,12 +84,20 @@ def map_rows(
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``filename`` and ``root`` of the files under a folder, as input for ``scan_archives``."""
-    storage.require(spark, folder, "archive folder")
+    storage.require(spark, folder, "folder")
     root = storage.qualified(spark, folder)
     filename = F.substr("object_key", F.lit(len(root) + 2))
     return list_folder(spark, root).select(filename.alias("filename"), F.lit(root).alias("root"))
 
 
+def open_listed(file: dict) -> pa.NativeFile:
+    """Within a task, open the file that a row of ``list_archives`` names."""
+    opened = ArchiveFolder(file["root"]).open(file["filename"])
+    if opened is None:
+        raise FileNotFoundError(f"{file['filename']} is no longer under {file['root']}")
+    return opened
+
+
 def scan_archives(
     files: DataFrame, records_of: Callable[[io.BufferedReader], Iterator[dict]], schema: StructType
 ) -> DataFrame:
@@ -110,10 +118,7 @@ def scan_archives(
 def _open_stream(file: dict) -> io.BufferedReader:
     if "content" in file:
         return io.BufferedReader(io.BytesIO(file["content"]))
-    opened = ArchiveFolder(file["root"]).open(file["filename"])
-    if opened is None:
-        raise FileNotFoundError(f"{file['filename']} is no longer under {file['root']}")
-    return io.BufferedReader(opened, _READ_AHEAD_BYTES)
+    return io.BufferedReader(open_listed(file), _READ_AHEAD_BYTES)
 
 
 def write_archives(files: DataFrame, folder: str) -> int:

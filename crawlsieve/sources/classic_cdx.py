@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsieve.functions.text import null_if_empty, whole_number, without_prefix
+from crawlsieve.functions.text import whole_number, without_prefix
 from crawlsieve.functions.times import cdx_timestamp, parse_cdx_timestamp
 from crawlsieve.sources import storage
 from crawlsieve.sources.tables import Screened, write_screened
@@ -25,6 +25,7 @@ _MISSING = "-"
 _HEADER_START = " CDX"
 # Characters that would end a field or a line, and how they are written instead.
 _ESCAPES = {" ": "%20", "\t": "%09", "\r": "%0D", "\n": "%0A"}
+_PLAIN_FIELD = r"\A[!-~]++\z"
 
 
 def classic_line() -> Column:
@@ -35,10 +36,10 @@ def classic_line() -> Column:
             return cdx_timestamp(F.col(name))
         if name in _NUMBERS:
             return F.col(name).cast("string")
-        text = null_if_empty(F.col(name))
+        text = escaped = F.col(name)
         for character, escape in _ESCAPES.items():
-            text = F.replace(text, F.lit(character), F.lit(escape))
-        return text
+            escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+        return F.when(text.rlike(_PLAIN_FIELD), text).when(text != "", escaped)
 
     return F.concat_ws(" ", *(F.coalesce(field(name), F.lit(_MISSING)) for name in COLUMNS))
 

@@ -6,7 +6,7 @@ Spark's readers ignore and which the owner of the store can expire.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -117,11 +117,23 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
-def pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
-    """Note the settings that ``folder`` is built with, and refuse to go on with other ones."""
+def do_once(spark: SparkSession, path: str, action: Callable[[], dict]) -> dict:
+    """The note at ``path``. If there is none yet, run ``action`` and store its result there."""
+    note = read_note(spark, path)
+    if note is None:
+        note = action()
+        write_note(spark, path, note)
+    return note
+
+
+def pin_settings(spark: SparkSession, folder: str, settings: dict) -> str:
+    """Note the settings that ``folder`` is built with, and refuse to go on with other ones.
+
+    Returns an id for the work in this folder, which is the same on every start.
+    """
+    given = json.loads(json.dumps(settings))
     path = join(folder, "settings.json")
-    pinned = read_note(spark, path)
-    if pinned is None:
-        write_note(spark, path, settings)
-    elif pinned != json.loads(json.dumps(settings)):
-        raise JobError(f"{folder} was started with {pinned} and cannot go on with {settings}")
+    note = do_once(spark, path, lambda: {"id": str(uuid.uuid4()), "settings": given})
+    if note["settings"] != given:
+        raise JobError(f"{folder} was started with {note['settings']} and cannot go on with {given}")
+    return note["id"]

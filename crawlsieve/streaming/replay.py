@@ -12,6 +12,9 @@ from crawlsieve.scaling.scratch import scratch_folder, scratch_path
 from crawlsieve.streaming.base import StreamJob
 from crawlsieve.streaming.inbox import watch_table
 
+# Small row groups let all cores share a batch that has only a file or two.
+_ROW_GROUP_BYTES = 4 * 1024**2
+
 
 class StoredFiles:
     """A Parquet table to be streamed in some ``batches``.
@@ -27,8 +30,8 @@ class StoredFiles:
         if len(self._file_names()) < batches:
             rows = spark.read.schema(schema).parquet(path)
             self._folder = scratch_path(spark, "files")
-            per_file = math.ceil(rows.count() / batches)
-            rows.write.option("maxRecordsPerFile", per_file).parquet(self._folder)
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._folder)
         names = self._file_names()
         self._first_name = min(names)
         self._files_per_batch = math.ceil(len(names) / batches)

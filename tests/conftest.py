@@ -9,6 +9,7 @@ import pytest
 from crawlsieve.scaling import limits
 from crawlsieve.session import build_session, temporary_settings
 from tests.support.awkward import write_awkward_tables
+from tests.support.build import write_tables
 
 # Limits so low that small tables get the salted, sliced and shuffled plans of large ones.
 LARGE_DATA_PLANS = {
@@ -49,8 +50,9 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def table_dirs(sample_dir, awkward_dir) -> dict[str, str]:
-    return {"sample": sample_dir, "awkward": awkward_dir}
+def table_dirs(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture

@@ -38,7 +38,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     """Write the tables and return their folder."""
     rng = random.Random(seed)
     warc_files, archived = _warc_files(rng)
-    captures = _captures(rng) + archived
+    captures = _captures(rng) + archived + _site_histories(random.Random(seed))
     return write_tables(
         folder,
         captures=captures,
@@ -91,11 +91,32 @@ def _captures(rng: random.Random) -> list[dict]:
     return [*rows, capture("ALONE", "only-robots.test", crawl="CRAWL-2025-13", subset="robots")]
 
 
+def _site_histories(rng: random.Random) -> list[dict]:
+    """Visits that vary in query, robots.txt status and whether the page is still there."""
+    queries = [None, "", "sid=1", "sid=2", "page=2", "page=2&sid=1", "sid=1&sid=2", "&", "flag"]
+    rows = [capture("PARKED", "parked.test", path) for path in ("/", "/a")]
+    for number in range(160):
+        path, query = rng.choice(["/robots.txt", "/list", "/list"]), rng.choice(queries)
+        visit = capture(
+            rng.choice(["D1", "D1", "D5", "", None]),
+            rng.choice(["a.test", "f.test"]),
+            path if query is None else f"{path}?{query}",
+            url_path=path,
+            url_query=query,
+            fetch_time=rng.choice(TIMES),
+            fetch_status=rng.choice([200] * 5 + [404, 410, 503, None]),
+            warc_record_offset=100_000 + number,
+            crawl=rng.choice(CRAWLS[-2:]),
+        )
+        rows.append(visit)
+    return rows
+
+
 def _list_entries() -> list[str | None]:
     return [
         *["hub.test"] * 8, "\tWWW.A.Test ", "b.test\r\n", "www.www.c.test", "wwwd.test", "www.", "e.test\xa0",
         "shop.f.test", "https://g.test/", "g.test.", "h.test", "never.test", "domain", 'q"uote, comma',
-        "back\\slash\\", "CAFÉ.test", "only-robots.test", "shop.none", "", " \t", None,
+        "back\\slash\\", "CAFÉ.test", "only-robots.test", "shop.none", "parked.test", "", " \t", None,
     ]
 
 
@@ -240,6 +261,8 @@ def _classic_lines() -> list[tuple]:
     lines = [
         " CDX N b a m s k S", whole, whole, None, "", " " * 8, "- " * 8 + "-", whole + " ", whole[:30],
         whole.replace("0309", "0230").replace(" 600", " -600").replace("sha1:sha1:D", "sha1:"),
+        whole.replace("test,a)", "test,parked)").replace("sha1:D", "PARKED"),
+        whole.replace("test,a)", "test,vanished)"),
     ]
     return [("old.cdx", number, line) for number, line in enumerate(lines, 1)]
 

@@ -12,6 +12,8 @@ from itertools import groupby
 from urllib.parse import urlsplit
 
 from crawlsieve.plans.exports_sql import CURRENT_WINNERS
+from crawlsieve.plans.inputs_sql import FETCHED, NEWEST_FIRST, RECORDS
+from crawlsieve.sources.ranges import LOCATION
 from tests.support.build import digest_of, read_rows
 from tests.support.compare import run_sql
 
@@ -213,24 +215,38 @@ def warc_range_fetch(data_dir: str):
             yield *place, record, None if error else len(record), error
 
 
-def targeted_page_download(data_dir: str):
-    files = archives(data_dir)
+def download(files: dict[str, bytes], row: dict) -> tuple[str, bytes | None]:
+    filename, *span = place = [row[name] for name in LOCATION]
+    if None in place or filename not in files:
+        return "no_location" if None in place else "no_file", None
+    content, error = fetch(files[filename], *span)
+    if error == "bad_range":
+        return error, None
+    record = record_at(content or b"", 0)
+    body = http_parts(record["block"])[2] if record and record["kind"] == "response" else None
+    if body is None or digest_of(body) != row["digest"]:
+        return "bad_record" if body is None else "digest_mismatch", None
+    return "ok", body
 
-    def download(digest: str, *place) -> tuple:
-        if None in place or place[0] not in files:
-            return "no_location" if None in place else "no_file", None, None
-        content, error = fetch(files[place[0]], *place[1:])
-        if error == "bad_range":
-            return error, None, None
-        record = record_at(content or b"", 0)
-        body = http_parts(record["block"])[2] if record and record["kind"] == "response" else None
-        if body is None or digest_of(body) != digest:
-            return "bad_record" if body is None else "digest_mismatch", None, None
-        return "ok", body, len(body)
 
+def targeted_page_download(data_dir: str):
+    files = archives(data_dir)
     for row in winners(data_dir):
-        place = row["filename"], row["record_offset"], row["record_length"]
-        yield row["digest"], row["url"], *download(row["digest"], *place)
+        outcome, body = download(files, row)
+        yield row["digest"], row["url"], outcome, body, None if body is None else len(body)
+
+
+def page_download_fallbacks(data_dir: str):
+    files, copies = archives(data_dir), defaultdict(list)
+    fetched = f"WITH {RECORDS} FROM records WHERE {FETCHED} ORDER BY {NEWEST_FIRST}"
+    for row in run_sql(fetched, data_dir).to_pylist():
+        copies[row["digest"]].append(row)
+    for winner in winners(data_dir):
+        candidates = [winner, *copies[winner["digest"]]]
+        row = next((row for row in candidates if download(files, row)[0] == "ok"), winner)
+        outcome, body = download(files, row)
+        place = [row[name] for name in LOCATION]
+        yield row["digest"], row["url"], *place, outcome, None if body is None else len(body)
 
 
 def wet_texts(data_dir: str):

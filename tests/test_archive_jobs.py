@@ -4,11 +4,12 @@ import gzip
 import hashlib
 import io
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from crawlsieve.jobs.download import PageDownload
+from crawlsieve.jobs.download import PageDownload, newest_intact_copies
 from crawlsieve.jobs.repack import archives_of, repack
 from crawlsieve.operators.selection import to_records
 from crawlsieve.plans import archives
@@ -16,10 +17,11 @@ from crawlsieve.schemas import CAPTURES
 from crawlsieve.sources import framing, ranges
 from crawlsieve.sources.archive_files import list_archives, write_archives
 from crawlsieve.sources.cdx_json import read_cdx_json
+from crawlsieve.sources.tables import write_screened
 from crawlsieve.sources.warc import load_responses
 from crawlsieve.sources.wet import load_texts
 from tests.support import brute_force
-from tests.support.build import capture, digest_of, frame, response_member, warc_record
+from tests.support.build import at, capture, digest_of, frame, response_member, warc_record
 from tests.support.compare import assert_same_rows, dicts
 
 BODIES = [f"<p>page {number}</p>".encode() for number in range(40)]
@@ -61,8 +63,12 @@ def test_a_malformed_record_is_damage(record):
 
 @pytest.mark.parametrize(
     ("load", "unit"),
-    [(load_responses, response_member(b"body")), (load_texts, warc_record("conversion", b"text"))],
-    ids=["warc", "wet"],
+    [
+        (load_responses, response_member(b"body")),
+        (load_texts, warc_record("conversion", b"text")),
+        (partial(load_texts, gzipped=True), gzip.compress(warc_record("conversion", b"text"))),
+    ],
+    ids=["warc", "wet", "gzipped wet"],
 )
 def test_a_real_folder_loads_and_says_where_reading_stopped(spark, tmp_path, load, unit):
     (tmp_path / "in put" / "nested").mkdir(parents=True)
@@ -88,8 +94,8 @@ def test_only_the_requested_bytes_are_read_and_neighbours_share_a_read(monkeypat
 
     monkeypatch.setattr(ranges.ArchiveFolder, "open", lambda *_: WatchedFile())
     requests = [
-        {"filename": "f", "record_offset": starts[at], "record_length": starts[at + 1] - starts[at]}
-        for at in (0, 1, 3)
+        {"filename": "f", "record_offset": starts[n], "record_length": starts[n + 1] - starts[n]}
+        for n in (0, 1, 3)
     ]
     assert all("record" in row for row in ranges.read_members("file:/", requests))
     assert reads == [(0, starts[2]), (starts[3], starts[4])]
@@ -119,6 +125,43 @@ def test_a_restarted_download_fetches_only_what_is_missing(spark, tmp_path):
     assert_same_rows(download.pages().select("body"), [(body,) for body in BODIES[:3]])
 
 
+def test_a_stopped_download_keeps_its_finished_installments(spark, tmp_path, monkeypatch):
+    rows = []
+    for number, body in enumerate(BODIES[:12]):
+        content, indexed = indexed_file(f"{number}.gz", [body])
+        (tmp_path / f"{number}.gz").write_bytes(content)
+        rows += indexed
+    records = to_records(frame(spark, [*rows, capture("LOST")], CAPTURES))
+    download = PageDownload(spark, str(tmp_path / "pages"))
+
+    def store_and_stop(*arguments):
+        write_screened(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr("crawlsieve.jobs.download.write_screened", store_and_stop)
+        download.fetch(records, str(tmp_path), installments=3)
+    assert 0 < download.pages().count() < 12
+
+    download.fetch(records, str(tmp_path), installments=3)
+    assert_same_rows(download.pages().select("body"), zip(BODIES[:12]))
+    assert_same_rows(download.failures().select("digest", "outcome"), [("LOST", "no_file")])
+
+
+def test_an_intact_copy_is_found_behind_any_number_of_broken_ones(spark, tmp_path):
+    content, (page, other) = indexed_file("one.warc.gz", BODIES[:2])
+    (tmp_path / "one.warc.gz").write_bytes(content)
+    newer_but_wrong = [
+        other | {"content_digest": digest, "fetch_time": at(second)}
+        for digest in (page["content_digest"], "NOWHERE")
+        for second in range(1, 100)
+    ]
+    older = page | {"fetch_time": at(-1), "url": "https://a.test/older"}
+    records = to_records(frame(spark, [*newer_but_wrong, older, page], CAPTURES))
+    found = newest_intact_copies(records, str(tmp_path))
+    assert_same_rows(found.select("digest", "url"), [(page["content_digest"], page["url"])])
+
+
 def test_repacked_pages_can_be_downloaded_through_their_new_index(spark, tmp_path):
     content, rows = indexed_file("source.gz", BODIES)
     (tmp_path / "source.gz").write_bytes(content)

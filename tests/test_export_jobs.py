@@ -3,6 +3,7 @@
 import gzip
 import json
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -169,6 +170,45 @@ def test_batches_resume_and_merge_to_a_single_runs_result(spark, locations, tmp_
     assert sorted(exported_lines(run.output_location)) == sorted(exported_lines(single.output_location))
 
 
+@pytest.fixture(params=["workflow", "batches"])
+def restartable(request, spark, locations, tmp_path):
+    """Starts a job that keeps its progress, given its options."""
+    if request.param == "batches":
+        return partial(BatchedExport, spark, locations, CRAWL, str(tmp_path / "work"))
+    targets = replace(locations, domains=str(tmp_path / "uploaded"))
+    return partial(ExportWorkflow, spark, locations.domains, targets, CRAWL)
+
+
+@pytest.mark.parametrize("recorded", [False, True], ids=["before", "after"])
+def test_a_stop_around_the_run_record_leaves_exactly_one_run(
+    spark, locations, restartable, monkeypatch, recorded
+):
+    record = RunLog.record
+
+    def stop(log, run):
+        if recorded:
+            record(log, run)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(RunLog, "record", stop)
+        restartable().run()
+    restartable().run()
+
+    (run,) = RunLog(spark, locations.results).read().collect()
+    assert digests_in(run.output_location) == WRITTEN
+
+
+def test_a_restartable_job_neither_adopts_nor_replaces_another_run(spark, locations, restartable):
+    other = export_crawl(spark, locations, CRAWL, ExportOptions(CaptureFilter(statuses=(418,))))
+    with pytest.raises(OutputExistsError):
+        restartable().run()
+    assert digests_in(other.output_location) == set()
+
+    restartable(ExportOptions(overwrite=True)).run()
+    assert digests_in(other.output_location) == WRITTEN
+
+
 def test_a_backfill_replaces_leftovers_and_then_has_nothing_to_do(spark, locations):
     published = [(name, at(0), at(1), at(2)) for name in (CRAWL, "CRAWL-OLD", "CRAWL-UNINDEXED")]
     calendar = frame(spark, [*published, ("CRAWL-UPCOMING", at(0), None, None)], CRAWLS)

@@ -68,7 +68,13 @@ CASES = {
     ),
     times.cdx_timestamp: (
         "timestamp",
-        {SKIPPED_LOCALLY.replace(microsecond=999_999): "20250309021505", None: None},
+        {
+            SKIPPED_LOCALLY.replace(microsecond=999_999): "20250309021505",
+            datetime(2024, 2, 29, tzinfo=UTC): "20240229000000",
+            datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=UTC): "19691231235959",
+            datetime(999, 1, 2, 3, 4, 5, tzinfo=UTC): "09990102030405",
+            None: None,
+        },
     ),
     times.parse_cdx_timestamp: (
         "string",
