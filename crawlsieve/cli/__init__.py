@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Results are printed as JSON lines."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -29,6 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand, and return 0 on success or 1 if the job could not go on."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("crawlsieve").setLevel(logging.INFO)
     try:
         emit(args.run(build_session(), args), args.max_rows)
     except (JobError, AnalysisException) as error:

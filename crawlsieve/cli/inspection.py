@@ -9,12 +9,15 @@ from crawlsieve.cli.common import add_command
 from crawlsieve.errors import JobError
 from crawlsieve.jobs.adhoc import run_sql
 from crawlsieve.jobs.report import list_files, locate_export, report_folder
+from crawlsieve.models import forecasts
 from crawlsieve.plans.registry import named_queries
 from crawlsieve.sources.domain_lists import read_domain_folder
 from crawlsieve.sources.index import read_index
 from crawlsieve.sources.tables import write_table
 from crawlsieve.sources.text_files import read_lines
 
+_FORECAST_CASES = {"recapture": forecasts.recapture_cases, "change": forecasts.change_cases}
+
 
 def add_commands(commands) -> None:
     """Add this module's subcommands."""
@@ -30,6 +33,10 @@ def add_commands(commands) -> None:
     sql.add_argument("statement", help="a query over ccindex, domains_csv and domains_norm")
     sql.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
+    forecast = add_command(commands, "forecast", _forecast, "index", "crawl", "output")
+    forecast.add_argument("event", choices=_FORECAST_CASES)
+    forecast.add_argument("--check-against", help="the next crawl, if it is already indexed")
+
     query = add_command(commands, "query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--crawl", help="the crawl to look at, for the queries that take one")
@@ -64,6 +71,13 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_sql(captures, entries, args.statement, args.output, dict(args.set), args.max_rows)
 
 
+def _forecast(spark: SparkSession, args: Namespace) -> forecasts.Accuracy:
+    """Store a model and its forecast for each URL of a crawl, and report its error if known."""
+    captures = read_index(spark, args.index)
+    cases = _FORECAST_CASES[args.event](captures, args.crawl, args.check_against)
+    return forecasts.forecast(cases, args.output).accuracy
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a folder of input tables."""
     query = named_queries()[args.name]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
+from crawlsieve.functions.evaluation import with_computed_once
 from crawlsieve.schemas import TEXT, struct
 
 _STRICT = {
@@ -13,15 +14,6 @@ _STRICT = {
 }
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that later filters use its value instead of computing it again.
-
-    Catalyst copies an expression into each filter that it pushes past a projection, but it does
-    not push filters into a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the parsed object, or null unless the whole text is exactly one well-formed object.
 

@@ -1,5 +1,7 @@
 """Breadth-first distances in a graph that falls into many separate groups."""
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,8 +12,8 @@ from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import repeated_join, salted_join
 from crawlsieve.scaling.scratch import materialize, materialize_counted
 
-# Finished levels are gathered into one table this often, to keep the plan short.
-_LEVELS_PER_TABLE = 16
+# After this many levels by joins, what is left of an oversized group is sized up again.
+_LEVELS_PER_STRETCH = 8
 
 
 def hops_from_start(arcs: DataFrame) -> DataFrame:
@@ -21,19 +23,32 @@ def hops_from_start(arcs: DataFrame) -> DataFrame:
     least one row, no arc leaves its group, and a ``dst`` that is null or no node is ignored.
 
     Groups of ordinary size are packed into buckets of bounded size and searched within a task, for
-    one shuffle however deep they go. Only oversized groups need a join per level.
+    one shuffle however deep they go. An oversized group needs a join per level, but only until the
+    part of it that is not yet reached, such as a long tail of "next page" links, is ordinary too.
     """
-    spark = arcs.sparkSession
-    arcs, count = materialize_counted(arcs)
-    buckets = limits.tasks_for(spark, count, limits.group_rows(spark))
-    hot = find_hot_keys(arcs, ["group"], count)
-    ordinary = arcs.where(~hot.contain(["group"])) if hot else arcs
-    found = (
-        ordinary.withColumn("bucket", F.pmod(F.xxhash64("group"), F.lit(buckets)))
+    found, depth = [], 0
+    while arcs is not None:
+        arcs, count = materialize_counted(arcs)
+        hot = find_hot_keys(arcs, ["group"], count)
+        is_hot = hot.contain(["group"])
+        settled = _search_in_tasks(arcs.where(~is_hot), count)
+        if hot:
+            near, arcs = _search_by_joins(arcs.where(is_hot))
+            settled = settled.unionByName(near)
+        else:
+            arcs = None
+        found.append(settled.withColumn("hops", F.col("hops") + depth))
+        depth += _LEVELS_PER_STRETCH
+    return reduce(DataFrame.unionByName, found)
+
+
+def _search_in_tasks(arcs: DataFrame, count: int) -> DataFrame:
+    buckets = limits.tasks_for(arcs.sparkSession, count, limits.group_rows(arcs.sparkSession))
+    return (
+        arcs.withColumn("bucket", F.pmod(F.xxhash64("group"), F.lit(buckets)))
         .groupBy("bucket")
         .applyInPandas(_search_bucket, "group string, node string, hops int")
     )
-    return found.unionByName(_search_by_joins(arcs.where(hot.contain(["group"])))) if hot else found
 
 
 def _search_bucket(arcs: pd.DataFrame) -> pd.DataFrame:
@@ -54,21 +69,24 @@ def _search_bucket(arcs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"group": groups, "node": nodes, "hops": hops})
 
 
-def _search_by_joins(arcs: DataFrame) -> DataFrame:
+def _search_by_joins(arcs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Go one stretch. Gives the settled nodes, and the arcs of the rest if the search goes on."""
     nodes = materialize(arcs.select("group", F.col("src").alias("node"), "is_start").distinct())
-    linked = arcs.select("src", F.col("dst").alias("node")).dropna()
-    edges, count = materialize_counted(
-        salted_join(linked, nodes.select("node"), ["node"], "left_semi")
-    )
+    edges, count = materialize_counted(arcs.select("src", F.col("dst").alias("node")).dropna())
     frontier = nodes.where("is_start").select("node")
-    visited, level = frontier.withColumn("hops", F.lit(0)), 0
+    visited = frontier.withColumn("hops", F.lit(0))
     with repeated_join(edges, ["src"], count) as join_edges:
-        while True:
+        for level in range(1, _LEVELS_PER_STRETCH + 1):
             reached = join_edges(frontier.toDF("src"), "left_semi").select("node").distinct()
-            frontier, found = materialize_counted(reached.join(visited, "node", "left_anti"))
-            if not found:
-                return nodes.join(visited, "node", "left").drop("is_start")
-            level += 1
+            frontier, size = materialize_counted(reached.join(visited, "node", "left_anti"))
+            if not size:
+                return nodes.join(visited, "node", "left").drop("is_start"), None
             visited = visited.union(frontier.withColumn("hops", F.lit(level)))
-            if level % _LEVELS_PER_TABLE == 0:
-                visited = materialize(visited)
+
+    is_frontier = F.col("hops").eqNullSafe(_LEVELS_PER_STRETCH)
+    rest = (
+        salted_join(arcs, visited.toDF("src", "hops"), ["src"], "left")
+        .where(F.isnull("hops") | is_frontier)
+        .select("group", "src", is_frontier.alias("is_start"), "dst")
+    )
+    return nodes.join(visited.where(~is_frontier), "node").drop("is_start"), rest

@@ -1,5 +1,7 @@
 """Downloading just the pages of an export."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from crawlsieve.sources import storage
 from crawlsieve.sources.ranges import LOCATION, fetch_bodies
 from crawlsieve.sources.tables import SECTION, Screened, sections, write_screened
 
+_log = logging.getLogger(__name__)
+
 OK = "ok"
 
 _REQUEST = ("digest", "url", *LOCATION)
@@ -57,6 +61,7 @@ class PageDownload:
             fetched = _fetch_checked(pending.where(installment == number), archive_folder)
             attempt = storage.join(self._folder, f"attempt={storage.unique_name()}")
             write_screened(fetched, F.col("outcome") != OK, attempt)
+            _log.info("stored installment %d of %d in %s", number + 1, installments, attempt)
 
     def retry_from_copies(self, records: DataFrame, archive_folder: str) -> None:
         """Fetch each failed digest from the newest of these other records that has it intact."""

@@ -1,5 +1,6 @@
 """The export: from a domain list and one crawl to gzipped CDX JSON lines."""
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from crawlsieve.sources.index import read_partition
 from crawlsieve.sources.run_log import ExportRun, RunLog
 from crawlsieve.sources.text_files import RECORDS_PER_FILE
 
+_log = logging.getLogger(__name__)
+
 
 def export_folder(results: str, crawl: str) -> str:
     """Where a crawl's export lies."""
@@ -93,9 +96,9 @@ def publish(
 ) -> ExportRun:
     """Write winners as a crawl's export and, once that has succeeded, record the run."""
     spark = winners.sparkSession
-    log, overwrite = RunLog(spark, results), options.overwrite
+    runs, overwrite = RunLog(spark, results), options.overwrite
     if options.execution_id:
-        last = log.last_of(crawl)
+        last = runs.last_of(crawl)
         if last and last.execution_id == options.execution_id:
             return last
         overwrite = overwrite or last is None
@@ -105,5 +108,6 @@ def publish(
         counts = write_cdx_json(winners, folder, options.records_per_file)
     execution_id = options.execution_id or str(uuid.uuid4())
     run = ExportRun(execution_id, crawl, location, options.wanted.export_type, **counts)
-    log.record(run)
+    runs.record(run)
+    _log.info("wrote %d records to %s and left out %d", run.records, location, run.left_out)
     return run

@@ -1,5 +1,6 @@
 """Stored tables of winners that grow with new crawls or new lists, without starting over."""
 
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from crawlsieve.sources import storage
 from crawlsieve.sources.tables import write_table
 from crawlsieve.sources.upsert_table import UpsertTable
 
+_log = logging.getLogger(__name__)
+
 
 def _merge_crawls(records: DataFrame) -> DataFrame:
     return (
@@ -48,6 +51,7 @@ class LatestCaptures:
             return False
         records = select_records(captures.where(F.col("crawl") == crawl), domains, self._wanted)
         self._table.upsert(records.withColumn("first_crawl", F.col("crawl")), label=crawl)
+        _log.info("merged %s", crawl)
         return True
 
     def merged_crawls(self) -> list[str]:

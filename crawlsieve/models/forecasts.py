@@ -4,6 +4,7 @@ A *case* is a URL as of one crawl that has it: what was known then (``trials`` o
 came true, the ``last`` of them, whether it is a home page) and the ``outcome`` in the next crawl.
 """
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +21,8 @@ from crawlsieve.scaling.scratch import materialize, write_measured
 from crawlsieve.scaling.windows import first_per_key
 from crawlsieve.sources import storage
 
+_log = logging.getLogger(__name__)
+
 _KNOWN = ("trials", "hits", "last", "is_home")
 
 
@@ -43,23 +46,24 @@ class Forecast:
     accuracy: Accuracy
 
 
-def recapture_cases(captures: DataFrame, crawl: str, next_crawl: str) -> DataFrame:
+def recapture_cases(captures: DataFrame, crawl: str, next_crawl: str | None = None) -> DataFrame:
     """Cases for "is fetched again". A trial is each crawl since the URL was first seen."""
     ages = materialize(
         _aged_pages(captures, crawl, next_crawl).groupBy("url").agg(F.collect_set("age").alias("ages"))
     )
     age = F.col("age")
     trials = F.array_max("ages") - age
+    is_settled = (age > 0) | F.lit(next_crawl is not None)
     return _cases(
         ages.withColumn("age", F.explode("ages")),
         trials=trials,
         hits=F.size(F.filter("ages", lambda other: other > age)),
         last=F.when(trials > 0, F.array_contains("ages", age + 1)),
-        outcome=F.array_contains("ages", age - 1),
+        outcome=F.when(is_settled, F.array_contains("ages", age - 1)),
     )
 
 
-def change_cases(captures: DataFrame, crawl: str, next_crawl: str) -> DataFrame:
+def change_cases(captures: DataFrame, crawl: str, next_crawl: str | None = None) -> DataFrame:
     """Cases for "has other content". A trial is each step from one sighting to the next."""
     dated = _aged_pages(captures, crawl, next_crawl).dropna(subset=["fetch_time", "digest"])
     contents = first_per_key(dated, ["url", "age"], [F.desc("fetch_time"), "digest"])
@@ -80,10 +84,10 @@ def change_cases(captures: DataFrame, crawl: str, next_crawl: str) -> DataFrame:
     )
 
 
-def _aged_pages(captures: DataFrame, crawl: str, next_crawl: str) -> DataFrame:
+def _aged_pages(captures: DataFrame, crawl: str, next_crawl: str | None) -> DataFrame:
     """Fetched pages with the ``age`` of their crawl: 0 for ``crawl``, 1 for the one before it.
 
-    ``next_crawl`` has the age -1 and only ever supplies outcomes to check against.
+    ``next_crawl``, if there is one yet, has the age -1 and only supplies outcomes to check against.
     """
     earlier = crawl_names(captures.where(F.col("crawl") < crawl))
     newest_first = [next_crawl, crawl, *reversed(earlier)]
@@ -121,15 +125,17 @@ def train(tallies: DataFrame) -> PipelineModel:
     prior = tallies.sparkSession.range(2, numPartitions=1).selectExpr(
         "0 AS trials", "0 AS hits", "false AS is_home", "id = 1 AS outcome", "1L AS cases"
     )
+    # Sorted examples are added up in the same order on every run, and so give the same model.
     examples = (
         tallies.unionByName(prior, allowMissingColumns=True)
+        .groupBy(*_KNOWN, "outcome")
+        .agg(F.sum("cases").alias("cases"))
         .withColumns(_features() | {"label": F.col("outcome").cast("double")})
-        .repartition(1)
-        .sortWithinPartitions("age", *_KNOWN, "outcome")
+        .orderBy(*_KNOWN, "outcome")
     )
     assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
     regression = LogisticRegression(weightCol="cases", regParam=0.001, maxIter=25)
-    return Pipeline(stages=[assembler, regression]).fit(examples)
+    return Pipeline(stages=[assembler, regression]).fit(materialize(examples))
 
 
 def score(cases: DataFrame, model: PipelineModel) -> DataFrame:
@@ -166,4 +172,5 @@ def forecast(cases: DataFrame, folder: str) -> Forecast:
     errors = [totals[name] / checked if checked else None for name in ("model", "baseline")]
     accuracy = Accuracy(checked, *errors)
     storage.write_note(spark, storage.join(folder, "accuracy.json"), asdict(accuracy))
+    _log.info("scored with the model in %s: %s", model_folder, accuracy)
     return Forecast(spark.read.schema(scores.schema).parquet(scores_folder), accuracy)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crawlsieve.graphs.components import connected_components
 from crawlsieve.operators.selection import fetched_html, fetched_pages, to_records
 from crawlsieve.scaling.hot_keys import find_hot_keys
-from crawlsieve.scaling.joins import salted_join
+from crawlsieve.scaling.joins import expanding_join, salted_join
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import materialize, materialize_counted
 from crawlsieve.scaling.windows import OrderedGroups, first_per_key
@@ -146,7 +146,7 @@ def mirror_pairs(
     # The best partner for the smaller domain has its size; for the larger, just what is left.
     smaller = postings.where(suffices(left, size, size))
     larger = postings.where(suffices(left, size, left))
-    meetings = salted_join(
+    meetings = expanding_join(
         larger.select("digest", F.struct("size", "domain").alias("large"), left.alias("in_large")),
         smaller.select("digest", F.struct("size", "domain").alias("small"), left.alias("in_small")),
         ["digest"],

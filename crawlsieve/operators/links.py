@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsieve.functions.strict_json import with_computed_once
+from crawlsieve.functions.evaluation import with_computed_once
 from crawlsieve.functions.text import null_if_empty, squeeze_blanks
 from crawlsieve.functions.urls import is_home_page, is_web_url, link_host, resolve_link, url_host
 from crawlsieve.graphs.chains import follow_chains

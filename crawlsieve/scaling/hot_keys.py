@@ -35,13 +35,15 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> HotKeys:
-    """Estimate which keys exceed the group limit, from a thin sample of the key columns.
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], at_most: int | None = None, limit: int | None = None
+) -> HotKeys:
+    """Estimate from a thin sample which keys exceed ``limit``, by default the group limit.
 
     The answer only decides how work is spread; every row is processed either way. If no key can
     have more than ``at_most`` rows and that is within the limit, the data is not looked at.
     """
-    limit = limits.group_rows(rows.sparkSession)
+    limit = limit or limits.group_rows(rows.sparkSession)
     if at_most is not None and at_most <= limit:
         return HotKeys()
     fraction = min(1.0, _SIGHTINGS / limit)

@@ -1,5 +1,6 @@
 """Joins that do not send all the rows of one key to one task."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -33,6 +34,20 @@ def salted_join(
     return _salted(rows, keys, hot).join(lookup, how)
 
 
+def expanding_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    A key's work is then the product of the two, so it is split at the square root of the group
+    limit. The number of tasks is fixed, as adaptive execution would merge them by their small input.
+    """
+    spark = rows.sparkSession
+    hot = find_hot_keys(rows, keys, limit=math.isqrt(limits.group_rows(spark)))
+    side = _salted(rows, keys, hot)
+    if hot:
+        side = replace(side, rows=side.rows.repartition(limits.shuffle_partitions(spark), *side.on))
+    return side.join(others)
+
+
 @contextmanager
 def repeated_join(
     stored: DataFrame, keys: Sequence[str], count: int

@@ -1,6 +1,5 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import re
 import tempfile
 from collections.abc import Callable
 
@@ -20,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise JobError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="crawlsieve-"))
     return context.getCheckpointDir()

@@ -27,7 +27,10 @@ def spread_requests(requests: DataFrame, task_bytes: int = _TASK_BYTES) -> DataF
     Tasks are sized by the bytes they will fetch, which dwarf the requests that Spark can see. A
     file with a large share of the requests spans many tasks.
     """
-    requests, totals = materialize_measured(requests, bytes=total_bytes(F.col("record_length")))
+    # An absurd length is refused without a read, and must not call for tasks of its own.
+    length = F.col("record_length")
+    weight = F.when(length > _MAX_READ_BYTES, _MAX_READ_BYTES).otherwise(length)
+    requests, totals = materialize_measured(requests, bytes=total_bytes(weight))
     tasks = limits.tasks_for(requests.sparkSession, totals["bytes"], task_bytes)
     order = [*LOCATION, *(name for name in requests.columns if name not in LOCATION)]
     return requests.repartitionByRange(tasks, *order).sortWithinPartitions(*order)

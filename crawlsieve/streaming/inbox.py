@@ -8,6 +8,9 @@ from crawlsieve.sources import text_files
 
 # Bounds the size of a batch, also when a stream starts on a long backlog.
 FILES_PER_BATCH = 1_000
+# Spark reads a batch of several files more than once if a name has one of these characters. Such
+# files have to be taken one per batch wherever repeated rows would count.
+GLOB_CHARACTERS = frozenset("*?[]{}\\")
 # By default Spark passes over a file that was last modified a week before the newest one it has
 # seen. Copies of old crawls often keep their dates, and they count like any other.
 _ANY_FILE_AGE = "36500d"

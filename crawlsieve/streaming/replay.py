@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from crawlsieve.scaling.scratch import scratch_folder, scratch_path
 from crawlsieve.streaming.base import StreamJob
-from crawlsieve.streaming.inbox import watch_table
+from crawlsieve.streaming.inbox import GLOB_CHARACTERS, watch_table
 
 # Small row groups let all cores share a batch that has only a file or two.
 _ROW_GROUP_BYTES = 4 * 1024**2
@@ -34,7 +34,8 @@ class StoredFiles:
             writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._folder)
         names = self._file_names()
         self._first_name = min(names)
-        self._files_per_batch = math.ceil(len(names) / batches)
+        one_by_one = any(GLOB_CHARACTERS & set(name) for name in names)
+        self._files_per_batch = 1 if one_by_one else math.ceil(len(names) / batches)
 
     def stream(self, first_only: bool = False) -> DataFrame:
         """The rows of all files, or just of the first."""

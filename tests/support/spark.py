@@ -1,9 +1,11 @@
 """Looking at sessions and plans."""
 
 import io
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsieve.session import temporary_settings
@@ -20,3 +22,15 @@ def physical_plan(rows: DataFrame) -> str:
 def largest_partition(rows: DataFrame) -> int:
     """The most rows that any one task produces."""
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Give a list that, after the block, holds the ids of the Spark jobs that ran in it."""
+    context, group, jobs = spark.sparkContext, str(uuid.uuid4()), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)

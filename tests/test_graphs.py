@@ -10,10 +10,14 @@ from crawlsieve.graphs.communities import find_communities
 from crawlsieve.graphs.components import connected_components
 from crawlsieve.graphs.distances import hops_from_start
 from crawlsieve.graphs.pagerank import pagerank
+from crawlsieve.scaling import limits
+from crawlsieve.session import temporary_settings
 from tests.support.build import frame
 from tests.support.compare import assert_same_rows
+from tests.support.spark import counted_jobs
 
 EDGES = "src string, dst string"
+ARCS = "group string, src string, is_start boolean, dst string"
 
 
 def test_components_join_a_long_shuffled_chain_and_keep_others_apart(spark):
@@ -44,12 +48,24 @@ def test_distances_take_shortcuts_and_skip_what_is_no_node(spark, either_plan):
         ("small", "leaf", False, None),
         ("homeless", "page", False, "page"),
     ]
-    arcs = frame(spark, deep + others, "group string, src string, is_start boolean, dst string")
+    arcs = frame(spark, deep + others, ARCS)
     expected = [("deep", f"p{number}", number - (number > 1)) for number in range(20)]
     expected += [("deep", "orphan", None), ("homeless", "page", None)]
     assert_same_rows(hops_from_start(arcs), [*expected, ("small", "home", 0), ("small", "leaf", 1)])
 
 
+def test_the_long_tail_of_an_oversized_group_costs_no_join_per_level(spark):
+    wide = [("site", "p0", True, f"leaf{number}") for number in range(3_000)]
+    wide += [("site", f"leaf{number}", False, "p0") for number in range(3_000)]
+    tail = [("site", f"p{number}", number == 0, f"p{number + 1}") for number in range(500)]
+    arcs = frame(spark, wide + tail, ARCS)
+    with temporary_settings(spark, {limits.GROUP_ROWS: "1000"}), counted_jobs(spark) as jobs:
+        found = hops_from_start(arcs).toArrow()
+    expected = [("site", f"leaf{number}", 1) for number in range(3_000)]
+    assert_same_rows(found, expected + [("site", f"p{number}", number) for number in range(500)])
+    assert 0 < len(jobs) < 100
+
+
 def test_pagerank_spreads_the_score_of_dead_ends(spark):
     ranks = pagerank(frame(spark, [("a", "b"), ("a", "b")], EDGES), iterations=1)
     assert_same_rows(ranks, [("a", 0, 1, 0.075 + 0.85 / 4), ("b", 1, 0, 0.075 + 0.85 * 3 / 4)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crawlsieve.errors import JobError
 from crawlsieve.scaling import limits
 from crawlsieve.scaling.hot_keys import find_hot_keys
-from crawlsieve.scaling.joins import repeated_join, salted_join
+from crawlsieve.scaling.joins import expanding_join, repeated_join, salted_join
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import materialize, materialize_measured, shared_folder
 from crawlsieve.scaling.windows import OrderedGroups
@@ -123,6 +123,13 @@ def test_every_plan_of_a_key_set_keeps_exactly_the_listed_rows(spark, settings,
         assert kept.exceptAll(keys.prune(rows)).isEmpty()
 
 
+def test_a_key_with_many_rows_on_both_sides_is_spread(spark):
+    rows = spark.range(1_000, numPartitions=1).selectExpr("'key' AS key", "id")
+    joined = expanding_join(materialize(rows), materialize(rows.toDF("key", "other")), ["key"])
+    assert joined.count() == 1_000_000
+    assert largest_partition(joined) < 500_000
+
+
 def test_a_loop_shuffles_its_large_table_once_and_then_frees_it(spark, skewed):
     lookup = materialize(skewed.groupBy("key").count())
     with repeated_join(materialize(skewed), ["key"], ROWS) as join:

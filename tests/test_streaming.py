@@ -110,3 +110,10 @@ def test_a_partitioned_index_is_replayed_where_it_lies(spark, tmp_path, monkeypa
     monkeypatch.delattr("crawlsieve.streaming.replay.scratch_path")
     hours = replay(HourlyFetches, StoredFiles(spark, root, CAPTURES))
     assert_same_rows(hours.select("crawl", "captures"), [(crawl, 1) for crawl in crawls])
+
+
+def test_files_with_glob_characters_in_their_names_are_replayed_once(spark, tmp_path):
+    for number in range(4):
+        pq.write_table(arrow_table([capture()], CAPTURES), tmp_path / f"part [{number}].parquet")
+    hours = replay(HourlyFetches, StoredFiles(spark, str(tmp_path), CAPTURES))
+    assert_same_rows(hours.select("captures"), [(4,)])
