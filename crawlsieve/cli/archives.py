@@ -21,6 +21,11 @@ from crawlsieve.sources.warc import load_responses
 from crawlsieve.sources.wat import load_metadata
 from crawlsieve.sources.wet import load_texts
 
+
+def _read_raw_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    return read_lines(spark, folder).toDF(*WAT_RECORDS.names)
+
+
 _ARCHIVE_LOADERS = {
     "warc": load_responses,
     "wet": load_texts,
@@ -30,7 +35,7 @@ _ARCHIVE_LOADERS = {
 _LINE_LOADERS = {
     "cdx-json": (read_lines, load_cdx_json),
     "classic-cdx": (read_numbered_lines, load_classic_cdx),
-    "wat": (read_lines, lambda lines, folder: load_metadata(lines.toDF(*WAT_RECORDS.names), folder)),
+    "wat": (_read_raw_metadata, load_metadata),
 }
 
 

@@ -62,7 +62,8 @@ def emit(result: DataFrame | object, max_rows: int) -> None:
     if not isinstance(result, DataFrame):
         print(json.dumps(asdict(result) if is_dataclass(result) else result))
         return
-    lines = result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).take(max_rows + 1)
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    lines = result.select(as_json).take(max_rows + 1)
     for (line,) in lines[:max_rows]:
         print(line)
     if len(lines) > max_rows:

@@ -28,11 +28,11 @@ def add_commands(commands) -> None:
     upload.add_argument("--trim", action="store_true", help="strip blanks around each entry")
 
     export = _add_export_options(add_command(commands, "export", _export, *_LOCATIONS, "crawl"))
-    export.add_argument("--unseen-in", nargs="+", metavar="FOLDER", help="skip these exports' digests")
+    export.add_argument("--unseen-in", nargs="+", metavar="EXPORT", help="skip their digests")
 
     workflow = add_command(commands, "workflow", _workflow, "source", *_LOCATIONS, "crawl")
     _add_export_options(workflow)
-    workflow.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
+    workflow.add_argument("--until", choices=STAGES, default=STAGES[-1], help="where to stop")
 
     batched = add_command(commands, "export-batched", _batched, *_LOCATIONS, "crawl", "work")
     _add_export_options(batched)
@@ -43,7 +43,8 @@ def add_commands(commands) -> None:
     _add_export_options(catch_up, overwrite=False)
 
     add_filter_options(add_command(commands, "merge-crawls", _merge, "domains", "index", "output"))
-    add_filter_options(add_command(commands, "extend", _extend, "domains", "index", "crawl", "output"))
+    extend = add_command(commands, "extend", _extend, "domains", "index", "crawl", "output")
+    add_filter_options(extend)
 
     compact = add_command(commands, "compact", _compact, "output")
     compact.add_argument("exports", nargs="+", help="the export folders to merge")
@@ -100,7 +101,8 @@ def _merge(spark: SparkSession, args: Namespace) -> dict:
     """Merge new crawls into a table of each digest's newest capture."""
     wanted, domains = capture_filter(args), load_domains(spark, args.domains)
     latest = LatestCaptures(spark, args.output, wanted)
-    indexed = {crawl for crawl, subset in list_partitions(spark, args.index) if subset == wanted.subset}
+    partitions = list_partitions(spark, args.index)
+    indexed = {crawl for crawl, subset in partitions if subset == wanted.subset}
     due = sorted(indexed - set(latest.merged_crawls()))
     for crawl in due:
         latest.merge(load_crawl(spark, args.index, crawl, wanted), domains, crawl)

@@ -15,7 +15,7 @@ def first_header(head: Column, name: str) -> Column:
 
 
 def merged_headers(head: Column) -> Column:
-    """One ``name`` and ``value`` per lowercased header name, sorted, with repeats joined by commas."""
+    """A ``name`` and ``value`` per lowercased header name, sorted. Repeats are joined by commas."""
 
     def entry(line: Column) -> Column:
         parts = F.split(line, ":", 2)

@@ -16,7 +16,7 @@ def follow_chains(edges: DataFrame) -> DataFrame:
     the next pass, so a pass that closes nothing leaves only loops.
     """
     counts = {"rows": F.count("*"), "open": F.count_if("open")}
-    start = edges.select("src", "dst", F.lit(1).cast("long").alias("hops"), F.lit(True).alias("open"))
+    start = edges.selectExpr("src", "dst", "1L AS hops", "true AS open")
     latest, totals = materialize_measured(start, **counts)
     closed = latest.where(~F.col("open"))
     while totals["open"]:

@@ -9,7 +9,7 @@ PREVIEW_ROWS = 100
 
 
 def register_views(captures: DataFrame, entries: DataFrame) -> None:
-    """Name the index ``ccindex``, the list as typed ``domains_csv`` and as matched ``domains_norm``."""
+    """Name the index ``ccindex``, and the list ``domains_csv`` or, as matched, ``domains_norm``."""
     captures.createOrReplaceTempView("ccindex")
     entries.select("domain").createOrReplaceTempView("domains_csv")
     normalize_entries(entries).select("domain_norm").createOrReplaceTempView("domains_norm")

@@ -55,7 +55,8 @@ def read_back(copied: DataFrame, folder: str) -> DataFrame:
 
 
 def _relocated(copied: DataFrame) -> DataFrame:
-    return copied.withColumns({"filename": F.col("new_filename"), "record_offset": F.col("new_offset")})
+    new_place = {"filename": F.col("new_filename"), "record_offset": F.col("new_offset")}
+    return copied.withColumns(new_place)
 
 
 def _pack(fetched: Iterator[dict], target: ArchiveFolder, max_file_bytes: int) -> Iterator[dict]:

@@ -49,7 +49,9 @@ class Forecast:
 def recapture_cases(captures: DataFrame, crawl: str, next_crawl: str | None = None) -> DataFrame:
     """Cases for "is fetched again". A trial is each crawl since the URL was first seen."""
     ages = materialize(
-        _aged_pages(captures, crawl, next_crawl).groupBy("url").agg(F.collect_set("age").alias("ages"))
+        _aged_pages(captures, crawl, next_crawl)
+        .groupBy("url")
+        .agg(F.collect_set("age").alias("ages"))
     )
     age = F.col("age")
     trials = F.array_max("ages") - age
@@ -91,10 +93,11 @@ def _aged_pages(captures: DataFrame, crawl: str, next_crawl: str | None) -> Data
     """
     earlier = crawl_names(captures.where(F.col("crawl") < crawl))
     newest_first = [next_crawl, crawl, *reversed(earlier)]
+    position = F.array_position(name_array(newest_first), F.col("crawl"))
     return (
         to_records(fetched_pages(captures))
         .where(F.col("crawl").isin(*newest_first) & F.col("url").isNotNull())
-        .withColumn("age", F.array_position(name_array(newest_first), F.col("crawl")).cast("int") - 2)
+        .withColumn("age", position.cast("int") - 2)
     )
 
 
@@ -152,7 +155,9 @@ def forecast(cases: DataFrame, folder: str) -> Forecast:
     """
     spark = cases.sparkSession
     settled = cases.where((F.col("age") > 0) & F.col("outcome").isNotNull())
-    tallies = materialize(settled.groupBy("age", *_KNOWN, "outcome").agg(F.count("*").alias("cases")))
+    tallies = materialize(
+        settled.groupBy("age", *_KNOWN, "outcome").agg(F.count("*").alias("cases"))
+    )
     model_folder = storage.join(folder, "model")
     train(tallies).write().save(model_folder)
     scores = score(cases.where(F.col("age") == 0), PipelineModel.load(model_folder))

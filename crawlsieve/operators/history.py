@@ -11,7 +11,7 @@ _VISITS = OrderedGroups(["url"], ["fetch_time", "digest"])
 
 
 def recrawl_frequency(captures: DataFrame) -> DataFrame:
-    """Per URL, its visits, distinct contents, changes of content and mean seconds between visits."""
+    """Per URL, its visits, distinct contents and changes, and the mean seconds between visits."""
 
     def summarize(visits: DataFrame) -> DataFrame:
         micros = F.unix_micros("fetch_time")

@@ -92,7 +92,7 @@ def link_problems(metadata: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def redirect_outcomes(metadata: DataFrame) -> DataFrame:
-    """For each redirecting page, where its redirects end: ``resolved``, ``uncaptured`` or ``loop``."""
+    """Where each redirecting page leads in the end: ``resolved``, ``uncaptured`` or ``loop``."""
     locations = F.filter(
         "headers", lambda header: (F.lower(header["name"]) == "location") & (header["value"] != "")
     )

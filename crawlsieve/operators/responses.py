@@ -28,13 +28,14 @@ def page_titles(responses: DataFrame) -> DataFrame:
 
     A body that is not valid in that charset is not ``decoded``, and no title is guessed for it.
     """
+    declared = first_header(F.col("http_head"), "Content-Type")
     content_type = F.col("content_type")
     is_latin = content_type.contains("charset=iso-8859-1")
     page = F.when(is_latin, F.decode("body", "ISO-8859-1")).otherwise(
         F.try_validate_utf8(F.col("body").cast("string"))
     )
     return (
-        responses.withColumn("content_type", F.lower(first_header(F.col("http_head"), "Content-Type")))
+        responses.withColumn("content_type", F.lower(declared))
         .where((F.col("status") == 200) & content_type.startswith("text/html"))
         .withColumn("page", page)
         .select(
@@ -81,4 +82,5 @@ def check_index(entries: DataFrame, captures: DataFrame, filenames: KeySet) -> D
         .when(F.col("length_agrees"), "wrong_digest")
         .otherwise("wrong_length")
     )
-    return entries.join(findings, location, "full").select(*entries.columns, verdict.alias("verdict"))
+    compared = entries.join(findings, location, "full")
+    return compared.select(*entries.columns, verdict.alias("verdict"))

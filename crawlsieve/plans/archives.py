@@ -45,13 +45,14 @@ def transfer_savings(spark: SparkSession, data_dir: str, crawl: str = CURRENT_CR
 
 
 def warc_range_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read and store every indexed range of the files at hand. Bad ranges are reported, not fatal."""
+    """Read and store every indexed range of the files at hand, and report the ranges that fail."""
     indexed = to_records(read_table(spark, data_dir, "captures")).select(*LOCATION).dropna()
     requests = _filenames(spark, data_dir).keep(indexed).distinct()
     fetched = fetch_records(requests, _archive_folder(spark, data_dir)).select(
         *LOCATION, "record", F.length("record").cast("long").alias("record_bytes"), "error"
     )
-    records, failures = write_screened(fetched, F.isnotnull("error"), scratch_path(spark, "records"))
+    folder = scratch_path(spark, "records")
+    records, failures = write_screened(fetched, F.isnotnull("error"), folder)
     return records.union(failures)
 
 

@@ -55,7 +55,7 @@ def host_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robots_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each listed host's robots.txt status beside its pages, crawl by crawl, to explain gaps."""
+    """Set each listed host's robots.txt status beside its pages in each crawl, to explain gaps."""
     captures = read_table(spark, data_dir, "captures")
     return coverage.robots_history(captures, inputs.domains(spark, data_dir))
 

@@ -15,7 +15,8 @@ _VISITS = f"""{RECORDS},
 visits AS (
     SELECT *, (digest <> lag(digest) OVER (PARTITION BY url ORDER BY fetch_time, digest)) AS changed
     FROM (SELECT DISTINCT url, fetch_time, digest FROM records
-          WHERE status = 200 AND url IS NOT NULL AND fetch_time IS NOT NULL AND digest IS NOT NULL))"""
+          WHERE status = 200 AND url IS NOT NULL AND fetch_time IS NOT NULL
+            AND digest IS NOT NULL))"""
 
 CRAWLS_PER_URL = f"""WITH {RECORDS}, {LISTED}
 SELECT url, count(DISTINCT crawl) AS crawls_seen, min(crawl) AS first_crawl,
@@ -64,7 +65,8 @@ PAGES_PER_DIRECTORY = f"""WITH {RECORDS},
 paths AS (
     SELECT DISTINCT host, string_split(url_path, '/') AS parts FROM records
     WHERE {FETCHED} AND host IS NOT NULL AND starts_with(url_path, '/'))
-SELECT host, list_aggregate([part || '/' FOR part IN parts[:slashes]], 'string_agg', '') AS directory,
+SELECT host,
+       list_aggregate([part || '/' FOR part IN parts[:slashes]], 'string_agg', '') AS directory,
        (slashes - 1)::INT AS depth, count(*) AS pages,
        count(*) FILTER (slashes = len(parts) - 1) AS direct_pages
 FROM (SELECT *, unnest(range(1, len(parts))) AS slashes FROM paths) GROUP BY ALL"""

@@ -22,5 +22,5 @@ def duplicate_domain_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redundant_url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the query parameters that leave a host's content unchanged and only multiply its URLs."""
+    """Find the query parameters that multiply a host's URLs without changing their content."""
     return duplicates.parameter_effects(read_table(spark, data_dir, "captures"))

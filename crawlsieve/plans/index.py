@@ -48,7 +48,7 @@ def index_partition_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_scan_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from file footers alone how many bytes an export of each partition would have to read."""
+    """Tell from file footers alone how many bytes an export of each partition would read."""
     return estimate_scans(spark, inputs.index_root(spark, data_dir))
 
 

@@ -22,7 +22,7 @@ def top_anchor_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find broken links and linked pages that were never captured, with how many pages link there."""
+    """Find the link targets that are broken or were never captured, and count the pages linking."""
     captures = read_table(spark, data_dir, "captures")
     return links.link_problems(inputs.metadata(spark, data_dir), captures)
 

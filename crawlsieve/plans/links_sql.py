@@ -27,7 +27,8 @@ SELECT dst_host,
 FROM used QUALIFY position <= 3"""
 
 HOST_PAGERANK = f"""WITH RECURSIVE {_HOST_LINKS},
-edges AS MATERIALIZED (SELECT DISTINCT src_host, dst_host FROM host_links WHERE src_host <> dst_host),
+edges AS MATERIALIZED (
+    SELECT DISTINCT src_host, dst_host FROM host_links WHERE src_host <> dst_host),
 nodes AS MATERIALIZED (
     SELECT host, count(*) FILTER (NOT sends) AS in_degree, count(*) FILTER (sends) AS out_degree,
            count(*) OVER () AS n
@@ -44,4 +45,5 @@ ranks(step, host, out_degree, score) AS (
     LEFT JOIN (SELECT dst_host AS host, sum(score / out_degree) AS inflow
                FROM ranks JOIN edges ON src_host = ranks.host GROUP BY dst_host) USING (host)
     WHERE step < 20)
-SELECT host, in_degree, nodes.out_degree, score FROM nodes JOIN ranks USING (host) WHERE step = 20"""
+SELECT host, in_degree, nodes.out_degree, score
+FROM nodes JOIN ranks USING (host) WHERE step = 20"""

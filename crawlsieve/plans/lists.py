@@ -22,7 +22,7 @@ def domain_list_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read further CSV lists, whatever their line ends and quoting, and count each file's entries."""
+    """Read further CSV lists, whatever their line ends and quoting, and count their entries."""
     entries = parse_domain_files(read_table(spark, data_dir, "domain_files"))
     return entries.groupBy("file_name", "domain").agg(F.count("*").alias("entries"))
 

@@ -14,7 +14,8 @@ SELECT url, record_id, fetch_time, status, title, headers, meta, links FROM meta
 HEADER_USAGE = f"""WITH {_NEWEST},
 sent AS (
     SELECT url, host, lower(h.name) AS header, min(h.value) AS value
-    FROM (SELECT url, host, unnest(headers) AS h FROM newest) WHERE h.value IS NOT NULL GROUP BY ALL)
+    FROM (SELECT url, host, unnest(headers) AS h FROM newest)
+    WHERE h.value IS NOT NULL GROUP BY ALL)
 SELECT header, count(*) AS pages, count(DISTINCT host) AS hosts,
        count(*) / (SELECT count(*) FROM newest) AS share,
        first(value ORDER BY uses DESC, value) AS top_value, max(uses) AS top_value_pages

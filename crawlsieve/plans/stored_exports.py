@@ -58,7 +58,7 @@ def cdx_preview(spark: SparkSession, data_dir: str, lines: int = 5) -> DataFrame
 
 
 def cdx_jsonl_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export lines from gzip files into a typed table; broken ones show as ``bad_line``."""
+    """Load export lines from gzip files into a typed table; broken ones show as ``bad_line``."""
     folder = scratch_path(spark, "lines")
     write_gzip_lines(read_table(spark, data_dir, "export_lines").select("line"), folder)
     records, broken = load_cdx_json(read_lines(spark, folder), scratch_path(spark, "records"))
@@ -72,6 +72,6 @@ def export_index_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all exports, with their reruns and small files, into one with each digest's latest line."""
+    """Merge all exports, reruns and small files into one export with each digest's latest line."""
     lines = read_table(spark, data_dir, "export_lines")
     return compact_exports(lines, scratch_folder(spark)).accepted

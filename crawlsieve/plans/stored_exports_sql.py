@@ -70,7 +70,8 @@ FROM (SELECT *, {FOLDER} AS folder, count(*) OVER (PARTITION BY {FOLDER}, digest
 WHERE folder IS NOT NULL GROUP BY folder"""
 
 FIRST_LINES = f"""
-SELECT folder, (row_number() OVER (PARTITION BY folder ORDER BY object_key, line_no))::INT AS position,
+SELECT folder,
+       (row_number() OVER (PARTITION BY folder ORDER BY object_key, line_no))::INT AS position,
        object_key, line
 FROM (SELECT *, {FOLDER} AS folder FROM export_lines)
 WHERE folder IS NOT NULL QUALIFY position <= 5"""

@@ -38,7 +38,7 @@ def expanding_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     """An inner join in which a key may have many rows on both sides.
 
     A key's work is then the product of the two, so it is split at the square root of the group
-    limit. The number of tasks is fixed, as adaptive execution would merge them by their small input.
+    limit. The tasks are fixed, since adaptive execution would merge them for their small input.
     """
     spark = rows.sparkSession
     hot = find_hot_keys(rows, keys, limit=math.isqrt(limits.group_rows(spark)))

@@ -61,7 +61,7 @@ class ArchiveFolder:
 def map_rows(
     rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: StructType
 ) -> DataFrame:
-    """Run ``work`` over each partition's rows, returning its output in Arrow batches of bounded size.
+    """Run ``work`` over each partition's rows, and return its output in bounded Arrow batches.
 
     Keys that an output row lacks become nulls, and keys that ``schema`` lacks are dropped.
     """
@@ -110,7 +110,8 @@ def scan_archives(
     def work(rows: Iterator[dict]) -> Iterator[dict]:
         for file in rows:
             with _open_stream(file) as stream:
-                yield from (record | {"filename": file["filename"]} for record in records_of(stream))
+                for record in records_of(stream):
+                    yield record | {"filename": file["filename"]}
 
     return map_rows(files, work, schema)
 
@@ -122,7 +123,7 @@ def _open_stream(file: dict) -> io.BufferedReader:
 
 
 def write_archives(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` as the file ``filename`` of a new folder; return their number."""
+    """Write each row's ``content`` as the file ``filename`` of a new folder, and count them."""
     storage.require_free(files.sparkSession, folder)
     root = storage.qualified(files.sparkSession, folder)
 

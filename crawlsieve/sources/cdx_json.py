@@ -91,7 +91,7 @@ def read_cdx_json(spark: SparkSession, *folders: str) -> DataFrame:
 
 
 def load_cdx_json(lines: DataFrame, folder: str) -> Screened:
-    """Store the lines as a typed table, with the malformed ones in quarantine. Blank ones are skipped."""
+    """Store the lines that are not blank as a typed table, and quarantine the malformed ones."""
     malformed = ~F.col("well_formed")
     parsed = parse_cdx_json(lines.where(F.col("line").rlike(r"\S")))
     rows = parsed.withColumns({name: F.when(malformed, F.col(name)) for name in lines.columns})

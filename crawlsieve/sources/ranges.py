@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,8 +51,7 @@ def read_members(root: str, requests: Iterable[dict]) -> Iterator[dict]:
             yield from (request | {"error": error} for request in of_file)
             continue
         with file:
-            size = file.size()
-            for fits, alike in groupby(of_file, lambda r: 0 <= r["record_offset"] < _end(r) <= size):
+            for fits, alike in groupby(of_file, partial(_lies_within, file.size())):
                 if fits:
                     yield from _read_runs(file, alike)
                 else:
@@ -66,14 +66,20 @@ def _end(request: dict) -> int:
     return request["record_offset"] + request["record_length"]
 
 
-def _read_runs(file, requests: Iterable[dict]) -> Iterator[dict]:
+def _lies_within(size: int, request: dict) -> bool:
+    return 0 <= request["record_offset"] < _end(request) <= size
+
+
+def _read_runs(file: pa.NativeFile, requests: Iterable[dict]) -> Iterator[dict]:
     for start, end, run in _touching_runs(requests):
         data = file.read_at(end - start, start)
         for request in run:
             member = data[request["record_offset"] - start : _end(request) - start]
             record = framing.inflate_exactly(member)
-            found = {"error": "bad_gzip"} if record is None else {"member": member, "record": record}
-            yield request | found
+            if record is None:
+                yield request | {"error": "bad_gzip"}
+            else:
+                yield request | {"member": member, "record": record}
 
 
 def _touching_runs(requests: Iterable[dict]) -> Iterator[tuple[int, int, list[dict]]]:

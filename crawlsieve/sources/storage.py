@@ -135,5 +135,5 @@ def pin_settings(spark: SparkSession, folder: str, settings: dict) -> str:
     path = join(folder, "settings.json")
     note = do_once(spark, path, lambda: {"id": str(uuid.uuid4()), "settings": given})
     if note["settings"] != given:
-        raise JobError(f"{folder} was started with {note['settings']} and cannot go on with {given}")
+        raise JobError(f"{folder} was begun with {note['settings']} and cannot go on with {given}")
     return note["id"]

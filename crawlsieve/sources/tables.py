@@ -56,11 +56,12 @@ def with_section(rows: DataFrame, rejected: Column) -> DataFrame:
 
 def sections(rows: DataFrame) -> Screened:
     """Take apart the rows marked by ``with_section``."""
-    return Screened(*(rows.where(F.col(SECTION) == name).drop(SECTION) for name in Screened._fields))
+    parts = (rows.where(F.col(SECTION) == name).drop(SECTION) for name in Screened._fields)
+    return Screened(*parts)
 
 
 def write_screened(rows: DataFrame, rejected: Column, folder: str) -> Screened:
-    """Write the tables ``section=accepted`` and ``section=quarantine`` in one pass over the rows."""
+    """Write the tables ``section=accepted`` and ``section=quarantine`` in one pass."""
     marked = with_section(rows, rejected)
     marked.write.partitionBy(SECTION).parquet(folder)
     return sections(rows.sparkSession.read.schema(marked.schema).parquet(folder))

@@ -41,7 +41,9 @@ class StreamJob(ABC):
     def _writer(self) -> DataStreamWriter:
         """The stream with its sink, but without checkpoint or trigger."""
 
-    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Take in new files ``every`` interval, or by default just those that are there now.
 
         ``state_partitions`` is fixed by the first start, and defaults to the shuffle partitions.
@@ -50,7 +52,8 @@ class StreamJob(ABC):
         settings = dict(_STATE_ON_DISK)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        writer = self._writer().option("checkpointLocation", storage.join(self.folder, "checkpoint"))
+        checkpoint = storage.join(self.folder, "checkpoint")
+        writer = self._writer().option("checkpointLocation", checkpoint)
         # A stream copies the session's settings as it starts, so the caller's can be put back.
         with temporary_settings(self.spark, settings):
             return writer.trigger(**trigger).start()

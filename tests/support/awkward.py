@@ -22,13 +22,35 @@ from tests.support.build import (
 
 CRAWLS = ["CRAWL-2024-51", "CRAWL-2025-22", "CRAWL-2025-26", "CRAWL-2025-30"]
 DOMAINS = ["hub.test"] * 5 + [f"{letter}.test" for letter in "abcdefgh"] + ["B.TEST", "", None]
-PATHS = ["/", "/", "/a", "/a/", "/a/b", "/a//b/", '/q"uote', "/back\\slash", "/sp ace", "/lf\nx", "/é🌿", "/%_"]
+PATHS = [
+    "/",
+    "/",
+    "/a",
+    "/a/",
+    "/a/b",
+    "/a//b/",
+    '/q"uote',
+    "/back\\slash",
+    "/sp ace",
+    "/lf\nx",
+    "/é🌿",
+    "/%_",
+]
 # The last but one falls into an hour that the tests' session time zone skips.
-TIMES = [at(0), at(0), at(0.75), at(1800), at(3600.5), at(9000), datetime(2025, 3, 9, 2, 15, tzinfo=UTC), None]
+TIMES = [
+    at(0),
+    at(0),
+    at(0.75),
+    at(1800),
+    at(3600.5),
+    at(9000),
+    datetime(2025, 3, 9, 2, 15, tzinfo=UTC),
+    None,
+]
 LINKS = [
-    "/", "/a", "a", "b", "../a/", "./b#f", "?q=1", "#top", "", None, "/gone", "//a.test/", "https://hub.test/",
-    "https://hub.test/a", "HTTP://B.TEST:80/", "https://user@c.test/a/../", "https:///", "mailto:x@a.test",
-    "javascript:void(0)", "https://nowhere.test/",
+    "/", "/a", "a", "b", "../a/", "./b#f", "?q=1", "#top", "", None, "/gone", "//a.test/",
+    "https://hub.test/", "https://hub.test/a", "HTTP://B.TEST:80/", "https://user@c.test/a/../",
+    "https:///", "mailto:x@a.test", "javascript:void(0)", "https://nowhere.test/",
 ]
 ANCHORS = ["Home", " home\t", "Read\r\n more", "read more", "ÉTÉ", "next", "", " ", None]
 WORDS = ["nathnun", "Tonollir", "wevtol", "WEVTOL2x", "brir", "sno", "Гома", "かな", "it's", "42"]
@@ -73,12 +95,18 @@ def _captures(rng: random.Random) -> list[dict]:
             fetch_time=rng.choice(TIMES),
             fetch_status=rng.choice([200] * 12 + [206, 301, 302, 404, 503, 99, None]),
             content_mime_type=rng.choice(["text/html", " Text/HTML ; q=1", "", ";x", None]),
-            content_mime_detected=rng.choice(["text/html"] * 9 + ["application/pdf", "TEXT/HTML", None]),
+            content_mime_detected=rng.choice(
+                ["text/html"] * 9 + ["application/pdf", "TEXT/HTML", None]
+            ),
             content_charset=rng.choice(["UTF-8", "tab\tand\x1fcontrol", None]),
             content_languages=rng.choice(["en", "de, EN,de", ",fr", " ", "unknown,en", None]),
-            warc_filename=rng.choice(["one.warc.gz"] * 6 + ["two.warc.gz", "dir/whole.warc.gz", None]),
+            warc_filename=rng.choice(
+                ["one.warc.gz"] * 6 + ["two.warc.gz", "dir/whole.warc.gz", None]
+            ),
             warc_record_offset=rng.choice([0, 0, 500, 600, 1101, 5000, 90000, 2**31 - 9, -1, None]),
-            warc_record_length=rng.choice([100, 499, 500, 500, 600, 600, 50000, 50001, 0, -1, None]),
+            warc_record_length=rng.choice(
+                [100, 499, 500, 500, 600, 600, 50000, 50001, 0, -1, None]
+            ),
             crawl=rng.choice([*CRAWLS, CRAWLS[-1]]),
             subset=rng.choice(["warc"] * 8 + ["robots"]),
         )
@@ -114,15 +142,19 @@ def _site_histories(rng: random.Random) -> list[dict]:
 
 def _list_entries() -> list[str | None]:
     return [
-        *["hub.test"] * 8, "\tWWW.A.Test ", "b.test\r\n", "www.www.c.test", "wwwd.test", "www.", "e.test\xa0",
-        "shop.f.test", "https://g.test/", "g.test.", "h.test", "never.test", "domain", 'q"uote, comma',
-        "back\\slash\\", "CAFÉ.test", "only-robots.test", "shop.none", "parked.test", "", " \t", None,
+        *["hub.test"] * 8, "\tWWW.A.Test ", "b.test\r\n", "www.www.c.test", "wwwd.test", "www.",
+        "e.test\xa0", "shop.f.test", "https://g.test/", "g.test.", "h.test", "never.test", "domain",
+        'q"uote, comma', "back\\slash\\", "CAFÉ.test", "only-robots.test", "shop.none",
+        "parked.test", "", " \t", None,
     ]
 
 
 def _domain_files() -> list[tuple[str, str]]:
     return [
-        ("crlf.csv", '﻿domain,note\r\n"WWW.c.test",x\r\n d.test ,"a, b"\r\n\r\nhub.test\r\nhub.test'),
+        (
+            "crlf.csv",
+            '\ufeffdomain,note\r\n"WWW.c.test",x\r\n d.test ,"a, b"\r\n\r\nhub.test\r\nhub.test',
+        ),
         ("quoted.csv", 'domain\n"a \\"b\\", \\\\c"\n""\n,note\n \t\nback\\slash\nmid"quote\n'),
         ("no-header.csv", "e.test\nf.test\n"),
         ("blank-first.csv", "\ng.test\n"),
@@ -133,9 +165,10 @@ def _domain_files() -> list[tuple[str, str]]:
 
 def _warc_files(rng: random.Random) -> tuple[list[tuple], list[dict]]:
     bodies = [
-        b"", b"\x00\xff\r\n\r\nWARC/1.0\r\n", b"<title>plain</title><title>second</title>", b"<title>open",
-        b"<titles>no</titles><TITLE id=t>\r\n a &amp;\t&#233;&#32; </TiTle>", b"<title></title>",
-        "<title>café</title>".encode("latin-1"), "<title>café</title>".encode(), rng.randbytes(40_000),
+        b"", b"\x00\xff\r\n\r\nWARC/1.0\r\n", b"<title>plain</title><title>second</title>",
+        b"<title>open", b"<titles>no</titles><TITLE id=t>\r\n a &amp;\t&#233;&#32; </TiTle>",
+        b"<title></title>", "<title>café</title>".encode("latin-1"), "<title>café</title>".encode(),
+        rng.randbytes(40_000),
     ]
     headers = [
         ["Content-Type: text/html", "Set-Cookie: a=1", "set-cookie:  b=2 ", "X-Time: 1:2"],
@@ -144,13 +177,18 @@ def _warc_files(rng: random.Random) -> tuple[list[tuple], list[dict]]:
         [],
     ]
     files, captures = [("empty.warc.gz", b""), ("not-gzip.warc.gz", b"WARC/1.0\r\n")], []
-    for name in ("dir/whole.warc.gz", "cut off+%20.warc.gz", "../checksum.warc.gz", "no-record.warc.gz"):
+    for name in (
+        "dir/whole.warc.gz", "cut off+%20.warc.gz", "../checksum.warc.gz", "no-record.warc.gz"
+    ):
         content = gzip.compress(warc_record("warcinfo", b"made: up"))
         captures.append(_located(f"INFO {name}", name, 0, len(content)))
         for number in range(14):
             body = rng.choice(bodies) + (f"<p>{name} {number}".encode() if number else b"")
             member = response_member(
-                body, rng.choice(headers), rng.choice([200, 200, 200, 404]), date=rng.choice(["", "2025-02-30T00:00:00Z"])
+                body,
+                rng.choice(headers),
+                rng.choice([200, 200, 200, 404]),
+                date=rng.choice(["", "2025-02-30T00:00:00Z"]),
             )
             if number == 3:
                 member = gzip.compress(warc_record("response", b"no status line\r\n\r\nbody"))
@@ -161,7 +199,9 @@ def _warc_files(rng: random.Random) -> tuple[list[tuple], list[dict]]:
             offset_error, length_error = rng.choice([(0, 0)] * 7 + [(1, 0), (0, 1), (0, -1)])
             digest = digest_of(body if rng.random() < 0.85 else body + b"?")
             if rng.random() < 0.9:
-                captures.append(_located(digest, name, len(content) + offset_error, len(member) + length_error))
+                captures.append(
+                    _located(digest, name, len(content) + offset_error, len(member) + length_error)
+                )
             content += member
         files.append((name, content[:-5] if "cut off" in name else content))
     return files, captures
@@ -187,7 +227,9 @@ def _wet_files(rng: random.Random) -> list[tuple[str, bytes]]:
         for number in range(60):
             text = " ".join(rng.choices(WORDS, k=rng.choice([0, 3, 9, 30]))).encode()
             text += rng.choice([b"", b"", b"\xff\xe2\x82 end", warc_record("conversion", b"inner")])
-            record = warc_record("conversion", text, _page_url(rng), _date(rng), f"<{name}{number}>")
+            record = warc_record(
+                "conversion", text, _page_url(rng), _date(rng), f"<{name}{number}>"
+            )
             records += [record] * rng.choice([1, 1, 1, 2])
         if name == "junk.wet":
             records.insert(40, b"WARC/1.0\r\nContent-Length: many\r\n\r\n")
@@ -200,19 +242,28 @@ def _wet_files(rng: random.Random) -> list[tuple[str, bytes]]:
 def _wat_records(rng: random.Random) -> list[tuple[str, str | None]]:
     tags = [
         {"name": " Description ", "content": "text"}, {"name": "description", "content": " \t"},
-        {"name": "ROBOTS", "content": "NoIndex, follow"}, {"name": "robots"}, {"content": "noindex"},
+        {"name": "ROBOTS", "content": "NoIndex, follow"}, {"name": "robots"},
+        {"content": "noindex"},
+    ]
+    headers = [
+        ("Server", "a"), ("server", "B"), ("SERVER", None), ("ETag", ""), ("Age", "1"), ("age", "2")
     ]
-    headers = [("Server", "a"), ("server", "B"), ("SERVER", None), ("ETag", ""), ("Age", "1"), ("age", "2")]
     rows = []
     for number in range(260):
         html = {
             "Title": rng.choice(["Home", " home\n", "Other", " ", None]),
             "Meta": rng.sample(tags, rng.randrange(3)),
-            "Links": [{"url": rng.choice(LINKS), "text": rng.choice(ANCHORS)} for _ in range(rng.randrange(7))],
+            "Links": [
+                {"url": rng.choice(LINKS), "text": rng.choice(ANCHORS)}
+                for _ in range(rng.randrange(7))
+            ],
             "Unknown": [1],
         }
         sent = dict(rng.sample(headers, rng.randrange(4)))
-        sent |= {name: rng.choice(LINKS) for name in rng.sample(["Location", "location"], rng.randrange(3))}
+        sent |= {
+            name: rng.choice(LINKS)
+            for name in rng.sample(["Location", "location"], rng.randrange(3))
+        }
         record = wat_record(
             rng.choice([_page_url(rng)] * 20 + ["urn:no-host", "https://a.test:8080/?", None]),
             status=rng.choice([200] * 6 + [301, 301, 302, 307, 404, None]),
@@ -223,7 +274,9 @@ def _wat_records(rng: random.Random) -> list[tuple[str, str | None]]:
         )
         rows += [record] * rng.choice([1] * 9 + [8])
     whole = wat_record("https://broken.test/", ["/"])[1]
-    broken = [None, "", "null", "{}", f"[{whole}]", whole[:-1], whole + "}", whole.replace('"', "'")]
+    broken = [
+        None, "", "null", "{}", f"[{whole}]", whole[:-1], whole + "}", whole.replace('"', "'")
+    ]
     return rows + [("broken.wat", text) for text in broken]
 
 
@@ -239,13 +292,30 @@ def _store_objects(rng: random.Random) -> list[tuple]:
 
 def _export_lines(rng: random.Random, captures: list[dict]) -> list[tuple]:
     changes = [{}] * 8 + [
-        {"digest": None}, {"timestamp": "20250130134567"}, {"timestamp": "2025013013450"}, {"offset": "+5"},
-        {"offset": "000"}, {"length": "9" * 19}, {"length": "9" * 18}, {"filename": ""}, {"url": "other"},
-        {"status": "２００"}, {"offset": "7\n"},
+        {"digest": None}, {"timestamp": "20250130134567"}, {"timestamp": "2025013013450"},
+        {"offset": "+5"}, {"offset": "000"}, {"length": "9" * 19}, {"length": "9" * 18},
+        {"filename": ""}, {"url": "other"}, {"status": "２００"}, {"offset": "7\n"},
     ]
     whole = cdx_line(capture("D1"))
-    broken = [None, "", " \t", "\\N", "null", "[]", f"[{whole}]", whole[:-9], whole + " x", whole * 2, "{}"]
-    keys = ["results/CRAWL-2025-26-cdx-json/a.gz", "results/CRAWL-2025-26-cdx-json/B.gz", "t/x-cdx-json/a.gz", "loose.gz"]
+    broken = [
+        None,
+        "",
+        " \t",
+        "\\N",
+        "null",
+        "[]",
+        f"[{whole}]",
+        whole[:-9],
+        whole + " x",
+        whole * 2,
+        "{}",
+    ]
+    keys = [
+        "results/CRAWL-2025-26-cdx-json/a.gz",
+        "results/CRAWL-2025-26-cdx-json/B.gz",
+        "t/x-cdx-json/a.gz",
+        "loose.gz",
+    ]
     exported = [row for row in captures if row["content_digest"] not in ("D2", "D3", "D4")]
     rows = []
     for key in keys:
@@ -257,9 +327,12 @@ def _export_lines(rng: random.Random, captures: list[dict]) -> list[tuple]:
 
 
 def _classic_lines() -> list[tuple]:
-    whole = "test,a)/ 20250309021500 https://a.test/%20 text/html 200 sha1:sha1:D 600 4294967296 f.gz"
+    whole = (
+        "test,a)/ 20250309021500 https://a.test/%20 text/html 200 sha1:sha1:D 600 4294967296 f.gz"
+    )
     lines = [
-        " CDX N b a m s k S", whole, whole, None, "", " " * 8, "- " * 8 + "-", whole + " ", whole[:30],
+        " CDX N b a m s k S", whole, whole, None, "", " " * 8, "- " * 8 + "-", whole + " ",
+        whole[:30],
         whole.replace("0309", "0230").replace(" 600", " -600").replace("sha1:sha1:D", "sha1:"),
         whole.replace("test,a)", "test,parked)").replace("sha1:D", "PARKED"),
         whole.replace("test,a)", "test,vanished)"),
@@ -273,6 +346,8 @@ def _lookups(rng: random.Random, captures: list[dict]) -> list[tuple]:
         key = rng.choice(captures)["url_surtkey"]
         kind = rng.choice(["exact", "exact", "prefix", "prefix", None])
         if key and kind == "prefix":
-            key = rng.choice([key[: rng.randrange(len(key) + 1)], key, key + "x", key.upper(), "test,_", "test,"])
+            key = rng.choice(
+                [key[: rng.randrange(len(key) + 1)], key, key + "x", key.upper(), "test,_", "test,"]
+            )
         rows.append((number, key, kind, rng.choice([*TIMES, at(900.375), at(-5), at(10**8)])))
     return rows

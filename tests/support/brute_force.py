@@ -29,7 +29,8 @@ def resolve(page: str, link: str) -> str:
     if not path:
         return page_scheme + page_host + page_path + (query or page_query)
     if not path.startswith("/"):
-        path = ("/" if page_host and not page_path else page_path[: page_path.rfind("/") + 1]) + path
+        folder = "/" if page_host and not page_path else page_path[: page_path.rfind("/") + 1]
+        path = folder + path
     return page_scheme + page_host + remove_dot_segments(path) + query
 
 
@@ -148,8 +149,10 @@ def metadata(data_dir: str) -> list[dict]:
     for row in read_rows(data_dir, "wat_records"):
         with suppress(TypeError, ValueError, KeyError):
             envelope = json.loads(row["record_json"])["Envelope"]
-            header, payload = envelope["WARC-Header-Metadata"], envelope.get("Payload-Metadata") or {}
-            http, page = payload.get("HTTP-Response-Metadata") or {}, payload.get("HTML-Metadata") or {}
+            header = envelope["WARC-Header-Metadata"]
+            payload = envelope.get("Payload-Metadata") or {}
+            http = payload.get("HTTP-Response-Metadata") or {}
+            page = payload.get("HTML-Metadata") or {}
             record = {
                 "url": header["WARC-Target-URI"],
                 "fetch_time": instant(header.get("WARC-Date")),
@@ -157,7 +160,9 @@ def metadata(data_dir: str) -> list[dict]:
                 "status": http.get("Status-Code"),
                 "headers": http.get("Headers") or {},
                 "title": page.get("Title"),
-                "links": [link["url"] for link in page.get("Links") or [] if link.get("url") is not None],
+                "links": [
+                    link["url"] for link in page.get("Links") or [] if link.get("url") is not None
+                ],
             }
             found += [record] if record["url"] is not None else []
     return found
@@ -208,7 +213,8 @@ def warc_index_check(data_dir: str):
 
 
 def warc_range_fetch(data_dir: str):
-    files, columns = archives(data_dir), ("warc_filename", "warc_record_offset", "warc_record_length")
+    files = archives(data_dir)
+    columns = ("warc_filename", "warc_record_offset", "warc_record_length")
     for place in {tuple(row[name] for name in columns) for row in read_rows(data_dir, "captures")}:
         if place[0] in files and None not in place:
             record, error = fetch(files[place[0]], *place[1:])

@@ -28,7 +28,9 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
-def capture(digest: str | None = "D", domain: str | None = "a.test", path: str = "/", **changes) -> dict:
+def capture(
+    digest: str | None = "D", domain: str | None = "a.test", path: str = "/", **changes
+) -> dict:
     """An index row that qualifies for the default export, but for the ``changes``."""
     row = dict.fromkeys(CAPTURES.names) | {
         "url_surtkey": f"{','.join(reversed(str(domain).split('.')))}){path}".lower(),

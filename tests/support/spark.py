@@ -13,7 +13,9 @@ from crawlsieve.session import temporary_settings
 
 def physical_plan(rows: DataFrame) -> str:
     """The formatted plan, with nothing abbreviated."""
-    unabridged = {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "200"}
+    unabridged = {
+        "spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "200"
+    }
     with temporary_settings(rows.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()

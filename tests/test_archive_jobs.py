@@ -5,12 +5,14 @@ import hashlib
 import io
 from collections import defaultdict
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from crawlsieve.jobs.download import PageDownload, newest_intact_copies
-from crawlsieve.jobs.repack import archives_of, repack
+from crawlsieve.jobs.repack import archives_of, read_back, repack
 from crawlsieve.operators.selection import to_records
 from crawlsieve.plans import archives
 from crawlsieve.schemas import CAPTURES
@@ -39,11 +41,14 @@ def indexed_file(name: str, bodies: list[bytes]) -> tuple[bytes, list[dict]]:
 
 def test_a_file_cut_at_any_byte_keeps_its_whole_records_and_reports_the_rest():
     record = warc_record("conversion", b"WARC/1.0\r\n\r\n")
-    for read, unit, ending in [(framing.plain_records, record, 4), (framing.gzipped_records, gzip.compress(record), 0)]:
+    for read, unit, ending in [
+        (framing.plain_records, record, 4), (framing.gzipped_records, gzip.compress(record), 0)
+    ]:
         for size in range(2 * len(unit) + 1):
             rows = list(read(io.BufferedReader(io.BytesIO((unit * 2)[:size]))))
             assert sum("damage" not in row for row in rows) == (size + ending) // len(unit)
-            assert [row["damage"] for row in rows if "damage" in row] == ["cut_off"][: size % len(unit)]
+            damages = [row["damage"] for row in rows if "damage" in row]
+            assert damages == ["cut_off"][: size % len(unit)]
 
 
 @pytest.mark.parametrize(
@@ -102,7 +107,11 @@ def test_only_the_requested_bytes_are_read_and_neighbours_share_a_read(monkeypat
 
 
 def test_file_names_from_data_cannot_leave_the_folder(spark, tmp_path):
-    files = frame(spark, [("../outside", b"x"), (f"{tmp_path}/absolute", b"x")], "filename string, content binary")
+    files = frame(
+        spark,
+        [("../outside", b"x"), (f"{tmp_path}/absolute", b"x")],
+        "filename string, content binary",
+    )
     assert write_archives(files, str(tmp_path / "archives")) == 2
     assert [path.name for path in tmp_path.iterdir()] == ["archives"]
 
@@ -165,7 +174,9 @@ def test_an_intact_copy_is_found_behind_any_number_of_broken_ones(spark, tmp_pat
 def test_repacked_pages_can_be_downloaded_through_their_new_index(spark, tmp_path):
     content, rows = indexed_file("source.gz", BODIES)
     (tmp_path / "source.gz").write_bytes(content)
-    records = to_records(frame(spark, [*rows, capture("LOST", warc_filename="absent.gz")], CAPTURES))
+    records = to_records(
+        frame(spark, [*rows, capture("LOST", warc_filename="absent.gz")], CAPTURES)
+    )
     folder = str(tmp_path / "repacked")
 
     _, failed = repack(records, str(tmp_path), folder, max_file_bytes=500)
@@ -183,8 +194,10 @@ def test_repacked_pages_can_be_downloaded_through_their_new_index(spark, tmp_pat
 def test_repacking_copies_every_intact_winner_without_gaps(query, tables, table_dirs, result):
     files, expected = brute_force.archives(table_dirs[tables]), []
     for row in brute_force.winners(table_dirs[tables]):
-        content, offset, length = files.get(row["filename"]), row["record_offset"], row["record_length"]
-        if None not in (content, offset, length) and not brute_force.fetch(content, offset, length)[1]:
+        content = files.get(row["filename"])
+        offset, length = row["record_offset"], row["record_length"]
+        request = content, offset, length
+        if None not in request and not brute_force.fetch(*request)[1]:
             member_sha1 = hashlib.sha1(content[offset : offset + length]).hexdigest()
             expected.append((row["digest"], row["url"], length, member_sha1))
     assert expected
@@ -196,7 +209,31 @@ def test_repacking_copies_every_intact_winner_without_gaps(query, tables, table_
         ends[row["new_filename"]] += row["record_length"]
 
 
+def test_a_repack_whose_tasks_die_midway_writes_the_same_archives(spark, tmp_path, monkeypatch):
+    content, rows = indexed_file("source.gz", BODIES)
+    (tmp_path / "source.gz").write_bytes(content)
+    read_members = ranges.read_members
+
+    def dying_at_first(root, requests):
+        for number, fetched in enumerate(read_members(root, requests)):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("this task is lost")
+            yield fetched
+
+    monkeypatch.setattr("crawlsieve.jobs.repack.read_members", dying_at_first)
+    monkeypatch.setattr("crawlsieve.scaling.limits.tasks_for", lambda *_: 2)
+    folder = str(tmp_path / "packed")
+    copied, _ = repack(to_records(frame(spark, rows, CAPTURES)), str(tmp_path), folder, 500)
+
+    written = Path(archives_of(folder))
+    assert list(written.glob("_draft-*"))
+    assert b"".join(file.read_bytes() for file in sorted(written.glob("part-*"))) == content
+    assert read_back(copied, folder).where("member_sha1 IS NOT NULL").count() == len(BODIES)
+
+
 def test_one_much_requested_file_is_read_by_many_tasks(spark):
-    requests = spark.range(8_000).selectExpr("'f' filename", "id * 10 record_offset", "10L record_length")
+    requests = spark.range(8_000).selectExpr(
+        "'f' filename", "id * 10 record_offset", "10L record_length"
+    )
     tasks = ranges.spread_requests(requests, task_bytes=4_000).select(F.spark_partition_id())
     assert tasks.distinct().count() >= 20

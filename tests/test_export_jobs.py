@@ -84,7 +84,8 @@ def test_an_export_is_written_recorded_and_reported(spark, locations):
     report = report_folder(spark, folder).first()
     assert (report.total_files, report.records, report.compressed) == (3, 11, True)
     assert report.total_bytes == sum(file.stat().st_size for file in files)
-    assert [row.name for row in list_files(spark, folder).collect()] == [file.name for file in files]
+    listed = [row.name for row in list_files(spark, folder).collect()]
+    assert listed == [file.name for file in files]
 
 
 def test_a_missing_export_reports_zeros(spark, locations):
@@ -167,7 +168,9 @@ def test_batches_resume_and_merge_to_a_single_runs_result(spark, locations, tmp_
     assert resumed.run() == run
 
     single = export_crawl(spark, replace(locations, results=str(tmp_path / "single")), CRAWL)
-    assert sorted(exported_lines(run.output_location)) == sorted(exported_lines(single.output_location))
+    assert sorted(exported_lines(run.output_location)) == sorted(
+        exported_lines(single.output_location)
+    )
 
 
 @pytest.fixture(params=["workflow", "batches"])

@@ -30,7 +30,13 @@ CASES = {
     ),
     urls.is_domain_name: (
         "string",
-        {"a.test": True, "test": False, "a..test": False, "a.test\n": False, "a." * 9000 + "b": True},
+        {
+            "a.test": True,
+            "test": False,
+            "a..test": False,
+            "a.test\n": False,
+            "a." * 9000 + "b": True,
+        },
     ),
     urls.url_host: (
         "string",
@@ -44,11 +50,24 @@ CASES = {
     ),
     urls.is_home_page: (
         "string",
-        {"http://a.test/": True, "http://a.test": False, "http://a.test/?": False, "http://a/b/": False},
+        {
+            "http://a.test/": True,
+            "http://a.test": False,
+            "http://a.test/?": False,
+            "http://a/b/": False,
+        },
     ),
     text.whole_number: (
         "string",
-        {"007": 7, "9" * 18: 10**18 - 1, "1" * 19: None, "-1": None, "1\n": None, "１": None, "": None},
+        {
+            "007": 7,
+            "9" * 18: 10**18 - 1,
+            "1" * 19: None,
+            "-1": None,
+            "1\n": None,
+            "１": None,
+            "": None,
+        },
     ),
     text.terms: ("string", {"It's 2x ГОМА_かな": ["it", "s", "x", "гома", "かな"], "": [], None: None}),
     text.bare_media_type: ("string", {" Text/HTML ; q=1": "text/html", ";x": None}),
@@ -83,7 +102,11 @@ CASES = {
     ),
     times.parse_warc_date: (
         "string",
-        {"2025-03-09T02:15:05Z": SKIPPED_LOCALLY, "2025-03-09T02:15:05+01": None, "2025-03-09": None},
+        {
+            "2025-03-09T02:15:05Z": SKIPPED_LOCALLY,
+            "2025-03-09T02:15:05+01": None,
+            "2025-03-09": None,
+        },
     ),
     digests.content_digest: (
         "binary",
@@ -92,7 +115,9 @@ CASES = {
     http.merged_headers: (
         "string",
         {
-            "HTTP/1.1 200 OK: fine\r\nB:  1:2 \r\na: x\r\nno colon\r\nb:": [("a", "x"), ("b", "1:2, ")],
+            "HTTP/1.1 200 OK: fine\r\nB:  1:2 \r\na: x\r\nno colon\r\nb:": [
+                ("a", "x"), ("b", "1:2, ")
+            ],
             "HTTP/1.1 200 OK": [],
         },
     ),
@@ -103,7 +128,9 @@ CASES = {
 def test_function_on_edge_values(spark, function):
     kind, expected = CASES[function]
     values = frame(spark, [(value,) for value in expected], f"value {kind}")
-    assert_same_rows(values.select("value", function(F.col("value")).alias("found")), expected.items())
+    assert_same_rows(
+        values.select("value", function(F.col("value")).alias("found")), expected.items()
+    )
 
 
 def resolved(spark, pairs):
@@ -134,11 +161,15 @@ def test_links_resolve_as_in_the_examples_of_rfc_3986(spark):
 
 
 def test_every_short_link_resolves_as_the_standard_says(spark):
-    pages = ["http://h", "http://h?a/b", "http://h/a/../b/c?d/e#f", "http://h/a//", "urn:a/b", "urn:a"]
+    pages = [
+        "http://h", "http://h?a/b", "http://h/a/../b/c?d/e#f", "http://h/a//", "urn:a/b", "urn:a"
+    ]
     pieces = ["", "/", ".", "..", "x", "?", "#", "s:"]
     links = {"".join(parts) for parts in itertools.product(pieces, repeat=4)}
     pairs = list(itertools.product(pages, links))
-    assert_same_rows(resolved(spark, pairs), [(*pair, brute_force.resolve(*pair)) for pair in pairs])
+    assert_same_rows(
+        resolved(spark, pairs), [(*pair, brute_force.resolve(*pair)) for pair in pairs]
+    )
 
 
 def test_only_exactly_one_json_object_is_well_formed(spark):

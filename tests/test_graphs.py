@@ -79,7 +79,9 @@ def test_planted_communities_are_found_although_everyone_links_to_one_hub(spark)
     edges |= {(node, "hub") for nodes in groups for node in nodes}
     edges |= {(rng.choice(one), rng.choice(two)) for one, two in zip(groups, groups[1:])}
 
-    rows = find_communities(frame(spark, [e for e in sorted(edges) if e[0] != e[1]], EDGES)).collect()
+    rows = find_communities(
+        frame(spark, [e for e in sorted(edges) if e[0] != e[1]], EDGES)
+    ).collect()
     found = {row.node: row.community for row in rows}
     assert len(rows) == len(found) == 73
     assert [{found[node] for node in nodes} for nodes in groups] == [{nodes[0]} for nodes in groups]

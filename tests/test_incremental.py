@@ -18,7 +18,9 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_crawls_merge_in_any_order_and_a_stop_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+def test_crawls_merge_in_any_order_and_a_stop_leaves_the_table_as_it_was(
+    spark, tmp_path, monkeypatch
+):
     rows = [
         capture("KEPT", crawl="1", fetch_time=at(1)),
         capture("KEPT", crawl="2", fetch_time=at(2)),

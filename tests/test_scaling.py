@@ -69,7 +69,10 @@ def test_a_salted_join_equals_a_plain_one(spark, large_data_plans, how):
 def test_running_values_equal_those_of_a_plain_window(spark, either_plan):
     rng = random.Random(0)
     keys = ["hot"] * 9 + ["warm"] * 3 + [None] * 3
-    values = [(rng.choice([*keys, f"cold{at // 40}"]), at, rng.choice([None, -2, at])) for at in range(300)]
+    values = [
+        (rng.choice([*keys, f"cold{at // 40}"]), at, rng.choice([None, -2, at]))
+        for at in range(300)
+    ]
     rows = frame(spark, values, "key string, at int, value int")
     groups, value = OrderedGroups(["key"], ["at"]), F.col("value")
 

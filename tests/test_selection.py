@@ -76,7 +76,9 @@ def test_filters_of_ones_own(spark, wanted, digests):
 
 def test_both_forms_of_the_order_pick_the_same_winners(spark, awkward_dir):
     records = to_records(read_table(spark, awkward_dir, "captures").where(HTML_PAGES.condition()))
-    least = records.groupBy("digest", "domain").agg(F.min_by(F.struct("*"), precedence()).alias("row"))
+    least = records.groupBy("digest", "domain").agg(
+        F.min_by(F.struct("*"), precedence()).alias("row")
+    )
     assert_same_rows(least.select("row.*"), newest_per_digest(records.repartition(7), ["domain"]))
 
 

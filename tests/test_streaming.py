@@ -31,7 +31,11 @@ def arrive(inbox: Path, rows: list, schema=CAPTURES) -> None:
     [
         (LatestPerDigest, ["fetch_time"], (at(60),)),
         (DomainCoverage, ["crawls_seen", "first_fetch", "last_fetch"], (1, at(0), at(60))),
-        (lambda rows, _, folder: HourlyFetches(rows, folder), ["window_start", "captures"], (at(-1800), 2)),
+        (
+            lambda rows, _, folder: HourlyFetches(rows, folder),
+            ["window_start", "captures"],
+            (at(-1800), 2),
+        ),
     ],
     ids=["winners", "domains", "hours"],
 )
@@ -63,7 +67,10 @@ def test_a_location_that_comes_again_after_a_restart_is_not_queued_again(spark,
     inbox = tmp_path / "inbox"
     (inbox / "export").mkdir(parents=True)
     # The cut-off line is made up.
-    deliveries = [[cdx_line(capture()), "{cut"], [cdx_line(capture("E"), offset="00"), cdx_line(capture(), offset=7)]]
+    deliveries = [
+        [cdx_line(capture()), "{cut"],
+        [cdx_line(capture("E"), offset="00"), cdx_line(capture(), offset=7)],
+    ]
     for number, lines in enumerate(deliveries):
         (inbox / "export" / f"{number}.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
         queue = DownloadQueue(watch_lines(spark, str(inbox)), str(tmp_path / "job"))
@@ -77,7 +84,10 @@ def test_either_side_of_a_pair_may_come_first(spark, tmp_path):
     for indexed, described in [(["/a"], ["/b"]), (["/a", "/b", "/c"], ["/a", "/b"])]:
         arrive(captures, [capture(path, path=path, fetch_time=at(0.5)) for path in indexed])
         arrive(metadata, [wat_record(f"https://a.test{path}") for path in described], WAT_RECORDS)
-        streams = watch_table(spark, str(captures), CAPTURES), watch_table(spark, str(metadata), WAT_RECORDS)
+        streams = [
+            watch_table(spark, str(captures), CAPTURES),
+            watch_table(spark, str(metadata), WAT_RECORDS),
+        ]
         pairs = MetadataPairs(*streams, CURRENT_CRAWL, str(tmp_path / "job"))
         pairs.catch_up(state_partitions=2)
     assert_same_rows(pairs.read().select("digest", "fetch_time"), [("/a", at(0)), ("/b", at(0))])

@@ -64,7 +64,9 @@ def test_compaction_limits_files_quarantines_and_is_stable(spark, tmp_path):
     (source / "a.txt").write_text("\n".join([cdx_line(capture("A")), "{cut", *newest]))
     untouched = snapshot(source)
 
-    _, quarantine = compact_exports(read_numbered_lines(spark, str(source)), str(tmp_path / "once"), 2)
+    _, quarantine = compact_exports(
+        read_numbered_lines(spark, str(source)), str(tmp_path / "once"), 2
+    )
     assert_same_rows(quarantine, [(f"file:{source}/a.txt", 2, "{cut")])
     assert len(list(tmp_path.glob("once/records/*.gz"))) == 2
     assert snapshot(source) == untouched
@@ -81,14 +83,18 @@ def test_metadata_is_quarantined_and_can_be_read_by_a_wider_schema(spark, tmp_pa
     html = wider["Envelope"].dataType["Payload-Metadata"].dataType["HTML-Metadata"].dataType
     html["Links"].dataType.elementType.add("rel", "string")
 
-    records, quarantine = load_metadata(frame(spark, rows, WAT_RECORDS), str(tmp_path / "out"), wider)
+    records, quarantine = load_metadata(
+        frame(spark, rows, WAT_RECORDS), str(tmp_path / "out"), wider
+    )
     assert_same_rows(records.select("url", "links.rel"), [("https://a.test/", ["nofollow"])])
     assert_same_rows(quarantine, [("f", None, 1), ("f", "{cut", 2), (*wat_record(None), 1)])
 
 
 def test_a_catalog_table_shows_only_attached_partitions(spark, tmp_path):
     root, odd_name = str(tmp_path / "index"), "it's 2025/30"
-    write_index(frame(spark, [capture("A", crawl=odd_name), capture("B", crawl="007")], CAPTURES), root)
+    write_index(
+        frame(spark, [capture("A", crawl=odd_name), capture("B", crawl="007")], CAPTURES), root
+    )
     spark.range(1).write.parquet(f"{root}/crawl=other/subset=warc")
     table = IndexTable(spark, "attached_index", root)
     for _ in range(2):
@@ -109,10 +115,13 @@ def test_own_sql_is_stored_whole_and_previewed_in_order(spark, tmp_path):
     captures = frame(spark, [capture(warc_record_offset=at) for at in range(50)], CAPTURES)
     statement = """
         SELECT warc_record_offset FROM ccindex JOIN domains_norm ON url_host_name = domain_norm
-        WHERE url_protocol = :protocol AND EXISTS (SELECT * FROM domains_csv WHERE domain = 'A.test')
+        WHERE url_protocol = :protocol
+          AND EXISTS (SELECT * FROM domains_csv WHERE domain = 'A.test')
         ORDER BY 1 DESC"""
     entries, folder = frame(spark, [("A.test",)], DOMAIN_LIST), str(tmp_path / "out")
     with temporary_settings(spark, UNMERGED):
-        first = run_sql(captures, entries, statement, folder, {"protocol": "https"}, preview_rows=20)
+        first = run_sql(
+            captures, entries, statement, folder, {"protocol": "https"}, preview_rows=20
+        )
     assert [row[0] for row in first.collect()] == list(range(49, 29, -1))
     assert spark.read.parquet(folder).count() == 50
