@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlsieve.cli.common import add_command
+from crawlsieve.cli.common import add_command, positive
 from crawlsieve.jobs.download import PageDownload
 from crawlsieve.jobs.repack import MAX_FILE_BYTES, repack
 from crawlsieve.operators.selection import fetched_pages, to_records
@@ -45,11 +45,11 @@ def add_commands(commands) -> None:
     plan.add_argument("--max-gap", type=int, default=0, help="bytes between records of one range")
 
     download = add_command(commands, "download", _download, "export", "archives", "output")
-    download.add_argument("--installments", type=int, default=1, help="separately stored shares")
+    download.add_argument("--installments", type=positive, default=1, help="shares stored apart")
     download.add_argument("--fallback-index", help="an index with other copies of failed pages")
 
     pack = add_command(commands, "repack", _repack, "export", "archives", "output")
-    pack.add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES)
+    pack.add_argument("--max-file-bytes", type=positive, default=MAX_FILE_BYTES)
 
     archives = add_command(commands, "load-archives", _load_archives, "archives", "output")
     archives.add_argument("format", choices=_ARCHIVE_LOADERS)

@@ -2,7 +2,7 @@
 
 import json
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import asdict, is_dataclass
 
@@ -34,11 +34,18 @@ def add_command(commands, name: str, run: Callable, *required: str) -> ArgumentP
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     for option in required:
         parser.add_argument(f"--{option}", required=True, help=_MEANINGS[option])
-    parser.add_argument("--max-rows", type=int, default=100, help="the most rows to print")
+    parser.add_argument("--max-rows", type=positive, default=100, help="the most rows to print")
     parser.set_defaults(run=run)
     return parser
 
 
+def positive(text: str) -> int:
+    """The type of an option that takes a whole number from 1."""
+    if int(text) < 1:
+        raise ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def add_filter_options(parser: ArgumentParser) -> ArgumentParser:
     """Add the options that ``capture_filter`` reads."""
     group = parser.add_argument_group("which captures qualify")

@@ -4,7 +4,7 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlsieve.cli.common import add_command, add_filter_options, capture_filter
+from crawlsieve.cli.common import add_command, add_filter_options, capture_filter, positive
 from crawlsieve.jobs.backfill import Backfill, backfill
 from crawlsieve.jobs.batched import BatchedExport
 from crawlsieve.jobs.compaction import compact_exports
@@ -36,8 +36,13 @@ def add_commands(commands) -> None:
 
     batched = add_command(commands, "export-batched", _batched, *_LOCATIONS, "crawl", "work")
     _add_export_options(batched)
-    batched.add_argument("--batch-size", type=int, default=BatchedExport.batch_size)
-    batched.add_argument("--batches-per-pass", type=int, default=BatchedExport.batches_per_pass)
+    batched.add_argument("--batch-size", type=positive, default=BatchedExport.batch_size)
+    batched.add_argument(
+        "--batches-per-pass",
+        type=positive,
+        default=BatchedExport.batches_per_pass,
+        help="how many batches share one scan of the index",
+    )
 
     catch_up = add_command(commands, "backfill", _backfill, *_LOCATIONS, "calendar")
     _add_export_options(catch_up, overwrite=False)
@@ -48,14 +53,14 @@ def add_commands(commands) -> None:
 
     compact = add_command(commands, "compact", _compact, "output")
     compact.add_argument("exports", nargs="+", help="the export folders to merge")
-    compact.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE)
+    compact.add_argument("--records-per-file", type=positive, default=RECORDS_PER_FILE)
 
 
 def _add_export_options(parser: ArgumentParser, overwrite: bool = True) -> ArgumentParser:
     parser.set_defaults(overwrite=False)
     if overwrite:
         parser.add_argument("--overwrite", action="store_true", help="replace an existing export")
-    parser.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE)
+    parser.add_argument("--records-per-file", type=positive, default=RECORDS_PER_FILE)
     return add_filter_options(parser)
 
 

@@ -3,8 +3,10 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlsieve.cli.common import add_command
+from crawlsieve.errors import MissingInputError
 from crawlsieve.jobs.estimate import estimate_scans
 from crawlsieve.jobs.export import load_domains
 from crawlsieve.jobs.validation import validate_captures
@@ -12,7 +14,7 @@ from crawlsieve.operators.index_quality import MAX_LENGTH, MIN_LENGTH
 from crawlsieve.operators.selection import PAGE_SUBSET, on_domains, to_records
 from crawlsieve.sources.catalog import IndexTable
 from crawlsieve.sources.classic_cdx import write_classic_cdx
-from crawlsieve.sources.index import read_index, write_index, write_sorted_index
+from crawlsieve.sources.index import list_partitions, read_index, write_index, write_sorted_index
 
 
 def add_commands(commands) -> None:
@@ -31,7 +33,18 @@ def add_commands(commands) -> None:
     validate.add_argument("--min-length", type=int, default=MIN_LENGTH)
     validate.add_argument("--max-length", type=int, default=MAX_LENGTH)
 
-    add_command(commands, "to-classic", _to_classic, "index", "output")
+    convert = add_command(commands, "to-classic", _to_classic, "index", "output")
+    for parser in (copy, validate, convert):
+        parser.add_argument("--crawls", nargs="+", help="the crawls to take; by default all")
+
+
+def _captures(spark: SparkSession, args: Namespace) -> DataFrame:
+    captures = read_index(spark, args.index)
+    if not args.crawls:
+        return captures
+    if unknown := set(args.crawls) - {crawl for crawl, _ in list_partitions(spark, args.index)}:
+        raise MissingInputError(f"the index at {args.index} has no crawl={min(unknown)}")
+    return captures.where(F.col("crawl").isin(args.crawls))
 
 
 def _attach(spark: SparkSession, args: Namespace) -> dict:
@@ -50,7 +63,7 @@ def _estimate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _copy(spark: SparkSession, args: Namespace) -> dict:
     """Copy the index, cut down to listed domains, sorted by domain, or both."""
-    captures = read_index(spark, args.index)
+    captures = _captures(spark, args)
     if args.domains:
         captures = on_domains(captures, load_domains(spark, args.domains))
     write = write_sorted_index if args.sorted else write_index
@@ -60,11 +73,10 @@ def _copy(spark: SparkSession, args: Namespace) -> dict:
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the sound captures, quarantine the others, and count the verdicts."""
-    captures = read_index(spark, args.index)
-    return validate_captures(captures, args.output, args.min_length, args.max_length)
+    return validate_captures(_captures(spark, args), args.output, args.min_length, args.max_length)
 
 
 def _to_classic(spark: SparkSession, args: Namespace) -> dict:
     """Convert the index to sorted classic CDX files."""
-    write_classic_cdx(to_records(read_index(spark, args.index)), args.output)
+    write_classic_cdx(to_records(_captures(spark, args)), args.output)
     return {"location": args.output}

@@ -5,7 +5,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlsieve.cli.common import add_command
+from crawlsieve.cli.common import add_command, positive
 from crawlsieve.errors import JobError
 from crawlsieve.jobs.adhoc import run_sql
 from crawlsieve.jobs.report import list_files, locate_export, report_folder
@@ -25,7 +25,7 @@ def add_commands(commands) -> None:
         parser = add_command(commands, name, run, "results")
         parser.add_argument("--crawl", help="whose export to look at; by default the last one")
         if run is _preview:
-            parser.add_argument("--lines", type=int, default=5)
+            parser.add_argument("--lines", type=positive, default=5)
 
     add_command(commands, "lists", _lists, "domains")
 

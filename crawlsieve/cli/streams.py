@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlsieve.cli.common import add_command, add_filter_options, capture_filter
+from crawlsieve.cli.common import add_command, add_filter_options, capture_filter, positive
 from crawlsieve.jobs.export import load_domains
 from crawlsieve.schemas import CAPTURES, WAT_RECORDS
 from crawlsieve.streaming.base import StreamJob
@@ -25,7 +25,7 @@ def add_commands(commands) -> None:
         add_command(commands, "watch-metadata", _metadata, "inbox", "metadata", "crawl", "output"),
     ):
         parser.add_argument("--every", help="an interval such as '5 minutes'; else stop when done")
-        parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+        parser.add_argument("--files-per-batch", type=positive, default=FILES_PER_BATCH)
 
 
 def _captures(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -54,14 +54,10 @@ class PageDownload:
         pending = records.select(*_REQUEST)
         if self._attempts():
             pending = pending.join(self.pages().select("digest"), "digest", "left_anti")
-        if installments > 1:
-            pending = materialize(pending)
-        installment = F.pmod(F.xxhash64("filename"), F.lit(installments))
-        for number in range(installments):
-            fetched = _fetch_checked(pending.where(installment == number), archive_folder)
+        for number, share in enumerate(_split_by_file(pending, installments), 1):
             attempt = storage.join(self._folder, f"attempt={storage.unique_name()}")
-            write_screened(fetched, F.col("outcome") != OK, attempt)
-            _log.info("stored installment %d of %d in %s", number + 1, installments, attempt)
+            write_screened(_fetch_checked(share, archive_folder), F.col("outcome") != OK, attempt)
+            _log.info("stored installment %d of %d in %s", number, installments, attempt)
 
     def retry_from_copies(self, records: DataFrame, archive_folder: str) -> None:
         """Fetch each failed digest from the newest of these other records that has it intact."""
@@ -114,6 +110,13 @@ def newest_intact_copies(records: DataFrame, archive_folder: str) -> DataFrame:
     return found.drop("rn")
 
 
+def _split_by_file(requests: DataFrame, shares: int) -> list[DataFrame]:
+    if shares <= 1:
+        return [requests]
+    stored, share = materialize(requests), F.pmod(F.xxhash64("filename"), F.lit(shares))
+    return [stored.where(share == number) for number in range(shares)]
+
+
 def _fetch_checked(requests: DataFrame, archive_folder: str) -> DataFrame:
     """Add the ``outcome``, and ``body`` and ``body_bytes`` where the body has the right digest."""
     is_intact = content_digest(F.col("body")) == F.col("digest")

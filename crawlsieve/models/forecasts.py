@@ -153,12 +153,12 @@ def forecast(cases: DataFrame, folder: str) -> Forecast:
     Writes ``model``, ``scores`` and ``accuracy.json`` to the folder. Equal cases are tallied first,
     so the size of the training table depends on the number of crawls, not on that of URLs.
     """
-    spark = cases.sparkSession
+    spark, model_folder = cases.sparkSession, storage.join(folder, "model")
+    storage.require_free(spark, model_folder)
     settled = cases.where((F.col("age") > 0) & F.col("outcome").isNotNull())
     tallies = materialize(
         settled.groupBy("age", *_KNOWN, "outcome").agg(F.count("*").alias("cases"))
     )
-    model_folder = storage.join(folder, "model")
     train(tallies).write().save(model_folder)
     scores = score(cases.where(F.col("age") == 0), PipelineModel.load(model_folder))
 

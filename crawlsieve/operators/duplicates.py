@@ -1,18 +1,13 @@
-"""Content that several URLs or domains serve, and the domains that it ties together."""
+"""Content that several domains serve, and the domains that it ties together."""
 
-from fractions import Fraction
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.graphs.components import connected_components
-from crawlsieve.operators.selection import fetched_html, fetched_pages, to_records
-from crawlsieve.scaling.hot_keys import find_hot_keys
-from crawlsieve.scaling.joins import expanding_join, salted_join
+from crawlsieve.operators.selection import fetched_html, to_records
+from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.key_sets import KeySet
-from crawlsieve.scaling.scratch import materialize, materialize_counted
-from crawlsieve.scaling.windows import OrderedGroups, first_per_key
+from crawlsieve.scaling.scratch import materialize
 
 
 def served_contents(captures: DataFrame) -> DataFrame:
@@ -21,7 +16,7 @@ def served_contents(captures: DataFrame) -> DataFrame:
     return pages.where(F.col("domain").isNotNull() & (F.col("digest") != ""))
 
 
-def _holdings(captures: DataFrame) -> DataFrame:
+def stored_holdings(captures: DataFrame) -> DataFrame:
     """Which domain serves which digest, once each."""
     return materialize(served_contents(captures).select("domain", "digest").distinct())
 
@@ -55,55 +50,13 @@ def shared_contents(captures: DataFrame) -> DataFrame:
     )
 
 
-def parameter_effects(captures: DataFrame) -> DataFrame:
-    """Per host and query parameter, how often a URL had the same content without the parameter.
-
-    A URL is ``compared`` if the same crawl also fetched it without that one parameter. A ``share``
-    near 1 marks session ids and tracking tags, which only multiply URLs.
-    """
-    place = ["crawl", "host", "path"]
-    fetched = fetched_pages(captures).where("content_digest != ''").selectExpr(
-        "crawl",
-        "url_host_name AS host",
-        "url_path AS path",
-        "coalesce(url_query, '') AS query",
-        "fetch_time",
-        "content_digest AS digest",
-    )
-    nearby = KeySet(fetched.where("query != ''").select(*place)).prune(fetched)
-    newest = first_per_key(nearby, [*place, "query"], [F.desc_nulls_last("fetch_time"), "digest"])
-    pages, count = materialize_counted(newest.drop("fetch_time"))
-
-    def name_of(pair: Column) -> Column:
-        return F.substring_index(pair, "=", 1)
-
-    pairs = F.split("query", "&")
-    others = F.filter(pairs, lambda pair: name_of(pair) != F.col("parameter"))
-    shortened = (
-        pages.where("query != ''")
-        .withColumn("parameter", F.explode(F.array_distinct(F.transform(pairs, name_of))))
-        .withColumn("query", F.array_join(others, "&"))
-    )
-    url = [*place, "query"]
-    without = pages.withColumnRenamed("digest", "digest_without")
-    return (
-        salted_join(shortened, without, url, hot=find_hot_keys(shortened, url, count))
-        .groupBy("host", "parameter")
-        .agg(
-            F.count("*").alias("compared"),
-            F.count_if(F.col("digest") == F.col("digest_without")).alias("unchanged"),
-        )
-        .withColumn("share", F.col("unchanged") / F.col("compared"))
-    )
-
-
 def content_clusters(captures: DataFrame) -> DataFrame:
     """Group the domains that are connected through shared digests, under the least domain's name.
 
     Each holder of a digest is tied to the digest's least holder only. That connects the same
     domains as tying every two holders, with one edge per holder.
     """
-    holdings = _holdings(captures)
+    holdings = stored_holdings(captures)
     hubs = (
         holdings.groupBy("digest")
         .agg(F.min("domain").alias("hub"), F.count("*").alias("holders"))
@@ -122,74 +75,3 @@ def content_clusters(captures: DataFrame) -> DataFrame:
             F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
         )
     )
-
-
-def mirror_pairs(
-    captures: DataFrame, min_shared: int = 3, min_jaccard: Fraction = Fraction(1, 4)
-) -> DataFrame:
-    """Every two domains whose sets of digests overlap by both thresholds.
-
-    This is an exact similarity join by prefix and position filtering (Xiao et al., "Efficient
-    Similarity Joins for Near Duplicate Detection", 2008). Each domain's digests are ordered from
-    rare to common. Two domains can share no more than what each has left from their first common
-    digest on, so a digest proposes a pair only where enough is left. Parked and error pages come
-    last everywhere, and so count towards overlaps without pairing up all their holders.
-    """
-
-    def suffices(shared: Column, size_a: Column, size_b: Column) -> Column:
-        union = size_a + size_b - shared
-        large = shared * min_jaccard.denominator >= union * min_jaccard.numerator
-        return large & (shared >= min_shared)
-
-    postings = _shared_postings(_holdings(captures))
-    size, left = F.col("size"), F.col("left")
-    # The best partner for the smaller domain has its size; for the larger, just what is left.
-    smaller = postings.where(suffices(left, size, size))
-    larger = postings.where(suffices(left, size, left))
-    meetings = expanding_join(
-        larger.select("digest", F.struct("size", "domain").alias("large"), left.alias("in_large")),
-        smaller.select("digest", F.struct("size", "domain").alias("small"), left.alias("in_small")),
-        ["digest"],
-    )
-    sizes = F.col("small.size"), F.col("large.size")
-    candidates = materialize(
-        meetings.where(F.col("small") < F.col("large"))
-        .where(suffices(F.least("in_small", "in_large"), *sizes))
-        .select("small", "large")
-        .distinct()
-    )
-
-    held = postings.select(F.struct("size", "domain").alias("small"), "digest")
-    offered = salted_join(held, candidates, ["small"])
-    overlaps = (
-        salted_join(offered, held.toDF("large", "digest"), ["large", "digest"], "left_semi")
-        .groupBy("small", "large")
-        .agg(F.count("*").alias("shared"))
-        .where(suffices(F.col("shared"), *sizes))
-    )
-    small_first = F.col("small.domain") < F.col("large.domain")
-    first = F.when(small_first, F.col("small")).otherwise(F.col("large"))
-    second = F.when(small_first, F.col("large")).otherwise(F.col("small"))
-    return overlaps.select(
-        first["domain"].alias("domain_a"),
-        second["domain"].alias("domain_b"),
-        first["size"].alias("digests_a"),
-        second["size"].alias("digests_b"),
-        "shared",
-        (F.col("shared") / (sizes[0] + sizes[1] - F.col("shared"))).alias("jaccard"),
-    )
-
-
-def _shared_postings(holdings: DataFrame) -> DataFrame:
-    """The holdings of digests that have several holders.
-
-    ``size`` is the number of all the domain's digests, and ``left`` the number from this one on,
-    in the order from rare to common.
-    """
-    popularity = holdings.groupBy("digest").agg(F.count("*").alias("holders"))
-    shared = salted_join(holdings, popularity.where(F.col("holders") > 1), ["digest"])
-    sizes = holdings.groupBy("domain").agg(F.count("*").alias("size"))
-    sized, count = materialize_counted(salted_join(shared, sizes, ["domain"]))
-    common_first = OrderedGroups(["domain"], [F.desc("holders"), "digest"])
-    numbered = common_first.apply(sized, partial(common_first.numbered, name="left"), count=count)
-    return materialize(numbered.select("domain", "digest", "size", "left"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlsieve.operators import duplicates
+from crawlsieve.operators import duplicates, mirrors, url_parameters
 from crawlsieve.sources.tables import read_table
 
 
@@ -13,7 +13,7 @@ def cross_domain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mirror_domain_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of domains that largely serve the same content, so one can leave a list."""
-    return duplicates.mirror_pairs(read_table(spark, data_dir, "captures"))
+    return mirrors.mirror_pairs(read_table(spark, data_dir, "captures"))
 
 
 def duplicate_domain_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,4 +23,4 @@ def duplicate_domain_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the query parameters that multiply a host's URLs without changing their content."""
-    return duplicates.parameter_effects(read_table(spark, data_dir, "captures"))
+    return url_parameters.parameter_effects(read_table(spark, data_dir, "captures"))

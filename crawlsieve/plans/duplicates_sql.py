@@ -30,18 +30,15 @@ SELECT domain, min(origin) AS cluster, count(*) OVER (PARTITION BY min(origin))
 FROM reach GROUP BY domain"""
 
 EFFECT_PER_PARAMETER = """WITH pages AS (
-    SELECT crawl, url_host_name AS host, url_path AS path, coalesce(url_query, '') AS query,
+    SELECT crawl, url_host_name AS host, url_path AS path,
+           list_sort(list_distinct(regexp_extract_all(coalesce(url_query, ''), '[^&]+'))) AS pairs,
            first(content_digest ORDER BY fetch_time DESC NULLS LAST, content_digest) AS digest
     FROM captures WHERE subset = 'warc' AND fetch_status = 200 AND content_digest <> ''
     GROUP BY ALL),
-named AS (
-    SELECT *, unnest(list_distinct([split_part(p, '=', 1) FOR p IN pairs])) AS parameter
-    FROM (SELECT *, string_split(query, '&') AS pairs FROM pages WHERE query <> '')),
 shortened AS (
-    SELECT crawl, host, path, parameter, digest,
-           coalesce(array_to_string([p FOR p IN pairs IF split_part(p, '=', 1) <> parameter], '&'),
-                    '') AS query
-    FROM named)
+    SELECT crawl, host, path, digest, split_part(pair, '=', 1) AS parameter,
+           [other FOR other IN p.pairs IF other <> pair] AS pairs
+    FROM (SELECT *, unnest(pairs) AS pair FROM pages) p)
 SELECT host, parameter, count(*) AS compared, count(*) FILTER (s.digest = b.digest) AS unchanged,
        unchanged / compared AS share
-FROM shortened s JOIN pages b USING (crawl, host, path, query) GROUP BY host, parameter"""
+FROM shortened s JOIN pages b USING (crawl, host, path, pairs) GROUP BY host, parameter"""

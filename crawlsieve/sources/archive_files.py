@@ -4,6 +4,7 @@ Spark's binary source can only load whole files, so these go through ``pyarrow.f
 and seeks on local disks, HDFS and object stores.
 """
 
+import hashlib
 import io
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -24,6 +25,7 @@ from crawlsieve.sources.text_files import list_folder
 _BATCH_ROWS = 4_096
 _BATCH_BYTES = 16 * 1024**2
 _READ_AHEAD_BYTES = 8 * 1024**2
+_NAME_BYTES = 255
 
 
 class ArchiveFolder:
@@ -52,12 +54,17 @@ class ArchiveFolder:
         self._system.move(draft, path)
 
     def _path(self, filename: str) -> str:
-        # File names come from data. One that could leave the folder becomes a single plain name.
-        if "\0" in filename or {"", ".", ".."} & set(filename.split("/")):
-            filename = "%" + quote(filename, safe="")
+        # File names come from data. One that could leave the folder, or that a file system would
+        # reject, stands for a plain name within the folder.
+        if not all(map(_is_plain_name, filename.split("/"))):
+            filename = "%" + hashlib.sha256(filename.encode()).hexdigest()
         return f"{self._root.rstrip('/')}/{filename}"
 
 
+def _is_plain_name(name: str) -> bool:
+    return name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= _NAME_BYTES
+
+
 def map_rows(
     rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: StructType
 ) -> DataFrame:

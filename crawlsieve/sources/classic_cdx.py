@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlsieve.functions.evaluation import with_computed_once
 from crawlsieve.functions.text import whole_number, without_prefix
 from crawlsieve.functions.times import cdx_timestamp, parse_cdx_timestamp
 from crawlsieve.sources import storage
@@ -76,14 +77,11 @@ def parse_classic_cdx(lines: DataFrame) -> DataFrame:
             return without_prefix(text, "sha1:")
         return whole_number(text) if name in _NUMBERS else text
 
-    return (
-        lines.where((F.col("line") != "") & ~F.col("line").startswith(_HEADER_START))
-        .withColumn("_fields", F.split("line", " "))
-        .select(
-            *lines.columns,
-            well_formed.alias("well_formed"),
-            *(typed(position, name).alias(name) for position, name in enumerate(COLUMNS)),
-        )
+    filled = lines.where((F.col("line") != "") & ~F.col("line").startswith(_HEADER_START))
+    return with_computed_once(filled, "_fields", F.split("line", " ")).select(
+        *lines.columns,
+        well_formed.alias("well_formed"),
+        *(typed(position, name).alias(name) for position, name in enumerate(COLUMNS)),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsieve import schemas
+from crawlsieve.session import temporary_settings
 from crawlsieve.sources import storage
 
 INPUT_SCHEMAS = {
@@ -25,6 +26,8 @@ INPUT_SCHEMAS = {
 
 SECTION = "section"
 
+_FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class Screened(NamedTuple):
     """The rows that a load accepted, and those it set aside."""
@@ -49,6 +52,16 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_partitioned(rows: DataFrame, folder: str, *columns: str) -> None:
+    """Write the rows to a new Parquet folder that has a subfolder for each value of the columns.
+
+    A task keeps a few files open at once, and sorts its rows by subfolder only if it meets more.
+    Rows that hold whole pages are thus never sorted or spilled.
+    """
+    with temporary_settings(rows.sparkSession, _FEW_OPEN_FILES):
+        rows.write.partitionBy(*columns).parquet(folder)
+
+
 def with_section(rows: DataFrame, rejected: Column) -> DataFrame:
     """Add the partition column that keeps accepted and quarantined rows apart."""
     return rows.withColumn(SECTION, F.when(rejected, "quarantine").otherwise("accepted"))
@@ -63,5 +76,5 @@ def sections(rows: DataFrame) -> Screened:
 def write_screened(rows: DataFrame, rejected: Column, folder: str) -> Screened:
     """Write the tables ``section=accepted`` and ``section=quarantine`` in one pass."""
     marked = with_section(rows, rejected)
-    marked.write.partitionBy(SECTION).parquet(folder)
+    write_partitioned(marked, folder, SECTION)
     return sections(rows.sparkSession.read.schema(marked.schema).parquet(folder))

@@ -116,6 +116,15 @@ def test_file_names_from_data_cannot_leave_the_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["archives"]
 
 
+def test_impossible_names_and_lengths_are_outcomes_and_not_failures(spark, tmp_path):
+    (tmp_path / "real.gz").write_bytes(response_member(b""))
+    requests = [(name, 0, 1) for name in ("x" * 300, "real.gz/below", "nul\0", "")]
+    absurd = [("real.gz", offset, 10**18 - 1) for offset in range(20)]
+    schema = "filename string, record_offset long, record_length long"
+    fetched = ranges.fetch_records(frame(spark, requests + absurd, schema), str(tmp_path))
+    assert_same_rows(fetched.groupBy("error").count(), [("no_file", 4), ("bad_range", 20)])
+
+
 def test_a_restarted_download_fetches_only_what_is_missing(spark, tmp_path):
     first, first_rows = indexed_file("first.gz", BODIES[:2])
     second, second_rows = indexed_file("second.gz", BODIES[2:3])
