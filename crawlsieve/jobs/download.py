@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsieve.functions.digests import content_digest
-from crawlsieve.operators.selection import rank_by_digest
+from crawlsieve.operators.selection import newest_first, rank_by_digest
 from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.key_sets import KeySet
@@ -95,7 +95,8 @@ def newest_intact_copies(records: DataFrame, archive_folder: str) -> DataFrame:
     an early one is intact, and only a few passes if none is.
     """
     located = records.select(*_REQUEST, "fetch_time").dropna(subset=LOCATION)
-    untried, count = materialize_counted(rank_by_digest(located).select(*_REQUEST, "rn"))
+    places = materialize(first_per_key(located, ["digest", *LOCATION], newest_first()))
+    untried, count = materialize_counted(rank_by_digest(places).select(*_REQUEST, "rn"))
     found, up_to = untried.limit(0), _WIDENING
     while count:
         fetched = _fetch_checked(untried.where(F.col("rn") <= up_to), archive_folder)

@@ -67,7 +67,7 @@ class OrderedGroups:
             return work(collapse(rows.repartition(*self.keys)))
         is_hot = hot.contain(self.keys)
         ordinary = collapse(rows.where(~is_hot).repartition(*self.keys))
-        sliced = self._sliced(collapse(rows.where(is_hot)))
+        sliced = self._sliced(collapse(rows.where(is_hot)), hot.pieces * len(hot.hashes))
         return work(ordinary).unionByName(work(sliced).drop(_SLICE))
 
     def before(self, rows: DataFrame, **measures: Measure) -> DataFrame:
@@ -93,15 +93,18 @@ class OrderedGroups:
         spans = self.before(reached, span_start=(F.max, opening))
         return spans.withColumn("span_start", F.coalesce(opening, "span_start")).drop("_reach")
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        slices = limits.shuffle_partitions(rows.sparkSession)
-        # Range bounds are sampled anew whenever the plan runs, so the slices are stored. Ranging
-        # over the input partition too lets a flood of equal rows span several slices.
-        return materialize(
-            rows.withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(slices, *self.keys, *self.order, _SLICE)
-            .withColumn(_SLICE, F.spark_partition_id())
+    def _sliced(self, rows: DataFrame, pieces: int) -> DataFrame:
+        spark = rows.sparkSession
+        slices = min(limits.tasks_for(spark, pieces, 1), limits.shuffle_partitions(spark))
+        # Ranging over a row id too lets a flood of equal rows span several slices. The sort gives
+        # each row the same id when a lost task is run again.
+        identified = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(
+            _SLICE, F.monotonically_increasing_id()
         )
+        # Range bounds are sampled anew whenever the plan runs, so the slices are stored.
+        ranged = identified.repartitionByRange(slices, *self.keys, *self.order, _SLICE)
+        stored = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return stored.repartitionById(slices, _SLICE)
 
     def _running(
         self,

@@ -58,6 +58,15 @@ def test_ordered_groups_spread_the_hot_key(skewed, order):
     assert_same_rows(numbers, [(ROWS // 3, ROWS // 3)])
 
 
+def test_ordered_groups_spread_copies_that_come_in_one_partition(spark):
+    copies = spark.range(ROWS, numPartitions=1).selectExpr("'key' AS key", "int(id < 0) AS at")
+    groups = OrderedGroups(["key"], ["at"])
+    with temporary_settings(spark, {limits.GROUP_ROWS: "1000"}):
+        numbered = groups.apply(copies, lambda rows: groups.numbered(rows, "n")).where("n > 0")
+    assert largest_partition(numbered) < ROWS / 4
+    assert_same_rows(numbered.agg(F.count_distinct("n"), F.max("n")), [(ROWS, ROWS)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, large_data_plans, how):
     keys = ["hot"] * 30 + ["unmatched"] * 20 + [None] * 20 + ["cold", "lonely"]
