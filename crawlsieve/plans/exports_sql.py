@@ -39,6 +39,13 @@ UNDELIVERED_WINNERS = f"""WITH {WINNERS}, {PARSED_LINES}
 SELECT {WINNER} FROM winners ANTI JOIN (SELECT digest FROM parsed_lines) USING (digest)
 WHERE {WRITABLE}"""
 
+WORKFLOW_COUNTS = f"""WITH {WINNERS}
+SELECT '{CURRENT_CRAWL}' AS crawl_id, 'cdx_unique_200_latest_html' AS export_type,
+       (SELECT count(*) FROM listed) AS listed_domains,
+       count(*) FILTER (NOT ({WRITABLE})) AS left_out, count(*) FILTER ({WRITABLE}) AS records,
+       1 AS recorded_runs
+FROM winners"""
+
 CURRENT_WINNERS = f"WITH {WINNERS} SELECT {WINNER} FROM winners"
 
 WINNERS_OF_DUE_CRAWLS = f"""WITH {WINNERS_PER_CRAWL}

@@ -21,11 +21,14 @@ from crawlsieve.jobs.export import ExportOptions, Locations, export_crawl, expor
 from crawlsieve.jobs.report import list_files, locate_export, report_folder
 from crawlsieve.jobs.workflow import ExportWorkflow
 from crawlsieve.operators.selection import CaptureFilter
+from crawlsieve.plans.exports import export_workflow
+from crawlsieve.plans.exports_sql import WORKFLOW_COUNTS
 from crawlsieve.plans.inputs import CURRENT_CRAWL as CRAWL
 from crawlsieve.schemas import CAPTURES, CRAWLS
 from crawlsieve.sources.index import write_index
 from crawlsieve.sources.run_log import RunLog
 from tests.support.build import at, capture, frame
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.files import exported_lines, snapshot
 
 SITES = [f"site{number}.test" for number in range(9)]
@@ -142,6 +145,15 @@ def test_the_workflow_resumes_and_never_trusts_partial_output(spark, locations,
     assert snapshot(tmp_path) == finished
 
 
+@pytest.mark.parametrize("query", [export_workflow])
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_workflow_reports_the_counts_that_sql_gives(query, tables, table_dirs, result):
+    expected = run_sql(WORKFLOW_COUNTS, table_dirs[tables])
+    assert_same_rows(result.select(expected.column_names), expected)
+    (summary,) = result.to_pylist()
+    assert summary["total_files"] > 0 and summary["total_bytes"] > 0
+
+
 def test_the_workflow_check_notices_lines_that_were_not_exported(spark, locations, tmp_path):
     targets = replace(locations, domains=str(tmp_path / "uploaded"))
     workflow = ExportWorkflow(spark, locations.domains, targets, CRAWL)

@@ -10,10 +10,12 @@ from crawlsieve.graphs.communities import find_communities
 from crawlsieve.graphs.components import connected_components
 from crawlsieve.graphs.distances import hops_from_start
 from crawlsieve.graphs.pagerank import pagerank
+from crawlsieve.plans.links import host_link_communities
+from crawlsieve.plans.links_sql import HOST_EDGES
 from crawlsieve.scaling import limits
 from crawlsieve.session import temporary_settings
 from tests.support.build import frame
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.spark import counted_jobs
 
 EDGES = "src string, dst string"
@@ -86,3 +88,17 @@ def test_planted_communities_are_found_although_everyone_links_to_one_hub(spark)
     assert len(rows) == len(found) == 73
     assert [{found[node] for node in nodes} for nodes in groups] == [{nodes[0]} for nodes in groups]
     assert {row.community: row.community_size for row in rows} == Counter(found.values())
+
+
+@pytest.mark.parametrize("query", [host_link_communities])
+@pytest.mark.parametrize("tables", ["sample"])
+def test_communities_hold_far_more_links_than_chance(query, tables, table_dirs, result):
+    links = run_sql(HOST_EDGES, table_dirs[tables]).to_pylist()
+    edges = [(e["src_host"], e["dst_host"]) for e in links if e["src_host"] != e["dst_host"]]
+    community = {row["host"]: row["community"] for row in result.to_pylist()}
+    assert set(community) == {host for edge in edges for host in edge}
+
+    inside = sum(community[src] == community[dst] for src, dst in edges) / len(edges)
+    ends = Counter(community[host] for edge in edges for host in edge)
+    by_chance = sum((count / ends.total()) ** 2 for count in ends.values())
+    assert inside - by_chance > 0.5
