@@ -111,6 +111,7 @@ def _merge(spark: SparkSession, args: Namespace) -> dict:
     due = sorted(indexed - set(latest.merged_crawls()))
     for crawl in due:
         latest.merge(load_crawl(spark, args.index, crawl, wanted), domains, crawl)
+    latest.compact()
     return {"merged": due}
 
 

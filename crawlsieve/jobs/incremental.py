@@ -54,6 +54,10 @@ class LatestCaptures:
         _log.info("merged %s", crawl)
         return True
 
+    def compact(self) -> None:
+        """Rewrite the table in one piece. Do so after a run of merges, to make reading cheap."""
+        self._table.compact()
+
     def merged_crawls(self) -> list[str]:
         """The crawls that the table reflects."""
         return self._table.labels()
@@ -74,7 +78,7 @@ class GrowingExport:
         self._folder = folder
         self._crawl = crawl
         self._wanted = wanted
-        self._table = UpsertTable(spark, folder, newest_per_digest, max_parts=8)
+        self._table = UpsertTable(spark, folder, newest_per_digest)
 
     def extend(self, captures: DataFrame, domains: KeySet) -> DataFrame:
         """Look up the domains not covered yet; return the records that they insert or replace.

@@ -16,9 +16,9 @@ class UpsertTable:
     names the current folders; until the note appears, readers see the table as it was.
 
     ``merge`` reduces rows to one per key, and must give the same result in whatever order and
-    however often it meets a row. With ``max_parts`` of 1 every upsert rewrites the table. A larger
-    value suits frequent small changes: they are stored beside the table, merged on reading, and
-    folded in only when that many have piled up.
+    however often it meets a row. Changes are stored beside the table and merged on reading, so an
+    upsert costs no more than its own rows. They are folded in by ``compact``, or once ``max_parts``
+    folders have piled up.
     """
 
     def __init__(
@@ -26,7 +26,7 @@ class UpsertTable:
         spark: SparkSession,
         folder: str,
         merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 1,
+        max_parts: int = 8,
     ):
         self._spark = spark
         self._folder = folder
@@ -55,18 +55,13 @@ class UpsertTable:
         kept = current["parts"]
         if len(kept) >= self._max_parts:
             rows, kept = rows.unionByName(self._read_parts(current)), []
-        merged = self._merge(rows)
-        part = storage.unique_name()
-        merged.write.parquet(storage.join(self._folder, "parts", part))
-        version = current["version"] + 1
-        note = {
-            "version": version,
-            "parts": [*kept, part],
-            "labels": current["labels"] + ([] if label is None else [label]),
-            "schema": merged.schema.jsonValue(),
-        }
-        path = storage.join(self._folder, "versions", f"{version:010d}.json")
-        storage.write_note(self._spark, path, note)
+        self._commit(current, kept, self._merge(rows), [] if label is None else [label])
+
+    def compact(self) -> None:
+        """Fold all parts into one, so that reading is a plain scan."""
+        current = self._current()
+        if len(current["parts"]) > 1:
+            self._commit(current, [], self._merge(self._read_parts(current)), [])
 
     def unused_parts(self) -> list[str]:
         """Folders of earlier versions and stopped upserts, for the table's owner to expire."""
@@ -74,6 +69,19 @@ class UpsertTable:
         names = storage.child_names(self._spark, parts)
         return [storage.join(parts, name) for name in names if name not in current]
 
+    def _commit(self, current: dict, kept: list[str], rows: DataFrame, labels: list[str]) -> None:
+        """Write the rows as a new part, and then the version made of it and the ``kept`` parts."""
+        part, version = storage.unique_name(), current["version"] + 1
+        rows.write.parquet(storage.join(self._folder, "parts", part))
+        note = {
+            "version": version,
+            "parts": [*kept, part],
+            "labels": current["labels"] + labels,
+            "schema": rows.schema.jsonValue(),
+        }
+        path = storage.join(self._folder, "versions", f"{version:010d}.json")
+        storage.write_note(self._spark, path, note)
+
     def _current(self) -> dict:
         versions = storage.join(self._folder, "versions")
         names = storage.child_names(self._spark, versions)

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -128,6 +129,13 @@ def test_an_export_is_replaced_only_on_request_and_only_by_a_complete_one(spark,
     assert (run.records, run.left_out, exported_lines(folder)) == (0, 0, [])
 
 
+def test_exports_of_different_crawls_can_run_side_by_side(spark, locations):
+    with ThreadPoolExecutor() as pool:
+        runs = list(pool.map(partial(export_crawl, spark, locations), [CRAWL, "CRAWL-OLD"]))
+    recorded = RunLog(spark, locations.results).read().select("execution_id", "records")
+    assert_same_rows(recorded, [(run.execution_id, run.records) for run in runs])
+
+
 def test_the_workflow_resumes_and_never_trusts_partial_output(spark, locations, tmp_path):
     targets = replace(locations, domains=str(tmp_path / "uploaded"))
     workflow = ExportWorkflow(spark, locations.domains, targets, CRAWL)

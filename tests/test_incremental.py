@@ -1,6 +1,7 @@
 """Tables that grow by crawl or by list."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from crawlsieve.errors import JobError
 from crawlsieve.jobs.incremental import GrowingExport, LatestCaptures
@@ -12,6 +13,7 @@ from crawlsieve.sources.upsert_table import UpsertTable
 from tests.support.build import at, capture, frame, listing
 from tests.support.compare import assert_same_rows
 from tests.support.files import snapshot
+from tests.support.spark import physical_plan
 
 
 def stop(*_):
@@ -73,3 +75,16 @@ def test_small_upserts_pile_up_and_are_then_folded_in(spark, tmp_path):
         table.upsert(spark.range(count - 1, count + 1))
         assert_same_rows(table.read(), spark.range(count + 1))
         assert len(table.unused_parts()) == unused
+
+
+def test_compacting_changes_no_row_and_leaves_a_plain_scan(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), DataFrame.distinct)
+    table.compact()
+    assert not table.exists()
+
+    for start in range(3):
+        table.upsert(spark.range(start, start + 2), label=str(start))
+    table.compact()
+    assert_same_rows(table.read(), zip(range(4)))
+    assert table.labels() == ["0", "1", "2"]
+    assert "Exchange" not in physical_plan(table.read())
