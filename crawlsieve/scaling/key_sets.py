@@ -12,9 +12,10 @@ from crawlsieve.scaling.bloom import BloomFilter, blocks_for
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.scratch import materialize
 
-# What a broadcast hash table spends on an entry besides the entry's own bytes.
-_ENTRY_OVERHEAD_BYTES = 64
-_BLOOM_BLOCK_BYTES = 64 + _ENTRY_OVERHEAD_BYTES
+# A broadcast hash table holds a key's bytes twice, as key and as row, and spends this much on top.
+_ENTRY_OVERHEAD_BYTES = 96
+# A Bloom filter's block takes 64 bytes, and less than as much again for its number and its slot.
+_BLOOM_BLOCK_BYTES = 128
 
 
 class KeySet:
@@ -61,7 +62,7 @@ class KeySet:
     @cached_property
     def _size(self) -> Row:
         text = F.concat_ws("", *(F.col(name).cast("string") for name in self.keys.columns))
-        memory = sum_or_zero(F.octet_length(text) + _ENTRY_OVERHEAD_BYTES)
+        memory = sum_or_zero(2 * F.octet_length(text) + _ENTRY_OVERHEAD_BYTES)
         return self.keys.agg(F.count("*").alias("entries"), memory.alias("memory")).first()
 
     def _fits_literals(self) -> bool:

@@ -85,8 +85,8 @@ def test_both_forms_of_the_order_pick_the_same_winners(spark, awkward_dir):
 @pytest.mark.parametrize(
     ("entries", "broadcast_bytes", "filter_by_list"),
     [
-        (20, 100_000, "PushedFilters: .*In.url_host_registered_domain"),
-        (1_200, 100_000, "BroadcastHashJoin LeftSemi"),
+        (20, 1_000_000, "PushedFilters: .*In.url_host_registered_domain"),
+        (1_200, 1_000_000, "BroadcastHashJoin LeftSemi"),
         (1_200, 10_000, "BroadcastHashJoin LeftAnti"),
     ],
     ids=["short list", "long list", "list beyond the broadcast limit"],
