@@ -8,7 +8,14 @@ from crawlsieve.cli.common import add_command, add_filter_options, capture_filte
 from crawlsieve.jobs.backfill import Backfill, backfill
 from crawlsieve.jobs.batched import BatchedExport
 from crawlsieve.jobs.compaction import compact_exports
-from crawlsieve.jobs.export import ExportOptions, Locations, export_crawl, load_crawl, load_domains
+from crawlsieve.jobs.export import (
+    ExportOptions,
+    Locations,
+    export_crawl,
+    load_crawl,
+    load_domains,
+    publish,
+)
 from crawlsieve.jobs.incremental import GrowingExport, LatestCaptures
 from crawlsieve.jobs.upload import DEFAULT_LIST, Upload, upload_list
 from crawlsieve.jobs.workflow import STAGES, ExportWorkflow
@@ -19,6 +26,8 @@ from crawlsieve.sources.run_log import ExportRun
 from crawlsieve.sources.text_files import RECORDS_PER_FILE, read_numbered_lines
 
 _LOCATIONS = ("domains", "index", "results")
+# What stands for the crawl in the folder name and run record of an export of merged crawls.
+_ALL_CRAWLS = "all-crawls"
 
 
 def add_commands(commands) -> None:
@@ -47,9 +56,12 @@ def add_commands(commands) -> None:
     catch_up = add_command(commands, "backfill", _backfill, *_LOCATIONS, "calendar")
     _add_export_options(catch_up, overwrite=False)
 
-    add_filter_options(add_command(commands, "merge-crawls", _merge, "domains", "index", "output"))
-    extend = add_command(commands, "extend", _extend, "domains", "index", "crawl", "output")
-    add_filter_options(extend)
+    for growing in (
+        add_command(commands, "merge-crawls", _merge, "domains", "index", "output"),
+        add_command(commands, "extend", _extend, "domains", "index", "crawl", "output"),
+    ):
+        growing.add_argument("--results", help="a results folder to export the updated table to")
+        _add_export_options(growing)
 
     compact = add_command(commands, "compact", _compact, "output")
     compact.add_argument("exports", nargs="+", help="the export folders to merge")
@@ -112,6 +124,8 @@ def _merge(spark: SparkSession, args: Namespace) -> dict:
     for crawl in due:
         latest.merge(load_crawl(spark, args.index, crawl, wanted), domains, crawl)
     latest.compact()
+    if args.results:
+        publish(latest.read(), args.results, _ALL_CRAWLS, _options(args))
     return {"merged": due}
 
 
@@ -120,7 +134,10 @@ def _extend(spark: SparkSession, args: Namespace) -> DataFrame:
     wanted = capture_filter(args)
     captures = load_crawl(spark, args.index, args.crawl, wanted)
     export = GrowingExport(spark, args.output, args.crawl, wanted)
-    return export.extend(captures, load_domains(spark, args.domains)).groupBy("change").count()
+    changes = export.extend(captures, load_domains(spark, args.domains))
+    if args.results:
+        publish(export.read(), args.results, args.crawl, _options(args))
+    return changes.groupBy("change").count()
 
 
 def _compact(spark: SparkSession, args: Namespace) -> dict:

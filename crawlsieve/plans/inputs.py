@@ -48,9 +48,9 @@ def archives(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).toDF("filename", "content")
 
 
-def metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed page metadata records, flattened."""
-    return read_metadata(read_table(spark, data_dir, "wat_records"))
+def metadata(spark: SparkSession, data_dir: str, *lists: str) -> DataFrame:
+    """The flattened page metadata, with those of ``headers``, ``meta`` and ``links`` named here."""
+    return read_metadata(read_table(spark, data_dir, "wat_records"), lists)
 
 
 def index_root(spark: SparkSession, data_dir: str, crawls: Sequence[str] | None = None) -> str:

@@ -12,38 +12,38 @@ from crawlsieve.sources.tables import read_table, write_table
 
 def wat_link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the link graph between hosts."""
-    edges = links.host_edges(inputs.metadata(spark, data_dir))
+    edges = links.host_edges(inputs.metadata(spark, data_dir, "links"))
     return write_table(edges, scratch_path(spark, "edges"))
 
 
 def top_anchor_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the three link texts by which other hosts most often name each host."""
-    return links.top_anchors(inputs.metadata(spark, data_dir))
+    return links.top_anchors(inputs.metadata(spark, data_dir, "links"))
 
 
 def link_target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the link targets that are broken or were never captured, and count the pages linking."""
     captures = read_table(spark, data_dir, "captures")
-    return links.link_problems(inputs.metadata(spark, data_dir), captures)
+    return links.link_problems(inputs.metadata(spark, data_dir, "links"), captures)
 
 
 def redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every redirect to its end, and find the loops and the chains that leave the crawl."""
-    return links.redirect_outcomes(inputs.metadata(spark, data_dir))
+    return links.redirect_outcomes(inputs.metadata(spark, data_dir, "headers"))
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clicks from its host's home page to each page, and find those out of reach."""
-    return links.click_depths(inputs.metadata(spark, data_dir))
+    return links.click_depths(inputs.metadata(spark, data_dir, "links"))
 
 
 def host_pagerank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Rank hosts by the links to them, to choose which sites to list or fetch first."""
-    graph = links.host_graph(inputs.metadata(spark, data_dir))
+    graph = links.host_graph(inputs.metadata(spark, data_dir, "links"))
     return pagerank(graph, iterations).withColumnRenamed("node", "host")
 
 
 def host_link_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group densely linked hosts, to discover sites that belong with those already listed."""
-    graph = links.host_graph(inputs.metadata(spark, data_dir))
+    graph = links.host_graph(inputs.metadata(spark, data_dir, "links"))
     return find_communities(graph).withColumnRenamed("node", "host")

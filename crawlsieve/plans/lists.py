@@ -40,7 +40,7 @@ def domain_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_list_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest domains for the list: those in the index that the listed ones link to."""
-    edges = host_graph(inputs.metadata(spark, data_dir))
+    edges = host_graph(inputs.metadata(spark, data_dir, "links"))
     captures = read_table(spark, data_dir, "captures")
     return list_advice.suggest_domains(edges, captures, inputs.domains(spark, data_dir))
 

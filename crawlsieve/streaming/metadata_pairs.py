@@ -26,7 +26,7 @@ class MetadataPairs(StreamJob):
             .dropna()
         )
         records = first_arrivals(
-            read_metadata(raw_metadata)
+            read_metadata(raw_metadata, lists=())
             .select("record_id", "url", "fetch_time", "title")
             .dropna(subset=["record_id", "fetch_time"])
         )

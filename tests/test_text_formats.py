@@ -16,7 +16,7 @@ from crawlsieve.sources.classic_cdx import load_classic_cdx, read_classic_lines,
 from crawlsieve.sources.index import write_index
 from crawlsieve.sources.tables import read_table
 from crawlsieve.sources.text_files import read_numbered_lines
-from crawlsieve.sources.wat import RECORD_SCHEMA, load_metadata
+from crawlsieve.sources.wat import RECORD_SCHEMA, load_metadata, read_metadata, record_schema
 from tests.support.build import at, capture, cdx_line, frame, wat_record
 from tests.support.compare import assert_same_rows
 from tests.support.files import exported_lines, snapshot
@@ -90,6 +90,16 @@ def test_metadata_is_quarantined_and_can_be_read_by_a_wider_schema(spark, tmp_pa
     assert_same_rows(quarantine, [("f", None, 1), ("f", "{cut", 2), (*wat_record(None), 1)])
 
 
+def test_lists_that_are_skipped_must_still_be_well_formed(spark, tmp_path):
+    name, whole = wat_record("https://a.test/", ["LINK"])
+    broken = [whole.replace("LINK", text) for text in ("\\x", '"', "\n", "\\u12")]
+    raw = frame(spark, [(name, text) for text in [whole, *broken]], WAT_RECORDS)
+
+    assert_same_rows(read_metadata(raw, lists=()).select("is_html"), [(True,)])
+    records, _ = load_metadata(raw, str(tmp_path / "out"), record_schema(lists=()))
+    assert_same_rows(records.select("url", "links"), [("https://a.test/", None)])
+
+
 def test_a_catalog_table_shows_only_attached_partitions(spark, tmp_path):
     root, odd_name = str(tmp_path / "index"), "it's 2025/30"
     write_index(
