@@ -36,3 +36,12 @@ def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make a local session forget all shuffle output and cached blocks, as a lost executor does."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)

@@ -18,7 +18,7 @@ from crawlsieve.session import temporary_settings
 from crawlsieve.sources import storage
 from tests.support.build import frame
 from tests.support.compare import assert_same_rows
-from tests.support.spark import largest_partition, physical_plan
+from tests.support.spark import largest_partition, lose_executor_data, physical_plan
 
 ROWS = 60_000
 
@@ -152,6 +152,18 @@ def test_a_loop_shuffles_its_large_table_once_and_then_frees_it(spark, skewed):
     assert "InMemoryRelation" not in physical_plan(join(lookup))
 
 
+def test_salted_sliced_and_cached_rows_survive_a_lost_executor(spark, skewed):
+    groups = OrderedGroups(["key"], ["id"])
+    numbered = groups.apply(skewed, lambda rows: groups.numbered(rows, "n"))
+    sizes = numbered.groupBy("key").agg(F.max("n").alias("count"))
+    expected = skewed.join(skewed.groupBy("key").count(), "key").toArrow()
+    with repeated_join(materialize(skewed), ["key"], ROWS) as join:
+        joined = join(sizes)
+        assert_same_rows(joined, expected)
+        lose_executor_data(spark)
+        assert_same_rows(joined, expected)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert storage.qualified(spark, file).startswith(storage.qualified(spark, shared_folder(spark)))
