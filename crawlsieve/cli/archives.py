@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlsieve.cli.common import add_command, positive
 from crawlsieve.jobs.download import PageDownload
 from crawlsieve.jobs.repack import MAX_FILE_BYTES, repack
-from crawlsieve.operators.selection import fetched_pages, to_records
+from crawlsieve.operators.selection import fetched_pages, newest_per_digest, to_records
 from crawlsieve.operators.transfers import plan_ranges
 from crawlsieve.schemas import WAT_RECORDS
 from crawlsieve.sources.archive_files import list_archives
@@ -58,16 +58,21 @@ def add_commands(commands) -> None:
     lines.add_argument("format", choices=_LINE_LOADERS)
 
 
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    """One record per digest, also if the folder mixes the files of several runs."""
+    return newest_per_digest(read_cdx_json(spark, args.export).dropna(subset="digest"))
+
+
 def _plan(spark: SparkSession, args: Namespace) -> dict:
     """Store the byte ranges that the pages of an export take in each archive file."""
-    ranges = plan_ranges(read_cdx_json(spark, args.export), args.max_gap)
+    ranges = plan_ranges(_records(spark, args), args.max_gap)
     return {"ranges": write_table(ranges, args.output).count()}
 
 
 def _download(spark: SparkSession, args: Namespace) -> DataFrame:
     """Download the pages of an export that are not stored yet, and count the outcomes."""
     download = PageDownload(spark, args.output)
-    download.fetch(read_cdx_json(spark, args.export), args.archives, args.installments)
+    download.fetch(_records(spark, args), args.archives, args.installments)
     if args.fallback_index:
         pages = to_records(fetched_pages(read_index(spark, args.fallback_index)))
         download.retry_from_copies(pages, args.archives)
@@ -76,7 +81,7 @@ def _download(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _repack(spark: SparkSession, args: Namespace) -> dict:
     """Copy the pages of an export into compact archive files with an index of their own."""
-    records = read_cdx_json(spark, args.export)
+    records = _records(spark, args)
     copied, failed = repack(records, args.archives, args.output, args.max_file_bytes)
     return {"copied": copied.count(), "failed": failed.count()}
 

@@ -38,7 +38,10 @@ def _merge_crawls(records: DataFrame) -> DataFrame:
 
 
 class LatestCaptures:
-    """The winner of each digest over all merged crawls, and the ``first_crawl`` that had it."""
+    """The winner of each digest over all merged crawls, and the ``first_crawl`` that had it.
+
+    A crawl is merged once, for the domains listed at that time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, wanted: CaptureFilter = HTML_PAGES):
         storage.pin_settings(spark, folder, asdict(wanted))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlsieve.graphs.components import connected_components
 from crawlsieve.operators.selection import fetched_html, to_records
-from crawlsieve.scaling.joins import salted_join
+from crawlsieve.scaling.joins import salted_join, with_key_total
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import materialize
 
@@ -64,11 +64,10 @@ def content_clusters(captures: DataFrame) -> DataFrame:
     )
     ties = salted_join(holdings, hubs, ["digest"]).select("domain", "hub").toDF("src", "dst")
     tied = connected_components(ties).toDF("domain", "cluster")
-    sizes = tied.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     return (
         holdings.select("domain")
         .distinct()
-        .join(salted_join(tied, sizes, ["cluster"]), "domain", "left")
+        .join(with_key_total(tied, "cluster", F.lit(1), "cluster_size"), "domain", "left")
         .select(
             "domain",
             F.coalesce("cluster", "domain").alias("cluster"),

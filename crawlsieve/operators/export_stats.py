@@ -16,6 +16,7 @@ from crawlsieve.operators.selection import (
     select_records,
     select_winners,
 )
+from crawlsieve.scaling.joins import with_key_total
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.sources.cdx_json import is_writable
 
@@ -153,9 +154,9 @@ def language_mix(winners: DataFrame) -> DataFrame:
         .groupBy("domain", "language")
         .agg(F.count("*").alias("pages"), F.count_if(F.col("place") == 0).alias("primary_pages"))
     )
-    # Every page has exactly one first language, and the window sees one row per language code.
-    all_pages = F.sum("primary_pages").over(Window.partitionBy("domain"))
-    return counted.withColumn("share", F.col("pages") / all_pages)
+    # Every page has exactly one first language.
+    totalled = with_key_total(counted, "domain", "primary_pages", "all_pages")
+    return totalled.select(*counted.columns, (F.col("pages") / F.col("all_pages")).alias("share"))
 
 
 def dedup_loss(records: DataFrame) -> DataFrame:

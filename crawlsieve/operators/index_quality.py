@@ -1,10 +1,11 @@
 """The size and soundness of the index itself."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.functions.sizes import sum_or_zero, total_bytes
 from crawlsieve.functions.text import bare_media_type, null_if_empty
+from crawlsieve.scaling.joins import with_key_total
 
 VALID = "valid"
 # The lengths of archive record between which a page is worth fetching, by default.
@@ -71,11 +72,10 @@ def mime_mismatches(captures: DataFrame) -> DataFrame:
             F.count_distinct("url_host_registered_domain").alias("domains"),
         )
     )
-    return pairs.withColumns(
-        {
-            "agree": F.col("declared") == F.col("detected"),
-            "share": F.col("captures") / F.sum("captures").over(Window.partitionBy("detected")),
-        }
+    return with_key_total(pairs, "detected", "captures", "all_detected").select(
+        *pairs.columns,
+        (F.col("declared") == F.col("detected")).alias("agree"),
+        (F.col("captures") / F.col("all_detected")).alias("share"),
     )
 
 

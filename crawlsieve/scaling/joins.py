@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crawlsieve.scaling import limits
 from crawlsieve.scaling.hot_keys import HotKeys, find_hot_keys
+from crawlsieve.scaling.scratch import materialize_counted
 
 _SALT = "_salt"
 # Salts are hashed to tasks and can collide there, so a hot key gets more than it has pieces.
@@ -34,6 +35,17 @@ def salted_join(
     return _salted(rows, keys, hot).join(lookup, how)
 
 
+def with_key_total(rows: DataFrame, key: str, value: Column | str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows with the same key, which must not be null.
+
+    A window would give the same, but would gather the rows of each key in one task.
+    """
+    stored, count = materialize_counted(rows)
+    totals = stored.groupBy(key).agg(F.sum(value).alias(name))
+    hot = find_hot_keys(stored, [key], count)
+    return salted_join(stored, totals, [key], hot=hot).select(*rows.columns, name)
+
+
 def expanding_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
