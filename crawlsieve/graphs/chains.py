@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.scratch import materialize_measured
 
@@ -22,8 +21,7 @@ def follow_chains(edges: DataFrame) -> DataFrame:
     while totals["open"]:
         pending = latest.where("open")
         ahead = closed.union(pending).toDF("dst", "next", "more_hops", "next_open")
-        hot = find_hot_keys(pending, ["dst"], totals["open"])
-        advanced = salted_join(pending, ahead, ["dst"], "left", hot).select(
+        advanced = salted_join(pending, ahead, ["dst"], "left", at_most=totals["open"]).select(
             "src",
             F.coalesce("next", "dst").alias("dst"),
             (F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"),

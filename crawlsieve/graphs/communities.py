@@ -10,7 +10,6 @@ which holds the weight inside it and makes staying put one of its options.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import repeated_join, salted_join
 from crawlsieve.scaling.scratch import materialize, materialize_measured
 
@@ -56,7 +55,7 @@ class _Level:
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         """Join rows, whose key may be a hub or a huge community, with one row per key."""
-        return salted_join(rows, lookup, [key], hot=find_hot_keys(rows, [key], self._count))
+        return salted_join(rows, lookup, [key], at_most=self._count)
 
     def rename(self, rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
         """Replace the nodes in a column by their communities."""

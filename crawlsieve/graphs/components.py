@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.scratch import materialize_measured
 
@@ -36,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(ties: DataFrame, edge_count: int) -> DataFrame:
     """Tie each node's greater neighbours to its least neighbour instead."""
     least = ties.groupBy("src").agg(F.min("dst")).toDF("dst", "least")
-    hot = find_hot_keys(ties, ["dst"], edge_count)
-    return salted_join(ties.select("src", "dst"), least, ["dst"], "left", hot).select(
+    joined = salted_join(ties.select("src", "dst"), least, ["dst"], "left", at_most=edge_count)
+    return joined.select(
         "src", F.coalesce("least", "dst").alias("dst"), F.isnotnull("least").alias("moved")
     )
 
@@ -45,9 +44,8 @@ def _large_star(ties: DataFrame, edge_count: int) -> DataFrame:
 def _small_star(ties: DataFrame, edge_count: int) -> DataFrame:
     """Tie each node, and its lesser neighbours, to the least of them."""
     least = ties.groupBy("src").agg(F.min("dst").alias("least"))
-    hot = find_hot_keys(ties, ["src"], edge_count)
     moved = F.col("dst") != F.col("least")
-    return salted_join(ties.select("src", "dst"), least, ["src"], hot=hot).select(
+    return salted_join(ties.select("src", "dst"), least, ["src"], at_most=edge_count).select(
         F.when(moved, F.col("dst")).otherwise(F.col("src")).alias("src"),
         F.col("least").alias("dst"),
         moved.alias("moved"),

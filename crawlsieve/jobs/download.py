@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crawlsieve.functions.digests import content_digest
 from crawlsieve.operators.selection import newest_first, rank_by_digest
-from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import materialize, materialize_counted
@@ -103,9 +102,8 @@ def newest_intact_copies(records: DataFrame, archive_folder: str) -> DataFrame:
         intact = fetched.where(F.col("outcome") == OK).select(*untried.columns)
         newest = materialize(first_per_key(intact, ["digest"], ["rn"]))
         later = untried.where(F.col("rn") > up_to)
-        hot = find_hot_keys(later, ["digest"], count)
         untried, count = materialize_counted(
-            salted_join(later, newest.select("digest"), ["digest"], "left_anti", hot)
+            salted_join(later, newest.select("digest"), ["digest"], "left_anti", at_most=count)
         )
         found, up_to = found.unionByName(newest), up_to * _WIDENING
     return found.drop("rn")

@@ -25,7 +25,7 @@ def suggest_domains(host_edges: DataFrame, captures: DataFrame, domains: KeySet)
     )
     edges, count = materialize_counted(host_edges)
     sources = domains.keep(owners).toDF("src", "source")
-    outgoing = salted_join(edges, sources, ["src"], hot=find_hot_keys(edges, ["src"], count))
+    outgoing = salted_join(edges, sources, ["src"], at_most=count)
     targets = owners.toDF("dst", "domain")
     linked = (
         salted_join(outgoing, targets, ["dst"], hot=find_hot_keys(edges, ["dst"], count))
@@ -53,10 +53,9 @@ def parked_domains(
     )
     holders = holdings.groupBy("digest").agg(F.count("*").alias("holders"))
     stock = holders.where(F.col("holders") >= min_holders)
-    hot = find_hot_keys(holdings, ["digest"], count)
     on_stock = F.when(F.isnotnull("holders"), F.col("captures")).otherwise(0)
     return (
-        salted_join(domains.keep(holdings), stock, ["digest"], "left", hot)
+        salted_join(domains.keep(holdings), stock, ["digest"], "left", at_most=count)
         .groupBy("domain")
         .agg(F.sum("captures").alias("captures"), F.sum(on_stock).alias("stock_captures"))
         .withColumn("share", F.col("stock_captures") / F.col("captures"))

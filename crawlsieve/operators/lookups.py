@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.operators.selection import fetched_pages, newest_first, to_records
-from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import materialize_counted, materialize_measured
@@ -79,7 +78,7 @@ def prefix_totals(lookups: DataFrame, captures: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("captures"), F.max("fetch_time").alias("last_fetch"))
     )
     found = (
-        salted_join(keys, filed, ["stem"], hot=find_hot_keys(keys, ["stem"], count))
+        salted_join(keys, filed, ["stem"], at_most=count)
         .transform(_cut_to_lengths, "prefix")
         .groupBy("prefix")
         .agg(

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.operators.selection import fetched_pages
-from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import materialize_counted
@@ -44,7 +43,7 @@ def parameter_effects(captures: DataFrame) -> DataFrame:
     )
     without = pages.select(*url, F.col("digest").alias("digest_without"))
     return (
-        salted_join(shortened, without, url, hot=find_hot_keys(shortened, url, count))
+        salted_join(shortened, without, url, at_most=count)
         .groupBy("host", F.substring_index("pair", "=", 1).alias("parameter"))
         .agg(
             F.count("*").alias("compared"),

@@ -22,16 +22,21 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
+    at_most: int | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, whose keys may be skewed, with ``lookup``.
 
     Rows of hot keys are dealt out over many tasks and only those keys' lookup rows are copied to
     each. Adaptive execution cannot do this when ``lookup`` was just aggregated by the same keys,
-    which is the usual case here. Pass ``hot`` where the hot keys of ``rows`` are already known.
+    which is the usual case here.
+
+    Finding the hot keys takes a pass over ``rows``. It is saved if they are passed as ``hot``, or
+    if no key can have more than ``at_most`` rows and that is few.
     """
     if hot is None:
-        hot = find_hot_keys(rows, keys)
+        hot = find_hot_keys(rows, keys, at_most)
     return _salted(rows, keys, hot).join(lookup, how)
 
 
@@ -42,8 +47,7 @@ def with_key_total(rows: DataFrame, key: str, value: Column | str, name: str) ->
     """
     stored, count = materialize_counted(rows)
     totals = stored.groupBy(key).agg(F.sum(value).alias(name))
-    hot = find_hot_keys(stored, [key], count)
-    return salted_join(stored, totals, [key], hot=hot).select(*rows.columns, name)
+    return salted_join(stored, totals, [key], at_most=count).select(*rows.columns, name)
 
 
 def expanding_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
