@@ -1,10 +1,13 @@
 """Connected components."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.scaling.joins import salted_join
-from crawlsieve.scaling.scratch import materialize_measured
+from crawlsieve.scaling.scratch import advance, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,18 +23,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ties, totals = materialize_measured(ties.distinct(), edges=F.count("*"))
     steps, quiet_steps = [_large_star, _small_star], 0
     while quiet_steps < len(steps):
-        moved = steps[0](ties, totals["edges"])
-        ties, totals = materialize_measured(
-            moved.groupBy("src", "dst").agg(F.bool_or("moved").alias("moved")),
-            edges=F.count("*"),
-            moved=F.count_if("moved"),
-        )
+        step = partial(_merged, steps[0], totals["edges"])
+        ties, totals = advance(ties, step, edges=F.count("*"), moved=F.count_if("moved"))
         quiet_steps = 0 if totals["moved"] else quiet_steps + 1
         steps.reverse()
     centres = ties.select("dst").distinct().select("dst", "dst")
     return ties.select("src", "dst").union(centres).toDF("node", "component")
 
 
+def _merged(move: Callable, edge_count: int, ties: DataFrame) -> DataFrame:
+    return move(ties, edge_count).groupBy("src", "dst").agg(F.bool_or("moved").alias("moved"))
+
+
 def _large_star(ties: DataFrame, edge_count: int) -> DataFrame:
     """Tie each node's greater neighbours to its least neighbour instead."""
     least = ties.groupBy("src").agg(F.min("dst")).toDF("dst", "least")

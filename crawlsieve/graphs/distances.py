@@ -30,10 +30,10 @@ def hops_from_start(arcs: DataFrame) -> DataFrame:
     while arcs is not None:
         arcs, count = materialize_counted(arcs)
         hot = find_hot_keys(arcs, ["group"], count)
-        is_hot = hot.contain(["group"])
-        settled = _search_in_tasks(arcs.where(~is_hot), count)
+        ordinary, oversized = hot.split(arcs, ["group"])
+        settled = _search_in_tasks(ordinary, count)
         if hot:
-            near, arcs = _search_by_joins(arcs.where(is_hot))
+            near, arcs = _search_by_joins(oversized)
             settled = settled.unionByName(near)
         else:
             arcs = None

@@ -1,6 +1,5 @@
 """Finding the keys that have too many rows for one task."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,26 +7,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.scaling import limits
+from crawlsieve.scaling.scratch import materialize_measured, release
 
+PIECES = "_pieces"
+
+_HASH = "_hot_hash"
 # A key right at the limit is expected this often in the sample.
 _SIGHTINGS = 100
-# A key outside the heaviest 10,000 has under a ten-thousandth of the rows: a task's usual share.
-_HEAVIEST = 10_000
+# The memory of one hot key in a broadcast, and a total that is small under any broadcast limit.
+_ENTRY_BYTES = 64
+_NEGLIGIBLE_BYTES = 1024**2
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the oversized keys, and the number of pieces that the largest one needs."""
+    """A table of all oversized keys with the pieces that each needs, and the total of those.
+
+    Keys are held as hashes. A collision only splits a small key needlessly.
+    """
 
-    hashes: tuple[int, ...] = ()
-    pieces: int = 1
+    table: DataFrame | None = None
+    pieces: int = 0
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.table is not None
 
-    def contain(self, keys: Sequence[str]) -> Column:
-        """Whether a row's key is hot. A hash collision only splits a small key needlessly."""
-        return key_hash(keys).isin(*self.hashes)
+    def with_pieces(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the column ``PIECES``, which is null for ordinary keys. Some key must be hot."""
+        return self._join(rows, keys, "left").drop(_HASH)
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        if not self:
+            return rows, rows.limit(0)
+        return self._join(rows, keys, "left_anti"), self._join(rows, keys, "left_semi")
+
+    def _join(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        return rows.join(self.table, key_hash(keys) == F.col(_HASH), how)
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -42,20 +58,27 @@ def find_hot_keys(
 
     The answer only decides how work is spread; every row is processed either way. If no key can
     have more than ``at_most`` rows and that is within the limit, the data is not looked at.
+
+    Hot keys that are too many to broadcast stay a stored table, whose joins adaptive execution
+    can split.
     """
-    limit = limit or limits.group_rows(rows.sparkSession)
+    spark = rows.sparkSession
+    limit = limit or limits.group_rows(spark)
     if at_most is not None and at_most <= limit:
         return HotKeys()
     fraction = min(1.0, _SIGHTINGS / limit)
-    heaviest = (
+    table, totals = materialize_measured(
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)
-        .groupBy(key_hash(keys).alias("hash"))
-        .agg((F.count("*") / fraction).alias("rows"))
-        .where(F.col("rows") > limit)
-        .orderBy(F.desc("rows"))
-        .take(_HEAVIEST)
+        .groupBy(key_hash(keys).alias(_HASH))
+        .agg(F.ceil(F.count("*") / (fraction * limit)).alias(PIECES))
+        .where(F.col(PIECES) > 1),
+        keys=F.count("*"),
+        pieces=F.sum(PIECES),
     )
-    if not heaviest:
+    if not totals["keys"]:
+        release(table)
         return HotKeys()
-    return HotKeys(tuple(key.hash for key in heaviest), math.ceil(heaviest[0].rows / limit))
+    if totals["keys"] * _ENTRY_BYTES <= max(limits.broadcast_bytes(spark), _NEGLIGIBLE_BYTES):
+        table = F.broadcast(table)
+    return HotKeys(table, totals["pieces"])

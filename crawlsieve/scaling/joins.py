@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.scaling import limits
-from crawlsieve.scaling.hot_keys import HotKeys, find_hot_keys
+from crawlsieve.scaling.hot_keys import PIECES, HotKeys, find_hot_keys
 from crawlsieve.scaling.scratch import materialize_counted
 
 _SALT = "_salt"
@@ -89,25 +89,34 @@ def repeated_join(
 
 @dataclass(frozen=True)
 class _SaltedSide:
-    """Rows, the columns to join them ``on``, and each key's number of ``salts`` if any is hot."""
+    """Rows to join by ``keys``. They have a salt column if any key is ``hot``."""
 
     rows: DataFrame
-    on: list[str]
-    salts: Column | None = None
+    keys: Sequence[str]
+    hot: HotKeys
+
+    @property
+    def on(self) -> list[str]:
+        return [*self.keys, _SALT] if self.hot else list(self.keys)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        if self.salts is None:
-            return self.rows.join(lookup, self.on, how)
-        copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.salts - 1)))
-        return self.rows.join(copies, self.on, how).drop(_SALT)
+        if self.hot:
+            every_salt = F.explode(F.sequence(F.lit(0), _salts(lookup) - 1))
+            sized = self.hot.with_pieces(lookup, self.keys)
+            lookup = sized.withColumn(_SALT, every_salt).drop(PIECES)
+        return self.rows.join(lookup, self.on, how).drop(_SALT)
+
+
+def _salts(rows: DataFrame) -> Column:
+    """The number of salts of a row's key, which follows from that key's own size."""
+    pieces = F.least(PIECES, F.lit(limits.shuffle_partitions(rows.sparkSession)))
+    return F.when(F.isnull(PIECES), 1).otherwise(_SALTS_PER_PIECE * pieces)
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> _SaltedSide:
-    if not hot:
-        return _SaltedSide(rows, list(keys))
-    most = _SALTS_PER_PIECE * min(hot.pieces, limits.shuffle_partitions(rows.sparkSession))
-    salts = F.when(hot.contain(keys), most).otherwise(1).cast("long")
-    # Unlike a random salt, this one is the same when a lost task is run again. The partition id
-    # spreads rows that are exact copies of each other.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
-    return _SaltedSide(rows.withColumn(_SALT, salt), [*keys, _SALT], salts)
+    if hot:
+        # Unlike a random salt, this one is the same when a lost task is run again. The partition
+        # id spreads rows that are exact copies of each other.
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), _salts(rows))
+        rows = hot.with_pieces(rows, keys).withColumn(_SALT, salt).drop(PIECES)
+    return _SaltedSide(rows, keys, hot)

@@ -1,17 +1,24 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsieve.errors import JobError
 from crawlsieve.sources import storage
-from crawlsieve.sources.tables import write_table
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# The scratch folder of each stored table, and the folders made in the innermost scope. Only folders
+# that ``scratch_folder`` made get in here, and only these are ever removed.
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[set[str]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -26,14 +33,48 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts until the Spark application ends."""
+    """Make a new, empty folder that lasts until its scope, or else the application, ends."""
     folder = storage.join(shared_folder(spark), f"crawlsieve-{storage.unique_name()}")
     system, location = storage.hadoop_path(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _scope.get(set()).add(folder)
     return folder
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = storage.hadoop_path(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made within a block when it ends.
+
+    Gives a function that returns a table stored in the block, and lets it outlive the block.
+    """
+    outer, made = _scope.get(set()), set()
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.discard(_folder_of[stored])
+        outer.add(_folder_of[stored])
+        return stored
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            _remove(spark, folder)
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the files of a table that ``materialize`` gave, once nothing will read it again."""
+    _remove(stored.sparkSession, _folder_of.pop(stored))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A free path called ``name`` in a new scratch folder."""
     return storage.join(scratch_folder(spark), name)
@@ -45,13 +86,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table is used instead of ``checkpoint()`` because it is compressed, can be read by
     column, and tells the optimizer its true size.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "rows"))
+    return materialize_measured(rows)[0]
 
 
 def write_measured(
     rows: DataFrame, write: Callable[[DataFrame], None], /, **totals: Column
 ) -> dict:
     """Call ``write`` and return counts or sums taken as the rows go by; 0 if there are none."""
+    if not totals:
+        write(rows)
+        return {}
     observation = Observation()
     write(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
     seen = observation.get
@@ -60,13 +104,29 @@ def write_measured(
 
 def materialize_measured(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """``materialize`` the rows and take totals of them in the same pass."""
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "rows")
-    measured = write_measured(rows, lambda observed: observed.write.parquet(folder), **totals)
-    return spark.read.schema(rows.schema).parquet(folder), measured
+    folder = scratch_folder(rows.sparkSession)
+    path = storage.join(folder, "rows")
+    measured = write_measured(rows, lambda observed: observed.write.parquet(path), **totals)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = folder
+    return stored, measured
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize`` the rows and count them in the same pass."""
     stored, totals = materialize_measured(rows, rows=F.count("*"))
     return stored, totals["rows"]
+
+
+def advance(
+    stored: DataFrame, step: Callable[[DataFrame], DataFrame], /, **totals: Column
+) -> tuple[DataFrame, dict]:
+    """One pass of a loop: store and measure what ``step`` makes of a stored table.
+
+    That table and all other scratch of the step are removed, so a loop's storage does not grow.
+    """
+    with scratch_scope(stored.sparkSession) as keep:
+        following, measured = materialize_measured(step(stored), **totals)
+        keep(following)
+    release(stored)
+    return following, measured

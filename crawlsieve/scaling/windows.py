@@ -65,10 +65,10 @@ class OrderedGroups:
         hot = find_hot_keys(rows, self.keys, count)
         if not hot:
             return work(collapse(rows.repartition(*self.keys)))
-        is_hot = hot.contain(self.keys)
-        ordinary = collapse(rows.where(~is_hot).repartition(*self.keys))
-        sliced = self._sliced(collapse(rows.where(is_hot)), hot.pieces * len(hot.hashes))
-        return work(ordinary).unionByName(work(sliced).drop(_SLICE))
+        ordinary, oversized = hot.split(rows, self.keys)
+        whole = collapse(ordinary.repartition(*self.keys))
+        sliced = self._sliced(collapse(oversized), hot.pieces)
+        return work(whole).unionByName(work(sliced).drop(_SLICE))
 
     def before(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add each measure over the key's earlier rows; null on its first row."""

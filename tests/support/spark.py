@@ -8,7 +8,9 @@ from contextlib import contextmanager, redirect_stdout
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlsieve.scaling.scratch import shared_folder
 from crawlsieve.session import temporary_settings
+from crawlsieve.sources import storage
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -26,6 +28,11 @@ def largest_partition(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def scratch_names(spark: SparkSession) -> set[str]:
+    """The scratch folders that exist just now."""
+    return set(storage.child_names(spark, shared_folder(spark)))
+
+
 @contextmanager
 def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
     """Give a list that, after the block, holds the ids of the Spark jobs that ran in it."""

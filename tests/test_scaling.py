@@ -12,13 +12,18 @@ from crawlsieve.scaling import limits
 from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import expanding_join, repeated_join, salted_join
 from crawlsieve.scaling.key_sets import KeySet
-from crawlsieve.scaling.scratch import materialize, materialize_measured, shared_folder
+from crawlsieve.scaling.scratch import (
+    materialize,
+    materialize_measured,
+    scratch_scope,
+    shared_folder,
+)
 from crawlsieve.scaling.windows import OrderedGroups
 from crawlsieve.session import temporary_settings
 from crawlsieve.sources import storage
 from tests.support.build import frame
 from tests.support.compare import assert_same_rows
-from tests.support.spark import largest_partition, lose_executor_data, physical_plan
+from tests.support.spark import largest_partition, lose_executor_data, physical_plan, scratch_names
 
 ROWS = 60_000
 
@@ -38,10 +43,25 @@ def skewed(spark):
 
 def test_only_the_oversized_key_is_hot(skewed):
     hot = find_hot_keys(skewed, ["key"])
-    assert_same_rows(skewed.where(hot.contain(["key"])).select("key").distinct(), [(0,)])
+    assert_same_rows(hot.split(skewed, ["key"])[1].select("key").distinct(), [(0,)])
     assert not find_hot_keys(skewed, ["id"])
 
 
+def test_hot_keys_that_are_too_many_to_broadcast_are_all_split(spark, large_data_plans):
+    rows = spark.range(20_000 * 7).selectExpr("id % 20000 AS key", "id")
+    hot = find_hot_keys(rows, ["key"])
+    assert hot.split(rows, ["key"])[0].isEmpty()
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], hot=hot)
+    assert "Broadcast" not in physical_plan(joined)
+    assert joined.where("count = 7").count() == 20_000 * 7
+
+
+def test_each_hot_key_is_split_by_its_own_size(spark):
+    rows = spark.range(10_111).selectExpr("if(id < 10000, 0, if(id < 10101, 1, 2)) AS key")
+    sized = find_hot_keys(rows, ["key"], limit=100).with_pieces(rows.distinct(), ["key"])
+    assert_same_rows(sized, [(0, 100), (1, 2), (2, None)])
+
+
 @pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "exact copies"])
 def test_a_salted_join_spreads_the_hot_key(skewed, columns):
     joined = salted_join(skewed.select(*columns), skewed.groupBy("key").count(), ["key"])
@@ -169,6 +189,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert storage.qualified(spark, file).startswith(storage.qualified(spark, shared_folder(spark)))
 
 
+def test_a_scope_frees_all_its_scratch_but_what_it_keeps(spark):
+    before = scratch_names(spark)
+    with scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            kept = keep(materialize(materialize(spark.range(3)).where("id > 0")))
+        assert len(scratch_names(spark) - before) == 1
+        assert_same_rows(kept, [(1,), (2,)])
+    assert scratch_names(spark) == before
+
+
 def test_totals_of_an_empty_join_are_zero(spark):
     nothing = spark.range(5).distinct().join(spark.range(5).where("id < 0").distinct(), "id")
     _, totals = materialize_measured(nothing, rows=F.count("*"), ids=F.sum("id"))
