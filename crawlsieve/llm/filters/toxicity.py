@@ -193,9 +193,13 @@ def _draw_examples(docs: DataFrame, verdicts: DataFrame, per_class: int) -> Data
     )
     drawn = materialize(toxic.union(clean))
     labelled = KeySet(drawn.select("doc_id")).keep(docs.select("doc_id", "text"))
-    texts = materialize(first_per_key(labelled, ["doc_id"], ["text"]).join(drawn, "doc_id"))
+    texts = materialize(
+        first_per_key(labelled, ["doc_id"], ["text"])
+        .join(drawn, "doc_id")
+        .withColumn("registers", sketch("text", width=5)["registers"])
+    )
 
-    bands = F.explode(band_keys(sketch("text", 5)["registers"], _LOOSE_BANDS)).alias("band")
+    bands = F.explode(band_keys("registers", _LOOSE_BANDS)).alias("band")
     is_later = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("band", "toxic"))
     later = texts.select("doc_id", "toxic", bands).withColumn("later", is_later).where("later")
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
