@@ -1,85 +1,75 @@
 """Topics in the text extracted from pages."""
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.functions.text import terms
 from crawlsieve.operators.text_mining import current_texts
 from crawlsieve.scaling import limits
-from crawlsieve.scaling.scratch import materialize_counted
+from crawlsieve.scaling.joins import with_key_total
+from crawlsieve.scaling.scratch import materialize, materialize_measured
+from crawlsieve.scaling.windows import top_per_key
 
-# A learning step on fewer pages than this is mostly noise.
-_MIN_PAGES_PER_STEP = 2_000
 # How much a leading term's frequency in a topic counts, as against being peculiar to it (Sievert
 # and Shirley, "LDAvis: A Method for Visualizing and Interpreting Topics", 2014).
 _FREQUENCY_WEIGHT = 0.6
+# What keeps a large topic from swallowing a small one: little smoothing over the many features, a
+# first step that replaces the random start, and pages that do not commit to one topic at once.
+_PRIORS = {
+    "topicConcentration": 0.001,
+    "learningOffset": 0.001,
+    "docConcentration": [2.0],
+    "optimizeDocConcentration": False,
+}
 
 
 def assign_topics(
     texts: DataFrame,
     topics: int = 10,
     leading_terms: int = 8,
-    vocabulary_size: int = 50_000,
+    features: int = 2**16,
     steps: int = 20,
 ) -> DataFrame:
     """Each page's main ``topic``, that topic's ``weight`` in the page, and its ``topic_terms``.
 
-    Latent Dirichlet allocation is learned online, in ``steps`` random batches that together are at
-    least as large as the whole collection, and is then applied to every page. The model holds
-    topics x vocabulary numbers, where the vocabulary is the terms found on the most pages, and on
-    at least two. A page with no such term has no topic.
+    Latent Dirichlet allocation is learned in ``steps`` passes over the whole collection. Every term
+    is hashed to one of ``features`` counts, so the model's size is fixed while no term is left out,
+    and only a page without any term has no topic. A topic's terms are counted on its own pages.
     """
-    spark = texts.sparkSession
     split = current_texts(texts).select("url", terms(F.col("text")).alias("terms"))
-    pages, count = materialize_counted(split)
-    vocabulary = _vocabulary(pages, vocabulary_size)
-    if not vocabulary:
-        return _describe(pages, F.lit(None).cast("array<double>"), [[]])
+    pages, totals = materialize_measured(split, worded=F.count_if(F.size("terms") > 0))
+    weights = F.lit(None).cast("array<double>")
+    if totals["worded"]:
+        # Inference costs far more per byte than a scan, so the pages are spread by their number.
+        # With the sort, that also makes the random starts the same on every run.
+        spark = texts.sparkSession
+        tasks = limits.tasks_for(spark, totals["worded"], limits.group_rows(spark))
+        spread = pages.repartition(tasks, "url").sortWithinPartitions("url")
+        hashing = HashingTF(numFeatures=features, inputCol="terms", outputCol="features")
+        counts = hashing.transform(spread)
+        learner = LDA(k=topics, maxIter=steps, subsamplingRate=1.0, seed=0, **_PRIORS)
+        pages, weights = learner.fit(counts).transform(counts), vector_to_array("topicDistribution")
 
-    # Inference costs far more per byte than a scan, so the pages are spread by their number. With
-    # the sort, that also makes the random batches the same on every run.
-    tasks = limits.tasks_for(spark, count, limits.group_rows(spark))
-    spread = pages.repartition(tasks, "url").sortWithinPartitions("url")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counts = counter.transform(spread).select("url", "features")
-    batch_share = min(1.0, max(1 / steps, _MIN_PAGES_PER_STEP / count))
-    learner = LDA(k=topics, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=0)
-    model = learner.fit(counts)
-    leading = [[vocabulary[term] for term in topic] for topic in _leading(model, leading_terms)]
-    return _describe(model.transform(counts), vector_to_array("topicDistribution"), leading)
-
-
-def _vocabulary(pages: DataFrame, size: int) -> list[str]:
-    widespread = (
-        pages.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") > 1)
-        .orderBy(F.desc("pages"), "term")
-    )
-    return [row.term for row in widespread.take(size)]
-
-
-def _leading(model: LDAModel, count: int) -> np.ndarray:
-    """Per topic, the numbers of the terms that are frequent in it without being so everywhere."""
-    usage = model.topicsMatrix().toArray().T
-    in_topic = usage / usage.sum(axis=1, keepdims=True)
-    overall = usage.sum(axis=0) / usage.sum()
-    relevance = np.log(in_topic) - (1 - _FREQUENCY_WEIGHT) * np.log(overall)
-    return np.argsort(-relevance, axis=1, kind="stable")[:, :count]
-
-
-def _describe(pages: DataFrame, weights: Column, leading: list[list[str]]) -> DataFrame:
     weight = F.nullif(F.array_max("weights"), F.lit(0.0))
     topic = F.array_position("weights", weight).cast("int") - 1
-    topic_terms = F.array(*(F.lit(words).cast("array<string>") for words in leading))
-    return pages.withColumn("weights", weights).select(
-        "url",
-        topic.alias("topic"),
-        weight.alias("weight"),
-        F.get(topic_terms, topic).alias("topic_terms"),
+    assigned = materialize(
+        pages.withColumn("weights", weights).select(
+            "url", topic.alias("topic"), weight.alias("weight"), "terms"
+        )
     )
+    # There is one description per topic.
+    described = assigned.join(F.broadcast(_describe(assigned, leading_terms)), "topic", "left")
+    return described.select("url", "topic", "weight", "topic_terms")
+
+
+def _describe(assigned: DataFrame, count: int) -> DataFrame:
+    """Per topic, the terms that are frequent on its pages without being so everywhere."""
+    used = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term")
+    counts = with_key_total(used.count(), "term", "count", "overall")
+    relevance = F.log("count") - (1 - _FREQUENCY_WEIGHT) * F.log("overall")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))
+    leading = top_per_key(counts, ["topic"], [relevance.desc(), "term"], count)
+    return leading.groupBy("topic").agg(in_order["term"].alias("topic_terms"))
