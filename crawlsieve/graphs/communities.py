@@ -7,38 +7,38 @@ A *tie* is a weighted edge that is stored in both directions. Every node also ha
 which holds the weight inside it and makes staying put one of its options.
 """
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsieve.scaling.joins import repeated_join, salted_join
-from crawlsieve.scaling.scratch import materialize, materialize_measured
+from crawlsieve.graphs.components import connected_components
+from crawlsieve.scaling.joins import repeated_join, salted_join, with_key_total
+from crawlsieve.scaling.scratch import materialize, materialize_measured, release, scratch_scope
 
 
-def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.002) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """Each ``node`` on an edge, its ``community`` and the ``community_size``.
 
-    A community is named after its least node. Directions are ignored, but links both ways weigh
-    double. On each level nodes change communities for some ``sweeps``. The communities then become
-    the nodes of the next level, until all moves together promise less than ``min_gain`` in
-    modularity. The result depends on the edges alone, not on their partitioning.
+    A community is connected, and is named after its least node. Directions are ignored, but links
+    both ways weigh double. On each level nodes change communities until the measured modularity
+    rises by no more than ``min_gain``. The communities then become the nodes of the next level,
+    until a level gains nothing. The result depends on the edges alone, not on their partitioning.
     """
     links = edges.selectExpr(
         "stack(4, src, dst, 1, dst, src, 1, src, src, 0, dst, dst, 0) AS (src, dst, weight)"
     )
-    graph = level = _Level(links)
-    members, gained = level.move_nodes(sweeps, min_gain)
-    assigned = members
-    while gained:
-        level = _Level(level.rename(level.rename(level.ties, "src", members), "dst", members))
-        members, gained = level.move_nodes(sweeps, min_gain)
-        assigned = materialize(graph.rename(assigned, "community", members))
-
-    summary = assigned.groupBy("community").agg(
-        F.min("node").alias("least"), F.count("*").alias("community_size")
-    )
-    return graph.join(assigned, summary, "community").select(
-        "node", F.col("least").alias("community"), "community_size"
-    )
+    with scratch_scope(edges.sparkSession) as keep:
+        graph = level = _Level(links)
+        members, gained = level.move_nodes(min_gain)
+        assigned = members
+        while gained:
+            level = _Level(level.rename(level.rename(level.ties, "src", members), "dst", members))
+            members, gained = level.move_nodes(min_gain)
+            assigned = materialize(graph.rename(assigned, "community", members))
+        parts = graph.connected_parts(assigned)
+        return keep(materialize(with_key_total(parts, "community", F.lit(1), "community_size")))
 
 
 class _Level:
@@ -62,23 +62,43 @@ class _Level:
         joined = self.join(rows, members.toDF(column, "renamed"), column)
         return joined.drop(column).withColumnRenamed("renamed", column)
 
-    def move_nodes(self, sweeps: int, min_gain: float) -> tuple[DataFrame, bool]:
-        """Start with every node alone; give ``node`` and ``community``, and whether moving paid."""
+    def connected_parts(self, members: DataFrame) -> DataFrame:
+        """Split the communities that fell apart when a node that held them together moved on."""
+        ties = self.ties.where("src < dst")
+        for end in ("src", "dst"):
+            ties = self.join(ties, members.select("node", "community").toDF(end, f"of_{end}"), end)
+        parts = connected_components(ties.where("of_src = of_dst"))
+        return members.join(parts, "node", "left").select(
+            "node", F.coalesce("component", "node").alias("community")
+        )
+
+    def move_nodes(self, min_gain: float) -> tuple[DataFrame, bool]:
+        """Start with every node alone; give ``node`` and ``community``, and whether moving paid.
+
+        A sweep proposes the next communities and measures those that it started from: up to a
+        constant, modularity is the total fit of the nodes where they are.
+        """
         degrees = self.ties.groupBy("src").agg(F.sum("weight").alias("degree"))
         ties = materialize(self.join(self.ties, degrees, "src"))
-        members = ties.where("src = dst").selectExpr(
+        alone = ties.where("src = dst").selectExpr(
             "src AS node", "src AS community", "degree AS volume", "true AS is_lone"
         )
-        gained = False
+        best, best_fit = None, -math.inf
         with repeated_join(ties, ["dst"], self._count) as join_ties:
-            for sweep in range(sweeps):
-                placed = self._with_volumes(members) if sweep else members
-                moves = self._best_moves(join_ties(placed.withColumnRenamed("node", "dst")))
-                members, totals = materialize_measured(moves, gain=F.sum("gain"))
-                if 2 * totals["gain"] / self._weight <= min_gain:
-                    break
-                gained = True
-        return members.select("node", "community"), gained
+            for sweep in itertools.count():
+                with scratch_scope(ties.sparkSession) as keep:
+                    placed = self._with_volumes(best) if sweep else alone
+                    near = join_ties(placed.withColumnRenamed("node", "dst"))
+                    moves = self._best_moves(near, sweep)
+                    other, totals = materialize_measured(moves, fit=F.sum("fit"))
+                    keep(other)
+                rise = round((totals["fit"] - best_fit) / self._weight, 12)
+                if rise > 0:
+                    best, best_fit, other = other, totals["fit"], best
+                if other is not None:
+                    release(other)
+                if rise <= min_gain:
+                    return best.selectExpr("node", "measured AS community"), sweep > 1
 
     def _with_volumes(self, members: DataFrame) -> DataFrame:
         communities = members.groupBy("community").agg(
@@ -86,7 +106,7 @@ class _Level:
         )
         return self.join(members.select("node", "community"), communities, "community")
 
-    def _best_moves(self, ties: DataFrame) -> DataFrame:
+    def _best_moves(self, ties: DataFrame, sweep: int) -> DataFrame:
         """Let all nodes at once pick the best community at the far end of their ties."""
         is_self = F.col("src") == F.col("dst")
         options = ties.groupBy("src", "degree", "community", "volume", "is_lone").agg(
@@ -103,8 +123,11 @@ class _Level:
         # Two lone nodes that want each other would only trade places, so just the smaller moves
         # (Lu et al., "Parallel Heuristics for Scalable Community Detection", 2015).
         waits = F.col("best.is_lone") & (F.col("best.rank") < F.col("own.rank"))
-        chosen = F.when(waits, F.col("own")).otherwise(F.col("best"))
-        gain = F.col("best.fit") - F.col("own.fit")
+        # Later, a different half of the nodes rests in each sweep, which ends other such trades.
+        rests = F.lit(sweep > 0) & (F.xxhash64(F.lit(sweep), "node") < 0)
+        chosen = F.when(waits | rests, F.col("own")).otherwise(F.col("best"))
         return choices.select(
-            "node", "degree", chosen["community"].alias("community"), gain.alias("gain")
+            *("node", "degree", "own.fit"),
+            F.col("own.community").alias("measured"),
+            chosen["community"].alias("community"),
         )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.scaling.joins import repeated_join
-from crawlsieve.scaling.scratch import materialize_counted, materialize_measured
+from crawlsieve.scaling.scratch import materialize_counted, materialize_measured, release
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -35,8 +35,10 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             offer = (score(total_inflow) / F.col("out_degree")).alias("inflow")
             offers = state.where("out_degree > 0").select(F.col("node").alias("src"), offer)
             flows = nodes.unionByName(join_edges(offers), allowMissingColumns=True)
-            state, totals = materialize_measured(
+            following, totals = materialize_measured(
                 flows.groupBy("node").agg(*sums), inflow=F.sum("inflow")
             )
-            total_inflow = totals["inflow"]
+            if state is not nodes:
+                release(state)
+            state, total_inflow = following, totals["inflow"]
     return state.select("node", "in_degree", "out_degree", score(total_inflow).alias("score"))

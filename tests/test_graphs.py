@@ -92,7 +92,9 @@ def test_planted_communities_are_found_although_everyone_links_to_one_hub(spark)
 
 @pytest.mark.parametrize("query", [host_link_communities])
 @pytest.mark.parametrize("tables", ["sample"])
-def test_communities_hold_far_more_links_than_chance(query, tables, table_dirs, result):
+def test_communities_are_connected_and_hold_far_more_links_than_chance(
+    query, tables, table_dirs, result
+):
     links = run_sql(HOST_EDGES, table_dirs[tables]).to_pylist()
     edges = [(e["src_host"], e["dst_host"]) for e in links if e["src_host"] != e["dst_host"]]
     community = {row["host"]: row["community"] for row in result.to_pylist()}
@@ -102,3 +104,9 @@ def test_communities_hold_far_more_links_than_chance(query, tables, table_dirs,
     ends = Counter(community[host] for edge in edges for host in edge)
     by_chance = sum((count / ends.total()) ** 2 for count in ends.values())
     assert inside - by_chance > 0.5
+
+    within = [(src, dst) for src, dst in edges if community[src] == community[dst]]
+    reached = set(community.values())
+    while more := {host for edge in within if reached & set(edge) for host in edge} - reached:
+        reached |= more
+    assert reached == set(community)

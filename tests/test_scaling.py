@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crawlsieve.errors import JobError
+from crawlsieve.graphs.pagerank import pagerank
 from crawlsieve.scaling import limits
 from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import expanding_join, repeated_join, salted_join
@@ -199,6 +200,12 @@ def test_a_scope_frees_all_its_scratch_but_what_it_keeps(spark):
     assert scratch_names(spark) == before
 
 
+def test_the_scratch_of_a_loop_does_not_grow_with_its_passes(spark):
+    before = scratch_names(spark)
+    pagerank(frame(spark, [("a", "b")], "src string, dst string"), iterations=5)
+    assert len(scratch_names(spark) - before) == 3
+
+
 def test_totals_of_an_empty_join_are_zero(spark):
     nothing = spark.range(5).distinct().join(spark.range(5).where("id < 0").distinct(), "id")
     _, totals = materialize_measured(nothing, rows=F.count("*"), ids=F.sum("id"))
