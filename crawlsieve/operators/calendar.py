@@ -3,18 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsieve.errors import JobError
-
-# Crawls come about once a month. More than this means that the column holds something else.
-MAX_CRAWLS = 2_000
-
 
 def crawl_names(rows: DataFrame) -> list[str]:
-    """The distinct values of ``crawl``, oldest first."""
-    found = rows.select("crawl").distinct().orderBy("crawl").take(MAX_CRAWLS + 1)
-    if len(found) > MAX_CRAWLS:
-        raise JobError(f"the crawl column has more than {MAX_CRAWLS} distinct values")
-    return [row.crawl for row in found]
+    """The distinct values of ``crawl``, oldest first. Crawls come about once a month."""
+    return rows.agg(F.sort_array(F.collect_set("crawl"))).first()[0]
 
 
 def name_array(names: list[str]) -> Column:

@@ -15,6 +15,7 @@ from crawlsieve.scaling.key_sets import KeySet
 def url_coverage(captures: DataFrame, domains: KeySet) -> DataFrame:
     """Per URL of the listed domains, in how many crawls it was tried, and whether in all."""
     pages = domains.keep(to_records(captures.where(F.col("subset") == PAGE_SUBSET)))
+    crawl_count = captures.agg(F.count_distinct("crawl")).scalar()
     return (
         pages.where(F.col("url").isNotNull())
         .groupBy("url")
@@ -24,7 +25,7 @@ def url_coverage(captures: DataFrame, domains: KeySet) -> DataFrame:
             F.size("seen").cast("long").alias("crawls_seen"),
             F.array_min("seen").alias("first_crawl"),
             F.array_max("seen").alias("last_crawl"),
-            (F.size("seen") == len(crawl_names(captures))).alias("in_all"),
+            (F.size("seen") == crawl_count).alias("in_all"),
         )
     )
 
@@ -79,26 +80,40 @@ def coverage_trend(captures: DataFrame, domains: KeySet) -> DataFrame:
     )
 
 
-def robots_history(captures: DataFrame, domains: KeySet) -> DataFrame:
-    """Per host of the listed domains and crawl, the last answer to ``/robots.txt`` and the pages.
+def robots_history(captures: DataFrame, domains: KeySet, crawls: DataFrame) -> DataFrame:
+    """Each host of the listed domains in every crawl since its first, also in those that missed it.
 
-    A crawler stays away from a host whose robots.txt fails, so each row also has the status and
-    the number of fetched pages from the host's crawl before, to show what a change did.
+    A crawler stays away from a host whose robots.txt fails. So beside the crawl's ``captures``,
+    fetched ``pages`` and ``robots_status`` stands the ``last_robots_status`` known by then.
     """
     status = F.col("fetch_status").cast("int")
     is_answer = (F.col("url_path") == "/robots.txt") & status.isNotNull()
     last_answer = F.max(F.when(is_answer, F.struct("fetch_time", status.alias("status"))))
-    visits = (
+    visit = F.struct(
+        F.count("*").alias("captures"),
+        F.count_if((F.col("subset") == PAGE_SUBSET) & (status == 200)).alias("pages"),
+        last_answer["status"].alias("robots_status"),
+    )
+    calendar = crawl_names(captures.select("crawl").union(published(crawls).select("crawl")))
+    since_first = F.filter(name_array(calendar), lambda name: name >= F.col("first_crawl"))
+    so_far = Window.partitionBy("domain", "host").orderBy("crawl")
+    return (
         on_domains(captures.where(F.isnotnull("url_host_name")), domains)
-        .groupBy(F.col("url_host_name").alias("host"), "crawl")
+        .withColumnsRenamed({"url_host_registered_domain": "domain", "url_host_name": "host"})
+        .groupBy("domain", "host", "crawl")
+        .agg(visit.alias("visit"))
+        .groupBy("domain", "host")
         .agg(
-            last_answer["status"].alias("robots_status"),
-            F.count_if((F.col("subset") == PAGE_SUBSET) & (status == 200)).alias("pages"),
+            F.map_from_entries(F.collect_list(F.struct("crawl", "visit"))).alias("visits"),
+            F.min("crawl").alias("first_crawl"),
         )
-    )
-    by_crawl = Window.partitionBy("host").orderBy("crawl")
-    return visits.withColumns(
-        {f"previous_{name}": F.lag(name).over(by_crawl) for name in ("robots_status", "pages")}
+        .withColumn("crawl", F.explode(since_first))
+        .withColumn("visit", F.try_element_at("visits", "crawl"))
+        .select(
+            *("domain", "host", "crawl", "visit.*"),
+            F.last("visit.robots_status", True).over(so_far).alias("last_robots_status"),
+        )
+        .fillna(0, ["captures", "pages"])
     )
 
 

@@ -56,8 +56,8 @@ def host_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robots_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each listed host's robots.txt status beside its pages in each crawl, to explain gaps."""
-    captures = read_table(spark, data_dir, "captures")
-    return coverage.robots_history(captures, inputs.domains(spark, data_dir))
+    captures, crawls = (read_table(spark, data_dir, name) for name in ("captures", "crawls"))
+    return coverage.robots_history(captures, inputs.domains(spark, data_dir), crawls)
 
 
 def lost_page_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,13 +101,18 @@ GROUP BY host, n"""
 
 ROBOTS_STATUS_PER_CRAWL = f"""WITH {RECORDS}, {LISTED},
 visits AS (
-    SELECT host, crawl,
+    SELECT domain, host, crawl, count(*) AS captures, count(*) FILTER ({FETCHED}) AS pages,
            first(status ORDER BY fetch_time DESC NULLS LAST, status DESC)
-               FILTER (url_path = '/robots.txt' AND status IS NOT NULL) AS robots_status,
-           count(*) FILTER ({FETCHED}) AS pages
-    FROM records JOIN listed USING (domain) WHERE host IS NOT NULL GROUP BY host, crawl)
-SELECT *, lag(robots_status) OVER w AS previous_robots_status, lag(pages) OVER w AS previous_pages
-FROM visits WINDOW w AS (PARTITION BY host ORDER BY crawl)"""
+               FILTER (url_path = '/robots.txt' AND status IS NOT NULL) AS robots_status
+    FROM records JOIN listed USING (domain) WHERE host IS NOT NULL GROUP BY domain, host, crawl),
+calendar AS (
+    SELECT crawl FROM records UNION SELECT crawl FROM crawls WHERE published_at IS NOT NULL)
+SELECT domain, host, c.crawl,
+       coalesce(max(v.captures) FILTER (v.crawl = c.crawl), 0) AS captures,
+       coalesce(max(v.pages) FILTER (v.crawl = c.crawl), 0) AS pages,
+       max(v.robots_status) FILTER (v.crawl = c.crawl) AS robots_status,
+       arg_max(v.robots_status, v.crawl) AS last_robots_status
+FROM visits v JOIN calendar c ON v.crawl <= c.crawl GROUP BY domain, host, c.crawl"""
 
 LAST_COPIES_OF_GONE_PAGES = f"""WITH {RECORDS}, {LISTED},
 own AS (SELECT * FROM records JOIN listed USING (domain)),
