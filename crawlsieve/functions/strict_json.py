@@ -1,5 +1,7 @@
 """Parsing JSON text that may be cut off, badly escaped or followed by junk."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
@@ -18,12 +20,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     """Add the parsed object, or null unless the whole text is exactly one well-formed object.
 
     ``from_json`` stops at the first closing brace. Parsing the text inside a wrapper makes it
-    read on to the end, so that anything after the object is noticed.
+    read on to the end. The wrapper's key is one that no text can guess, and the object has to be
+    followed directly by a marker with that key.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    wrapper = struct(values=ArrayType(schema), closed=BooleanType(), corrupt=TEXT)
-    parsed = F.col(name)
-    whole = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
+    key = f"k{secrets.token_hex(8)}"
+    wrapped = F.concat(F.lit(f'{{"{key}":['), text, F.lit(f',{{"{key}":true}}]}}'))
+    marked = StructType([*schema, *struct(**{key: BooleanType()})])
+    wrapper = struct(**{key: ArrayType(marked)}, corrupt=TEXT)
+    values = F.col(name)[key]
+    whole = F.col(name)["corrupt"].isNull() & F.get(values, 1)[key]
     return with_computed_once(rows, name, F.from_json(wrapped, wrapper, _STRICT)).withColumn(
-        name, F.when(whole, F.get(parsed["values"], 0))
+        name, F.when(whole, F.get(values, 0).dropFields(key))
     )

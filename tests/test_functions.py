@@ -177,7 +177,7 @@ def test_only_exactly_one_json_object_is_well_formed(spark):
     bad = [
         *(None, "", "null", '[{"a":"1"}]', "{'a':'1'}", '{"a":"1",}', '{"a":"1"', '{"a":"x\ty"}'),
         *('{"a":"1"} x', '{"a":"1"}}', '{"a":"1"},{}', '{"a":"1"}]}', '{"a":"1","b":NaN}'),
-        '{"b":"\\q","a":"1"}',
+        *('{"b":"\\q","a":"1"}', '{"a":"1"}],"x":[1', '{"a":"1"}],"closed":true}'),
     ]
     lines = frame(spark, [(line,) for line in [*good, *bad]], "line string")
     parsed = with_json_object(lines, "object", F.col("line"), struct(a=TEXT))
