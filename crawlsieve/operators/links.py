@@ -11,6 +11,7 @@ from crawlsieve.graphs.distances import hops_from_start
 from crawlsieve.operators.pages import newest_per_url, with_host
 from crawlsieve.operators.selection import to_records
 from crawlsieve.scaling.joins import salted_join
+from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import materialize
 from crawlsieve.scaling.windows import first_per_key, top_per_key
 
@@ -33,7 +34,8 @@ def _without_repeats(metadata: DataFrame) -> DataFrame:
 
 def _with_targets(pages: DataFrame) -> DataFrame:
     """A row per entry of ``hrefs``, and at least one per page, with the resolved ``target``."""
-    links = pages.withColumn("href", F.explode_outer(F.array_distinct("hrefs"))).drop("hrefs")
+    hrefs = F.posexplode_outer(F.array_distinct("hrefs")).alias("link_number", "href")
+    links = pages.select("*", hrefs).drop("hrefs")
     target = resolve_link(F.col("url"), F.col("href"))
     return with_computed_once(links, "target", target).drop("href")
 
@@ -71,15 +73,16 @@ def top_anchors(metadata: DataFrame, count: int = 3) -> DataFrame:
 
 def link_problems(metadata: DataFrame, captures: DataFrame) -> DataFrame:
     """The link targets that are ``uncaptured``, or ``broken`` as of their newest capture."""
-    targets = (
+    targets = materialize(
         _with_targets(newest_per_url(metadata, F.col("links.url").alias("hrefs")))
         .where(is_web_url(F.col("target")) & (F.col("target") != F.col("url")))
         .groupBy(F.col("target").alias("target_url"))
         .agg(F.count_distinct("url").alias("linking_pages"))
     )
     answered = to_records(captures).where(F.col("status").isNotNull())
+    linked = KeySet(targets.select("target_url"))
     statuses = first_per_key(
-        answered.select(F.col("url").alias("target_url"), "fetch_time", "status"),
+        linked.prune(answered.select(F.col("url").alias("target_url"), "fetch_time", "status")),
         ["target_url"],
         [F.desc_nulls_last("fetch_time"), "status"],
     )
@@ -120,10 +123,13 @@ def click_depths(metadata: DataFrame) -> DataFrame:
     """Each fetched page's fewest clicks from a home page of its host; null if there is no way."""
     pages = newest_per_url(metadata, "status", F.col("links.url").alias("hrefs"))
     target = F.col("target")
-    arcs = _with_targets(with_host(pages.where(F.col("status") == 200))).select(
+    stays_on_host = url_host(target) == F.col("host")
+    links = _with_targets(with_host(pages.where(F.col("status") == 200)))
+    # Of the links that leave the host only a page's first is kept, so that every page is a node.
+    arcs = links.where((F.zeroifnull("link_number") == 0) | stays_on_host).select(
         F.col("host").alias("group"),
         F.col("url").alias("src"),
         is_home_page(F.col("url")).alias("is_start"),
-        F.when(url_host(target) == F.col("host"), target).alias("dst"),
+        F.when(stays_on_host, target).alias("dst"),
     )
     return hops_from_start(arcs).select("node", "group", "hops").toDF("url", "host", "depth")
