@@ -4,16 +4,18 @@ from argparse import Namespace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlsieve.cli.common import add_command, positive
+from crawlsieve.functions.text import without_prefix
 from crawlsieve.jobs.download import PageDownload
 from crawlsieve.jobs.repack import MAX_FILE_BYTES, repack
 from crawlsieve.operators.selection import fetched_pages, newest_per_digest, to_records
 from crawlsieve.operators.transfers import plan_ranges
 from crawlsieve.schemas import WAT_RECORDS
 from crawlsieve.sources.archive_files import list_archives
-from crawlsieve.sources.cdx_json import load_cdx_json, read_cdx_json
-from crawlsieve.sources.classic_cdx import load_classic_cdx
+from crawlsieve.sources.cdx_json import COLUMNS, load_cdx_json, read_cdx_json
+from crawlsieve.sources.classic_cdx import load_classic_cdx, parse_classic_cdx
 from crawlsieve.sources.index import read_index
 from crawlsieve.sources.tables import write_table
 from crawlsieve.sources.text_files import read_lines, read_numbered_lines
@@ -51,6 +53,10 @@ def add_commands(commands) -> None:
     pack = add_command(commands, "repack", _repack, "export", "archives", "output")
     pack.add_argument("--max-file-bytes", type=positive, default=MAX_FILE_BYTES)
 
+    for command in (plan, download, pack):
+        formats = ("cdx-json", "classic-cdx")
+        command.add_argument("--export-format", choices=formats, default=formats[0])
+
     archives = add_command(commands, "load-archives", _load_archives, "archives", "output")
     archives.add_argument("format", choices=_ARCHIVE_LOADERS)
 
@@ -60,7 +66,14 @@ def add_commands(commands) -> None:
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     """One record per digest, also if the folder mixes the files of several runs."""
-    return newest_per_digest(read_cdx_json(spark, args.export).dropna(subset="digest"))
+    if args.export_format == "classic-cdx":
+        records = parse_classic_cdx(read_lines(spark, args.export))
+        absent = {name: F.lit(None).cast("string") for name in set(COLUMNS) - set(records.columns)}
+        records = records.withColumns(absent).select(*COLUMNS)
+    else:
+        digest = without_prefix(F.col("digest"), "sha1:")
+        records = read_cdx_json(spark, args.export).withColumn("digest", digest)
+    return newest_per_digest(records.dropna(subset="digest"))
 
 
 def _plan(spark: SparkSession, args: Namespace) -> dict:

@@ -1,9 +1,11 @@
 """Downloading just the pages of an export."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from crawlsieve.functions.digests import content_digest
 from crawlsieve.operators.selection import newest_first, rank_by_digest
@@ -30,6 +32,8 @@ _SCHEMA = struct(
     outcome=TEXT,
     body=BYTES,
     body_bytes=LONG,
+    source_url=TEXT,
+    from_copy=BooleanType(),
     attempt=TEXT,
     **{SECTION: TEXT},
 )
@@ -54,14 +58,20 @@ class PageDownload:
         if self._attempts():
             pending = pending.join(self.pages().select("digest"), "digest", "left_anti")
         for number, share in enumerate(_split_by_file(pending, installments), 1):
-            attempt = storage.join(self._folder, f"attempt={storage.unique_name()}")
-            write_screened(_fetch_checked(share, archive_folder), F.col("outcome") != OK, attempt)
-            _log.info("stored installment %d of %d in %s", number, installments, attempt)
+            fetched = _fetch_checked(share, archive_folder).withColumn("source_url", F.col("url"))
+            self._store(fetched, from_copy=False)
+            _log.info("stored installment %d of %d in %s", number, installments, self._folder)
 
     def retry_from_copies(self, records: DataFrame, archive_folder: str) -> None:
-        """Fetch each failed digest from the newest of these other records that has it intact."""
-        copies = KeySet(self.failures().select("digest")).keep(records)
-        self.fetch(newest_intact_copies(copies, archive_folder), archive_folder)
+        """Fetch each failed digest from the newest of these other records that has it intact.
+
+        Such a page keeps its own ``url``. It is marked ``from_copy``, and its ``source_url`` and
+        location are those of the copy.
+        """
+        failed = materialize(self.failures().select("digest", "url"))
+        copies = newest_intact_copies(KeySet(failed.select("digest")).keep(records), archive_folder)
+        found = copies.withColumnRenamed("url", "source_url").join(failed, "digest")
+        self._store(found, from_copy=True)
 
     def pages(self) -> DataFrame:
         """The pages stored by all attempts."""
@@ -79,6 +89,11 @@ class PageDownload:
         """The pages and the failures together."""
         return self.pages().unionByName(self.failures())
 
+    def _store(self, fetched: DataFrame, from_copy: bool) -> None:
+        attempt = storage.join(self._folder, f"attempt={storage.unique_name()}")
+        marked = fetched.withColumn("from_copy", F.lit(from_copy))
+        write_screened(marked, F.col("outcome") != OK, attempt)
+
     def _attempts(self) -> int:
         return len(storage.child_names(self._spark, self._folder))
 
@@ -88,25 +103,26 @@ class PageDownload:
 
 
 def newest_intact_copies(records: DataFrame, archive_folder: str) -> DataFrame:
-    """Per digest, the newest record whose bytes are in the folder and really have that digest.
+    """Per digest, the newest record whose ``body`` in the folder really has that digest.
 
-    Copies are tried in ever larger lots. A digest with a million copies thus costs a few reads if
-    an early one is intact, and only a few passes if none is.
+    Copies are tried in ever larger lots, and none twice. A digest with a million copies thus costs
+    one read if the newest is intact, and only a few passes if none is.
     """
     located = records.select(*_REQUEST, "fetch_time").dropna(subset=LOCATION)
     places = materialize(first_per_key(located, ["digest", *LOCATION], newest_first()))
     untried, count = materialize_counted(rank_by_digest(places).select(*_REQUEST, "rn"))
-    found, up_to = untried.limit(0), _WIDENING
-    while count:
+    found, up_to = [], 1
+    while count or not found:
         fetched = _fetch_checked(untried.where(F.col("rn") <= up_to), archive_folder)
-        intact = fetched.where(F.col("outcome") == OK).select(*untried.columns)
+        intact = fetched.where(F.col("outcome") == OK)
         newest = materialize(first_per_key(intact, ["digest"], ["rn"]))
         later = untried.where(F.col("rn") > up_to)
         untried, count = materialize_counted(
             salted_join(later, newest.select("digest"), ["digest"], "left_anti", at_most=count)
         )
-        found, up_to = found.unionByName(newest), up_to * _WIDENING
-    return found.drop("rn")
+        found.append(newest)
+        up_to *= _WIDENING
+    return reduce(DataFrame.unionByName, found).drop("rn")
 
 
 def _split_by_file(requests: DataFrame, shares: int) -> list[DataFrame]:

@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 from crawlsieve.schemas import LONG, TEXT, struct
 from crawlsieve.sources import storage
 from crawlsieve.sources.archive_files import ArchiveFolder, map_rows
-from crawlsieve.sources.cdx_json import write_cdx_json
+from crawlsieve.sources.cdx_json import cdx_line
 from crawlsieve.sources.ranges import fetch_members, read_members, spread_requests
 from crawlsieve.sources.tables import Screened, write_screened
+from crawlsieve.sources.text_files import write_gzip_lines
 
 MAX_FILE_BYTES = 2**30
 
@@ -23,8 +24,9 @@ def repack(
 ) -> Screened:
     """Copy each record's gzip member, unchanged, into new files under ``<folder>/archives``.
 
-    ``<folder>/cdx`` indexes the new files. ``<folder>/ledger`` keeps what is returned: the copied
-    records with ``new_filename`` and ``new_offset``, and the others with their ``error``.
+    ``<folder>/cdx`` has a line for every copy, with empty strings for a missing key or time.
+    ``<folder>/ledger`` keeps what is returned: the copied records with ``new_filename`` and
+    ``new_offset``, and the others with their ``error``.
 
     A task writes what it reads, so no page is shuffled, and a task that runs again writes the same
     files again. Only a member that is itself over the size limit makes a file exceed it.
@@ -39,7 +41,7 @@ def repack(
         StructType([*records.schema, *struct(new_filename=TEXT, new_offset=LONG, error=TEXT)]),
     )
     copied, failed = write_screened(placed, F.isnotnull("error"), storage.join(folder, "ledger"))
-    write_cdx_json(_relocated(copied), storage.join(folder, "cdx"))
+    write_gzip_lines(_relocated(copied).select(cdx_line()), storage.join(folder, "cdx"))
     return Screened(copied.drop("error"), failed.drop("new_filename", "new_offset"))
 
 

@@ -74,7 +74,9 @@ def page_download_fallbacks(
     download.fetch(inputs.winners(spark, data_dir, crawl), folder)
     pages = to_records(fetched_pages(read_table(spark, data_dir, "captures")))
     download.retry_from_copies(_filenames(spark, data_dir).keep(pages), folder)
-    return download.outcomes().select("digest", "url", *LOCATION, "outcome", "body_bytes")
+    return download.outcomes().select(
+        "digest", "url", *LOCATION, "outcome", "body_bytes", "source_url", "from_copy"
+    )
 
 
 def warc_repack(

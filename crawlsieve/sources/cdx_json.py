@@ -41,12 +41,11 @@ def is_writable() -> Column:
 
 
 def cdx_line() -> Column:
-    """A writable record as a line. Missing optional fields become empty strings."""
+    """A record as a line. Missing fields become empty strings."""
 
     def as_text(name: str) -> Column:
-        if name == "fetch_time":
-            return cdx_timestamp(F.col(name))
-        return F.coalesce(name, F.lit("")) if name in _OPTIONAL else F.col(name).cast("string")
+        text = cdx_timestamp(F.col(name)) if name == "fetch_time" else F.col(name).cast("string")
+        return F.coalesce(text, F.lit(""))
 
     return F.to_json(F.struct(*(as_text(name).alias(key) for key, name in COLUMN_OF_KEY.items())))
 

@@ -252,7 +252,8 @@ def page_download_fallbacks(data_dir: str):
         row = next((row for row in candidates if download(files, row)[0] == "ok"), winner)
         outcome, body = download(files, row)
         place = [row[name] for name in LOCATION]
-        yield row["digest"], row["url"], *place, outcome, None if body is None else len(body)
+        size, source = None if body is None else len(body), (row["url"], row is not winner)
+        yield winner["digest"], winner["url"], *place, outcome, size, *source
 
 
 def wet_texts(data_dir: str):

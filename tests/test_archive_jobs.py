@@ -180,6 +180,38 @@ def test_an_intact_copy_is_found_behind_any_number_of_broken_ones(spark, tmp_pat
     assert_same_rows(found.select("digest", "url"), [(page["content_digest"], page["url"])])
 
 
+def test_a_page_taken_from_a_copy_keeps_its_own_url(spark, tmp_path):
+    content, (page,) = indexed_file("copy.gz", BODIES[:1])
+    (tmp_path / "copy.gz").write_bytes(content)
+    lost, copy = (
+        to_records(frame(spark, [page | change], CAPTURES))
+        for change in ({"warc_filename": "lost.gz"}, {"url": "https://mirror.test/"})
+    )
+    download = PageDownload(spark, str(tmp_path / "pages"))
+    download.fetch(lost, str(tmp_path))
+    download.retry_from_copies(copy, str(tmp_path))
+    assert_same_rows(
+        download.outcomes().select("url", "source_url", "from_copy", "filename", "body"),
+        [(page["url"], "https://mirror.test/", True, "copy.gz", BODIES[0])],
+    )
+
+
+def test_a_repacked_page_without_key_or_time_is_indexed_too(spark, tmp_path):
+    content, (page,) = indexed_file("source.gz", BODIES[:1])
+    (tmp_path / "source.gz").write_bytes(content)
+    records = to_records(frame(spark, [page | {"url_surtkey": None, "fetch_time": None}], CAPTURES))
+    repack(records, str(tmp_path), f"{tmp_path}/repacked")
+    indexed = read_cdx_json(spark, f"{tmp_path}/repacked/cdx").select("url", "urlkey", "fetch_time")
+    assert_same_rows(indexed, [(page["url"], "", None)])
+
+
+def test_a_header_line_of_any_length_is_read():
+    url = "x" * 17 * 1024**2
+    record = f"WARC/1.0\r\nWARC-Target-URI: {url}\r\nContent-Length: 2\r\n\r\nok".encode()
+    fields, block = framing.read_record(io.BytesIO(record))
+    assert (len(fields["url"]), block) == (len(url), b"ok")
+
+
 def test_repacked_pages_can_be_downloaded_through_their_new_index(spark, tmp_path):
     content, rows = indexed_file("source.gz", BODIES)
     (tmp_path / "source.gz").write_bytes(content)
