@@ -58,7 +58,7 @@ class LatestCaptures:
         return True
 
     def compact(self) -> None:
-        """Rewrite the table in one piece. Do so after a run of merges, to make reading cheap."""
+        """Rewrite the table in one piece. That pays before it is read many times."""
         self._table.compact()
 
     def merged_crawls(self) -> list[str]:

@@ -1,16 +1,17 @@
 """Filtering a very large table by a set of keys, without shuffling it if that can be avoided."""
 
 from collections.abc import Sequence
+from contextvars import copy_context
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crawlsieve.functions.sizes import sum_or_zero
 from crawlsieve.scaling import limits
 from crawlsieve.scaling.bloom import BloomFilter, blocks_for
 from crawlsieve.scaling.joins import salted_join
-from crawlsieve.scaling.scratch import materialize
+from crawlsieve.scaling.scratch import materialize, materialize_measured
 
 # A broadcast hash table holds a key's bytes twice, as key and as row, and spends this much on top.
 _ENTRY_OVERHEAD_BYTES = 96
@@ -33,6 +34,21 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         self.keys = keys
         self._spark = keys.sparkSession
+        # What is stored on first use has to last as long as the set, not just as long as that use.
+        self._home = copy_context()
+
+    @classmethod
+    def stored(cls, keys: DataFrame) -> "KeySet":
+        """The set of keys that are costly to compute: stored and measured in a single pass."""
+        distinct, size = materialize_measured(keys.distinct(), **_measures(keys))
+        key_set = cls(distinct)
+        key_set._size, key_set._distinct = Row(**size), distinct
+        return key_set
+
+    @property
+    def memory(self) -> int:
+        """The bytes that the keys take when broadcast."""
+        return self._size.memory
 
     @property
     def is_empty(self) -> bool:
@@ -42,13 +58,13 @@ class KeySet:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the keys are within the broadcast limit."""
-        return self._size.memory <= limits.broadcast_bytes(self._spark)
+        return self.memory <= limits.broadcast_bytes(self._spark)
 
     def keep(self, rows: DataFrame, *on: str) -> DataFrame:
         """The rows whose columns ``on``, by default those named like the keys, hold a key."""
         keys = self.keys.toDF(*on) if on else self.keys
         if not self.fits_broadcast:
-            kept = self._keep_by_many_keys(rows, keys.distinct())
+            kept = self._keep_by_many_keys(rows, self._distinct.toDF(*keys.columns))
         elif self._fits_literals():
             kept = rows.where(F.col(keys.columns[0]).isin(self._literals))
         else:
@@ -61,9 +77,15 @@ class KeySet:
 
     @cached_property
     def _size(self) -> Row:
-        text = F.concat_ws("", *(F.col(name).cast("string") for name in self.keys.columns))
-        memory = sum_or_zero(2 * F.octet_length(text) + _ENTRY_OVERHEAD_BYTES)
-        return self.keys.agg(F.count("*").alias("entries"), memory.alias("memory")).first()
+        measures = (total.alias(name) for name, total in _measures(self.keys).items())
+        return self.keys.agg(*measures).first()
+
+    @cached_property
+    def _distinct(self) -> DataFrame:
+        return self._store(self.keys.distinct())
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        return self._home.copy().run(materialize, rows)
 
     def _fits_literals(self) -> bool:
         is_text = [kind for _, kind in self.keys.dtypes] == ["string"]
@@ -78,8 +100,8 @@ class KeySet:
         most_blocks = limits.broadcast_bytes(self._spark) // _BLOOM_BLOCK_BYTES
         if most_blocks < 1:
             return None
-        built = BloomFilter.of(self.keys, min(blocks_for(self._size.entries), most_blocks))
-        return BloomFilter(F.broadcast(materialize(built.table)), built.blocks)
+        built = BloomFilter.of(self._distinct, min(blocks_for(self._size.entries), most_blocks))
+        return BloomFilter(F.broadcast(self._store(built.table)), built.blocks)
 
     def _likely(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         if self._bloom_filter is None:
@@ -95,3 +117,9 @@ class KeySet:
             if KeySet(strays).fits_broadcast:
                 return likely.join(F.broadcast(strays), on, "left_anti")
         return salted_join(likely, keys, on, "left_semi")
+
+
+def _measures(keys: DataFrame) -> dict[str, Column]:
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns))
+    memory = sum_or_zero(2 * F.octet_length(text) + _ENTRY_OVERHEAD_BYTES)
+    return {"entries": F.count("*"), "memory": memory}

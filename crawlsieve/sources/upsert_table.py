@@ -1,11 +1,17 @@
 """Upserts on plain Parquet that a stop cannot leave half done."""
 
+import math
+import time
+from collections import defaultdict
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlsieve.errors import MissingInputError
+from crawlsieve.scaling.scratch import write_measured
 from crawlsieve.sources import storage
 
 
@@ -17,8 +23,9 @@ class UpsertTable:
 
     ``merge`` reduces rows to one per key, and must give the same result in whatever order and
     however often it meets a row. Changes are stored beside the table and merged on reading, so an
-    upsert costs no more than its own rows. They are folded in by ``compact``, or once ``max_parts``
-    folders have piled up.
+    upsert costs no more than its own rows. Once ``parts_per_tier`` parts of like size have piled
+    up, just those are folded into one. So a row is rewritten only logarithmically often, and small
+    upserts leave the large parts alone.
     """
 
     def __init__(
@@ -26,12 +33,14 @@ class UpsertTable:
         spark: SparkSession,
         folder: str,
         merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 8,
+        parts_per_tier: int = 8,
     ):
         self._spark = spark
         self._folder = folder
         self._merge = merge
-        self._max_parts = max_parts
+        self._parts_per_tier = parts_per_tier
+        # When each part that this object wrote was superseded; infinite while it is in use.
+        self._superseded_at: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
@@ -51,17 +60,26 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Merge rows into the table, and record ``label`` in the same step."""
-        current = self._current()
-        kept = current["parts"]
-        if len(kept) >= self._max_parts:
-            rows, kept = rows.unionByName(self._read_parts(current)), []
-        self._commit(current, kept, self._merge(rows), [] if label is None else [label])
+        current = self._commit(self._current(), [], rows, [] if label is None else [label])
+        while alike := self._full_tier(current):
+            current = self._fold(current, alike)
 
     def compact(self) -> None:
         """Fold all parts into one, so that reading is a plain scan."""
         current = self._current()
         if len(current["parts"]) > 1:
-            self._commit(current, [], self._merge(self._read_parts(current)), [])
+            self._fold(current, current["parts"])
+
+    def expire(self, grace: timedelta = timedelta(days=1)) -> None:
+        """Remove the parts that this object wrote and folded away longer ago than any read lasts.
+
+        Those of earlier runs stay among the ``unused_parts``.
+        """
+        latest = time.monotonic() - grace.total_seconds()
+        for part in [part for part, at in self._superseded_at.items() if at <= latest]:
+            system, location = storage.hadoop_path(self._spark, self._part_folder(part))
+            system.delete(location, True)
+            del self._superseded_at[part]
 
     def unused_parts(self) -> list[str]:
         """Folders of earlier versions and stopped upserts, for the table's owner to expire."""
@@ -69,18 +87,38 @@ class UpsertTable:
         names = storage.child_names(self._spark, parts)
         return [storage.join(parts, name) for name in names if name not in current]
 
-    def _commit(self, current: dict, kept: list[str], rows: DataFrame, labels: list[str]) -> None:
-        """Write the rows as a new part, and then the version made of it and the ``kept`` parts."""
-        part, version = storage.unique_name(), current["version"] + 1
-        rows.write.parquet(storage.join(self._folder, "parts", part))
+    def _full_tier(self, note: dict) -> list[str]:
+        """Parts whose sizes are of one order of magnitude, if there are enough to fold."""
+        tiers, fanout = defaultdict(list), self._parts_per_tier
+        for part in note["parts"]:
+            tiers[int(math.log(note["rows"].get(part) or 1, fanout))].append(part)
+        return next((parts for parts in tiers.values() if len(parts) >= fanout), [])
+
+    def _fold(self, current: dict, parts: list[str]) -> dict:
+        return self._commit(current, parts, self._read_parts(current | {"parts": parts}), [])
+
+    def _commit(self, current: dict, folded: list[str], rows: DataFrame, labels: list[str]) -> dict:
+        """Write the rows as a new part, and then the version in which it replaces ``folded``."""
+        part, version, merged = storage.unique_name(), current["version"] + 1, self._merge(rows)
+        folder = self._part_folder(part)
+        written = write_measured(merged, lambda new: new.write.parquet(folder), rows=F.count("*"))
+        parts = [name for name in [*current["parts"], part] if name not in folded]
+        sizes = current.get("rows", {}) | {part: written["rows"]}
         note = {
             "version": version,
-            "parts": [*kept, part],
+            "parts": parts,
+            "rows": {name: sizes.get(name) for name in parts},
             "labels": current["labels"] + labels,
-            "schema": rows.schema.jsonValue(),
+            "schema": merged.schema.jsonValue(),
         }
         path = storage.join(self._folder, "versions", f"{version:010d}.json")
         storage.write_note(self._spark, path, note)
+        own = self._superseded_at.keys() & set(folded)
+        self._superseded_at |= dict.fromkeys(own, time.monotonic()) | {part: math.inf}
+        return note
+
+    def _part_folder(self, part: str) -> str:
+        return storage.join(self._folder, "parts", part)
 
     def _current(self) -> dict:
         versions = storage.join(self._folder, "versions")
@@ -90,5 +128,5 @@ class UpsertTable:
         return storage.read_note(self._spark, storage.join(versions, names[-1]))
 
     def _read_parts(self, note: dict) -> DataFrame:
-        folders = [storage.join(self._folder, "parts", part) for part in note["parts"]]
+        folders = map(self._part_folder, note["parts"])
         return self._spark.read.schema(StructType.fromJson(note["schema"])).parquet(*folders)

@@ -5,11 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from crawlsieve.scaling.scratch import scratch_scope
 from crawlsieve.session import temporary_settings
 from crawlsieve.sources import storage
-
-# An upserted table is rewritten once this many batches have been stored beside it.
-PARTS_BEFORE_REWRITE = 16
+from crawlsieve.sources.upsert_table import UpsertTable
 
 # State that grows with the data has to live on disk, not on the executors' heaps.
 _STATE_ON_DISK = {
@@ -61,3 +60,28 @@ class StreamJob(ABC):
     def catch_up(self, state_partitions: int | None = None) -> None:
         """Take in the files that have arrived, then stop."""
         self.start(state_partitions=state_partitions).awaitTermination()
+
+
+class UpsertingJob(StreamJob):
+    """A stream whose only state is an upserted table, so that a replayed batch changes nothing.
+
+    A batch leaves no scratch behind, and the parts that the run has folded away go after a day.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._table = UpsertTable(spark, self.table_folder, self._merge)
+
+    @staticmethod
+    @abstractmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        """The rows reduced to one per key."""
+
+    @abstractmethod
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What a batch adds to the table."""
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self._table.upsert(self._changes(batch, batch_id))
+        self._table.expire()

@@ -14,12 +14,13 @@ from crawlsieve.operators.selection import (
     to_records,
 )
 from crawlsieve.scaling.key_sets import KeySet
-from crawlsieve.scaling.windows import first_per_key
-from crawlsieve.sources.upsert_table import UpsertTable
-from crawlsieve.streaming.base import PARTS_BEFORE_REWRITE, StreamJob
+from crawlsieve.streaming.base import UpsertingJob
+from crawlsieve.streaming.inbox import with_origin, without_rereads
 
+_HOUR_MICROS = 3_600 * 10**6
 
-class LatestPerDigest(StreamJob):
+
+class LatestPerDigest(UpsertingJob):
     """The winners of each crawl so far.
 
     The table is the only state. The newest capture wins however often and in whatever order rows
@@ -33,7 +34,6 @@ class LatestPerDigest(StreamJob):
         self._captures = captures
         self._domains = domains
         self._wanted = wanted
-        self._table = UpsertTable(self.spark, self.table_folder, self._merge, PARTS_BEFORE_REWRITE)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -41,15 +41,15 @@ class LatestPerDigest(StreamJob):
     def _writer(self) -> DataStreamWriter:
         return self._captures.writeStream.foreachBatch(self._store)
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(select_records(batch, self._domains, self._wanted))
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return select_records(batch, self._domains, self._wanted)
 
     @staticmethod
     def _merge(records: DataFrame) -> DataFrame:
         return newest_per_digest(records, within=["crawl"])
 
 
-class DomainCoverage(StreamJob):
+class DomainCoverage(UpsertingJob):
     """When each listed domain was first and last captured, and how it answered last.
 
     Every stored column is a minimum, a maximum or a set, so repeats and replays change nothing.
@@ -59,7 +59,6 @@ class DomainCoverage(StreamJob):
         super().__init__(captures.sparkSession, folder)
         self._captures = captures
         self._domains = domains
-        self._table = UpsertTable(self.spark, self.table_folder, self._merge, PARTS_BEFORE_REWRITE)
 
     def read(self) -> DataFrame:
         return self._table.read().select(
@@ -83,8 +82,8 @@ class DomainCoverage(StreamJob):
         )
         return sightings.writeStream.foreachBatch(self._store)
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(self._domains.keep(batch))
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self._domains.keep(batch)
 
     @staticmethod
     def _merge(sightings: DataFrame) -> DataFrame:
@@ -99,37 +98,44 @@ class DomainCoverage(StreamJob):
         )
 
 
-class HourlyFetches(StreamJob):
+class HourlyFetches(UpsertingJob):
     """Fetch volume and failures per crawl and UTC hour.
 
-    Counts must not be added twice, so Spark's state store keeps them: one row per hour of
-    crawling. Each batch stores the new totals of the hours that it touched.
+    Counts must not be added twice, so each batch's are stored under its number and summed on
+    reading, and rows that Spark reads again within a batch are dropped. The captures must come
+    from files.
     """
 
     def __init__(self, captures: DataFrame, folder: str):
         super().__init__(captures.sparkSession, folder)
         self._captures = captures
-        self._table = UpsertTable(self.spark, self.table_folder, self._merge, PARTS_BEFORE_REWRITE)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+        counts, hour = self._table.read().drop("batch_id"), ("crawl", "window_start")
+        totals = (F.sum(name).alias(name) for name in counts.columns if name not in hour)
+        return counts.groupBy(*hour).agg(*totals)
 
     def _writer(self) -> DataStreamWriter:
-        status = F.col("fetch_status")
-        hours = self._captures.groupBy("crawl", F.window("fetch_time", "1 hour")).agg(
-            F.count("*").alias("captures"),
-            F.count_if(status == 200).alias("ok"),
-            F.count_if(status.isin(*REDIRECT_STATUSES)).alias("redirects"),
-            F.count_if(status >= 400).alias("failures"),
-            total_bytes(F.col("warc_record_length")).alias("record_bytes"),
+        read = ("origin", "crawl", "fetch_time", "fetch_status", "warc_record_length")
+        timed = with_origin(self._captures).where(F.isnotnull("fetch_time")).select(*read)
+        return timed.writeStream.foreachBatch(self._store)
+
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        status, micros = F.col("fetch_status"), F.unix_micros("fetch_time")
+        hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_MICROS)))
+        return (
+            without_rereads(batch)
+            .groupBy("crawl", hour.alias("window_start"))
+            .agg(
+                F.count("*").alias("captures"),
+                F.count_if(status == 200).alias("ok"),
+                F.count_if(status.isin(*REDIRECT_STATUSES)).alias("redirects"),
+                F.count_if(status >= 400).alias("failures"),
+                total_bytes(F.col("warc_record_length")).alias("record_bytes"),
+            )
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        hours = hours.withColumn("window", F.col("window.start"))
-        hours = hours.withColumnRenamed("window", "window_start")
-        return hours.writeStream.outputMode("update").foreachBatch(self._store)
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     @staticmethod
-    def _merge(hours: DataFrame) -> DataFrame:
-        return first_per_key(hours, ["crawl", "window_start"], [F.desc("batch_id")])
+    def _merge(counts: DataFrame) -> DataFrame:
+        return counts.dropDuplicates(["crawl", "window_start", "batch_id"])

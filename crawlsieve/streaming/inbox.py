@@ -1,15 +1,18 @@
 """Folders into which files arrive."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from crawlsieve.functions.text import percent_decoded
 from crawlsieve.sources import text_files
 
 # Bounds the size of a batch, also when a stream starts on a long backlog.
 FILES_PER_BATCH = 1_000
-# Spark reads a batch of several files more than once if a name has one of these characters. Such
-# files have to be taken one per batch wherever repeated rows would count.
+# Spark reads a batch of several files more than once if a name has one of these characters.
 GLOB_CHARACTERS = frozenset("*?[]{}\\")
 # By default Spark passes over a file that was last modified a week before the newest one it has
 # seen. Copies of old crawls often keep their dates, and they count like any other.
@@ -35,6 +38,18 @@ def watch_lines(
     return lines.select(text_files.source_path().alias("object_key"), "line")
 
 
+def with_origin(stream: DataFrame) -> DataFrame:
+    """Add to a watched table each row's ``origin``: its file and its place there."""
+    return stream.withColumn("origin", F.struct("_metadata.file_path", "_metadata.row_index"))
+
+
+def without_rereads(batch: DataFrame) -> DataFrame:
+    """Each ``origin`` once. Only a batch with a glob character in a path is shuffled for that."""
+    has_glob = percent_decoded(F.col("file_path")).rlike("|".join(map(re.escape, GLOB_CHARACTERS)))
+    is_reread = batch.select("origin.file_path").distinct().agg(F.bool_or(has_glob)).first()[0]
+    return batch.dropDuplicates(["origin"]) if is_reread else batch
+
+
 def _reader(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE

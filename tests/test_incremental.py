@@ -1,5 +1,7 @@
 """Tables that grow by crawl or by list."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -69,12 +71,26 @@ def test_an_extended_export_equals_a_full_run(spark, tmp_path):
         GrowingExport(spark, str(tmp_path), "ANOTHER-CRAWL")
 
 
-def test_small_upserts_pile_up_and_are_then_folded_in(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), lambda rows: rows.distinct(), max_parts=2)
-    for count, unused in [(1, 0), (2, 0), (3, 2)]:
+def test_small_upserts_are_folded_among_themselves_and_leave_a_large_part_alone(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), DataFrame.distinct, parts_per_tier=2)
+    table.upsert(spark.range(-1_000, 1))
+    (large,) = (tmp_path / "parts").iterdir()
+    for count, unused in [(1, 0), (2, 2), (3, 4), (4, 4)]:
         table.upsert(spark.range(count - 1, count + 1))
-        assert_same_rows(table.read(), spark.range(count + 1))
-        assert len(table.unused_parts()) == unused
+        assert_same_rows(table.read(), spark.range(-1_000, count + 1))
+        assert len(table.unused_parts()) == unused and str(large) not in table.unused_parts()
+
+
+def test_a_writer_expires_only_its_own_superseded_parts_and_only_after_the_grace(spark, tmp_path):
+    UpsertTable(spark, str(tmp_path), DataFrame.distinct).upsert(spark.range(1))
+    (earlier,) = (tmp_path / "parts").iterdir()
+    table = UpsertTable(spark, str(tmp_path), DataFrame.distinct, parts_per_tier=2)
+    table.upsert(spark.range(1, 2))
+    table.expire()
+    assert len(table.unused_parts()) == 2
+    table.expire(timedelta(0))
+    assert table.unused_parts() == [str(earlier)]
+    assert_same_rows(table.read(), spark.range(2))
 
 
 def test_compacting_changes_no_row_and_leaves_a_plain_scan(spark, tmp_path):

@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from crawlsieve.plans.inputs import CURRENT_CRAWL
+from crawlsieve.scaling import limits
 from crawlsieve.schemas import CAPTURES, WAT_RECORDS
+from crawlsieve.session import temporary_settings
 from crawlsieve.sources.index import write_index
 from crawlsieve.sources.upsert_table import UpsertTable
 from crawlsieve.streaming.captures import DomainCoverage, HourlyFetches, LatestPerDigest
@@ -19,6 +21,7 @@ from crawlsieve.streaming.metadata_pairs import MetadataPairs
 from crawlsieve.streaming.replay import StoredFiles, replay
 from tests.support.build import arrow_table, at, capture, cdx_line, frame, listing, wat_record
 from tests.support.compare import assert_same_rows
+from tests.support.spark import scratch_names
 
 
 def arrive(inbox: Path, rows: list, schema=CAPTURES) -> None:
@@ -127,3 +130,26 @@ def test_files_with_glob_characters_in_their_names_are_replayed_once(spark, tmp_
         pq.write_table(arrow_table([capture()], CAPTURES), tmp_path / f"part [{number}].parquet")
     hours = replay(HourlyFetches, StoredFiles(spark, str(tmp_path), CAPTURES))
     assert_same_rows(hours.select("captures"), [(4,)])
+
+
+def test_a_glob_character_in_one_name_does_not_multiply_the_batch(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in ("a[1]", "b", "c"):
+        pq.write_table(arrow_table([capture()] * 2, CAPTURES), tmp_path / f"inbox/{name}.parquet")
+    hours = HourlyFetches(watch_table(spark, f"{tmp_path}/inbox", CAPTURES), f"{tmp_path}/job")
+    hours.catch_up()
+    assert_same_rows(hours.read().select("captures", "record_bytes"), [(6, 3_600)])
+
+
+def test_a_long_list_is_stored_once_and_batches_leave_no_scratch(spark, tmp_path):
+    for number in range(3):
+        arrive(tmp_path / "inbox", [capture(str(number), f"site{number}.test")])
+    before = scratch_names(spark)
+    with temporary_settings(spark, {limits.BROADCAST_BYTES: "1000"}):
+        domains = listing(spark, *(f"site{number}.test" for number in range(50)))
+        stream = watch_table(spark, f"{tmp_path}/inbox", CAPTURES, files_per_batch=1)
+        winners = LatestPerDigest(stream, domains, f"{tmp_path}/job")
+        winners.catch_up()
+    assert_same_rows(winners.read().select("digest"), zip("012"))
+    # What stays is the list and its Bloom filter.
+    assert len(scratch_names(spark) - before) == 2
