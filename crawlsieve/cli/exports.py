@@ -47,19 +47,16 @@ def add_commands(commands) -> None:
     _add_export_options(batched)
     batched.add_argument("--batch-size", type=positive, default=BatchedExport.batch_size)
     batched.add_argument(
-        "--batches-per-pass",
-        type=positive,
-        default=BatchedExport.batches_per_pass,
-        help="how many batches share one scan of the index",
+        "--batches-per-pass", type=positive, help="the most batches to share a scan of the index"
     )
 
     catch_up = add_command(commands, "backfill", _backfill, *_LOCATIONS, "calendar")
     _add_export_options(catch_up, overwrite=False)
 
-    for growing in (
-        add_command(commands, "merge-crawls", _merge, "domains", "index", "output"),
-        add_command(commands, "extend", _extend, "domains", "index", "crawl", "output"),
-    ):
+    merge = add_command(commands, "merge-crawls", _merge, "domains", "index", "output")
+    merge.add_argument("--compact", action="store_true", help="rewrite the table in one piece")
+    extend = add_command(commands, "extend", _extend, "domains", "index", "crawl", "output")
+    for growing in (merge, extend):
         growing.add_argument("--results", help="a results folder to export the updated table to")
         _add_export_options(growing)
 
@@ -122,8 +119,9 @@ def _merge(spark: SparkSession, args: Namespace) -> dict:
     indexed = {crawl for crawl, subset in partitions if subset == wanted.subset}
     due = sorted(indexed - set(latest.merged_crawls()))
     for crawl in due:
-        latest.merge(load_crawl(spark, args.index, crawl, wanted), domains, crawl)
-    latest.compact()
+        latest.merge(load_crawl(spark, args.index, crawl, wanted).captures, domains, crawl)
+    if args.compact:
+        latest.compact()
     if args.results:
         publish(latest.read(), args.results, _ALL_CRAWLS, _options(args))
     return {"merged": due}
@@ -132,7 +130,7 @@ def _merge(spark: SparkSession, args: Namespace) -> dict:
 def _extend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add newly listed domains to a table of one crawl's winners, and count the changes."""
     wanted = capture_filter(args)
-    captures = load_crawl(spark, args.index, args.crawl, wanted)
+    captures = load_crawl(spark, args.index, args.crawl, wanted).captures
     export = GrowingExport(spark, args.output, args.crawl, wanted)
     changes = export.extend(captures, load_domains(spark, args.domains))
     if args.results:

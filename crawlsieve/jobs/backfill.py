@@ -42,7 +42,7 @@ def backfill(
     if ready:
         domains = load_domains(spark, locations.domains)
         for crawl in ready:
-            captures = load_crawl(spark, locations.index, crawl, wanted)
+            captures, size = load_crawl(spark, locations.index, crawl, wanted)
             winners = select_winners(captures, domains, wanted)
-            runs.append(publish(winners, locations.results, crawl, options))
+            runs.append(publish(winners, locations.results, crawl, options, input_bytes=size))
     return Backfill(runs, not_indexed=[crawl for crawl in due if crawl not in ready])

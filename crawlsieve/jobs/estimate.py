@@ -1,50 +1,43 @@
 """How much an export would read, found out before paying for it."""
 
-from collections.abc import Iterator
-
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsieve.functions.sizes import readable_size, sum_or_zero
 from crawlsieve.functions.text import percent_decoded
 from crawlsieve.operators.selection import INDEX_COLUMN
-from crawlsieve.schemas import LONG, TEXT, struct
-from crawlsieve.sources.archive_files import list_archives, map_rows, open_listed
+from crawlsieve.sources.index import PARTITION_COLUMNS, is_index, read_footers, read_index
 
-_CHUNKS = struct(filename=TEXT, column=TEXT, rows=LONG, bytes=LONG)
+_BYTES = ("stored_bytes", "scanned_bytes")
 
 
 def estimate_scans(spark: SparkSession, index: str) -> DataFrame:
-    """Per partition of the index, its size and the ``scanned_bytes`` of the columns exported.
+    """Per crawl and subset, its size and the ``scanned_bytes`` of the columns exported.
 
-    Only the Parquet footers are read, by the executors. A short list can skip row groups as well,
-    and then reads less than this.
+    Of a partitioned index only the Parquet footers are read. A flat table's bytes are shared out by
+    the number of rows, for which its two partition columns are read too. A short list can skip row
+    groups as well, and then reads less than this.
     """
-    files = list_archives(spark, index).where(F.col("filename").rlike("^crawl=[^/]+/subset=.+/"))
-    is_scanned = F.col("column").isin(*INDEX_COLUMN.values())
-    return (
-        map_rows(files, _column_chunks, _CHUNKS)
-        .groupBy(_partition_value("crawl"), _partition_value("subset"))
-        .agg(
-            F.count_distinct("filename").alias("files"),
-            sum_or_zero(F.when(F.col("column") == "url", F.col("rows"))).alias("captures"),
-            F.sum("bytes").alias("stored_bytes"),
-            sum_or_zero(F.when(is_scanned, F.col("bytes"))).alias("scanned_bytes"),
+    footers = read_footers(spark, index, INDEX_COLUMN.values())
+    sums = [sum_or_zero("rows").alias("captures"), *(sum_or_zero(n).alias(n) for n in _BYTES)]
+    if is_index(spark, index):
+        sizes = (
+            footers.where(F.col("filename").rlike("^crawl=[^/]+/subset=.+/"))
+            .groupBy(*map(_partition_value, PARTITION_COLUMNS))
+            .agg(F.count("*").alias("files"), *sums)
+        )
+    else:
+        whole = footers.agg(*sums).first()
+        share = F.col("captures") / max(whole.captures, 1)
+        sizes = (
+            read_index(spark, index)
+            .groupBy(*PARTITION_COLUMNS)
+            .agg(F.count_distinct("_metadata.file_path"), F.count("*"))
+            .toDF(*PARTITION_COLUMNS, "files", "captures")
+            .withColumns({name: F.round(share * whole[name]).cast("long") for name in _BYTES})
         )
-        .withColumn("scanned_size", readable_size(F.col("scanned_bytes")))
-    )
+    return sizes.withColumn("scanned_size", readable_size(F.col("scanned_bytes")))
 
 
 def _partition_value(name: str) -> Column:
     return percent_decoded(F.regexp_extract("filename", f"(?:^|/){name}=([^/]+)", 1)).alias(name)
-
-
-def _column_chunks(files: Iterator[dict]) -> Iterator[dict]:
-    for file in files:
-        with open_listed(file) as opened:
-            footer = pq.read_metadata(opened)
-        for group in map(footer.row_group, range(footer.num_row_groups)):
-            for chunk in map(group.column, range(group.num_columns)):
-                size = {"rows": group.num_rows, "bytes": chunk.total_compressed_size}
-                yield file | size | {"column": chunk.path_in_schema}

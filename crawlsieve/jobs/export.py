@@ -1,6 +1,7 @@
 """The export: from a domain list and one crawl to gzipped CDX JSON lines."""
 
 import logging
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -19,12 +20,16 @@ from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.sources import storage
 from crawlsieve.sources.cdx_json import FOLDER_SUFFIX, write_cdx_json
 from crawlsieve.sources.domain_lists import read_domain_folder
-from crawlsieve.sources.index import read_partition
+from crawlsieve.sources.index import Partition, read_partition
 from crawlsieve.sources.run_log import ExportRun, RunLog
 from crawlsieve.sources.text_files import RECORDS_PER_FILE
 
 _log = logging.getLogger(__name__)
 
+DEFAULT_CRAWL = "CRAWL-2025-30"
+# How run records name an export that leaves out what earlier ones delivered.
+UNSEEN_EXPORT = "cdx_unique_latest_unseen"
+
 
 def export_folder(results: str, crawl: str) -> str:
     """Where a crawl's export lies."""
@@ -60,13 +65,13 @@ DEFAULT_OPTIONS = ExportOptions()
 
 def load_domains(spark: SparkSession, folder: str) -> KeySet:
     """The domains of all lists in a folder, of which there must be at least one."""
-    domains = listed_domains(read_domain_folder(spark, folder))
+    domains = KeySet.stored(listed_domains(read_domain_folder(spark, folder)).keys)
     if domains.is_empty:
         raise EmptyListError(f"no usable domain in {folder}; upload a list first")
     return domains
 
 
-def load_crawl(spark: SparkSession, index: str, crawl: str, wanted: CaptureFilter) -> DataFrame:
+def load_crawl(spark: SparkSession, index: str, crawl: str, wanted: CaptureFilter) -> Partition:
     """The one index partition that an export of this crawl reads."""
     return read_partition(spark, index, crawl, wanted.subset, required=INDEX_COLUMN.values())
 
@@ -83,19 +88,30 @@ def export_crawl(
     Nothing is written unless the list, the partition and its columns are all there. Digests among
     the ``delivered`` records are left out, so that no content is downloaded twice.
     """
+    started = time.monotonic()
     domains = load_domains(spark, locations.domains)
-    captures = load_crawl(spark, locations.index, crawl, options.wanted)
-    winners = select_winners(captures, domains, options.wanted)
+    captures, input_bytes = load_crawl(spark, locations.index, crawl, options.wanted)
+    winners, export_type = select_winners(captures, domains, options.wanted), None
     if delivered is not None:
-        winners = without_digests(winners, delivered)
-    return publish(winners, locations.results, crawl, options)
+        winners, export_type = without_digests(winners, delivered), UNSEEN_EXPORT
+    return publish(winners, locations.results, crawl, options, export_type, started, input_bytes)
 
 
 def publish(
-    winners: DataFrame, results: str, crawl: str, options: ExportOptions = DEFAULT_OPTIONS
+    winners: DataFrame,
+    results: str,
+    crawl: str,
+    options: ExportOptions = DEFAULT_OPTIONS,
+    export_type: str | None = None,
+    started: float | None = None,
+    input_bytes: int | None = None,
 ) -> ExportRun:
-    """Write winners as a crawl's export and, once that has succeeded, record the run."""
-    spark = winners.sparkSession
+    """Write winners as a crawl's export and, once that has succeeded, record the run.
+
+    The run has the type of its filter unless another is given. Its time counts from ``started`` on
+    the monotonic clock, or else from now.
+    """
+    spark, started = winners.sparkSession, started or time.monotonic()
     runs, overwrite = RunLog(spark, results), options.overwrite
     if options.execution_id:
         last = runs.last_of(crawl)
@@ -106,8 +122,15 @@ def publish(
     location = export_folder(storage.qualified(spark, results), crawl)
     with storage.output_folder(spark, location, overwrite) as folder:
         counts = write_cdx_json(winners, folder, options.records_per_file)
-    execution_id = options.execution_id or str(uuid.uuid4())
-    run = ExportRun(execution_id, crawl, location, options.wanted.export_type, **counts)
+    run = ExportRun(
+        options.execution_id or str(uuid.uuid4()),
+        crawl,
+        location,
+        export_type or options.wanted.export_type,
+        **counts,
+        seconds=round(time.monotonic() - started, 3),
+        input_bytes=input_bytes,
+    )
     runs.record(run)
     _log.info("wrote %d records to %s and left out %d", run.records, location, run.left_out)
     return run

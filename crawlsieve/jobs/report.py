@@ -2,34 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlsieve.errors import MissingInputError
-from crawlsieve.jobs.export import export_folder
+from crawlsieve.jobs.export import DEFAULT_CRAWL, export_folder
 from crawlsieve.operators.store_audit import list_export_files, summarize_export
 from crawlsieve.sources import storage
 from crawlsieve.sources.run_log import RunLog, last_run
-from crawlsieve.sources.text_files import list_folder, read_lines
+from crawlsieve.sources.text_files import list_folder, list_objects, read_lines
 
 
 def locate_export(spark: SparkSession, results: str, crawl: str | None = None) -> str:
-    """The folder of this crawl's export or, without a crawl, of the export that finished last."""
-    if crawl:
-        return export_folder(results, crawl)
-    run = last_run(RunLog(spark, results).read())
-    if run is None:
-        raise MissingInputError(f"no export is recorded in {results}; name a crawl")
-    return run.output_location
-
-
-def report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row with a folder's data files, bytes and lines. A missing folder reports zeros."""
-    files = list_folder(spark, folder)
+    """The folder of this crawl's export, or else of the last export, or of the default crawl's."""
+    run = None if crawl else last_run(RunLog(spark, results).read())
+    return run.output_location if run else export_folder(results, crawl or DEFAULT_CRAWL)
+
+
+def report_folder(spark: SparkSession, folder: str, data_only: bool = False) -> DataFrame:
+    """One row with a folder's files, bytes and lines. A missing folder reports zeros.
+
+    Empty files, markers and the leftovers of stopped runs count as files unless ``data_only``.
+    """
+    files = (list_folder if data_only else list_objects)(spark, folder)
     lines = read_lines(spark, folder) if storage.exists(spark, folder) else files
     return summarize_export(files, lines, _prefix(spark, folder))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's data files in name order, with readable sizes and times."""
-    return list_export_files(list_folder(spark, folder), _prefix(spark, folder)).orderBy("position")
+    """All of a folder's files in name order, with readable sizes and times."""
+    files = list_objects(spark, folder)
+    return list_export_files(files, _prefix(spark, folder)).orderBy("position")
 
 
 def _prefix(spark: SparkSession, folder: str) -> str:

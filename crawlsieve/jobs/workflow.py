@@ -7,15 +7,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from crawlsieve.errors import EmptyListError, JobError
-from crawlsieve.jobs.export import (
-    DEFAULT_OPTIONS,
-    ExportOptions,
-    Locations,
-    export_crawl,
-    load_domains,
-)
+from crawlsieve.jobs.export import DEFAULT_OPTIONS, ExportOptions, Locations, export_crawl
 from crawlsieve.jobs.report import report_folder
-from crawlsieve.jobs.upload import upload_list
+from crawlsieve.jobs.upload import read_list_source, upload_list
+from crawlsieve.operators.domains import listed_domains
 from crawlsieve.sources import storage
 from crawlsieve.sources.run_log import RunLog, last_run
 
@@ -41,21 +36,27 @@ class ExportWorkflow:
 
         Once the list is uploaded, a start with another list source or filter is refused.
         """
-        folder = storage.join(self.locations.results, "_workflow", self.crawl)
         later_stages = STAGES[1 : STAGES.index(until) + 1]
-        result = storage.do_once(self.spark, storage.join(folder, "upload.json"), self._upload)
+        result = storage.do_once(self.spark, self._note("upload"), self._upload)
         settings = {"source": self.source} | asdict(self.options.wanted)
-        execution_id = storage.pin_settings(self.spark, folder, settings)
+        execution_id = storage.pin_settings(self.spark, self._folder, settings)
         for stage, action in zip(later_stages, (self._export, self._check)):
-            note = storage.join(folder, f"{stage}.json")
-            result = storage.do_once(self.spark, note, partial(action, execution_id))
+            result = storage.do_once(self.spark, self._note(stage), partial(action, execution_id))
         return result
 
+    @property
+    def _folder(self) -> str:
+        return storage.join(self.locations.results, "_workflow", self.crawl)
+
+    def _note(self, stage: str) -> str:
+        return storage.join(self._folder, f"{stage}.json")
+
     def _upload(self) -> dict:
         upload = upload_list(self.spark, self.source, self.locations.domains, trim=True)
         if not upload.written:
             raise EmptyListError(f"no usable domain in {self.source}")
-        return asdict(upload)
+        listed = listed_domains(read_list_source(self.spark, self.source)).keys.distinct().count()
+        return asdict(upload) | {"listed_domains": listed}
 
     def _export(self, execution_id: str) -> dict:
         options = replace(self.options, execution_id=execution_id)
@@ -67,16 +68,15 @@ class ExportWorkflow:
         run = last_run(runs)
         if run is None:
             raise JobError(f"the record of the export is gone from {self.locations.results}")
-        found = report_folder(self.spark, run.output_location).first()
+        found = report_folder(self.spark, run.output_location, data_only=True).first()
         if run.records != found.records:
             raise JobError(
                 f"{run.output_location} holds {found.records} lines, but {run.records} were written"
             )
-        domains = load_domains(self.spark, self.locations.domains)
         return {
             "crawl_id": run.crawl_id,
             "export_type": run.export_type,
-            "listed_domains": domains.keys.distinct().count(),
+            "listed_domains": storage.read_note(self.spark, self._note("upload"))["listed_domains"],
             "left_out": run.left_out,
             "records": found.records,
             "recorded_runs": runs.count(),

@@ -15,7 +15,7 @@ from crawlsieve.scaling.scratch import materialize, scratch_path
 from crawlsieve.sources.catalog import IndexTable
 from crawlsieve.sources.classic_cdx import load_classic_cdx, read_classic_lines, write_classic_cdx
 from crawlsieve.sources.index import list_partitions, read_index, write_index
-from crawlsieve.sources.tables import read_table
+from crawlsieve.sources.tables import read_table, table_path
 
 LISTED_CAPTURES_BY_PARTITION = """
     SELECT crawl, subset, count(*) AS captures,
@@ -48,8 +48,8 @@ def index_partition_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_scan_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from file footers alone how many bytes an export of each partition would read."""
-    return estimate_scans(spark, inputs.index_root(spark, data_dir))
+    """Tell from file footers how many bytes an export of each partition would read."""
+    return estimate_scans(spark, table_path(data_dir, "captures"))
 
 
 def listed_domain_captures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsieve.jobs.export import Locations
+from crawlsieve.jobs.export import DEFAULT_CRAWL, Locations
 from crawlsieve.jobs.upload import upload_list
 from crawlsieve.operators.domains import listed_domains
 from crawlsieve.operators.selection import newest_per_digest, select_records
@@ -16,7 +16,7 @@ from crawlsieve.sources.index import is_index, write_index
 from crawlsieve.sources.tables import read_table, table_path
 from crawlsieve.sources.wat import read_metadata
 
-CURRENT_CRAWL = "CRAWL-2025-30"
+CURRENT_CRAWL = DEFAULT_CRAWL
 PREVIOUS_CRAWL = "CRAWL-2025-26"
 
 # The columns by which queries report a winner.

@@ -89,12 +89,14 @@ def map_rows(
     return rows.mapInArrow(run, schema)
 
 
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``filename`` and ``root`` of the files under a folder, as input for ``scan_archives``."""
-    storage.require(spark, folder, "folder")
-    root = storage.qualified(spark, folder)
+def list_archives(spark: SparkSession, path: str) -> DataFrame:
+    """``filename`` and ``root`` of a file, or of those under a folder, for ``scan_archives``."""
+    storage.require(spark, path, "folder")
+    root = path = storage.qualified(spark, path)
+    if storage.is_file(spark, path):
+        root = path.rpartition("/")[0]
     filename = F.substr("object_key", F.lit(len(root) + 2))
-    return list_folder(spark, root).select(filename.alias("filename"), F.lit(root).alias("root"))
+    return list_folder(spark, path).select(filename.alias("filename"), F.lit(root).alias("root"))
 
 
 def open_listed(file: dict) -> pa.NativeFile:

@@ -37,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at ``path`` is a file."""
+    system, location = hadoop_path(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Fail, naming the missing input, unless ``path`` exists."""
     if not exists(spark, path):
@@ -57,11 +63,30 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in a folder, without hidden ones; none if it is missing."""
+    return sorted(_visible_names(spark, folder))
+
+
+def has_children(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything that is not hidden."""
+    return any(_visible_names(spark, folder))
+
+
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     system, location = hadoop_path(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    if system.exists(location):
+        names = (status.getPath().getName() for status in system.listStatus(location))
+        yield from (name for name in names if not name.startswith(("_", ".")))
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, datetime]]:
+    """The path, size and time of every file under a folder, empty and hidden ones included."""
+    system, location = hadoop_path(spark, folder)
+    if system.exists(location):
+        files = system.listFiles(location, True)
+        while files.hasNext():
+            file = files.next()
+            modified = datetime.fromtimestamp(file.getModificationTime() / 1000, UTC)
+            yield file.getPath().toString(), file.getLen(), modified
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

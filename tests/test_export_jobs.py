@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from crawlsieve.errors import (
@@ -25,12 +26,16 @@ from crawlsieve.operators.selection import CaptureFilter
 from crawlsieve.plans.exports import export_workflow
 from crawlsieve.plans.exports_sql import WORKFLOW_COUNTS
 from crawlsieve.plans.inputs import CURRENT_CRAWL as CRAWL
-from crawlsieve.schemas import CAPTURES, CRAWLS
+from crawlsieve.scaling import limits
+from crawlsieve.schemas import CAPTURES, CRAWLS, DOMAIN_LIST
+from crawlsieve.session import temporary_settings
+from crawlsieve.sources.catalog import IndexTable
 from crawlsieve.sources.index import write_index
 from crawlsieve.sources.run_log import RunLog
-from tests.support.build import at, capture, frame
+from tests.support.build import arrow_table, at, capture, frame
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.files import exported_lines, snapshot
+from tests.support.spark import physical_plan
 
 SITES = [f"site{number}.test" for number in range(9)]
 WRITTEN = {"ODD", "SHARED", *SITES}
@@ -92,11 +97,43 @@ def test_an_export_is_written_recorded_and_reported(spark, locations):
     assert listed == [file.name for file in files]
 
 
-def test_a_missing_export_reports_zeros(spark, locations):
-    report = report_folder(spark, locate_export(spark, locations.results, CRAWL)).first()
+def test_a_run_records_its_cost_and_whether_it_is_partial(spark, locations):
+    delivered = frame(spark, [("ODD",)], "digest string")
+    run = export_crawl(spark, locations, CRAWL, delivered=delivered)
+    assert RunLog(spark, locations.results).last_of(CRAWL) == run
+    assert (run.export_type, run.records) == ("cdx_unique_latest_unseen", 10)
+    files = Path(locations.index, f"crawl={CRAWL}").rglob("*.parquet")
+    assert run.seconds > 0 and 0 < run.input_bytes < sum(file.stat().st_size for file in files)
+
+
+@pytest.mark.parametrize("crawl", [CRAWL, None])
+def test_a_missing_export_reports_zeros(spark, locations, crawl):
+    report = report_folder(spark, locate_export(spark, locations.results, crawl)).first()
+    assert report.output_location.endswith(f"{locations.results}/{CRAWL}-cdx-json/")
     assert report[1:] == (0, 0, 0.0, "0.00 B", "0.00 B", False, 0)
-    with pytest.raises(MissingInputError, match="no export is recorded"):
-        locate_export(spark, locations.results)
+
+
+def test_a_listing_shows_empty_files_and_leftovers(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    for name, content in {"a": "line\n", "empty": "", "_temporary/left": "over"}.items():
+        (tmp_path / name).write_text(content)
+    listed = list_files(spark, str(tmp_path)).select("name", "size_bytes")
+    assert_same_rows(listed, [("a", 5), ("empty", 0), ("left", 4)])
+    assert report_folder(spark, str(tmp_path), data_only=True).first().total_files == 1
+
+
+def test_one_file_without_a_column_stops_both_export_and_attach(spark, locations, tmp_path):
+    root, whole = tmp_path / "mixed", arrow_table([capture()], CAPTURES).drop(["crawl", "subset"])
+    partition = root / f"crawl={CRAWL}" / "subset=warc"
+    partition.mkdir(parents=True)
+    for name, table in {"a": whole, "b": whole.drop(["content_digest"]), "c": whole}.items():
+        pq.write_table(table, partition / f"{name}.parquet")
+    table = IndexTable(spark, "mixed_index", str(root))
+    export = partial(export_crawl, spark, replace(locations, index=str(root)), CRAWL)
+    for action in (export, partial(table.attach, CRAWL, "warc"), table.attach_all):
+        with pytest.raises(MissingColumnsError, match="warc/b.parquet lacks content_digest"):
+            action()
+    assert not Path(locations.results).exists()
 
 
 def test_nothing_is_written_unless_list_partition_and_columns_are_there(spark, locations, tmp_path):
@@ -171,6 +208,32 @@ def test_the_workflow_check_notices_lines_that_were_not_exported(spark, location
         workflow.run()
 
 
+def test_the_workflow_counts_listed_domains_that_no_line_can_hold(spark, locations, tmp_path):
+    source = str(tmp_path / "list.parquet")
+    pq.write_table(arrow_table(zip(["a.test", "A.test", "b\n.test"]), DOMAIN_LIST), source)
+    targets = replace(locations, domains=str(tmp_path / "uploaded"))
+    assert ExportWorkflow(spark, source, targets, CRAWL).run()["listed_domains"] == 2
+
+
+def test_each_pass_is_one_scan_with_a_broadcast_and_parses_no_list(
+    spark, locations, tmp_path, monkeypatch
+):
+    (tmp_path / "long.csv").write_text("\n".join(f"site{number}.test" for number in range(30_000)))
+    plans, long_list = [], replace(locations, domains=str(tmp_path / "long.csv"))
+
+    def plan_pass(export, batches):
+        plans.append(physical_plan(export._pass_winners(batches)))
+
+    monkeypatch.setattr(BatchedExport, "_run_pass", plan_pass)
+    # A hundredth of the default batch size and of the default limit.
+    with temporary_settings(spark, {limits.BROADCAST_BYTES: str(128 * 1024**2 // 100)}):
+        BatchedExport(spark, long_list, CRAWL, f"{tmp_path}/work", batch_size=1_000).run_batches()
+    assert len(plans) == 3
+    for plan in plans:
+        assert plan.count("PartitionFilters") == 1 and "csv" not in plan
+        assert "BroadcastHashJoin LeftSemi" in plan
+
+
 def test_batches_resume_and_merge_to_a_single_runs_result(spark, locations, tmp_path):
     def start(**changes) -> BatchedExport:
         settings = {"batch_size": 2, "batches_per_pass": 2} | changes

@@ -16,6 +16,7 @@ from crawlsieve.sources.index import read_index, write_index, write_sorted_index
 from crawlsieve.sources.tables import read_table, table_path
 from tests.support.build import capture, frame, listing
 from tests.support.compare import assert_same_rows
+from tests.support.spark import scratch_names
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -68,3 +69,14 @@ def test_the_scan_estimate_equals_the_footers_of_an_index_read_in_place(
         ).fetchone()
         expected.append((odd_name if "%" in crawl else crawl, subset, *totals))
     assert_same_rows(export_scan_estimate(spark, data_dir).drop("scanned_size"), expected)
+
+
+def test_the_scan_estimate_of_a_flat_table_makes_no_copy(spark, sample_dir):
+    before = scratch_names(spark)
+    estimate = export_scan_estimate(spark, sample_dir).toArrow()
+    assert scratch_names(spark) == before
+    counted = read_table(spark, sample_dir, "captures").groupBy("crawl", "subset").count()
+    assert_same_rows(estimate.select(["crawl", "subset", "captures"]), counted.collect())
+    scanned, stored = (sum(estimate[f"{n}_bytes"].to_pylist()) for n in ("scanned", "stored"))
+    size = Path(table_path(sample_dir, "captures")).stat().st_size
+    assert 0 < scanned < stored and 0.9 * size < stored < size

@@ -97,7 +97,7 @@ def test_the_export_plan_is_one_pruned_scan_and_one_shuffle(
     root = str(tmp_path / "index")
     rows = [capture(), capture(crawl="OLD"), capture(subset="robots")]
     write_index(frame(spark, rows, CAPTURES), root)
-    captures = load_crawl(spark, root, CURRENT_CRAWL, HTML_PAGES)
+    captures = load_crawl(spark, root, CURRENT_CRAWL, HTML_PAGES).captures
     domains = listing(spark, *(f"site{number}.test" for number in range(entries)))
     with temporary_settings(spark, {limits.BROADCAST_BYTES: str(broadcast_bytes)}):
         plan = physical_plan(select_winners(captures, domains).select(cdx_line()))
