@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crawlsieve.llm.common.rows import identity, one_per_identity
 from crawlsieve.llm.common.shuffling import with_shuffled_start
 from crawlsieve.scaling import limits
+from crawlsieve.scaling.hot_keys import find_hot_keys
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.scratch import (
     materialize,
@@ -114,9 +115,8 @@ def plan_mixture(
         )
         drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "identity"))
         laid_out = with_shuffled_start(drawn, "source_key", F.col("size"), ["identity", "row"])
-        documents = materialize(
-            salted_join(laid_out, quotas, ["source_key"], at_most=totals["largest"])
-        )
+        hot = find_hot_keys(sized, ["source_key"], totals["largest"])
+        documents = materialize(salted_join(laid_out, quotas, ["source_key"], hot=hot))
         quotas, documents = keep(quotas), keep(documents)
     schedule = _schedule(quotas, totals["sources"], totals["slots"])
     pieces = _blocks(documents, block_words).join(schedule, ["first_point", "rank"])

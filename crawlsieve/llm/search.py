@@ -63,7 +63,7 @@ def top_inner_products(
     with scratch_scope(spark) as keep:
         queries, items = materialize(_one_per_id(queries)), materialize(_one_per_id(items))
         scored = [spark.createDataFrame([], _SCORES).limit(0)]
-        for length, count in queries.groupBy("length").count().toLocalIterator():
+        for length, count in queries.groupBy("length").count().collect():
             alike = F.col("length") == length
             # Half the limit leaves room for the unevenness of blocks that are cut by a hash.
             per_block = max(_TILE_QUERIES, limits.broadcast_bytes(spark) // (2 * 8 * (length + 2)))
