@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from crawlsieve.graphs.components import connected_components
 from crawlsieve.llm.common.rows import identity, is_finite
 from crawlsieve.llm.dedup.copies import Copies
+from crawlsieve.llm.dedup.cores import core_links, with_zones
 from crawlsieve.llm.dedup.forest import Splitter, grow_forest, well_scaled
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.scratch import materialize, materialize_measured, scratch_scope
 
+_ZONES = ("fringe", "far", "core")
+# A leaf of more blocks than this is a tight cluster, in which looking for a core pays.
+_CROWDED_BLOCKS = 2
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -53,18 +58,10 @@ def near_duplicate_vectors(
         F.col("embedding").alias("vector"),
     )
     splitter = Splitter(leaf_rows, spill=math.sqrt(2 - 2 * threshold) / 2)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, threshold)
-
     with scratch_scope(embeddings.sparkSession) as keep:
         copies = Copies(rows, "group", "vector")
         leaves = grow_forest(copies.originals, splitter, trees, seed)
-        found = materialize(
-            _tiles(copies.originals, leaves, tile_rows)
-            .groupBy("cell", "first_block", "second_block")
-            .applyInArrow(compare, "src long, dst long, links long")
-        )
+        found = materialize(_links(copies.originals, leaves, threshold, tile_rows))
         counts = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
         result = copies.labelled(connected_components(found).join(counts, "node")).selectExpr(
             "id AS vec_id",
@@ -75,28 +72,61 @@ def near_duplicate_vectors(
         return keep(materialize(result))
 
 
-def _tiles(vectors: DataFrame, leaves: DataFrame, tile_rows: int) -> DataFrame:
-    """Each vector in each tile that it is part of, with the ``earlier`` leaves that hold it.
+def _links(vectors: DataFrame, leaves: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Edges that span the linked nodes, with numbers of ``links`` that add up for each ``src``."""
+
+    def sized(zoned: DataFrame) -> tuple[DataFrame, int]:
+        blocks = (F.ceil(F.count_if(F.col("zone") == z) / tile_rows).alias(z) for z in _ZONES)
+        sizes, totals = materialize_measured(
+            zoned.groupBy("cell").agg(F.count("*").alias("rows"), *blocks), largest=F.max("rows")
+        )
+        largest = totals["largest"]
+        return salted_join(zoned, sizes.where("rows > 1"), ["cell"], at_most=largest), largest
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare(tile, threshold)
+
+    def in_tiles(members: DataFrame) -> DataFrame:
+        tiles = _tiles(vectors, members).groupBy("cell", "first_block", "second_block")
+        return tiles.applyInArrow(compare, "src long, dst long, links long")
 
-    An ordinary leaf is one tile. A tight cluster is cut into blocks, with a tile for every two.
+    members, largest = sized(leaves.withColumn("zone", F.lit("far")))
+    is_crowded = F.col("rows") > _CROWDED_BLOCKS * tile_rows
+    if largest <= _CROWDED_BLOCKS * tile_rows:
+        return in_tiles(members)
+    zoned = with_zones(vectors, materialize(members.where(is_crowded)), threshold)
+    members = members.where(~is_crowded).unionByName(sized(zoned)[0])
+    return in_tiles(members).unionByName(core_links(vectors, zoned))
+
+
+def _tiles(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """Each vector in each tile that it is part of, with the cores and ``earlier`` leaves it is in.
+
+    An ordinary leaf is one tile. A larger one is cut into blocks, numbered zone by zone, and has a
+    tile for every two blocks, except that the core's blocks meet only those of the fringe.
     """
-    blocks = F.ceil(F.col("count") / tile_rows).alias("blocks")
-    sizes, totals = materialize_measured(leaves.groupBy("cell").count(), largest=F.max("count"))
-    places = (
-        salted_join(leaves, sizes.where("count > 1"), ["cell"], at_most=totals["largest"])
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", blocks))).alias("leaves"))
+    first = "CASE zone WHEN 'fringe' THEN 0 WHEN 'far' THEN fringe ELSE fringe + far END"
+    blocks = "CASE zone WHEN 'fringe' THEN fringe WHEN 'far' THEN far ELSE core END"
+    partners = "fringe + CASE zone WHEN 'fringe' THEN far + core WHEN 'far' THEN far ELSE 0 END"
+    leaf = F.struct(
+        "cell",
+        F.expr(f"{first} + pmod(xxhash64(node), {blocks}) AS block"),
+        F.expr(f"{partners} AS partners"),
+    )
+    places = members.groupBy("node").agg(
+        F.sort_array(F.collect_list(leaf)).alias("leaves"),
+        F.collect_list(F.expr("if(zone = 'core', ~cell, NULL)")).alias("cores"),
     )
     return (
         vectors.join(places, "node")
         .select("*", F.posexplode("leaves").alias("position", "leaf"))
-        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "leaf.blocks"))
-        .withColumn("partner", F.expr("explode(sequence(0, leaf.blocks - 1))"))
+        .where("leaf.partners > 0")
+        .withColumn("partner", F.expr("explode(sequence(0, leaf.partners - 1))"))
         .selectExpr(
-            *("leaf.cell", "block", "node", "copies", "vector"),
-            "least(block, partner) AS first_block",
-            "greatest(block, partner) AS second_block",
-            "slice(leaves.cell, 1, position) AS earlier",
+            *("leaf.cell", "leaf.block", "node", "copies", "vector"),
+            "least(leaf.block, partner) AS first_block",
+            "greatest(leaf.block, partner) AS second_block",
+            "concat(cores, slice(leaves.cell, 1, position)) AS earlier",
         )
     )
 
@@ -113,6 +143,8 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     linked = vectors[first] @ vectors[second].T / np.outer(norms[first], norms[second]) >= threshold
     if tile["first_block"][0] == tile["second_block"][0]:
         linked = np.triu(linked, 1)
+    if not linked.any():
+        return pa.table(dict.fromkeys(("src", "dst", "links"), nodes[:0]))
     has_link, is_linked = linked.any(axis=1), linked.any(axis=0)
     first, second, linked = first[has_link], second[is_linked], linked[has_link][:, is_linked]
     earlier = tile["earlier"].combine_chunks()

@@ -6,6 +6,7 @@ node that has not been split yet. In each pass every oversized cell grows a few
 to a sample of its vectors, and all its vectors descend them. No tree is ever held in one place.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,9 @@ from crawlsieve.scaling.windows import top_per_key
 
 _LEVELS_PER_PASS = 6
 _NODES = 2**_LEVELS_PER_PASS
-# A split must save this share of a node's comparisons. None does in a tight cluster.
+# What is fitted for a cell is fitted on at most this many of its vectors.
+SAMPLE_ROWS = 1_000
+# A split must save this share of the comparisons. None does in a tight cluster.
 _LEAST_SAVING = 0.15
 
 
@@ -45,24 +48,29 @@ def grow_forest(vectors: DataFrame, splitter: "Splitter", trees: int, seed: int
         cells, _ = advance(cells, partial(_deepen, vectors, splitter, oversized, totals["largest"]))
 
 
+def fit_cells(
+    members: DataFrame, vectors: DataFrame, fit: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Store what ``fit`` makes of a sample of each cell's members, with their vectors."""
+
+    def fit_one(sample: pa.Table) -> pa.Table:
+        return fit(sample)
+
+    drawn = members.join(vectors.select("node", "fingerprint"), "node")
+    sample = top_per_key(drawn, ["cell"], [F.xxhash64("cell", "fingerprint")], SAMPLE_ROWS)
+    cells = sample.join(vectors.select("node", "vector"), "node").groupBy("cell")
+    return materialize(cells.applyInArrow(fit_one, schema))
+
+
 def _deepen(
     vectors: DataFrame, splitter: "Splitter", oversized: DataFrame, largest: int, cells: DataFrame
 ) -> DataFrame:
-    def fit(sample: pa.Table) -> pa.Table:
-        return splitter.fit(sample)
-
     hot = find_hot_keys(cells, ["cell"], largest)
     sized = materialize(salted_join(cells.where("may_split"), oversized, ["cell"], "left", hot=hot))
     splitting = sized.where(F.isnotnull("count"))
-    drawn = splitting.join(vectors.select("node", "fingerprint"), "node")
-    sample = top_per_key(drawn, ["cell"], [F.xxhash64("cell", "fingerprint")], splitter.sample_rows)
-    vectors = vectors.select("node", "vector")
-    subtrees = materialize(
-        sample.join(vectors, "node")
-        .groupBy("cell")
-        .applyInArrow(fit, "cell long, splits array<double>")
-    )
-    placed = salted_join(splitting.join(vectors, "node"), subtrees, ["cell"], hot=hot)
+    subtrees = fit_cells(splitting, vectors, splitter.fit, "cell long, splits array<double>")
+    held = splitting.join(vectors.select("node", "vector"), "node")
+    placed = salted_join(held, subtrees, ["cell"], hot=hot)
     children = arrays.map_column(
         F.struct("cell", "splits", "vector"),
         splitter.descend,
@@ -78,13 +86,11 @@ class Splitter:
     """Splits cells until they have at most about ``leaf_rows`` vectors, or are too tight to split.
 
     Unit vectors are projected on Gaussian directions, on which two of them differ by about their
-    distance. ``spill`` is the half-width of the overlap on that scale. Splits are fitted on at most
-    ``sample_rows`` vectors of a cell.
+    distance. ``spill`` is the half-width of the overlap on that scale.
     """
 
     leaf_rows: int
     spill: float
-    sample_rows: int = 1_000
 
     def fit(self, sample: pa.Table) -> pa.Table:
         """The split of each node below a cell. Node n has the children 2n and 2n + 1.
@@ -98,19 +104,24 @@ class Splitter:
         for node in range(1, _NODES):
             along = positions[holds[node], node]
             if len(along) * rows_per_sampled > self.leaf_rows:
-                splits[node] = self._best_split(np.sort(along))
+                splits[node] = self._best_split(np.sort(along), rows_per_sampled)
             holds[2 * node] = holds[node][along <= splits[node] + self.spill]
             holds[2 * node + 1] = holds[node][along > splits[node] - self.spill]
         return pa.table({"cell": pa.array([cell], pa.int64()), "splits": [splits]})
 
-    def _best_split(self, along: np.ndarray) -> float:
-        """The split that leaves the fewest pairs: near the median, but not through a cluster."""
+    def _best_split(self, along: np.ndarray, rows_per_sampled: float) -> float:
+        """The split that leaves the fewest pairs: near the median, but not through a cluster.
+
+        One that saves little still counts if it peels a leaf's worth of strangers off a cluster.
+        """
         options = np.concatenate([along - self.spill, along + self.spill])
         left = np.searchsorted(along, options + self.spill, "right")
         right = len(along) - np.searchsorted(along, options - self.spill, "right")
         pairs = left**2 + right**2
-        pays = pairs.min() <= (1 - _LEAST_SAVING) * len(along) ** 2
-        return options[pairs.argmin()] if pays else np.inf
+        copied, peeled = left + right - len(along), len(along) - np.maximum(left, right)
+        peels = (2 * copied < peeled) & (peeled * rows_per_sampled > self.leaf_rows)
+        pays = peels | (pairs <= (1 - _LEAST_SAVING) * len(along) ** 2)
+        return options[pays][pairs[pays].argmin()] if pays.any() else np.inf
 
     def descend(self, rows: pa.StructArray) -> pa.ListArray:
         """The new cells of each vector. One may split again if the last level still split it."""
@@ -141,8 +152,13 @@ def well_scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
+def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors scaled to length 1."""
+    values = well_scaled(vectors)
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
 def _project(cell: int, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Each unit vector along the direction of each node below a cell, which its id determines."""
-    values = well_scaled(vectors)
-    directions = np.random.default_rng(cell % 2**64).standard_normal((values.shape[1], _NODES))
-    return values @ directions / np.linalg.norm(values, axis=1, keepdims=True)
+    units = unit_vectors(vectors)
+    return units @ np.random.default_rng(cell % 2**64).standard_normal((units.shape[1], _NODES))

@@ -3,13 +3,15 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from crawlsieve.llm.dedup.embeddings import near_duplicate_vectors
+from crawlsieve.llm.dedup import embeddings
 from crawlsieve.llm.dedup.forest import Splitter, grow_forest
 from crawlsieve.scaling.scratch import materialize
 from tests.llm import brute_force
 from tests.support.build import frame
 from tests.support.compare import assert_same_rows
 
+ROWS = "vec_id long, embedding array<double>, label int"
+
 
 def neighbours(rng: np.random.Generator, vectors: np.ndarray, cosine: float) -> np.ndarray:
     """For each vector, another one at exactly this cosine."""
@@ -22,15 +24,32 @@ def neighbours(rng: np.random.Generator, vectors: np.ndarray, cosine: float) ->
 def test_links_near_the_threshold_and_within_a_tiled_cluster_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(0)
     spread = rng.normal(size=(900, 24))
-    cluster = rng.normal(size=24) + rng.normal(scale=0.05, size=(600, 24))
+    cluster = rng.normal(size=24) + rng.normal(size=(700, 24)) * rng.uniform(0, 0.15, (700, 1))
     close, almost = neighbours(rng, spread[:500], 0.9801), neighbours(rng, spread[500:], 0.9799)
     vectors = np.vstack([spread, close, almost, cluster, cluster[:50]]).tolist()
     rows = [(int(i), vector, 0) for i, vector in zip(rng.permutation(len(vectors)), vectors)]
-    embeddings = frame(spark, rows, "vec_id long, embedding array<double>, label int")
-    found = near_duplicate_vectors(embeddings, leaf_rows=40, tile_rows=200)
+    found = embeddings.near_duplicate_vectors(frame(spark, rows, ROWS), leaf_rows=60, tile_rows=150)
     assert_same_rows(found, brute_force.vector_groups(rows))
 
 
+def test_a_flood_of_near_copies_is_counted_exactly_without_being_compared(spark, monkeypatch):
+    rng, flood = np.random.default_rng(0), 20_000
+    copies = rng.normal(size=16) + rng.normal(scale=0.01, size=(flood, 16))
+    vectors = np.vstack([copies, rng.normal(size=(50, 16))]).tolist()
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors)]
+    shipped, make_tiles = [], embeddings._tiles
+
+    def counting(*given):
+        shipped.append(make_tiles(*given).count())
+        return make_tiles(*given)
+
+    monkeypatch.setattr(embeddings, "_tiles", counting)
+    found = embeddings.near_duplicate_vectors(frame(spark, rows, ROWS))
+    expected = [(n, flood - 1, 0, n == 0) if n < flood else (n, 0, n, True) for n, _, _ in rows]
+    assert_same_rows(found, expected)
+    assert sum(shipped) < flood / 10
+
+
 def test_deep_trees_hold_every_vector_in_small_leaves_although_all_lean_one_way(spark):
     rng = np.random.default_rng(0)
     leaning = rng.normal(size=(3_000, 32)) + 1
