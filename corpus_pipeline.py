@@ -47,13 +47,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row by ``token_ids`` and ``n_tokens``, and any columns so named.
+    """Replace each text by ``token_ids``, ``n_tokens``, and whether the ids ``decode_exactly``.
 
-    Null and empty texts have no tokens.
+    Null and empty texts have no tokens. Columns of these names are replaced.
     """
-    codec = BytePairCodec(spark, read_ranks(rank_file()))
-    encoded = docs.withColumn("token_ids", codec.encode("text")).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    encoded = BytePairCodec(spark, read_ranks(rank_file())).round_trip("text")
+    results = {
+        "token_ids": encoded["ids"],
+        "n_tokens": F.size(encoded["ids"]).cast("long"),
+        "decode_exactly": encoded["decoded"] == F.coalesce("text", F.lit("")).cast("binary"),
+    }
+    return docs.withColumns(results).drop("text")
 
 
 STAGES = [
