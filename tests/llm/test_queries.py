@@ -40,7 +40,7 @@ def test_the_pipeline_gives_a_clean_mix_of_whole_documents(query, rows_of, resul
     uses = Counter(result["doc_id"].to_pylist())
     for row in result.to_pylist():
         assert row["token_ids"] == encoding.encode_ordinary(texts[row["doc_id"]])
-    assert set(uses.values()) == {1, 2}
+    assert all(result["decode_exactly"].to_pylist()) and set(uses.values()) == {1, 2}
     assert all(kept for *_, kept in brute_force.text_groups([(i, texts[i]) for i in uses], "0.8"))
     toxic = {doc_id for doc_id, label in rows_of("labels", "doc_id", "toxic") if label}
     assert len(toxic & set(uses)) < 0.25 * len(toxic)
