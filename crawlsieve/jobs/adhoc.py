@@ -1,8 +1,10 @@
 """Running a user's own SQL over the index and the domain list."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crawlsieve.operators.domains import normalize_entries
+from crawlsieve.sources import storage
 from crawlsieve.sources.tables import write_table
 
 PREVIEW_ROWS = 100
@@ -29,4 +31,7 @@ def run_sql(
     """
     register_views(captures, entries)
     stored = write_table(captures.sparkSession.sql(statement, args=parameters), folder)
-    return stored.orderBy("_metadata.file_name", "_metadata.row_index").limit(preview_rows)
+    # Only the very first file can be without rows, so the later files need not be opened.
+    first_files = storage.child_names(captures.sparkSession, folder)[: preview_rows + 1]
+    leading = stored.where(F.col("_metadata.file_name").isin(first_files))
+    return leading.orderBy("_metadata.file_name", "_metadata.row_index").limit(preview_rows)

@@ -31,11 +31,10 @@ def audit_entries(entries: DataFrame, captures: DataFrame) -> DataFrame:
     Matching is by registered domain, so a listed host brings nothing. Its verdict is
     ``subdomain`` and ``suggested_domain`` is what to list instead.
     """
-    hosts = captures.select(
-        F.col("url_host_name").alias("host"), F.col("url_host_registered_domain").alias("owner")
-    ).distinct()
+    listed, owner = listed_domains(entries), F.col("url_host_registered_domain").alias("owner")
+    indexed = captures.select(F.explode(F.array("url_host_name", owner)).alias("domain"), owner)
     names = (
-        hosts.select(F.explode(F.array("host", "owner")).alias("domain"), "owner")
+        listed.prune(indexed)
         .groupBy("domain")
         .agg(
             F.bool_or(F.col("domain").eqNullSafe(F.col("owner"))).alias("is_registered"),
@@ -49,7 +48,7 @@ def audit_entries(entries: DataFrame, captures: DataFrame) -> DataFrame:
         .when(~is_domain_name(F.col("domain")), "malformed")
         .otherwise("uncrawled")
     )
-    counted = listed_domains(entries).keys.groupBy("domain").agg(F.count("*").alias("entries"))
+    counted = listed.keys.groupBy("domain").agg(F.count("*").alias("entries"))
     return counted.join(names, "domain", "left").select(
         "domain",
         "entries",

@@ -26,7 +26,10 @@ def _filenames(spark: SparkSession, data_dir: str) -> KeySet:
 
 
 def _archive_folder(spark: SparkSession, data_dir: str) -> str:
-    """The table of archive files as a folder, in which single ranges can be read."""
+    """The table of archive files as a folder, in which single ranges can be read.
+
+    A query that is given a folder of these files as ``archives`` makes no such copy.
+    """
     folder = scratch_path(spark, "archives")
     write_archives(_files(spark, data_dir), folder)
     return folder
@@ -44,11 +47,11 @@ def transfer_savings(spark: SparkSession, data_dir: str, crawl: str = CURRENT_CR
     return transfers.transfer_savings(inputs.winners(spark, data_dir, crawl), captures)
 
 
-def warc_range_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+def warc_range_fetch(spark: SparkSession, data_dir: str, archives: str | None = None) -> DataFrame:
     """Read and store every indexed range of the files at hand, and report the ranges that fail."""
     indexed = to_records(read_table(spark, data_dir, "captures")).select(*LOCATION).dropna()
     requests = _filenames(spark, data_dir).keep(indexed).distinct()
-    fetched = fetch_records(requests, _archive_folder(spark, data_dir)).select(
+    fetched = fetch_records(requests, archives or _archive_folder(spark, data_dir)).select(
         *LOCATION, "record", F.length("record").cast("long").alias("record_bytes"), "error"
     )
     folder = scratch_path(spark, "records")
@@ -57,19 +60,20 @@ def warc_range_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def targeted_page_download(
-    spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL
+    spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL, archives: str | None = None
 ) -> DataFrame:
     """Go from the domain list to page bodies, reading only the archive bytes that they take."""
+    folder = archives or _archive_folder(spark, data_dir)
     download = PageDownload(spark, scratch_path(spark, "pages"))
-    download.fetch(inputs.winners(spark, data_dir, crawl), _archive_folder(spark, data_dir))
+    download.fetch(inputs.winners(spark, data_dir, crawl), folder)
     return download.outcomes().select("digest", "url", "outcome", "body", "body_bytes")
 
 
 def page_download_fallbacks(
-    spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL
+    spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL, archives: str | None = None
 ) -> DataFrame:
     """Download an export, taking the pages that fail from other captures of the same content."""
-    folder = _archive_folder(spark, data_dir)
+    folder = archives or _archive_folder(spark, data_dir)
     download = PageDownload(spark, scratch_path(spark, "pages"))
     download.fetch(inputs.winners(spark, data_dir, crawl), folder)
     pages = to_records(fetched_pages(read_table(spark, data_dir, "captures")))
@@ -84,10 +88,12 @@ def warc_repack(
     data_dir: str,
     crawl: str = CURRENT_CRAWL,
     max_file_bytes: int = MAX_FILE_BYTES,
+    archives: str | None = None,
 ) -> DataFrame:
     """Copy an export's pages into compact new archives, and hash each copy as read from there."""
     winners, folder = inputs.winners(spark, data_dir, crawl), scratch_path(spark, "repacked")
-    copied = repack(winners, _archive_folder(spark, data_dir), folder, max_file_bytes).accepted
+    source = archives or _archive_folder(spark, data_dir)
+    copied = repack(winners, source, folder, max_file_bytes).accepted
     return read_back(copied, folder).select(
         "digest", "url", "record_length", "member_sha1", "new_filename", "new_offset"
     )

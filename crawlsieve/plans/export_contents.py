@@ -6,6 +6,7 @@ from crawlsieve.operators import export_stats
 from crawlsieve.operators.selection import rank_by_digest, select_records
 from crawlsieve.plans import inputs
 from crawlsieve.plans.inputs import CURRENT_CRAWL, PREVIOUS_CRAWL
+from crawlsieve.scaling.scratch import materialize
 from crawlsieve.sources.cdx_json import parse_cdx_json
 from crawlsieve.sources.tables import read_table
 
@@ -38,7 +39,8 @@ def digest_capture_ranks(
     spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL
 ) -> DataFrame:
     """Rank each content's captures, so that a dropped duplicate can be traced to the one kept."""
-    return rank_by_digest(inputs.qualifying(spark, data_dir, crawl).select(*inputs.WINNER)).select(
+    records = materialize(inputs.qualifying(spark, data_dir, crawl).select(*inputs.WINNER))
+    return rank_by_digest(records).select(
         "digest", "rn", "url", "fetch_time", "filename", "record_offset", "kept_url"
     )
 

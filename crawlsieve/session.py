@@ -10,6 +10,9 @@ _SETTINGS = {
     # Results never depend on the session's zone; this only makes printed times read as UTC.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task of a partitioned write sorts its rows, which may be whole pages, only beyond this many
+    # subfolders.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

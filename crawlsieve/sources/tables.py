@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsieve import schemas
-from crawlsieve.session import temporary_settings
 from crawlsieve.sources import storage
 
 INPUT_SCHEMAS = {
@@ -26,8 +25,6 @@ INPUT_SCHEMAS = {
 
 SECTION = "section"
 
-_FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 
 class Screened(NamedTuple):
     """The rows that a load accepted, and those it set aside."""
@@ -53,13 +50,8 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def write_partitioned(rows: DataFrame, folder: str, *columns: str) -> None:
-    """Write the rows to a new Parquet folder that has a subfolder for each value of the columns.
-
-    A task keeps a few files open at once, and sorts its rows by subfolder only if it meets more.
-    Rows that hold whole pages are thus never sorted or spilled.
-    """
-    with temporary_settings(rows.sparkSession, _FEW_OPEN_FILES):
-        rows.write.partitionBy(*columns).parquet(folder)
+    """Write the rows to a new Parquet folder that has a subfolder for each value of the columns."""
+    rows.write.partitionBy(*columns).parquet(folder)
 
 
 def with_section(rows: DataFrame, rejected: Column) -> DataFrame:
