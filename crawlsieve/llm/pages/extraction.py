@@ -1,14 +1,16 @@
 """The main text of web pages, as their maximum-scoring subsequence of words and tags.
 
 Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence Segmentation",
-2009. A word earns the probability that words in its kind of place are content, and a tag costs in
-proportion to the probability that it is not. Pages that mark their content with ``article`` or
-``main`` are the labelled pages from which those probabilities are learned, for all pages.
+2009. A word earns the probability that words of its kind are content, and a tag costs in proportion
+to the probability that it is not. Pages that mark their content with ``article`` or ``main`` are
+the labelled pages. Each is learned from twice: as it is, and as if it had no marks, for the pages
+that have none.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,21 +24,40 @@ from crawlsieve.llm.pages.markup import LAYOUT, PROSE, Token, tokenize
 _TAG_COST = 3.25
 # A region that scores less than this is no article, but the best of a page that has none.
 _LEAST_SCORE = 0.25
-# The weight, in tokens, of what is assumed about a kind of token before any is seen.
+# A marked element with less than this share of a page's words is a teaser, not its content.
+_LEAST_MARKED = 0.1
+# What is assumed about a kind of token before any is seen, and the weight of that in tokens.
+_PRIOR_OF_ROLE = {"word": 0.9, "link": 0.2, "layout": 0.1, "tag": 0.95}
+_PRIOR_OF_PLACE = {"inside": 0.98, "outside": 0.01}
 _PRIOR_TOKENS = 2.0
-_PRIOR_SHARES = {"word": 0.9, "link": 0.3, "layout": 0.3, "tag": 0.95}
-_COUNTS = "role string, element string, container string, content long, tokens long"
+_COUNTS = "role string, element string, place string, container string, content long, tokens long"
 _HASH_RANGE = 2**32
 
 
+class Kind(NamedTuple):
+    """Tokens that score alike. ``place`` is relative to the page's marks; empty means any."""
+
+    role: str
+    element: str
+    place: str
+    container: str
+
+    @property
+    def general(self) -> "Kind":
+        """The same tokens in any container."""
+        return Kind(self.role, self.element, self.place, "*")
+
+    @property
+    def prior(self) -> float:
+        """The share of content that is assumed for such tokens."""
+        return _PRIOR_OF_PLACE.get(self.place) or _PRIOR_OF_ROLE[self.role]
+
+
 @dataclass(frozen=True)
 class ContentModel:
-    """The share of content among the tokens of each role and element, overall and per container.
+    """The learned share of content among each kind of token. An empty model uses the priors."""
 
-    Without any learned ``shares`` the model works from general assumptions.
-    """
-
-    shares: dict[tuple[str, ...], float] = field(default_factory=dict)
+    shares: dict[Kind, float] = field(default_factory=dict)
 
     def main_text(self, html: Column | str) -> Column:
         """The text of the page's best region, less the furniture within it, in one line.
@@ -51,24 +72,19 @@ class ContentModel:
     def _extract_all(self, pages: pa.Array) -> pa.Array:
         return pa.array(map(self.extract, objects(pages)), pa.string())
 
-    def extract(self, page: str) -> str:
+    def extract(self, html: str) -> str:
         """The main text of one page."""
-        tokens = list(tokenize(page))
-        start, end, score = best_segment(map(self._score, tokens))
+        page = _Page(html)
+        start, end, score = best_segment(
+            _TAG_COST * (share - 1) if token.tag else share * words
+            for token, words, share in zip(page.tokens, page.words, map(self._share, page.kinds()))
+        )
         if score < _LEAST_SCORE:
             return ""
-        return " ".join("".join(map(_shown, tokens[start:end])).split())
+        return " ".join("".join(map(_shown, page.tokens[start:end])).split())
 
-    def _score(self, token: Token) -> float:
-        kind = _kind(token)
-        if kind in self.shares:
-            share = self.shares[kind]
-        elif token.tag and token.context.marked:
-            # What a tag means around articles says nothing about one that is new within them.
-            share = _PRIOR_SHARES["tag"]
-        else:
-            share = self.shares.get(kind[:2], _PRIOR_SHARES[kind[0]])
-        return _TAG_COST * (share - 1) if token.tag else share * len(token.text.split())
+    def _share(self, kind: Kind) -> float:
+        return self.shares.get(kind) or self.shares.get(kind.general) or kind.prior
 
 
 def fit_content_model(pages: DataFrame, sample_bytes: int = 16 * 1024**2) -> ContentModel:
@@ -82,32 +98,53 @@ def fit_content_model(pages: DataFrame, sample_bytes: int = 16 * 1024**2) -> Con
     )
     available = marked.agg(F.sum(F.octet_length("html"))).first()[0] or 1
     draw = F.pmod(F.xxhash64("html"), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    counts = (
-        marked.where(draw < sample_bytes / available)
-        .distinct()
-        .mapInArrow(_count_tokens, _COUNTS)
-        .groupBy("role", "element", "container")
-        .sum()
-        .collect()
-    )
+    sample = marked.where(draw < sample_bytes / available).distinct()
+    counts = sample.mapInArrow(_count_tokens, _COUNTS).groupBy(*Kind._fields).sum().collect()
+
     content, tokens = Counter(), Counter()
-    for role, element, container, in_content, seen in counts:
-        for kind in ((role, element), (role, element, container)):
-            content[kind] += in_content
-            tokens[kind] += seen
+    for role, element, place, container, in_content, seen in counts:
+        for exact in (Kind(role, element, place, container), Kind(role, element, "", container)):
+            for kind in (exact.general, exact):
+                content[kind] += in_content
+                tokens[kind] += seen
+    # A general kind was counted before its containers, and so is there to be their prior.
     shares = {}
-    for kind in sorted(tokens, key=len):
-        prior = shares.get(kind[:2], _PRIOR_SHARES[kind[0]])
-        shares[kind] = (content[kind] + _PRIOR_TOKENS * prior) / (tokens[kind] + _PRIOR_TOKENS)
+    for kind, seen in tokens.items():
+        prior = shares.get(kind.general, kind.prior)
+        shares[kind] = (content[kind] + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
     return ContentModel(shares)
 
 
-def _kind(token: Token) -> tuple[str, str, str]:
-    """A token's role, its element, and the container that it stands in."""
-    context = token.context
-    if token.tag:
-        return "layout" if token.tag in LAYOUT else "tag", token.tag, context.container
-    return "link" if context.in_link else "word", context.block, context.container
+class _Page:
+    """A page's ``tokens``, the ``words`` in each, and the marked element that is its content."""
+
+    def __init__(self, html: str):
+        self.tokens = list(tokenize(html))
+        self.words = [len(token.text.split()) for token in self.tokens]
+        marked = Counter()
+        for token, words in zip(self.tokens, self.words):
+            if words and token.context.marked:
+                marked[token.context.marked] += words
+        largest = max(marked, key=marked.get, default=0)
+        self._content = largest if marked[largest] >= _LEAST_MARKED * sum(self.words) else 0
+
+    def kinds(self) -> Iterator[Kind]:
+        """The kind of each token."""
+        for tag, _, context in self.tokens:
+            if tag:
+                role = "layout" if tag in LAYOUT else "tag"
+            else:
+                role = "link" if context.in_link else "word"
+            place = ("inside" if context.marked else "outside") if self._content else ""
+            yield Kind(role, tag or context.block, place, context.container)
+
+    def examples(self) -> Iterator[tuple[Kind, int, bool]]:
+        """Each token's kind, its weight, and whether it lies in the content; none if unmarked."""
+        if not self._content:
+            return
+        own = [at for at, token in enumerate(self.tokens) if token.context.marked == self._content]
+        for at, (token, words, kind) in enumerate(zip(self.tokens, self.words, self.kinds())):
+            yield kind, 1 if token.tag else words, own[0] <= at <= own[-1]
 
 
 def _shown(token: Token) -> str:
@@ -117,25 +154,9 @@ def _shown(token: Token) -> str:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     content, tokens = Counter(), Counter()
     for batch in batches:
-        for page in (page for part in small_slices(batch["html"]) for page in objects(part)):
-            for token, is_content in _labelled(list(tokenize(page))):
-                kind, count = _kind(token), 1 if token.tag else len(token.text.split())
-                tokens[kind] += count
-                content[kind] += count * is_content
-    if rows := [(*kind, content[kind], count) for kind, count in tokens.items()]:
-        names = [column.split()[0] for column in _COUNTS.split(",")]
-        yield pa.record_batch(list(map(list, zip(*rows))), names)
-
-
-def _labelled(tokens: list[Token]) -> Iterator[tuple[Token, bool]]:
-    """Label as content all that is in the marked element with the most words."""
-    words = Counter()
-    for token in tokens:
-        if token.context.marked:
-            words[token.context.marked] += len(token.text.split())
-    if not words.total():
-        return
-    ((largest, _),) = words.most_common(1)
-    inside = [at for at, token in enumerate(tokens) if token.context.marked == largest]
-    for at, token in enumerate(tokens):
-        yield token, inside[0] <= at <= inside[-1]
+        for html in (html for part in small_slices(batch["html"]) for html in objects(part)):
+            for kind, weight, is_content in _Page(html).examples():
+                tokens[kind] += weight
+                content[kind] += weight * is_content
+    if rows := [(*kind, content[kind], seen) for kind, seen in tokens.items()]:
+        yield pa.record_batch(list(map(list, zip(*rows))), [*Kind._fields, "content", "tokens"])

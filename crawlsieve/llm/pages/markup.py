@@ -51,7 +51,8 @@ class Context(NamedTuple):
     """Where in the page something stands.
 
     ``container`` names the nearest layout element with its first class, and ``marked`` numbers the
-    nearest ``article`` or ``main`` element; it is 0 outside all of them.
+    nearest ``article`` or ``main`` element; it is 0 outside all of them. ``furniture`` has the
+    words by which the elements around declare themselves to be no content.
     """
 
     element: str = ""
@@ -59,7 +60,7 @@ class Context(NamedTuple):
     container: str = ""
     marked: int = 0
     in_link: bool = False
-    in_furniture: bool = False
+    furniture: frozenset[str] = frozenset()
 
 
 class Token(NamedTuple):
@@ -75,7 +76,7 @@ def tokenize(page: str) -> Iterator[Token]:
 
     Of an element that declares itself to be furniture, only its own two tags are left.
     """
-    return (token for token in _all_tokens(page) if not token.context.in_furniture)
+    return (token for token in _all_tokens(page) if not token.context.furniture)
 
 
 def _all_tokens(page: str) -> Iterator[Token]:
@@ -121,21 +122,24 @@ def _context_within(outer: Context, name: str, attributes: str, position: int) -
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     words = _naming_words(values)
     is_main = name == "main" or values.get("role") == "main"
-    hints = _FURNITURE_WORDS.intersection(words) | _FURNITURE.intersection([name])
+    own = _FURNITURE_WORDS.intersection(words) | _FURNITURE.intersection([name])
     if outer.marked:
         # An article's own header holds its title.
-        hints.discard("header")
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_furniture = outer.in_furniture or is_hidden or bool(hints)
-    is_furniture &= not is_main and name not in ("html", "body")
-    is_container = name in LAYOUT and not is_furniture
+        own.discard("header")
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        own.add("hidden")
+    furniture = frozenset() if is_main or name in ("html", "body") else outer.furniture | own
+    if name == "article":
+        # Some sites put the whole page into a form.
+        furniture -= {"form"}
+    is_container = name in LAYOUT and not furniture
     return Context(
         element=name,
         block=name if name in PROSE or name in LAYOUT else outer.block,
         container=".".join([name, *words[:2]]) if is_container else outer.container,
         marked=position if is_main or name == "article" else outer.marked,
         in_link=outer.in_link or name == "a",
-        in_furniture=is_furniture,
+        furniture=furniture,
     )
 
 

@@ -28,6 +28,8 @@ AROUND = """<!DOCTYPE html><html><head><title>A title</title><script>x = "</p><p
         ("<p>un<b>broken</b> a<br>b", "unbroken a b"),
         ("<p>&lt;i&gt;&#233;&amp;amp; \n 1 < 2", "<i>é&amp; 1 < 2"),
         ("<P title='>'>one<!-- <p>no --> two<span hidden>no</span> three</P>", "one two three"),
+        (f"<form><article>{PROSE}</article></form><div><p>{PROSE} {PROSE}</div>", PROSE),
+        (f"<div><article>Teaser</article></div><div><p>{PROSE}</div>", PROSE),
         ("<article></article>", ""),
     ],
 )
