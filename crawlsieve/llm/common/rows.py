@@ -14,9 +14,14 @@ def packed(rows: DataFrame, *without: str) -> Column:
 
 
 def identity(*columns: str) -> Column:
-    """A 128-bit hash that stands for the values of the columns, nulls included."""
+    """A 128-bit hash that stands for the values of the columns, nulls included.
+
+    It is bytes and not a struct. A stored struct has another type, as its fields become nullable,
+    and a join with it would shuffle rows again that are already in place.
+    """
     parts = [part for name in columns for part in (F.isnull(name), F.col(name))]
-    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), *parts)), 16, "0") for half in ("high", "low"))
+    return F.unhex(F.concat(*halves))
 
 
 def one_per_identity(rows: DataFrame, *columns: str) -> DataFrame:

@@ -130,7 +130,7 @@ class _Search:
     def _with_texts(self, texts: DataFrame) -> DataFrame:
         """The sketch and the text of each node that shares a bucket."""
         originals = self._copies.originals.select("node", "identity", "size", "registers")
-        wanted = materialize(originals.join(self._members, "node", "left_semi"))
+        wanted = materialize(KeySet(self._members.select("node").distinct()).keep(originals))
         likely = KeySet(wanted.select("identity")).prune(texts.select("identity", "text"))
         once = first_per_key(likely, ["identity"], ["identity"])
         return materialize(wanted.join(once, "identity").drop("identity"))
@@ -150,8 +150,9 @@ class _Search:
 
     def _with_ends(self, pairs: DataFrame, column: str) -> DataFrame:
         pairs, count = materialize_counted(pairs.select("src", "dst"))
+        ends = KeySet(pairs.select(F.explode(F.array("src", "dst")).alias("node")))
+        values = ends.prune(self._suspects.select("node", "size", column))
         for end in ("src", "dst"):
-            values = self._suspects.select("node", "size", column)
             named = values.toDF(end, f"{end}_size", f"{end}_{column}")
             pairs = salted_join(pairs, named, [end], at_most=count)
         return pairs
@@ -187,7 +188,7 @@ class _Search:
         shingle of a set has a ``reach``, which is too short for any partner on all but the rarest.
         """
         held, count = materialize_counted(
-            crowd.join(self._suspects, "node").select(
+            crowd.join(KeySet(crowd.select("node")).prune(self._suspects), "node").select(
                 F.explode(shingles("text", self._width)).alias("bucket"), *crowd.columns, "size"
             )
         )
