@@ -5,15 +5,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take many times the bytes of their input, so Spark's batches are cut down to this.
-_SLICE_BYTES = 2 * 1024**2
+_SLICE_BYTES = 512 * 1024
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024**2
 
 
 def map_column(values: Column | str, work: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """Apply ``work`` to the ``small_slices`` of a column."""
+    """Apply ``work`` to the ``small_slices`` of a column.
+
+    The JVM and the worker each hold a batch several times over, outside the heap. A session that
+    has no size of its own for Arrow batches is therefore given a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

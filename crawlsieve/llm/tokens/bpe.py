@@ -20,8 +20,8 @@ from crawlsieve.llm.common import arrays
 from crawlsieve.llm.tokens.perfect_hash import PerfectHash
 from crawlsieve.llm.tokens.pretokens import STANDARD_PATTERN, split_pretokens
 
-# A worker remembers this many merged pre-tokens of up to this length: some 80 MB at the most.
-_REMEMBERED, _REMEMBERED_BYTES = 500_000, 32
+# A worker remembers this many merged pre-tokens of up to this length: some 50 MB.
+_REMEMBERED, _REMEMBERED_BYTES = 300_000, 32
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
