@@ -235,7 +235,7 @@ def _pairs_across_groups(mixed: DataFrame, condition: str = "true") -> DataFrame
     """Pair each node outside a bucket's main group with the ``other`` groups' nodes there."""
     others = mixed.select("bucket", F.struct("*").alias("other"))
     return (
-        expanding_join(mixed.where("component != main"), others, ["bucket"])
+        expanding_join(others, mixed.where("component != main"), ["bucket"])
         .where("other.component = main OR other.component > component")
         .where(condition)
         .selectExpr("node AS src", "other.node AS dst")
