@@ -1,16 +1,14 @@
 """Keeping an export's pages in compact archive files of their own."""
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlsieve.schemas import LONG, TEXT, struct
 from crawlsieve.sources import storage
-from crawlsieve.sources.archive_files import ArchiveFolder, map_rows
+from crawlsieve.sources.archive_files import map_rows, pack_members
 from crawlsieve.sources.cdx_json import cdx_line
 from crawlsieve.sources.ranges import fetch_members, read_members, spread_requests
 from crawlsieve.sources.tables import Screened, write_screened
@@ -35,9 +33,14 @@ def repack(
     storage.require_free(spark, folder)
     source = storage.qualified(spark, archive_folder)
     target = storage.qualified(spark, archives_of(folder))
+
+    def copy(requests: Iterator[dict]) -> Iterator[dict]:
+        packed_only = (row | {"record": None} for row in read_members(source, requests))
+        return pack_members(packed_only, target, "warc", max_file_bytes)
+
     placed = map_rows(
         spread_requests(records, task_bytes=max(max_file_bytes, MAX_FILE_BYTES)),
-        lambda rows: _pack(read_members(source, rows), ArchiveFolder(target), max_file_bytes),
+        copy,
         StructType([*records.schema, *struct(new_filename=TEXT, new_offset=LONG, error=TEXT)]),
     )
     copied, failed = write_screened(placed, F.isnotnull("error"), storage.join(folder, "ledger"))
@@ -59,22 +62,3 @@ def read_back(copied: DataFrame, folder: str) -> DataFrame:
 def _relocated(copied: DataFrame) -> DataFrame:
     new_place = {"filename": F.col("new_filename"), "record_offset": F.col("new_offset")}
     return copied.withColumns(new_place)
-
-
-def _pack(fetched: Iterator[dict], target: ArchiveFolder, max_file_bytes: int) -> Iterator[dict]:
-    task = TaskContext.get().partitionId()
-    files, size, name, output = 0, 0, None, None
-    with ExitStack() as open_file:
-        for row in fetched:
-            row.pop("record", None)
-            member = row.pop("member", None)
-            if member is None:
-                yield row
-                continue
-            if output is None or size + len(member) > max_file_bytes:
-                open_file.close()
-                name, files, size = f"part-{task:05d}-{files:05d}.warc.gz", files + 1, 0
-                output = open_file.enter_context(target.create(name))
-            output.write(member)
-            yield row | {"new_filename": name, "new_offset": size}
-            size += len(member)

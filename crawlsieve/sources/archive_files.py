@@ -8,11 +8,12 @@ import hashlib
 import io
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -144,3 +145,26 @@ def write_archives(files: DataFrame, folder: str) -> int:
             yield {"filename": file["filename"]}
 
     return map_rows(files, work, struct(filename=TEXT)).count()
+
+
+def pack_members(rows: Iterable[dict], root: str, kind: str, max_file_bytes: int) -> Iterator[dict]:
+    """Within a task, append each row's gzip ``member`` to files that are named after the task.
+
+    The member gives way to its ``new_filename`` and ``new_offset``; rows without one pass through.
+    Only a member that is itself over the size limit makes a file exceed it.
+    """
+    target, task = ArchiveFolder(root), TaskContext.get().partitionId()
+    files, size, name, output = 0, 0, None, None
+    with ExitStack() as open_file:
+        for row in rows:
+            member = row.pop("member", None)
+            if member is None:
+                yield row
+                continue
+            if output is None or size + len(member) > max_file_bytes:
+                open_file.close()
+                name, files, size = f"part-{task:05d}-{files:05d}.{kind}.gz", files + 1, 0
+                output = open_file.enter_context(target.create(name))
+            output.write(member)
+            yield row | {"new_filename": name, "new_offset": size}
+            size += len(member)
