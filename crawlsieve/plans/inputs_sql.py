@@ -85,7 +85,7 @@ parsed_lines AS (
     FROM json_lines)"""
 
 METADATA = f"""envelopes AS (
-    SELECT j -> 'Envelope' -> 'WARC-Header-Metadata' AS warc,
+    SELECT j AS record_json, j -> 'Envelope' -> 'WARC-Header-Metadata' AS warc,
            j -> 'Envelope' -> 'Payload-Metadata' -> 'HTTP-Response-Metadata' AS http,
            j -> 'Envelope' -> 'Payload-Metadata' -> 'HTML-Metadata' AS html
     FROM (SELECT DISTINCT CASE WHEN json_valid(record_json) THEN record_json END AS j
@@ -93,7 +93,7 @@ METADATA = f"""envelopes AS (
 metadata AS (
     SELECT warc ->> 'WARC-Target-URI' AS url, warc ->> 'WARC-Record-ID' AS record_id,
            {utc_instant("warc ->> 'WARC-Date'", "%Y-%m-%dT%H:%M:%SZ")} AS fetch_time,
-           (http ->> 'Status-Code')::INT AS status, html ->> 'Title' AS title,
+           (http ->> 'Status-Code')::INT AS status, html ->> 'Title' AS title, record_json,
            list_sort([{{'name': e.key, 'value': e.value}}
                       FOR e IN map_entries((http -> 'Headers')::MAP(VARCHAR, VARCHAR))]) AS headers,
            from_json(html -> 'Meta', '[{{"name": "VARCHAR", "content": "VARCHAR"}}]') AS meta,

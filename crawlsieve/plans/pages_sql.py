@@ -1,6 +1,7 @@
 """The results of the queries on page metadata, stated in DuckDB's SQL."""
 
-from crawlsieve.plans.inputs_sql import BLANKS, METADATA
+from crawlsieve.plans.inputs import CURRENT_CRAWL
+from crawlsieve.plans.inputs_sql import BLANKS, LISTED, METADATA
 
 _NEWEST = f"""{METADATA},
 newest AS (
@@ -34,3 +35,23 @@ SELECT host, count(*) AS pages, count(*) - count(title) AS missing_title,
        count(*) FILTER (coalesce(len(descriptions), 0) = 0) AS missing_description,
        count(*) FILTER (len(refusals) > 0) AS noindex
 FROM (SELECT *, count(*) OVER (PARTITION BY host, title) AS uses FROM cleaned) GROUP BY host"""
+
+SITES_WITH_HOME_PAGES = f"""WITH {LISTED}, {METADATA},
+sites AS (
+    SELECT domain, count(DISTINCT url) AS urls, count(DISTINCT url_host_name) AS hosts,
+           min(url) FILTER (url_path = '/' AND coalesce(url_query, '') = ''
+                            AND url_host_name IN (domain, 'www.' || domain)) AS home_url
+    FROM captures JOIN listed ON url_host_registered_domain = domain
+    WHERE crawl = '{CURRENT_CRAWL}' AND subset = 'warc' AND fetch_status = 200
+      AND content_mime_detected = 'text/html' AND url IS NOT NULL
+    GROUP BY domain),
+homes AS (
+    SELECT url AS home_url, title,
+           [t.content FOR t IN meta
+            IF lower(t.name) = 'description' AND t.content IS NOT NULL][1] AS description,
+           list_min([h.value FOR h IN headers IF lower(h.name) = 'server']) AS server
+    FROM metadata WHERE status = 200
+    QUALIFY row_number() OVER (PARTITION BY url
+        ORDER BY fetch_time DESC NULLS LAST, record_id NULLS LAST, record_json) = 1)
+SELECT domain, urls, hosts, home_url, title, description, server
+FROM sites LEFT JOIN homes USING (home_url)"""
