@@ -4,16 +4,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from crawlsieve.jobs.export import (
-    DEFAULT_OPTIONS,
-    ExportOptions,
-    Locations,
-    load_crawl,
-    load_domains,
-    publish,
-)
+from crawlsieve.jobs.export import DEFAULT_OPTIONS, ExportOptions, Locations, export_crawls
 from crawlsieve.operators.calendar import due_crawls
-from crawlsieve.operators.selection import select_winners
 from crawlsieve.sources.index import find_partition
 from crawlsieve.sources.run_log import ExportRun, RunLog
 
@@ -38,11 +30,5 @@ def backfill(
     wanted, options = options.wanted, replace(options, overwrite=True)
     due = due_crawls(crawls, RunLog(spark, locations.results).read())
     ready = [crawl for crawl in due if find_partition(spark, locations.index, crawl, wanted.subset)]
-    runs = []
-    if ready:
-        domains = load_domains(spark, locations.domains)
-        for crawl in ready:
-            captures, size = load_crawl(spark, locations.index, crawl, wanted)
-            winners = select_winners(captures, domains, wanted)
-            runs.append(publish(winners, locations.results, crawl, options, input_bytes=size))
+    runs = export_crawls(spark, locations, ready, options)
     return Backfill(runs, not_indexed=[crawl for crawl in due if crawl not in ready])

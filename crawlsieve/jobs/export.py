@@ -3,6 +3,7 @@
 import logging
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,26 @@ def export_crawl(
     return publish(winners, locations.results, crawl, options, export_type, started, input_bytes)
 
 
+def export_crawls(
+    spark: SparkSession,
+    locations: Locations,
+    crawls: Sequence[str],
+    options: ExportOptions = DEFAULT_OPTIONS,
+) -> list[ExportRun]:
+    """Export each crawl in a run of its own. The list is read once, and in none of their times."""
+    if not crawls:
+        return []
+    domains, runs = load_domains(spark, locations.domains), []
+    for crawl in crawls:
+        started = time.monotonic()
+        captures, size = load_crawl(spark, locations.index, crawl, options.wanted)
+        winners = select_winners(captures, domains, options.wanted)
+        runs.append(
+            publish(winners, locations.results, crawl, options, started=started, input_bytes=size)
+        )
+    return runs
+
+
 def publish(
     winners: DataFrame,
     results: str,

@@ -71,3 +71,9 @@ SELECT digest, CASE WHEN w.url IS NULL THEN 'insert' ELSE 'update' END AS change
        e.domain, e.url, e.fetch_time, w.url AS previous_url
 FROM (SELECT {WINNER} FROM extended EXCEPT SELECT {WINNER} FROM winners) e
 LEFT JOIN winners w USING (digest)"""
+
+RECORDS_PER_CRAWL = f"""WITH {WINNERS_PER_CRAWL}
+SELECT crawl AS crawl_id, count(digest) FILTER ({WRITABLE}) AS records,
+       count(digest) FILTER (NOT ({WRITABLE})) AS left_out
+FROM (SELECT DISTINCT crawl FROM captures WHERE subset = 'warc') LEFT JOIN winners USING (crawl)
+GROUP BY crawl"""
