@@ -36,6 +36,17 @@ def url_host(url: Column) -> Column:
     return F.lower(null_if_empty(F.regexp_extract(url, rf"^(?:{_SCHEME})?{_HOST}", 1)))
 
 
+def first_host(text: Column) -> Column:
+    """The host after the first ``://``, whatever precedes that; empty if there is none."""
+    return F.lower(F.regexp_extract(text, f":{_HOST}", 1))
+
+
+def host_suffixes(host: Column) -> Column:
+    """The host itself and what follows each of its dots, longest first."""
+    labels = F.sequence(-F.size(F.split(host, r"\.")), F.lit(-1))
+    return F.transform(labels, lambda n: F.call_function("substring_index", host, F.lit("."), n))
+
+
 def is_home_page(url: Column) -> Column:
     """Whether the URL has the path ``/`` and no query."""
     return url.rlike(rf"^(?:{_SCHEME})?//[^/?#]*/(?:#|\z)")

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlsieve.jobs.compaction import compact_exports
+from crawlsieve.jobs.domain_split import DomainSplit
 from crawlsieve.jobs.export import export_folder
 from crawlsieve.operators import export_lines, store_audit
+from crawlsieve.plans import inputs
 from crawlsieve.plans.inputs import CURRENT_CRAWL
 from crawlsieve.scaling.scratch import scratch_folder, scratch_path
 from crawlsieve.sources.cdx_json import load_cdx_json
@@ -75,3 +77,10 @@ def export_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all exports, reruns and small files into one export with each digest's latest line."""
     lines = read_table(spark, data_dir, "export_lines")
     return compact_exports(lines, scratch_folder(spark)).accepted
+
+
+def export_split_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regroup all exports by listed domain, and read every record back through the directory."""
+    split = DomainSplit(spark, scratch_path(spark, "split"))
+    split.write(read_table(spark, data_dir, "export_lines"), inputs.domains(spark, data_dir))
+    return split.read()

@@ -95,3 +95,15 @@ GROUP BY object_key, line_no"""
 LATEST_LINE_PER_DIGEST = f"""WITH {PARSED_LINES}
 SELECT digest, first(line ORDER BY fetch_time DESC, line) AS cdx_record, count(*) AS copies
 FROM parsed_lines WHERE digest IS NOT NULL AND fetch_time IS NOT NULL GROUP BY digest"""
+
+RECORDS_BY_LISTED_DOMAIN = f"""WITH {LISTED}, {PARSED_LINES},
+hosted AS (
+    SELECT DISTINCT line, lower(regexp_extract(url, '://(?:[^/?#]*@)?([^/?#:]*)', 1)) AS host
+    FROM parsed_lines WHERE url IS NOT NULL),
+owners AS (
+    SELECT host, max_by(domain, length(domain)) AS owner
+    FROM (SELECT DISTINCT host FROM hosted) JOIN listed ON ends_with('.' || host, '.' || domain)
+    GROUP BY host)
+SELECT coalesce(owner, '') AS domain,
+       row_number() OVER (PARTITION BY domain ORDER BY line) AS position, line AS cdx_record
+FROM hosted LEFT JOIN owners USING (host)"""
