@@ -58,7 +58,7 @@ class PageDownload:
         if self._attempts():
             pending = pending.join(self.pages().select("digest"), "digest", "left_anti")
         for number, share in enumerate(_split_by_file(pending, installments), 1):
-            fetched = _fetch_checked(share, archive_folder).withColumn("source_url", F.col("url"))
+            fetched = fetch_checked(share, archive_folder).withColumn("source_url", F.col("url"))
             self._store(fetched, from_copy=False)
             _log.info("stored installment %d of %d in %s", number, installments, self._folder)
 
@@ -113,7 +113,7 @@ def newest_intact_copies(records: DataFrame, archive_folder: str) -> DataFrame:
     untried, count = materialize_counted(rank_by_digest(places).select(*_REQUEST, "rn"))
     found, up_to = [], 1
     while count or not found:
-        fetched = _fetch_checked(untried.where(F.col("rn") <= up_to), archive_folder)
+        fetched = fetch_checked(untried.where(F.col("rn") <= up_to), archive_folder)
         intact = fetched.where(F.col("outcome") == OK)
         newest = materialize(first_per_key(intact, ["digest"], ["rn"]))
         later = untried.where(F.col("rn") > up_to)
@@ -132,9 +132,13 @@ def _split_by_file(requests: DataFrame, shares: int) -> list[DataFrame]:
     return [stored.where(share == number) for number in range(shares)]
 
 
-def _fetch_checked(requests: DataFrame, archive_folder: str) -> DataFrame:
+def fetch_checked(
+    requests: DataFrame, archive_folder: str, trust_empty_digest: bool = False
+) -> DataFrame:
     """Add the ``outcome``, and ``body`` and ``body_bytes`` where the body has the right digest."""
     is_intact = content_digest(F.col("body")) == F.col("digest")
+    if trust_empty_digest:
+        is_intact = (F.col("digest") == "") | is_intact
     outcome = F.coalesce("error", F.when(is_intact, OK).otherwise("digest_mismatch"))
     body = F.when(F.col("outcome") == OK, F.col("body"))
     return (
