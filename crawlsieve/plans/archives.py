@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlsieve.jobs.derive_metadata import derive_metadata
 from crawlsieve.jobs.download import PageDownload
 from crawlsieve.jobs.repack import MAX_FILE_BYTES, read_back, repack
 from crawlsieve.operators import responses, transfers
@@ -11,7 +12,6 @@ from crawlsieve.plans import inputs
 from crawlsieve.plans.inputs import CURRENT_CRAWL
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import scratch_path
-from crawlsieve.sources.archive_files import write_archives
 from crawlsieve.sources.ranges import LOCATION, fetch_records
 from crawlsieve.sources.tables import read_table, write_screened, write_table
 from crawlsieve.sources.warc import load_responses, read_responses
@@ -25,16 +25,6 @@ def _filenames(spark: SparkSession, data_dir: str) -> KeySet:
     return KeySet(_files(spark, data_dir).select("filename"))
 
 
-def _archive_folder(spark: SparkSession, data_dir: str) -> str:
-    """The table of archive files as a folder, in which single ranges can be read.
-
-    A query that is given a folder of these files as ``archives`` makes no such copy.
-    """
-    folder = scratch_path(spark, "archives")
-    write_archives(_files(spark, data_dir), folder)
-    return folder
-
-
 def warc_fetch_plan(spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL) -> DataFrame:
     """Store the byte ranges that an export's pages take in each file, with neighbours merged."""
     plan = transfers.plan_ranges(inputs.winners(spark, data_dir, crawl))
@@ -51,7 +41,7 @@ def warc_range_fetch(spark: SparkSession, data_dir: str, archives: str | None =
     """Read and store every indexed range of the files at hand, and report the ranges that fail."""
     indexed = to_records(read_table(spark, data_dir, "captures")).select(*LOCATION).dropna()
     requests = _filenames(spark, data_dir).keep(indexed).distinct()
-    fetched = fetch_records(requests, archives or _archive_folder(spark, data_dir)).select(
+    fetched = fetch_records(requests, archives or inputs.archive_folder(spark, data_dir)).select(
         *LOCATION, "record", F.length("record").cast("long").alias("record_bytes"), "error"
     )
     folder = scratch_path(spark, "records")
@@ -63,7 +53,7 @@ def targeted_page_download(
     spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL, archives: str | None = None
 ) -> DataFrame:
     """Go from the domain list to page bodies, reading only the archive bytes that they take."""
-    folder = archives or _archive_folder(spark, data_dir)
+    folder = archives or inputs.archive_folder(spark, data_dir)
     download = PageDownload(spark, scratch_path(spark, "pages"))
     download.fetch(inputs.winners(spark, data_dir, crawl), folder)
     return download.outcomes().select("digest", "url", "outcome", "body", "body_bytes")
@@ -73,7 +63,7 @@ def page_download_fallbacks(
     spark: SparkSession, data_dir: str, crawl: str = CURRENT_CRAWL, archives: str | None = None
 ) -> DataFrame:
     """Download an export, taking the pages that fail from other captures of the same content."""
-    folder = archives or _archive_folder(spark, data_dir)
+    folder = archives or inputs.archive_folder(spark, data_dir)
     download = PageDownload(spark, scratch_path(spark, "pages"))
     download.fetch(inputs.winners(spark, data_dir, crawl), folder)
     pages = to_records(fetched_pages(read_table(spark, data_dir, "captures")))
@@ -92,7 +82,7 @@ def warc_repack(
 ) -> DataFrame:
     """Copy an export's pages into compact new archives, and hash each copy as read from there."""
     winners, folder = inputs.winners(spark, data_dir, crawl), scratch_path(spark, "repacked")
-    source = archives or _archive_folder(spark, data_dir)
+    source = archives or inputs.archive_folder(spark, data_dir)
     copied = repack(winners, source, folder, max_file_bytes).accepted
     return read_back(copied, folder).select(
         "digest", "url", "record_length", "member_sha1", "new_filename", "new_offset"
@@ -115,3 +105,9 @@ def warc_index_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the archived HTML pages and extract their titles."""
     return responses.page_titles(read_responses(_files(spark, data_dir)))
+
+
+def warc_to_wat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive page metadata from the archive files, and show each response's meta tags and links."""
+    pages = derive_metadata(_files(spark, data_dir), scratch_path(spark, "metadata")).accepted
+    return pages.select("filename", "record_offset", "url", "status", "meta", "links")

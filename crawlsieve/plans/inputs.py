@@ -12,6 +12,7 @@ from crawlsieve.operators.selection import newest_per_digest, select_records
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import scratch_folder, scratch_path
 from crawlsieve.sources import storage
+from crawlsieve.sources.archive_files import write_archives
 from crawlsieve.sources.index import is_index, write_index
 from crawlsieve.sources.tables import read_table, table_path
 from crawlsieve.sources.wat import read_metadata
@@ -48,6 +49,16 @@ def archives(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).toDF("filename", "content")
 
 
+def archive_folder(spark: SparkSession, data_dir: str) -> str:
+    """The table of WARC files as a folder, in which single ranges can be read.
+
+    A query that is given a folder of these files as ``archives`` makes no such copy.
+    """
+    folder = scratch_path(spark, "archives")
+    write_archives(archives(spark, data_dir, "warc_files"), folder)
+    return folder
+
+
 def metadata(spark: SparkSession, data_dir: str, *lists: str) -> DataFrame:
     """The flattened page metadata, with those of ``headers``, ``meta`` and ``links`` named here."""
     return read_metadata(read_table(spark, data_dir, "wat_records"), lists)

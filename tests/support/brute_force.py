@@ -18,6 +18,9 @@ from tests.support.build import digest_of, read_rows
 from tests.support.compare import run_sql
 
 URL_PARTS = re.compile(r"(?s)([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?")
+HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1>|\Z)")
+TAG = re.compile(r"""<(/?[A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>])*)>""")
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
 def resolve(page: str, link: str) -> str:
@@ -190,6 +193,31 @@ def warc_page_titles(data_dir: str):
         yield filename, offset, record["url"], charset, decoded, title
 
 
+def tags_and_links(page: str) -> tuple[list, list]:
+    meta, links, in_link = [], [], False
+    parts = TAG.split(HIDDEN.sub("", page))
+    for name, inside, text in zip(map(str.lower, parts[1::3]), parts[2::3], parts[3::3]):
+        found = ATTRIBUTE.findall(inside)[::-1]
+        values = {key.lower(): html.unescape("".join(value)) for key, *value in found}
+        if name == "meta" and "name" in values:
+            meta.append((values["name"], values.get("content")))
+        if name in ("a", "/a"):
+            in_link = "href" in values
+            links += [[values["href"], ""]] if in_link else []
+        if in_link:
+            links[-1][1] += html.unescape(text)
+    return meta, links
+
+
+def warc_to_wat(data_dir: str):
+    for filename, offset, _, record, status, headers, body in responses(data_dir):
+        if status is not None:
+            kind = next((value.lower() for name, value in headers if name == "content-type"), "")
+            page = body.decode("latin-1" if "charset=iso-8859-1" in kind else "utf-8", "replace")
+            lists = tags_and_links(page) if kind.startswith("text/html") else (None, None)
+            yield filename, offset, record["url"], status, *lists
+
+
 def warc_index_check(data_dir: str):
     entries = {
         (filename, offset): (length, None if body is None else digest_of(body))
@@ -221,7 +249,7 @@ def warc_range_fetch(data_dir: str):
             yield *place, record, None if error else len(record), error
 
 
-def download(files: dict[str, bytes], row: dict) -> tuple[str, bytes | None]:
+def download(files: dict[str, bytes], row: dict, unchecked=()) -> tuple[str, bytes | None]:
     filename, *span = place = [row[name] for name in LOCATION]
     if None in place or filename not in files:
         return "no_location" if None in place else "no_file", None
@@ -230,7 +258,7 @@ def download(files: dict[str, bytes], row: dict) -> tuple[str, bytes | None]:
         return error, None
     record = record_at(content or b"", 0)
     body = http_parts(record["block"])[2] if record and record["kind"] == "response" else None
-    if body is None or digest_of(body) != row["digest"]:
+    if body is None or row["digest"] not in (digest_of(body), *unchecked):
         return "bad_record" if body is None else "digest_mismatch", None
     return "ok", body
 
