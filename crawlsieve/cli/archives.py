@@ -4,19 +4,20 @@ from argparse import Namespace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crawlsieve.cli.common import add_command, positive
-from crawlsieve.functions.text import without_prefix
+from crawlsieve.jobs.derive_metadata import derive_metadata
 from crawlsieve.jobs.download import PageDownload
+from crawlsieve.jobs.index_download import download_index
 from crawlsieve.jobs.repack import MAX_FILE_BYTES, repack
 from crawlsieve.operators.selection import fetched_pages, newest_per_digest, to_records
 from crawlsieve.operators.transfers import plan_ranges
 from crawlsieve.schemas import WAT_RECORDS
 from crawlsieve.sources.archive_files import list_archives
-from crawlsieve.sources.cdx_json import COLUMNS, load_cdx_json, read_cdx_json
-from crawlsieve.sources.classic_cdx import load_classic_cdx, parse_classic_cdx
+from crawlsieve.sources.cdx_json import COLUMNS, load_cdx_json
+from crawlsieve.sources.classic_cdx import load_classic_cdx
 from crawlsieve.sources.index import read_index
+from crawlsieve.sources.index_files import PARSERS
 from crawlsieve.sources.tables import write_table
 from crawlsieve.sources.text_files import read_lines, read_numbered_lines
 from crawlsieve.sources.warc import load_responses
@@ -54,8 +55,12 @@ def add_commands(commands) -> None:
     pack.add_argument("--max-file-bytes", type=positive, default=MAX_FILE_BYTES)
 
     for command in (plan, download, pack):
-        formats = ("cdx-json", "classic-cdx")
-        command.add_argument("--export-format", choices=formats, default=formats[0])
+        command.add_argument("--export-format", choices=PARSERS, default="cdx-json")
+
+    whole = add_command(commands, "download-index", _download_index, "lines", "archives", "output")
+    whole.add_argument("format", choices=PARSERS)
+
+    add_command(commands, "derive-metadata", _derive_metadata, "archives", "output")
 
     archives = add_command(commands, "load-archives", _load_archives, "archives", "output")
     archives.add_argument("format", choices=_ARCHIVE_LOADERS)
@@ -66,13 +71,7 @@ def add_commands(commands) -> None:
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     """One record per digest, also if the folder mixes the files of several runs."""
-    if args.export_format == "classic-cdx":
-        records = parse_classic_cdx(read_lines(spark, args.export))
-        absent = {name: F.lit(None).cast("string") for name in set(COLUMNS) - set(records.columns)}
-        records = records.withColumns(absent).select(*COLUMNS)
-    else:
-        digest = without_prefix(F.col("digest"), "sha1:")
-        records = read_cdx_json(spark, args.export).withColumn("digest", digest)
+    records = PARSERS[args.export_format](read_lines(spark, args.export)).select(*COLUMNS)
     return newest_per_digest(records.dropna(subset="digest"))
 
 
@@ -92,6 +91,18 @@ def _download(spark: SparkSession, args: Namespace) -> DataFrame:
     return download.outcomes().groupBy("outcome").count()
 
 
+def _download_index(spark: SparkSession, args: Namespace) -> dict:
+    """Download every successful capture that index files name, also repeats of a content."""
+    stored = download_index(spark, args.lines, args.format, args.archives, args.output)
+    return {name: rows.count() for name, rows in stored._asdict().items()}
+
+
+def _derive_metadata(spark: SparkSession, args: Namespace) -> dict:
+    """Make the table wat_records from WARC files, for the link, header and SEO queries."""
+    pages, damaged = derive_metadata(list_archives(spark, args.archives), args.output)
+    return {"records": pages.count(), "damaged_files": damaged.count()}
+
+
 def _repack(spark: SparkSession, args: Namespace) -> dict:
     """Copy the pages of an export into compact archive files with an index of their own."""
     records = _records(spark, args)

@@ -20,6 +20,7 @@ _MEANINGS = {
     "calendar": "a Parquet table of crawls and when they were published",
     "work": "a folder in which progress is kept between starts",
     "export": "the folder of one export",
+    "split": "the folder of exports that were split by domain",
     "archives": "the folder that the index's archive file names are relative to",
     "lines": "a folder of text files, compressed or not",
     "inbox": "the folder into which files arrive",

@@ -1,13 +1,17 @@
 """Subcommands that make and maintain exports."""
 
 from argparse import ArgumentParser, Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlsieve.cli.common import add_command, add_filter_options, capture_filter, positive
+from crawlsieve.functions.sizes import sum_or_zero
 from crawlsieve.jobs.backfill import Backfill, backfill
 from crawlsieve.jobs.batched import BatchedExport
 from crawlsieve.jobs.compaction import compact_exports
+from crawlsieve.jobs.domain_split import FILE_BYTES, DomainSplit
 from crawlsieve.jobs.export import (
     ExportOptions,
     Locations,
@@ -19,11 +23,14 @@ from crawlsieve.jobs.export import (
 from crawlsieve.jobs.incremental import GrowingExport, LatestCaptures
 from crawlsieve.jobs.upload import DEFAULT_LIST, Upload, upload_list
 from crawlsieve.jobs.workflow import STAGES, ExportWorkflow
-from crawlsieve.schemas import CRAWLS
+from crawlsieve.operators.domains import listed_domains
+from crawlsieve.operators.run_costs import PRICE_PER_TB, with_costs
+from crawlsieve.scaling.scratch import write_measured
+from crawlsieve.schemas import CRAWLS, DOMAIN_LIST
 from crawlsieve.sources.cdx_json import read_cdx_json
 from crawlsieve.sources.index import list_partitions
-from crawlsieve.sources.run_log import ExportRun
-from crawlsieve.sources.text_files import RECORDS_PER_FILE, read_numbered_lines
+from crawlsieve.sources.run_log import ExportRun, RunLog
+from crawlsieve.sources.text_files import RECORDS_PER_FILE, read_numbered_lines, write_gzip_lines
 
 _LOCATIONS = ("domains", "index", "results")
 # What stands for the crawl in the folder name and run record of an export of merged crawls.
@@ -50,6 +57,11 @@ def add_commands(commands) -> None:
         "--batches-per-pass", type=positive, help="the most batches to share a scan of the index"
     )
 
+    for priced in (export, batched, add_command(commands, "runs", _runs, "results")):
+        priced.add_argument(
+            "--price-per-tb", type=float, default=PRICE_PER_TB, help="what scanning the index costs"
+        )
+
     catch_up = add_command(commands, "backfill", _backfill, *_LOCATIONS, "calendar")
     _add_export_options(catch_up, overwrite=False)
 
@@ -64,6 +76,14 @@ def add_commands(commands) -> None:
     compact.add_argument("exports", nargs="+", help="the export folders to merge")
     compact.add_argument("--records-per-file", type=positive, default=RECORDS_PER_FILE)
 
+    split = add_command(commands, "split-by-domain", _split, "domains", "output")
+    split.add_argument("exports", nargs="+", help="the export folders to regroup")
+    split.add_argument("--max-file-bytes", type=positive, default=FILE_BYTES)
+
+    lookup = add_command(commands, "domain-records", _domain_records, "split")
+    lookup.add_argument("names", nargs="+", help="the listed domains whose records to read")
+    lookup.add_argument("--output", help="a new folder that gets all of them, as an export")
+
 
 def _add_export_options(parser: ArgumentParser, overwrite: bool = True) -> ArgumentParser:
     parser.set_defaults(overwrite=False)
@@ -86,10 +106,21 @@ def _upload(spark: SparkSession, args: Namespace) -> Upload:
     return upload_list(spark, args.source, args.domains, args.name, args.trim)
 
 
-def _export(spark: SparkSession, args: Namespace) -> ExportRun:
+def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the finished exports, newest first, with their time, bytes read and estimated cost."""
+    runs = RunLog(spark, args.results).read().orderBy(F.desc("finished_at"))
+    return with_costs(runs, args.price_per_tb)
+
+
+def _priced(spark: SparkSession, args: Namespace, run: ExportRun) -> DataFrame:
+    return _runs(spark, args).where(F.col("execution_id") == run.execution_id).limit(1)
+
+
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the newest capture of each distinct content on the listed domains."""
     delivered = read_cdx_json(spark, *args.unseen_in) if args.unseen_in else None
-    return export_crawl(spark, _locations(args), args.crawl, _options(args), delivered)
+    run = export_crawl(spark, _locations(args), args.crawl, _options(args), delivered)
+    return _priced(spark, args, run)
 
 
 def _workflow(spark: SparkSession, args: Namespace) -> dict:
@@ -98,11 +129,11 @@ def _workflow(spark: SparkSession, args: Namespace) -> dict:
     return workflow.run(args.until)
 
 
-def _batched(spark: SparkSession, args: Namespace) -> ExportRun:
+def _batched(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export a very long list in batches that survive a stop."""
     sizes = {"batch_size": args.batch_size, "batches_per_pass": args.batches_per_pass}
     export = BatchedExport(spark, _locations(args), args.crawl, args.work, _options(args), **sizes)
-    return export.run()
+    return _priced(spark, args, export.run())
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> Backfill:
@@ -143,3 +174,22 @@ def _compact(spark: SparkSession, args: Namespace) -> dict:
     lines = read_numbered_lines(spark, *args.exports)
     kept, unusable = compact_exports(lines, args.output, args.records_per_file)
     return {"records": kept.count(), "quarantined": unusable.count()}
+
+
+def _split(spark: SparkSession, args: Namespace) -> dict:
+    """Regroup exports by listed domain, with a directory of each domain's byte ranges."""
+    domains, split = load_domains(spark, args.domains), DomainSplit(spark, args.output)
+    lines = read_numbered_lines(spark, *args.exports)
+    split.write(lines, domains, max_file_bytes=args.max_file_bytes)
+    ranges, records = split.directory().agg(F.count("*"), sum_or_zero("records")).first()
+    return {"records": records, "ranges": ranges, "quarantined": split.quarantine().count()}
+
+
+def _domain_records(spark: SparkSession, args: Namespace) -> DataFrame | dict:
+    """Read some domains' records from a split, without touching the bytes of the others."""
+    entries = spark.createDataFrame([(name,) for name in args.names], DOMAIN_LIST)
+    records = DomainSplit(spark, args.split).read(listed_domains(entries))
+    if not args.output:
+        return records.select("domain", "position", "cdx_record").orderBy("domain", "position")
+    write = partial(write_gzip_lines, folder=args.output)
+    return write_measured(records.select("cdx_record"), write, records=F.count("*"))
