@@ -92,3 +92,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities that have these log-odds."""
     return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def least_reachable(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Union and find on arrays: hook each root to its least neighbour, then shorten all paths."""
+    parent = np.arange(count)
+    while (apart := parent[src] != parent[dst]).any():
+        src, dst = src[apart], dst[apart]
+        np.minimum.at(parent, parent[src], parent[dst])
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+    return parent

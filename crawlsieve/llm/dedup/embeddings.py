@@ -1,8 +1,9 @@
 """Groups of embeddings that are linked by a high cosine.
 
-Equal vectors become one node, a forest puts the nodes into leaves, and the nodes of a leaf are
-compared in tiles of bounded size. A pair that shares several leaves counts only in the first. So a
-tile can report one count and one edge per node, and no pair ever leaves a task.
+Equal vectors become one node, and a forest puts coarse copies of the nodes into leaves. Those that
+look close there are verified on their full vectors, in tiles of bounded size. A pair that shares
+several cells counts only in the first. So a tile can report one count and one edge per node, and no
+pair ever leaves a task.
 """
 
 import math
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlsieve.graphs.components import connected_components
+from crawlsieve.llm.common.arrays import least_reachable
 from crawlsieve.llm.common.rows import identity, is_finite
 from crawlsieve.llm.dedup.copies import Copies
 from crawlsieve.llm.dedup.cores import core_links, with_zones
 from crawlsieve.llm.dedup.forest import Splitter, grow_forest, well_scaled
+from crawlsieve.llm.dedup.screening import coarse_copies, narrow_leaves
 from crawlsieve.scaling.joins import salted_join
 from crawlsieve.scaling.scratch import materialize, materialize_measured, scratch_scope
 
@@ -60,8 +63,10 @@ def near_duplicate_vectors(
     splitter = Splitter(leaf_rows, spill=math.sqrt(2 - 2 * threshold) / 2)
     with scratch_scope(embeddings.sparkSession) as keep:
         copies = Copies(rows, "group", "vector")
-        leaves = grow_forest(copies.originals, splitter, trees, seed)
-        found = materialize(_links(copies.originals, leaves, threshold, tile_rows))
+        coarse = coarse_copies(copies.originals.select("node", "fingerprint", "group", "vector"))
+        leaves = grow_forest(coarse, splitter, trees, seed)
+        cells = narrow_leaves(coarse, leaves, threshold, tile_rows)
+        found = materialize(_links(copies.originals, cells, threshold, tile_rows))
         counts = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
         result = copies.labelled(connected_components(found).join(counts, "node")).selectExpr(
             "id AS vec_id",
@@ -153,7 +158,7 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     src = np.concatenate([first[one], second[other]])
     dst = np.concatenate([second[other], first[one]])
     links = np.bincount(src, copies[dst], len(tile)).astype(np.int64)
-    least = _least_reachable(len(tile), src, dst)
+    least = least_reachable(len(tile), src, dst)
     return pa.table({"src": nodes, "dst": nodes[least], "links": links}).filter(links > 0)
 
 
@@ -167,14 +172,3 @@ def _share_a_leaf(*sides: pa.ListArray) -> np.ndarray:
         is_member[side.value_parent_indices().to_numpy(), columns] = 1
         memberships.append(is_member[:, :-1])
     return memberships[0] @ memberships[1].T > 0
-
-
-def _least_reachable(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    """Union and find on arrays: hook each root to its least neighbour, then shorten all paths."""
-    parent = np.arange(count)
-    while (apart := parent[src] != parent[dst]).any():
-        src, dst = src[apart], dst[apart]
-        np.minimum.at(parent, parent[src], parent[dst])
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-    return parent

@@ -1,10 +1,12 @@
 """The forest splits, keeps near vectors together, and counts each link once."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from crawlsieve.llm.dedup import embeddings
 from crawlsieve.llm.dedup.forest import Splitter, grow_forest
+from crawlsieve.llm.dedup.screening import coarse_copies, narrow_leaves
 from crawlsieve.scaling.scratch import materialize
 from tests.llm import brute_force
 from tests.support.build import frame
@@ -61,3 +63,19 @@ def test_deep_trees_hold_every_vector_in_small_leaves_although_all_lean_one_way(
     held = dict(leaves.groupBy("node").agg(F.collect_list("cell")).collect())
     assert len(held) == len(vectors) and min(map(len, held.values())) >= 4
     assert np.mean([bool(set(held[n]) & set(held[n + 3_000])) for n in range(3_000)]) > 0.98
+
+
+@pytest.mark.parametrize("scale", [1e-300, 1e300])
+def test_screening_keeps_each_pair_at_the_threshold_once_and_a_large_leaf_whole(spark, scale):
+    rng, pairs = np.random.default_rng(0), 100
+    # One dominant component leaves the others few steps, which makes rounding as harsh as it gets.
+    spiked = rng.normal(size=(200, 200)) + 150 * np.eye(200)
+    vectors = np.vstack([spiked, neighbours(rng, spiked[:pairs], 0.98)]) * scale
+    rows = frame(spark, enumerate(vectors.tolist()), "node long, vector array<double>")
+    everywhere = [(node, leaf) for node in range(len(vectors)) for leaf in range(8)]
+    large = [(node, 8) for node in range(1_000, 1_400)]
+    leaves = frame(spark, everywhere + large, "node long, cell long")
+    cells = narrow_leaves(coarse_copies(rows), leaves, threshold=0.98, most_rows=len(vectors))
+    found = cells.groupBy("cell").agg(F.sort_array(F.collect_list("node"))).collect()
+    expected = [[node, node + 200] for node in range(pairs)] + [[node for node, _ in large]]
+    assert sorted(nodes for _, nodes in found) == expected
