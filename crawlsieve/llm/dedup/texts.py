@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsieve.graphs.components import connected_components
+from crawlsieve.llm.common.joins import balanced_join, busy_keys
 from crawlsieve.llm.common.rows import identity, one_per_identity
 from crawlsieve.llm.dedup.copies import Copies
 from crawlsieve.llm.dedup.hyperminhash import Banding, band_keys, similarity_estimate, sketch
 from crawlsieve.llm.dedup.shingles import shared_shingles, shingles
+from crawlsieve.scaling.hot_keys import HotKeys
 from crawlsieve.scaling.joins import expanding_join, salted_join
 from crawlsieve.scaling.key_sets import KeySet
 from crawlsieve.scaling.scratch import (
@@ -99,14 +101,15 @@ class _Search:
             sketches.selectExpr("doc_id AS id", "identity", "sketch.*"),
             *("identity", "size", "registers"),
         )
-        self._members, self._count = self._buckets(Banding.for_threshold(threshold, miss_rate))
+        banding = Banding.for_threshold(threshold, miss_rate)
+        self._members, self._count, self._largest = self._buckets(banding)
         self._suspects = self._with_texts(texts)
 
     def labelled_rows(self) -> DataFrame:
         """Every row with its component."""
         central = F.max_by("node", F.struct("centrality", "node")).alias("dst")
         pivots = self._members.groupBy("bucket").agg(central)
-        spokes = salted_join(self._members, pivots, ["bucket"], at_most=self._count)
+        spokes = balanced_join(self._members, pivots, "bucket", self._count, self._largest)
         groups = connected_components(self._links(spokes.selectExpr("node AS src", "dst")))
 
         remaining = self._remaining_pairs(groups)
@@ -116,16 +119,20 @@ class _Search:
                 groups = connected_components(links.union(groups))
         return self._copies.labelled(groups)
 
-    def _buckets(self, banding: Banding) -> tuple[DataFrame, int]:
-        """The nodes of the buckets that hold several. A central node has the most neighbours."""
+    def _buckets(self, banding: Banding) -> tuple[DataFrame, int, int]:
+        """The members of the buckets that hold several, their count, and that of the largest.
+
+        A central node has the most neighbours.
+        """
         keys = F.explode(band_keys("registers", banding)).alias("bucket")
         bands = self._copies.originals.select(keys, "node")
         shared, totals = materialize_measured(
             bands.groupBy("bucket").count().where("count > 1"), largest=F.max("count")
         )
-        members = salted_join(bands, shared, ["bucket"], at_most=totals["largest"])
+        count, largest = self._copies.count * banding.bands, totals["largest"]
+        members = balanced_join(bands, shared, "bucket", count, largest)
         centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
-        return materialize_counted(members.select("bucket", "node", centrality))
+        return *materialize_counted(members.select("bucket", "node", centrality)), largest
 
     def _with_texts(self, texts: DataFrame) -> DataFrame:
         """The sketch and the text of each node that shares a bucket."""
@@ -138,23 +145,25 @@ class _Search:
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Those pairs of nodes whose similarity reaches the threshold."""
         ordered = pairs.where("src != dst").select(F.least("src", "dst"), F.greatest("src", "dst"))
-        sketched = self._with_ends(ordered.toDF("src", "dst").distinct(), "registers")
+        distinct, count = materialize_counted(ordered.toDF("src", "dst").distinct())
+        hubs = busy_keys(_ends(distinct), "node", count)
+        sketched = self._with_ends(distinct, "registers", hubs)
         estimate = similarity_estimate("src_registers", "src_size", "dst_registers", "dst_size")
         threshold = float(self._threshold)
         error = F.sqrt(threshold * (1 - threshold) / estimate["buckets"])
-        promising = sketched.where(estimate["similarity"] >= threshold - _STANDARD_ERRORS * error)
+        is_promising = estimate["similarity"] >= threshold - _STANDARD_ERRORS * error
+        promising = materialize(sketched.where(is_promising).select("src", "dst"))
 
         shared = shared_shingles("src_text", "dst_text", self._width)
         is_link = self._reach(shared, F.col("src_size")) >= F.col("dst_size")
-        return self._with_ends(promising, "text").where(is_link).select("src", "dst")
+        return self._with_ends(promising, "text", hubs).where(is_link).select("src", "dst")
 
-    def _with_ends(self, pairs: DataFrame, column: str) -> DataFrame:
-        pairs, count = materialize_counted(pairs.select("src", "dst"))
-        ends = KeySet(pairs.select(F.explode(F.array("src", "dst")).alias("node")))
-        values = ends.prune(self._suspects.select("node", "size", column))
+    def _with_ends(self, pairs: DataFrame, column: str, hubs: HotKeys) -> DataFrame:
+        """Stored pairs with the size and one more column of each of their two nodes."""
+        values = KeySet(_ends(pairs)).prune(self._suspects.select("node", "size", column))
         for end in ("src", "dst"):
             named = values.toDF(end, f"{end}_size", f"{end}_{column}")
-            pairs = salted_join(pairs, named, [end], at_most=count)
+            pairs = salted_join(pairs, named, [end], hot=hubs)
         return pairs
 
     def _reach(self, shared: Column, size: Column) -> Column:
@@ -168,7 +177,7 @@ class _Search:
             "bucket", "node", "coalesce(component, node) AS component"
         )
         unsettled, totals = materialize_measured(
-            _in_mixed_buckets(placed, self._count),
+            _in_mixed_buckets(placed, self._count, self._largest),
             rows=F.count("*"),
             largest=F.max("members"),
         )
@@ -198,7 +207,7 @@ class _Search:
         )
         over, under = self._threshold.as_integer_ratio()
         prefixes, count = materialize_counted(
-            salted_join(held, holders, ["bucket"], at_most=count)
+            balanced_join(held, holders, "bucket", count)
             .withColumn("reach", self._reach(from_here_on, F.col("size")))
             .where(F.col("reach") * under >= F.col("size") * over)
             .drop("count")
@@ -207,7 +216,7 @@ class _Search:
             F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
         )
         viable, count = materialize_counted(
-            salted_join(prefixes, extremes, ["bucket"], at_most=count)
+            balanced_join(prefixes, extremes, "bucket", count)
             .where("reach >= least_size AND size <= most_reach")
             .select(*prefixes.columns)
         )
@@ -215,7 +224,11 @@ class _Search:
         return _pairs_across_groups(materialize(_in_mixed_buckets(viable, count)), in_reach)
 
 
-def _in_mixed_buckets(rows: DataFrame, count: int) -> DataFrame:
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("src", "dst")).alias("node"))
+
+
+def _in_mixed_buckets(rows: DataFrame, count: int, largest: int | None = None) -> DataFrame:
     """The rows of buckets that span groups, with the bucket's ``members`` and ``main`` group."""
     mixed = (
         rows.groupBy("bucket", "component")
@@ -228,7 +241,7 @@ def _in_mixed_buckets(rows: DataFrame, count: int) -> DataFrame:
         )
         .where("groups > 1")
     )
-    return salted_join(rows, mixed.drop("groups"), ["bucket"], at_most=count)
+    return balanced_join(rows, mixed.drop("groups"), "bucket", count, largest)
 
 
 def _pairs_across_groups(mixed: DataFrame, condition: str = "true") -> DataFrame:
