@@ -21,7 +21,10 @@ def follow_chains(edges: DataFrame) -> DataFrame:
     while totals["open"]:
         pending = latest.where("open")
         ahead = closed.union(pending).toDF("dst", "next", "more_hops", "next_open")
-        advanced = salted_join(pending, ahead, ["dst"], "left", at_most=totals["open"]).select(
+        joined = salted_join(
+            pending, ahead, ["dst"], "left", at_most=totals["open"], may_broadcast=False
+        )
+        advanced = joined.select(
             "src",
             F.coalesce("next", "dst").alias("dst"),
             (F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"),

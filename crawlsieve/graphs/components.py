@@ -38,7 +38,9 @@ def _merged(move: Callable, edge_count: int, ties: DataFrame) -> DataFrame:
 def _large_star(ties: DataFrame, edge_count: int) -> DataFrame:
     """Tie each node's greater neighbours to its least neighbour instead."""
     least = ties.groupBy("src").agg(F.min("dst")).toDF("dst", "least")
-    joined = salted_join(ties.select("src", "dst"), least, ["dst"], "left", at_most=edge_count)
+    joined = salted_join(
+        ties.select("src", "dst"), least, ["dst"], "left", at_most=edge_count, may_broadcast=False
+    )
     return joined.select(
         "src", F.coalesce("least", "dst").alias("dst"), F.isnotnull("least").alias("moved")
     )
@@ -48,7 +50,10 @@ def _small_star(ties: DataFrame, edge_count: int) -> DataFrame:
     """Tie each node, and its lesser neighbours, to the least of them."""
     least = ties.groupBy("src").agg(F.min("dst").alias("least"))
     moved = F.col("dst") != F.col("least")
-    return salted_join(ties.select("src", "dst"), least, ["src"], at_most=edge_count).select(
+    joined = salted_join(
+        ties.select("src", "dst"), least, ["src"], at_most=edge_count, may_broadcast=False
+    )
+    return joined.select(
         F.when(moved, F.col("dst")).otherwise(F.col("src")).alias("src"),
         F.col("least").alias("dst"),
         moved.alias("moved"),

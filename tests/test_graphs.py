@@ -1,6 +1,7 @@
 """Graph algorithms on shapes that are hard for them: long chains, loops and hubs."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -12,11 +13,11 @@ from crawlsieve.graphs.distances import hops_from_start
 from crawlsieve.graphs.pagerank import pagerank
 from crawlsieve.plans.links import host_link_communities
 from crawlsieve.plans.links_sql import HOST_EDGES
-from crawlsieve.scaling import limits
+from crawlsieve.scaling import limits, scratch
 from crawlsieve.session import temporary_settings
 from tests.support.build import frame
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.spark import counted_jobs
+from tests.support.spark import counted_jobs, physical_plan
 
 EDGES = "src string, dst string"
 ARCS = "group string, src string, is_start boolean, dst string"
@@ -73,6 +74,34 @@ def test_pagerank_spreads_the_score_of_dead_ends(spark):
     assert_same_rows(ranks, [("a", 0, 1, 0.075 + 0.85 / 4), ("b", 1, 0, 0.075 + 0.85 * 3 / 4)])
 
 
+def reversed_pagerank(edges):
+    return pagerank(edges.toDF("dst", "src"), iterations=2)
+
+
+@pytest.mark.parametrize("is_hot", [False, True], ids=["ordinary hub", "hot hub"])
+@pytest.mark.parametrize(
+    "algorithm", [find_communities, connected_components, reversed_pagerank, follow_chains]
+)
+def test_no_pass_sends_nodes_or_edges_through_the_driver(spark, monkeypatch, algorithm, is_hot):
+    plans, write_measured = [], scratch.write_measured
+
+    def write_and_record(rows, write, /, **totals):
+        # Adaptive execution may still choose a broadcast, so the plan is read after it has run.
+        rows.collect()
+        plans.append(physical_plan(rows))
+        return write_measured(rows, write, **totals)
+
+    monkeypatch.setattr(scratch, "write_measured", write_and_record)
+    edges = [*((f"leaf{number}", "hub") for number in range(8)), ("a", "b"), ("b", "c")]
+    with temporary_settings(spark, {limits.GROUP_ROWS: "6" if is_hot else "1000"}):
+        algorithm(frame(spark, edges, EDGES))
+    text = "".join(plans)
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert [columns for columns in broadcasts if not columns.startswith("_hot_hash")] == []
+    assert bool(broadcasts) == is_hot
+    assert "SortMergeJoin" in text
+
+
 @pytest.mark.usefixtures("large_data_plans")
 def test_planted_communities_are_found_although_everyone_links_to_one_hub(spark):
     rng = random.Random(0)
