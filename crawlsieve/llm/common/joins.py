@@ -2,13 +2,17 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from crawlsieve.scaling import limits
 from crawlsieve.scaling.hot_keys import HotKeys, find_hot_keys
 from crawlsieve.scaling.joins import salted_join
+from crawlsieve.scaling.scratch import materialize
 
 _FAIR_SHARES = 8
+# A key right at the limit is expected this often in a sample of lists.
+_SIGHTINGS = 100
 
 
 def busy_keys(rows: DataFrame, key: str, count: int, at_most: int | None = None) -> HotKeys:
@@ -17,15 +21,49 @@ def busy_keys(rows: DataFrame, key: str, count: int, at_most: int | None = None)
     A key is split from the group limit on, but also if it has as many rows as several tasks should
     get together. Only keys below the square root of the limit are never worth splitting.
     """
-    spark = rows.sparkSession
-    most = limits.group_rows(spark)
-    shares = _FAIR_SHARES * count // limits.shuffle_partitions(spark)
-    limit = min(most, max(shares, math.isqrt(most)))
+    limit = _busy_limit(rows.sparkSession, count)
     return find_hot_keys(rows, [key], count if at_most is None else at_most, limit)
 
 
+def busy_listed_keys(rows: DataFrame, keys: Column, count: int, per_row: int) -> HotKeys:
+    """The ``busy_keys`` if each of ``count`` rows is exploded into ``per_row`` distinct ``keys``.
+
+    The sample is taken first, so that a costly list is worked out for only a few rows.
+    """
+    limit = _busy_limit(rows.sparkSession, count * per_row)
+    if count <= limit:
+        return HotKeys()
+    sightings = min(limit, _SIGHTINGS)
+    sample = rows.sample(fraction=sightings / limit, seed=0)
+    return find_hot_keys(sample.select(F.explode(keys).alias("key")), ["key"], limit=sightings)
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, key: str, count: int, at_most: int | None = None
 ) -> DataFrame:
     """An inner join that splits the ``busy_keys`` of ``rows``."""
     return salted_join(rows, lookup, [key], hot=busy_keys(rows, key, count, at_most))
+
+
+def with_key_aggregates(
+    rows: DataFrame, key: str, busy: HotKeys, /, **aggregates: Column
+) -> DataFrame:
+    """Add aggregates over all rows with the same key, which must not be null.
+
+    Where most keys are rare, grouping hardly shrinks the rows, so joining the groups back would
+    shuffle them twice. A window does it once, and only the ``busy`` keys take a salted join.
+    """
+    ordinary, oversized = busy.split(rows, [key])
+    same_key = Window.partitionBy(key)
+    found = ordinary.withColumns({name: value.over(same_key) for name, value in aggregates.items()})
+    if not busy:
+        return found
+    stored = materialize(oversized)
+    groups = stored.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return found.unionByName(salted_join(stored, groups, [key], hot=busy))
+
+
+def _busy_limit(spark: SparkSession, count: int) -> int:
+    most = limits.group_rows(spark)
+    shares = _FAIR_SHARES * count // limits.shuffle_partitions(spark)
+    return min(most, max(shares, math.isqrt(most)))

@@ -19,7 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsieve.graphs.components import connected_components
-from crawlsieve.llm.common.joins import balanced_join, busy_keys
+from crawlsieve.llm.common.joins import (
+    balanced_join,
+    busy_keys,
+    busy_listed_keys,
+    with_key_aggregates,
+)
 from crawlsieve.llm.common.rows import identity, one_per_identity
 from crawlsieve.llm.dedup.copies import Copies
 from crawlsieve.llm.dedup.hyperminhash import Banding, band_keys, similarity_estimate, sketch
@@ -107,9 +112,9 @@ class _Search:
 
     def labelled_rows(self) -> DataFrame:
         """Every row with its component."""
-        central = F.max_by("node", F.struct("centrality", "node")).alias("dst")
-        pivots = self._members.groupBy("bucket").agg(central)
-        spokes = balanced_join(self._members, pivots, "bucket", self._count, self._largest)
+        central = F.max_by("node", F.struct("centrality", "node"))
+        busy = busy_keys(self._members, "bucket", self._count, self._largest)
+        spokes = with_key_aggregates(self._members, "bucket", busy, dst=central)
         groups = connected_components(self._links(spokes.selectExpr("node AS src", "dst")))
 
         remaining = self._remaining_pairs(groups)
@@ -124,15 +129,16 @@ class _Search:
 
         A central node has the most neighbours.
         """
-        keys = F.explode(band_keys("registers", banding)).alias("bucket")
-        bands = self._copies.originals.select(keys, "node")
-        shared, totals = materialize_measured(
-            bands.groupBy("bucket").count().where("count > 1"), largest=F.max("count")
+        nodes, keys = self._copies.originals, band_keys("registers", banding)
+        busy = busy_listed_keys(nodes, keys, self._copies.count, banding.bands)
+        bands = nodes.select(F.explode(keys).alias("bucket"), "node")
+        shared = with_key_aggregates(bands, "bucket", busy, count=F.count("*")).where("count > 1")
+        members, totals = materialize_measured(
+            shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))),
+            rows=F.count("*"),
+            largest=F.max("count"),
         )
-        count, largest = self._copies.count * banding.bands, totals["largest"]
-        members = balanced_join(bands, shared, "bucket", count, largest)
-        centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
-        return *materialize_counted(members.select("bucket", "node", centrality)), largest
+        return members.drop("count"), totals["rows"], totals["largest"]
 
     def _with_texts(self, texts: DataFrame) -> DataFrame:
         """The sketch and the text of each node that shares a bucket."""
@@ -201,22 +207,22 @@ class _Search:
                 F.explode(shingles("text", self._width)).alias("bucket"), *crowd.columns, "size"
             )
         )
-        holders = held.groupBy("bucket").count().where("count > 1")
+        busy = busy_keys(held, "bucket", count)
         from_here_on = F.row_number().over(
             Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
         )
         over, under = self._threshold.as_integer_ratio()
         prefixes, count = materialize_counted(
-            balanced_join(held, holders, "bucket", count)
+            with_key_aggregates(held, "bucket", busy, count=F.count("*"))
+            .where("count > 1")
             .withColumn("reach", self._reach(from_here_on, F.col("size")))
             .where(F.col("reach") * under >= F.col("size") * over)
             .drop("count")
         )
-        extremes = prefixes.groupBy("bucket").agg(
-            F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
-        )
+        busy = busy_keys(prefixes, "bucket", count)
+        extremes = {"least_size": F.min("size"), "most_reach": F.max("reach")}
         viable, count = materialize_counted(
-            balanced_join(prefixes, extremes, "bucket", count)
+            with_key_aggregates(prefixes, "bucket", busy, **extremes)
             .where("reach >= least_size AND size <= most_reach")
             .select(*prefixes.columns)
         )

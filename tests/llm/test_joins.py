@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from crawlsieve.llm.common.joins import balanced_join
+from crawlsieve.llm.common.joins import balanced_join, busy_listed_keys, with_key_aggregates
 from crawlsieve.session import temporary_settings
 
 MANY_TASKS = {
@@ -22,3 +22,17 @@ def test_a_key_with_a_third_of_the_rows_is_split_and_each_row_joins_once(spark):
     assert sorted(found["id"]) == list(range(count))
     assert (found["value"] == -found["key"]).all()
     assert found["task"].value_counts().max() < count / 10
+
+
+def test_a_key_in_a_third_of_the_lists_is_split_and_still_aggregated_whole(spark):
+    count = 9_000
+    lists, keys = spark.range(count), F.expr("array(if(id % 3 = 0, 0, id), -1 - id DIV 2)")
+    rows = lists.select("id", F.explode(keys).alias("key"))
+    with temporary_settings(spark, MANY_TASKS):
+        busy = busy_listed_keys(lists, keys, count, per_row=2)
+        added = with_key_aggregates(rows, "key", busy, rows=F.count("*"), last=F.max("id"))
+        found = added.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found["id"]) == sorted(2 * list(range(count)))
+    assert (found["rows"] == found.groupby("key")["id"].transform("size")).all()
+    assert (found["last"] == found.groupby("key")["id"].transform("max")).all()
+    assert found["task"].value_counts().max() < count / 10

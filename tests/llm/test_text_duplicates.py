@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from crawlsieve.llm.dedup import hyperminhash, texts
 from crawlsieve.llm.dedup.hyperminhash import BUCKETS, Banding
+from crawlsieve.scaling import scratch
+from crawlsieve.session import temporary_settings
 from tests.llm import brute_force
 from tests.llm.corpus import edited, words
 from tests.support.build import frame
 from tests.support.compare import assert_same_rows
-from tests.support.spark import scratch_names
+from tests.support.spark import physical_plan, scratch_names
 
 DOCS = "doc_id long, text string"
 
@@ -71,3 +73,29 @@ def test_large_families_and_templates_are_grouped_exactly_from_few_pairs(spark,
     assert groups.groupBy("component_id").count().agg(F.max("count")).first()[0] > 200
     assert sum(compared) < 15 * len(docs)
     assert len(scratch_names(spark) - before) == 1
+
+
+def test_bands_are_worked_out_once_and_not_joined_with_their_counts(spark, monkeypatch):
+    rng = random.Random(0)
+    docs = [(number, " ".join(words(rng, 30))) for number in range(50)]
+    plans, write_measured = [], scratch.write_measured
+
+    def recording(rows, write, /, **totals):
+        plans.append(physical_plan(rows))
+        return write_measured(rows, write, **totals)
+
+    monkeypatch.setattr(scratch, "write_measured", recording)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        texts.near_duplicate_groups(frame(spark, docs, DOCS))
+    banded = [plan for plan in plans if "apply(registers" in plan]
+    assert len(banded) == 1 and "Join" not in banded[0]
+
+
+def test_nulls_blanks_and_repeats_are_grouped_beside_a_crowded_bucket(spark, either_plan):
+    rng = random.Random(0)
+    family = words(rng, 150)
+    docs = [(number, " ".join(edited(rng, family, 1))) for number in range(1, 30)]
+    docs += [docs[0], (None, docs[1][1]), (3, " ".join(words(rng, 40)))]
+    docs += [(40, None), (41, ""), (42, " \n"), (None, None), (43, "one"), (44, "One")]
+    groups = texts.near_duplicate_groups(frame(spark, docs, DOCS), threshold=0.85)
+    assert_same_rows(groups, brute_force.text_groups(docs, "0.85"))
