@@ -28,6 +28,20 @@ def largest_partition(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the query, and count the rows that all its shuffles write."""
+
+    def written(node) -> int:
+        metrics, children, name = node.metrics(), node.children(), "shuffleRecordsWritten"
+        own = metrics.apply(name).value() if metrics.contains(name) else 0
+        return own + sum(written(children.apply(at)) for at in range(children.size()))
+
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = rows.select("*")
+        planned.collect()
+    return written(planned._jdf.queryExecution().executedPlan())
+
+
 def scratch_names(spark: SparkSession) -> set[str]:
     """The scratch folders that exist just now."""
     return set(storage.child_names(spark, shared_folder(spark)))
