@@ -14,16 +14,20 @@ _LEAST_STRATA = 256
 
 
 def with_shuffled_start(
-    rows: DataFrame, key: str, size: Column, ties: Sequence[str] = ()
+    rows: DataFrame, key: str, size: Column, ties: Sequence[str] = (), largest: int | None = None
 ) -> DataFrame:
     """Add ``start``: the total size of the rows of the same key that have a smaller ``draw``.
 
     The key must not be null, and ``draw`` is a 64-bit hash. As hashes spread evenly, equal ranges
     of them cut every key into strata of equal size without sampling. The strata are totalled first,
     and the rows are then shuffled once, by stratum.
+
+    A caller that knows about how many rows the ``largest`` key has saves a pass over the keys. The
+    figure only sets the number of strata, and never changes the result.
     """
     spark = rows.sparkSession
-    largest = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest is None:
+        largest = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     strata = max(_LEAST_STRATA, 2 * largest // limits.group_rows(spark))
     rows = rows.withColumn("stratum", F.shiftright("draw", 64 - (strata - 1).bit_length()))
 

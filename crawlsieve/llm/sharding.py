@@ -24,9 +24,10 @@ from crawlsieve.llm.common.shuffling import with_shuffled_start
 from crawlsieve.scaling.hot_keys import key_hash
 
 _LEVELS = ("region", "rack", "number")
-_NODE = "name: string, weight: double, has_vacancy: boolean"
-_SHARDS = f"array<struct<{_NODE}, number: int>>"
-_REGIONS = f"array<struct<{_NODE}, children: array<struct<{_NODE}, children: {_SHARDS}>>>>"
+_NODE = "name: string, weight: double"
+_PARENT = f"{_NODE}, has_vacancy: boolean, is_even: boolean, planned: array<struct<{_NODE}>>"
+_RACK = f"struct<{_PARENT}, open: array<struct<{_NODE}, number: int>>>"
+_TREE = f"struct<{_PARENT}, open: array<struct<{_PARENT}, open: array<{_RACK}>>>>"
 
 
 class Shard(NamedTuple):
@@ -57,8 +58,10 @@ def shard_of(key: str, layout: Sequence[Shard]) -> Column:
         raise ValueError("the layout has no open shard")
     if len({shard.number for shard in layout if 0 < shard.weight < math.inf}) < len(layout):
         raise ValueError("shards need distinct numbers and positive weights")
-    regions = F.from_json(F.lit(json.dumps(_subtrees(layout, ()))), _REGIONS)
-    return _let(key_hash([key]), lambda hashed: _descend(hashed, regions, len(_LEVELS) - 1))
+    tree = F.from_json(F.lit(json.dumps(_subtree(layout, ()))), _TREE)
+    number = _let(key_hash([key]), lambda hashed: _descend(hashed, tree, len(_LEVELS) - 1))
+    # Every key has a shard. If Spark could not tell, a join would descend again to test for null.
+    return F.coalesce(number, F.lit(-1))
 
 
 def assign_shards(
@@ -74,7 +77,9 @@ def assign_shards(
     placed = rows.select(
         packed(rows, "shard", "slot"), shard_of(key, layout), key_hash([key]), key, *ties
     ).toDF("row", "shard", "draw", *tie_names)
-    numbered = with_shuffled_start(placed, "shard", F.lit(1), tie_names)
+    weights = [shard.weight for shard in layout if not shard.vacant]
+    largest = math.ceil(max(weights) / sum(weights) * rows.count())
+    numbered = with_shuffled_start(placed, "shard", F.lit(1), tie_names, largest)
     return numbered.select("row.*", "shard", F.col("start").alias("slot"))
 
 
@@ -83,50 +88,64 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _subtrees(shards: Sequence[Shard], path: tuple) -> list[dict]:
-    """The children of the node at ``path``, which holds these shards."""
+def _subtree(shards: Sequence[Shard], path: tuple) -> dict:
+    """The node at ``path``, which holds these shards.
+
+    Of its ``planned`` children only the ``open`` ones, which are not wholly vacant, can win. It
+    ``is_even`` if neither weight nor vacancy gives one of those an edge over another.
+    """
+    node = {
+        "name": json.dumps(path),
+        "weight": math.fsum(shard.weight for shard in shards),
+        "has_vacancy": any(shard.vacant for shard in shards),
+        "is_vacant": all(shard.vacant for shard in shards),
+    }
+    if len(path) == len(_LEVELS):
+        return node | {"number": path[-1]}
     members = defaultdict(list)
     for shard in sorted(shards):
         members[(*path, getattr(shard, _LEVELS[len(path)]))].append(shard)
-    nodes = []
-    for place, held in members.items():
-        is_shard = len(place) == len(_LEVELS)
-        nodes.append(
-            {
-                "name": json.dumps(place),
-                "weight": math.fsum(shard.weight for shard in held),
-                "has_vacancy": any(shard.vacant for shard in held),
-                **({"number": place[-1]} if is_shard else {"children": _subtrees(held, place)}),
-            }
-        )
-    return nodes
-
-
-def _descend(hashed: Column, nodes: Column, levels_below: int) -> Column:
-    def timed(node: Column, index: Column) -> Column:
-        return F.struct(_arrival(hashed, node, levels_below).alias("time"), index.alias("index"))
-
-    winner = F.get(nodes, F.array_min(F.transform(nodes, timed))["index"])
+    children = [_subtree(held, place) for place, held in members.items()]
+    rivals = [child for child in children if not child["is_vacant"]]
+    alike = (one["weight"] == rivals[0]["weight"] and not one["has_vacancy"] for one in rivals)
+    return node | {
+        "planned": [{"name": child["name"], "weight": child["weight"]} for child in children],
+        "open": rivals,
+        "is_even": len(rivals) == 1 or all(alike),
+    }
+
+
+def _descend(hashed: Column, parent: Column, levels_below: int) -> Column:
+    def position(best: Callable[[Column], Column], value: Callable[[Column], Column]) -> Column:
+        values = F.transform(parent["open"], value)
+        return _let(values, lambda found: F.array_position(found, best(found)))
+
+    # A higher ticket is a shorter wait, so among equals no time has to be worked out.
+    by_ticket = position(F.array_max, lambda child: _ticket(hashed, child))
+    by_time = position(F.array_min, lambda child: _arrival(hashed, child, levels_below))
+    first = F.when(parent["is_even"], by_ticket).otherwise(by_time)
+    winner = F.element_at(parent["open"], first.cast("int"))
     if not levels_below:
         return winner["number"]
-    return _let(winner["children"], lambda children: _descend(hashed, children, levels_below - 1))
+    return _let(winner, lambda child: _descend(hashed, child, levels_below - 1))
+
+
+def _ticket(hashed: Column, node: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(hashed, node["name"]), 12)
 
 
 def _draw(hashed: Column, node: Column) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(hashed, node["name"]), 12) + 0.5) / float(2**52)
+    uniform = (_ticket(hashed, node) + 0.5) / float(2**52)
     return -F.log(uniform) / node["weight"]
 
 
 def _arrival(hashed: Column, node: Column, levels_below: int) -> Column:
-    """A node's draw, plus the wait from its first shard to its first open one."""
-
-    def earliest(time: Callable[[Column], Column]) -> Column:
-        return F.array_min(F.transform(node["children"], time))
-
-    delay = F.lit(math.inf)
-    if levels_below:
-        first_open = earliest(lambda child: _arrival(hashed, child, levels_below - 1))
-        delay = first_open - earliest(lambda child: _draw(hashed, child))
+    """An open node's draw, plus the wait from its first shard to its first open one."""
+    if not levels_below:
+        return _draw(hashed, node)
+    arrivals = F.transform(node["open"], lambda child: _arrival(hashed, child, levels_below - 1))
+    draws = F.transform(node["planned"], lambda child: _draw(hashed, child))
+    delay = F.array_min(arrivals) - F.array_min(draws)
     return _draw(hashed, node) + F.when(node["has_vacancy"], delay).otherwise(0.0)
 
 

@@ -1,13 +1,19 @@
 """Shards get their weights, and a change moves only the rows that it must."""
 
+import json
+import math
+import random
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from crawlsieve.llm.common.shuffling import with_shuffled_start
 from crawlsieve.llm.sharding import Shard, assign_shards, regular_layout, shard_of, write_shards
 from crawlsieve.scaling import limits
 from crawlsieve.session import temporary_settings
+from tests.support.build import frame
 from tests.support.compare import assert_same_rows
 from tests.support.spark import largest_partition, lose_executor_data, physical_plan
 
@@ -25,6 +31,56 @@ def assert_shares(placed: list[int], layout: list[Shard]) -> None:
     assert Counter(placed) == pytest.approx(expected, rel=0.1)
 
 
+def raced_shard(key: int | None, layout: list[Shard]) -> int:
+    """The shard that a key gets when every waiting time is worked out, vacant ones included."""
+    hashed = 42 if key is None else xxhash.xxh64_intdigest(str(key).encode(), 42)
+    seed = xxhash.xxh64_intdigest(hashed.to_bytes(8, "little"), 42)
+    shards = {(shard.region, shard.rack, shard.number): shard for shard in layout}
+
+    def held(path):
+        return [place for place in shards if place[: len(path)] == path]
+
+    def children(path):
+        return {place[: len(path) + 1] for place in held(path)}
+
+    def draw(path):
+        uniform = ((xxhash.xxh64_intdigest(json.dumps(path).encode(), seed) >> 12) + 0.5) / 2**52
+        return -math.log(uniform) / math.fsum(shards[place].weight for place in held(path))
+
+    def arrival(path):
+        if path in shards:
+            return math.inf if shards[path].vacant else draw(path)
+        return draw(path) + min(map(arrival, children(path))) - min(map(draw, children(path)))
+
+    path = ()
+    while path not in shards:
+        path = min(children(path), key=arrival)
+    return path[-1]
+
+
+def test_keys_go_to_the_shard_with_the_shortest_wait_in_even_and_uneven_layouts(spark):
+    rng, keys = random.Random(0), [None, 7, *range(-100, 300)]
+    uneven = [
+        shard._replace(weight=rng.choice([1.0, 1.0, 1.0, 2.5]), vacant=rng.random() < 0.3)
+        for shard in regular_layout(36)
+    ]
+    layouts = [*map(regular_layout, (1, 24, 25, 30)), uneven]
+    shards = (shard_of("id", layout).alias(f"in_{n}") for n, layout in enumerate(layouts))
+    placed = frame(spark, [(key,) for key in keys], "id long").select("id", *shards)
+    assert_same_rows(placed, [(key, *(raced_shard(key, each) for each in layouts)) for key in keys])
+
+
+def test_the_tree_is_descended_once_on_the_way_to_the_slots(spark):
+    assigned = assign_shards(spark.range(100), regular_layout(24), "id")
+    assert sum("region-1" in line for line in physical_plan(assigned).splitlines()) == 1
+
+
+def test_a_wrong_guess_of_the_largest_shard_changes_no_slot(spark):
+    rows = spark.range(2_000).selectExpr("id", "id % 3 AS shard", "xxhash64(id DIV 2) AS draw")
+    counted = with_shuffled_start(rows, "shard", F.lit(1), ["id"])
+    assert_same_rows(with_shuffled_start(rows, "shard", F.lit(1), ["id"], 10**10), counted)
+
+
 @pytest.mark.parametrize("count", [1, 4, 11, 24, 25, 28])
 def test_one_more_shard_takes_an_even_share_and_moves_nothing_else(spark, count):
     before, after = placements(spark, regular_layout(count), regular_layout(count + 1))
